@@ -19,7 +19,7 @@ from studypulse.operators.bounded import local_table
 from studypulse.operators.ranking import top_per_group
 from studypulse.operators.timeline import CHUNK, split_groups
 from studypulse.sources.warehouse import Warehouse
-from studypulse.storage.folders import materialize, materialize_with_totals
+from studypulse.storage.folders import materialize
 
 # The commonest names are held as the bits of this many 64-bit words, so a set's row has a fixed size.
 _WORDS = 10
@@ -37,8 +37,8 @@ def find_peers(members: DataFrame, n_peers: int = 3, min_size: int = 10) -> Data
     bit_table = local_table(members.sparkSession, bits, "activity_name string, bit int")
     numbered = members.join(F.broadcast(bit_table), "activity_name", "left")
 
-    sets, totals = materialize_with_totals(_summarise_sets(numbered, min_size), "sets", count=F.count("*"))
-    pairs = materialize(_neighbouring_pairs(sets, totals["count"]), "pairs")
+    sets = materialize(_summarise_sets(numbered, min_size), "sets")
+    pairs = materialize(_neighbouring_pairs(sets, sets.count()), "pairs")
     rare = numbered.where("bit IS NULL").drop("bit").join(popularity, "activity_name", "left_semi")
     shared = F.col("shared") + F.coalesce("count", F.lit(0))
     both_ways = (
