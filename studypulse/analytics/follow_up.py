@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studypulse.functions.dates import moment
@@ -45,12 +45,7 @@ def find_missing_lessons(cohort: Cohort) -> DataFrame:
     required = cohort.inputs.sheet.core_lessons()
     in_course_order = F.sort_array(F.collect_list(F.struct("row_no", "lesson_name")))["lesson_name"]
     lists = required.groupBy("list_name").agg(in_course_order.alias("lessons"))
-    finished = (
-        cohort_sequences(cohort)
-        .join(F.broadcast(required), F.col("sequence_name") == F.col("lesson_name"), "left_semi")
-        .groupBy("student_id")
-        .agg(F.collect_set("sequence_name").alias("finished"))
-    )
+    finished = _required_sequences(cohort).groupBy("student_id").agg(F.collect_set("sequence_name").alias("finished"))
     to_do = F.coalesce(F.array_except("lessons", "finished"), "lessons")
     return (
         cohort.students.join(finished, "student_id", "left")
@@ -61,6 +56,35 @@ def find_missing_lessons(cohort: Cohort) -> DataFrame:
     )
 
 
+def count_lesson_completion(cohort: Cohort) -> DataFrame:
+    """For each required lesson, its place in its list and how many cohort students have completed it."""
+    required = cohort.inputs.sheet.core_lessons()
+    finishers = (
+        _required_sequences(cohort)
+        .groupBy(F.col("sequence_name").alias("lesson_name"))
+        .agg(F.count_distinct("student_id").alias("n_completed"))
+    )
+    in_course_order = Window.partitionBy("list_name").orderBy("row_no")
+    return (
+        required.join(finishers, "lesson_name", "left")
+        .fillna({"n_completed": 0})
+        .withColumn("n_students", cohort.students.agg(F.count("*")).scalar())
+        .select(
+            "list_name",
+            F.row_number().over(in_course_order).alias("lesson_no"),
+            "lesson_name",
+            "n_completed",
+            F.try_divide("n_completed", "n_students").alias("completion_rate"),
+            (F.lag("n_completed").over(in_course_order) - F.col("n_completed")).alias("drop_from_previous"),
+        )
+    )
+
+
+def _required_sequences(cohort: Cohort) -> DataFrame:
+    required = F.broadcast(cohort.inputs.sheet.core_lessons())
+    return cohort_sequences(cohort).join(required, F.col("sequence_name") == F.col("lesson_name"), "left_semi")
+
+
 def inactive_students(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CALL_TIME) -> DataFrame:
     """The tutors' call list: students with running access who have completed nothing for two weeks."""
     return find_inactive(Cohort.open(spark, data_dir), now)
@@ -69,3 +93,8 @@ def inactive_students(spark: SparkSession, data_dir: str, now: datetime = DEFAUL
 def missing_core_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's to-do list: the required videos and quizzes not yet completed, in course order."""
     return find_missing_lessons(Cohort.open(spark, data_dir))
+
+
+def core_lesson_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the cohort stops: the share of students who completed each required lesson, in course order."""
+    return count_lesson_completion(Cohort.open(spark, data_dir))

@@ -1,11 +1,6 @@
--- uses: student_profile, tutoring_cohort
-WITH entries AS (
-    SELECT list_name, lesson_name, min(row_no) AS row_no
-    FROM (UNPIVOT lesson_lists ON required_video, perform_quiz, review_quiz INTO NAME list_name VALUE lesson_name)
-    WHERE trim(lesson_name, ' ') <> ''
-    GROUP BY ALL
-), owed AS (
-    SELECT student_id, unnest((SELECT list(entries) FROM entries), recursive := true) FROM student_profile
+-- uses: core_lessons, student_profile, tutoring_cohort
+WITH owed AS (
+    SELECT student_id, unnest((SELECT list(core_lessons) FROM core_lessons), recursive := true) FROM student_profile
 )
 SELECT student_id, list_name, lesson_name,
        CAST(row_number() OVER (PARTITION BY student_id, list_name ORDER BY row_no) AS INTEGER) AS todo_no

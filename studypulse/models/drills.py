@@ -5,32 +5,42 @@ The drills come from the control sheet, so its size bounds every history and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypulse.functions.measures import is_completed
-from studypulse.operators.ranking import top_per_group
+from studypulse.operators.bounded import local_table
 from studypulse.sources.control_sheet import ControlSheet
 from studypulse.sources.inputs import Inputs
 from studypulse.storage.folders import materialize
 
 DRILL_CATEGORY = "Drill"
+# The model is a square matrix over the drills; this keeps it within 128 MiB.
+MAX_DRILLS = 4096
 # Two drills go together if a learner did them at most this many drills apart.
 _CONTEXT = 6
 
 
-def listed_drills(sheet: ControlSheet) -> DataFrame:
-    """Each ``activity_name`` that the lookup lists as a drill."""
-    drills = sheet.lookup().where(F.col("category") == DRILL_CATEGORY)
-    return drills.select(F.col("assignment_name").alias("activity_name")).distinct()
+def listed_drills(sheet: ControlSheet) -> list[str]:
+    """The sorted names that the lookup lists as drills."""
+    rows = sheet.lookup().where(F.col("category") == DRILL_CATEGORY).collect()
+    drills = sorted({row.assignment_name for row in rows})
+    if len(drills) > MAX_DRILLS:
+        raise ValueError(f"The lookup lists {len(drills):,} drills, but the model holds at most {MAX_DRILLS:,}.")
+    return drills
 
 
-def drill_histories(activities: DataFrame, drills: DataFrame) -> DataFrame:
+def drill_histories(activities: DataFrame, drills: Sequence[str]) -> DataFrame:
     """Each enrollment's ``history``: its distinct drills in order of first completion."""
+    listed = local_table(activities.sparkSession, [(name,) for name in drills], "activity_name string")
     in_order = F.sort_array(F.collect_list(F.struct("first_done", "activity_name")))["activity_name"]
     return (
         activities.where(is_completed() & F.isnotnull("enrollment_id") & F.isnotnull("date_completed"))
-        .join(F.broadcast(drills), "activity_name", "left_semi")
+        .join(F.broadcast(listed), "activity_name", "left_semi")
         .groupBy("enrollment_id", "activity_name")
         .agg(F.min("date_completed").alias("first_done"))
         .groupBy("enrollment_id")
@@ -45,33 +55,44 @@ def hold_out_latest(histories: DataFrame, min_length: int = 5) -> DataFrame:
     return histories.withColumns({"held_out": held_out, "history": F.array_except(history, F.array(held_out))})
 
 
-def drill_affinities(histories: DataFrame) -> DataFrame:
-    """How strongly each ``drill`` goes with another (``activity_name``), net of how popular both are."""
+def count_nearby_drills(histories: DataFrame) -> DataFrame:
+    """In how many histories the drill ``second`` comes shortly after the drill ``first``."""
     starts = histories.select("history", F.posexplode("history").alias("position", "first"))
-    nearby = starts.select("first", F.explode(F.slice("history", F.col("position") + 2, _CONTEXT)).alias("second"))
-    both_ways = nearby.selectExpr("stack(2, first, second, second, first) AS (drill, activity_name)")
-    popularity = [F.sum("count").over(Window.partitionBy(end)) for end in ("drill", "activity_name")]
-    affinity = F.col("count") / F.sqrt(popularity[0]) / F.sqrt(popularity[1])
-    return both_ways.groupBy("drill", "activity_name").count().select("drill", "activity_name", affinity.alias("pull"))
+    following = F.slice("history", F.col("position") + 2, _CONTEXT)
+    return starts.select("first", F.explode(following).alias("second")).groupBy("first", "second").count()
+
 
+def affinity_matrix(nearby: DataFrame, drills: Sequence[str]) -> np.ndarray:
+    """How strongly each two drills go together, net of how popular both are."""
+    counts, index = nearby.toArrow().to_pandas(), pd.Index(drills)
+    together = np.zeros((len(drills), len(drills)))
+    together[index.get_indexer(counts["first"]), index.get_indexer(counts["second"])] = counts["count"]
+    together += together.T
+    popularity = np.sqrt(np.maximum(together.sum(axis=1), 1))
+    return together / np.outer(popularity, popularity)
 
-def recommend(learners: DataFrame, affinities: DataFrame, drills: DataFrame, n: int = 5) -> DataFrame:
-    """For each learner, the ``n`` drills outside the history with the strongest summed pull.
 
-    Untried drills without any pull fill the list where the model knows too few.
+def recommend(learners: DataFrame, affinities: np.ndarray, drills: Sequence[str], n: int = 5) -> DataFrame:
+    """For each learner, the ``n`` untried drills with the highest summed affinity to the ``history``.
+
+    As a join this would shuffle one row per learner and drill. Adding rows of the matrix inside the
+    task needs no shuffle at all.
     """
-    keys = [name for name in learners.columns if name != "history"]
-    pulled = (
-        learners.withColumn("drill", F.explode("history"))
-        .join(materialize(affinities, "affinities"), "drill")
-        .select(*keys, "activity_name", "pull")
-    )
-    done = learners.select(*keys, F.explode("history").alias("activity_name"), F.lit(float("-inf")).alias("pull"))
-    spare = learners.withColumn("all", drills.agg(F.sort_array(F.collect_list("activity_name"))).scalar()).select(
-        *keys, F.explode(F.slice(F.array_except("all", "history"), 1, n)).alias("activity_name"), F.lit(0.0)
-    )
-    candidates = pulled.union(done).union(spare).groupBy(*keys, "activity_name").agg(F.sum("pull").alias("pull"))
-    return top_per_group(candidates.where("pull >= 0"), keys, [F.desc("pull"), "activity_name"], n).drop("pull")
+    model = learners.sparkSession.sparkContext.broadcast(affinities)
+    names, positions = np.array(drills, dtype=object), {name: i for i, name in enumerate(drills)}
+
+    @F.pandas_udf("array<string>")
+    def best_untried(histories: pd.Series) -> pd.Series:
+        def best(history: Sequence[str]) -> np.ndarray:
+            tried = [positions[name] for name in history]
+            pull = model.value[tried].sum(axis=0)
+            pull[tried] = -np.inf
+            return names[np.argsort(-pull, kind="stable")[: min(n, len(names) - len(tried))]]
+
+        return histories.map(best)
+
+    ranked = learners.select("*", F.posexplode(best_untried("history")).alias("place", "activity_name"))
+    return ranked.withColumn("place", F.col("place") + 1)
 
 
 def drill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +100,6 @@ def drill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.open(spark, data_dir)
     drills = listed_drills(inputs.sheet)
     histories = materialize(hold_out_latest(drill_histories(inputs.warehouse["activities"], drills)), "histories")
-    recommended = recommend(histories.where("held_out IS NOT NULL"), drill_affinities(histories), drills)
+    affinities = affinity_matrix(count_nearby_drills(histories), drills)
+    recommended = recommend(histories.where("held_out IS NOT NULL"), affinities, drills)
     return recommended.select("enrollment_id", "place", "activity_name", "held_out")

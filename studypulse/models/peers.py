@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from studypulse.functions.measures import is_completed
 from studypulse.operators.bounded import local_table
 from studypulse.operators.ranking import top_per_group
-from studypulse.operators.timeline import CHUNK, split_groups
+from studypulse.operators.timeline import CHUNK, Cuts
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import materialize
 
@@ -80,8 +80,10 @@ def _neighbouring_pairs(sets: DataFrame, n_sets: int) -> DataFrame:
     placed = sets.select(
         "enrollment_id", "size", "words", F.posexplode(F.array(*signatures)).alias("ordering", "signature")
     )
-    order = ("signature", "size", "enrollment_id")
-    chunked, _ = split_groups(placed, ["ordering"], order)
+    # Equal sets are shuffled anew in each order, so that they do not meet the same neighbours again.
+    placed = placed.withColumn("lot", F.xxhash64("ordering", "enrollment_id"))
+    order = ("signature", "size", "lot")
+    chunked = Cuts.find(placed, ["ordering"], order).number_chunks(placed)
     along = Window.partitionBy("ordering", CHUNK).orderBy(*order)
     this = F.struct("size", "enrollment_id", "words")
     following = F.array(*[F.lead(this, distance).over(along) for distance in range(1, _NEIGHBOURS + 1)])

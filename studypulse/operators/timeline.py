@@ -7,7 +7,7 @@ comes from a table with one summary row per chunk. The result is exactly that of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -72,72 +72,80 @@ def group_total(value: Column) -> Measure:
     )
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, computed along each group's rows in ascending ``order``.
+@dataclass(frozen=True)
+class Cuts:
+    """Where to cut the large groups of a table into chunks.
 
-    Keys must not be null, and ``order`` must tell a group's rows apart.
+    The cut points are rows of a sample, so they follow the data even when most of a group falls on one
+    day. Their number follows the number of shuffle partitions, not the size of the table. They only
+    decide where rows are sent; any cut points give the same results.
     """
-    chunked, any_split = split_groups(rows, keys, order)
-    within_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    scanned = chunked.withColumns({name: m.over(m.value, within_chunk) for name, m in measures.items()})
-    if any_split:
-        carried = _carried_into_chunks(chunked, keys, order, measures)
-        scanned = scanned.join(F.broadcast(carried), [*keys, CHUNK], "left")
-    else:
-        scanned = scanned.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
-    merged = [m.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, m in measures.items()]
-    return scanned.select(*rows.columns, *merged)
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    count: int = 0
+    points: Column | None = None
+    group_hashes: Sequence[int] = ()
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
+        """Choose cut points for a table that is cheap to read again."""
+        n_rows = rows.count()
+        if n_rows <= MIN_CHUNK_ROWS:
+            return cls(keys, order)
+        chunk_rows = max(n_rows / balanced_pieces(rows.sparkSession), MIN_CHUNK_ROWS)
+        sample = rows.select(*keys, *order).sample(min(_SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        count, points, group_hashes = (
+            sample.withColumn("_position", position)
+            .where(F.col("_position") % _SAMPLES_PER_CHUNK == 0)
+            .agg(F.count("*"), F.to_json(F.collect_list(F.struct(*keys, *order))), F.collect_set(F.xxhash64(*keys)))
+            .first()
+        )
+        constant = F.sort_array(F.from_json(F.lit(points), ArrayType(sample.schema)))
+        return cls(keys, order, count, constant, group_hashes)
+
+    def in_large_group(self) -> Column:
+        """Whether the row's group is cut."""
+        return F.xxhash64(*self.keys).isin(*self.group_hashes)
+
+    def number_chunks(self, rows: DataFrame) -> DataFrame:
+        """Add ``CHUNK``, which rises along the order within a large group and is constant in the others.
+
+        It is the number of cut points at or before the row, found by binary search. The search is spelt
+        out step by step because Spark compiles that, whereas it would interpret a lambda.
+        """
+        row, passed = F.struct(*self.keys, *self.order), F.col(CHUNK)
+        rows = rows.withColumn(CHUNK, F.when(self.in_large_group(), 0).otherwise(self.count))
+        for stride in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            beyond = F.get(self.points, passed + stride - 1) <= row
+            rows = rows.withColumn(CHUNK, passed + F.when(beyond, stride).otherwise(0))
+        return rows
 
 
-def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Add the column ``CHUNK``, rising along ``order`` within a large group and null in the others.
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure, computed along each group's rows in ascending ``order``.
 
-    The cut points are rows of a sample, so they follow the data even when most of a group falls on
-    one day. Also returns whether any group was cut.
+    Keys must not be null, and ``order`` must tell a group's rows apart.
     """
     stored = materialize(rows, "timeline")
-    cuts, n_cuts = _cut_points(stored, keys, order)
-    if n_cuts == 0:
-        return stored.withColumn(CHUNK, F.lit(None).cast("int")), False
-
-    row = F.struct(*keys, *order)
-    strides = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) <= row, found + stride).otherwise(found),
-    )
-    large_groups = F.array_distinct(F.arrays_zip(*[cuts[key].alias(key) for key in keys]))
-    is_large = F.array_contains(large_groups, F.struct(*keys))
-    return stored.withColumn(CHUNK, F.when(is_large, cuts_passed)), True
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column | None, int]:
-    """A constant, sorted array of cut points and its length, which follows the partition count."""
-    n_rows = rows.count()
-    if n_rows <= MIN_CHUNK_ROWS:
-        return None, 0
-    chunk_rows = max(n_rows / balanced_pieces(rows.sparkSession), MIN_CHUNK_ROWS)
-    sample = rows.select(*keys, *order).sample(min(_SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    as_json, n_cuts = (
-        sample.withColumn("_position", position)
-        .where(F.col("_position") % _SAMPLES_PER_CHUNK == 0)
-        .agg(F.to_json(F.collect_list(F.struct(*keys, *order))), F.count("*"))
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema))), n_cuts
+    cuts = Cuts.find(stored, keys, order)
+    within_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    own = {name: measure.over(measure.value, within_chunk) for name, measure in measures.items()}
+    carried = F.broadcast(_carried_into_chunks(stored, cuts, measures))
+    merged = [measure.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, measure in measures.items()]
+    scanned = cuts.number_chunks(stored).withColumns(own)
+    return scanned.join(carried, [*keys, CHUNK], "left").select(*rows.columns, *merged)
 
 
-def _carried_into_chunks(
-    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
-    """One row per chunk, so at most two per cut point, whatever the size of the table."""
+def _carried_into_chunks(rows: DataFrame, cuts: Cuts, measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per chunk of a large group, so at most two per cut point, whatever the size of the table."""
+    position = F.struct(*cuts.order)
     summaries = (
-        chunked.where(F.col(CHUNK).isNotNull())
-        .groupBy(*keys, CHUNK)
-        .agg(*[m.over_chunk(m.value, F.struct(*order)).alias(name) for name, m in measures.items()])
+        cuts.number_chunks(rows.where(cuts.in_large_group()))
+        .groupBy(*cuts.keys, CHUNK)
+        .agg(*[measure.over_chunk(measure.value, position).alias(name) for name, measure in measures.items()])
     )
-    across_chunks = Window.partitionBy(*keys).orderBy(CHUNK)
-    carried = [m.over(F.col(name), across_chunks).alias(f"_carried_{name}") for name, m in measures.items()]
-    return summaries.select(*keys, CHUNK, *carried)
+    across_chunks = Window.partitionBy(*cuts.keys).orderBy(CHUNK)
+    carried = {f"_carried_{name}": measure.over(F.col(name), across_chunks) for name, measure in measures.items()}
+    return summaries.withColumns(carried).drop(*measures)

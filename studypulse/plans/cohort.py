@@ -153,6 +153,11 @@ def student_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cohort.open(spark, data_dir).profiles().select(*PROFILE_COLUMNS)
 
 
+def tutoring_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of each student's tutoring products and enrollments, which decide where the detail rows go."""
+    return Cohort.open(spark, data_dir).tutoring_lists()
+
+
 def primary_tutoring_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's earliest tutoring enrollment, which decides where the report row goes."""
     return Cohort.open(spark, data_dir).profiles().select("student_id", *TUTORING_LISTS).dropna()

@@ -141,6 +141,11 @@ def activity_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_activities(Inputs.open(spark, data_dir))
 
 
+def combined_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled scores of the legacy and the current store as one table, whoever they belong to."""
+    return scaled_scores(Inputs.open(spark, data_dir))
+
+
 def score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second warehouse extract: scaled scores of completed activities from both score stores."""
     return extract_scores(Inputs.open(spark, data_dir))

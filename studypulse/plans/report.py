@@ -46,6 +46,12 @@ def activity_report(
     return report.select(*PROFILE_COLUMNS, *counts.values())
 
 
+def flat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as tutors read it: flat, with a count for every category of the lookup, highest id first."""
+    cohort = Cohort.open(spark, data_dir)
+    return build_report(cohort, ReportLayout.of(cohort.inputs)).orderBy(F.desc("student_id"))
+
+
 def student_report(
     spark: SparkSession,
     data_dir: str,

@@ -1,11 +1,5 @@
--- uses: tutoring_cohort, activity_lookup
+-- uses: tutoring_cohort, activity_lookup, tutoring_lists
 SELECT c.* EXCLUDE (cohort_part), category, assignment_name, tut_product_codes, tut_enrollment_ids
 FROM tutoring_cohort c
 LEFT JOIN activity_lookup ON assignment_name = sequence_name
-JOIN (
-    SELECT student_id, list_sort(list(DISTINCT product_code)) AS tut_product_codes,
-           list_sort(list(DISTINCT enrollment_id)) AS tut_enrollment_ids
-    FROM tutoring_cohort
-    WHERE cohort_part = 0
-    GROUP BY student_id
-) USING (student_id)
+JOIN tutoring_lists USING (student_id)

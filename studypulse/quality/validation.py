@@ -37,8 +37,8 @@ def with_reasons(warehouse: Warehouse) -> DataFrame:
     used = activities.select("enrollment_id").distinct()
     unknown = materialize(used.join(warehouse["enrollments"], "enrollment_id", "left_anti"), "unknown-ids")
     marked = warehouse.join_enrollments(activities, unknown.withColumn("unknown", F.lit(True)), "left")
-    broken = [F.when(is_broken, reason) for reason, is_broken in _rules().items()]
-    return marked.select(*activities.columns, F.array_compact(F.array(*broken)).alias("reasons"))
+    broken = [F.when(is_broken, reason).otherwise("") for reason, is_broken in _rules().items()]
+    return marked.select(*activities.columns, F.array_remove(F.array(*broken), "").alias("reasons"))
 
 
 def _rules() -> dict[str, Column]:

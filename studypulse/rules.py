@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 
 COMPLETED = "completed"
@@ -16,6 +17,9 @@ SCALED_SCORE = "scaledScore"
 LOWEST_SCORE = 120.0
 HIGHEST_SCORE = 180.0
 
+# A completion that reaches the warehouse later than this counts as late.
+MAX_LOAD_DELAY_HOURS = 72
+
 DASHBOARD_CATEGORIES = ("Video", "Quiz", "Test", "Drill", "Live", "Workshop")
 
 
@@ -86,5 +90,13 @@ class Rules:
     report_name: str = "Progress (9/15)"
     stamp_offset_hours: int = -5
 
+    @classmethod
+    def from_toml(cls, text: str) -> Rules:
+        """The default rules with the fields that a TOML document sets. An unknown field is an error."""
+        fields = tomllib.loads(text)
+        if "milestones" in fields:
+            fields["milestones"] = [Milestone(**milestone) for milestone in fields["milestones"]]
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+
 
 DEFAULT_RULES = Rules()

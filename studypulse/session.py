@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the slices of a few destinations side by side instead of sorting the rows by destination.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # One report run compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep streaming state on local disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.dates import parse_typed_date
 from studypulse.functions.text import blank_to_null, is_filled
-from studypulse.operators.bounded import pin
+from studypulse.operators.bounded import local_table, pin
 from studypulse.rules import CORE_LISTS, TUTORING
 from studypulse.sources.readers import TableReader, parquet_reader
 
@@ -27,12 +27,12 @@ class DateWindow(NamedTuple):
 class ControlSheet:
     """The control tables by name, as in ``sheet["product_lists"]``, and what the jobs derive from them.
 
-    Each table is read once and checked to be small, so everything derived from the sheet alone may
-    be collected or broadcast.
+    Each table is read once, in sheet order, and checked to be small, so everything derived from the
+    sheet alone may be collected or broadcast.
     """
 
     def __init__(self, read: TableReader):
-        self._read = cache(lambda table: pin(read(table), table))
+        self._read = cache(lambda table: pin(read(table).orderBy("row_no"), table))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, verify: bool = False) -> ControlSheet:
@@ -44,15 +44,15 @@ class ControlSheet:
 
     @cached_property
     def window(self) -> DateWindow:
-        """The bounds on an enrollment's start date."""
-        bounds = resolve_window(self["date_range"])
-        return DateWindow(*bounds.selectExpr("string(window_start)", "string(window_end)").first())
+        """The bounds on an enrollment's start date. Only the first row of the date range counts."""
+        bounds = read_bounds(self["date_range"].limit(1))
+        return DateWindow(*bounds.selectExpr("string(window_start)", "string(window_end)").first() or (None, None))
 
     @cached_property
     def categories(self) -> tuple[str, ...]:
         """The lookup's dashboard categories in the order in which they first appear."""
-        rows = self["lesson_lists"].where(is_filled("category")).select("row_no", "category").collect()
-        return tuple(dict.fromkeys(category for _, category in sorted(rows)))
+        rows = self["lesson_lists"].where(is_filled("category")).select("category").collect()
+        return tuple(dict.fromkeys(row.category for row in rows))
 
     @cached_property
     def first_codes(self) -> dict[str, str]:
@@ -101,19 +101,18 @@ class ControlSheet:
         return self["product_lists"].where(in_use)
 
 
-def resolve_window(date_range: DataFrame) -> DataFrame:
-    """One row with the bounds typed into the first sheet row. A blank end means five years on."""
-    typed = date_range.agg(*[F.min_by(cell, "row_no").alias(cell) for cell in ("range_start", "range_end")])
+def read_bounds(date_range: DataFrame) -> DataFrame:
+    """The two dates typed into each row. A blank end means five years after the start."""
     start = parse_typed_date("range_start")
-    end = F.when(is_filled("range_end"), parse_typed_date("range_end"))
-    return typed.select(
-        start.alias("window_start"), end.otherwise(F.add_months(start, OPEN_WINDOW_MONTHS)).alias("window_end")
-    )
+    open_end = F.add_months(start, OPEN_WINDOW_MONTHS)
+    end = F.when(is_filled("range_end"), parse_typed_date("range_end")).otherwise(open_end)
+    return date_range.select(start.alias("window_start"), end.alias("window_end"))
 
 
 def enrollment_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date window that selects enrollments; a bound that cannot be read is null."""
-    return resolve_window(parquet_reader(spark, data_dir)("date_range"))
+    window = local_table(spark, [ControlSheet.open(spark, data_dir).window], "start string, end string")
+    return window.selectExpr("date(start) AS window_start", "date(end) AS window_end")
 
 
 def destination_codes(spark: SparkSession, data_dir: str) -> DataFrame:

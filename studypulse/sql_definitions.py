@@ -12,6 +12,11 @@ _PACKAGE = Path(__file__).parent
 _USES = "-- uses:"
 
 
+def defined_names() -> list[str]:
+    """The names of all definitions."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
+
+
 def sql_definition(name: str) -> str:
     """One statement over the input tables, with the definitions that it uses as common table expressions."""
     steps: dict[str, str] = {}

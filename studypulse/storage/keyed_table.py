@@ -54,7 +54,8 @@ class KeyedTable:
         replaced = self._stack(commits[1:]).groupBy(F.struct(*self.keys).alias("_key"))
         replaced = replaced.agg(F.max("_version").alias("_replaced_in"))
         outdated = (F.struct(*self.keys) == F.col("_key")) & (F.col("_version") < F.col("_replaced_in"))
-        return self._stack(commits).join(replaced, outdated, "left_anti").drop("_version")
+        surviving = self._stack(commits[:-1]).join(replaced, outdated, "left_anti")
+        return surviving.unionByName(self._stack(commits[-1:])).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all stored rows of every key that occurs in ``rows``; null is a key like any other.

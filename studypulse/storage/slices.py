@@ -27,7 +27,7 @@ class FileFormat:
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read the files back with their columns in the order of ``schema``."""
         reader = spark.read.format(self.name).options(**self.read_options).schema(schema)
-        return reader.load(path).to(schema.toNullable())
+        return reader.load(path).selectExpr(*[f"`{name.replace('`', '``')}`" for name in schema.names])
 
 
 PARQUET = FileFormat("parquet")

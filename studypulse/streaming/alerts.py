@@ -13,7 +13,7 @@ from studypulse.rules import ABANDONED, COMPLETED, DEFAULT_RULES, SCALED_SCORE,
 from studypulse.sources.schemas import ATTEMPT
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
-from studypulse.streaming.job import BatchLog, StreamJob, arrivals, within_range_of
+from studypulse.streaming.job import BatchLog, StatefulStreamJob, StreamJob, within_range_of
 
 MATCH_HOURS = 24
 STALL_HOURS = 48
@@ -21,13 +21,14 @@ STALL_HOURS = 48
 _LOAD_INTERVAL = "1 hour"
 
 
-class ScoreMatch(StreamJob):
+class ScoreMatch(StatefulStreamJob):
     """Each score with the earliest completed activity row loaded within a day of it, from two streams.
 
     An outer stream join would hold an unmatched score back until a later load moves the watermark.
     Here every score is stored at once as unmatched, and an inner join replaces it when a match comes.
     """
 
+    tables = ("current_scores", "activities")
     _KEY = (*ATTEMPT, "score_loaded_at", "score_value")
     _SCHEMA = (
         "activity_id bigint, history_db_id int, score_loaded_at timestamp_ntz, score_value double, "
@@ -124,10 +125,10 @@ class StalledAttempts(StreamJob):
 def stream_score_match(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Match the scores and completions that have arrived; a score without its activity has nulls."""
     job = ScoreMatch(spark, job_dir or work_folder(spark, "score-match"))
-    return job.catch_up(arrivals(spark, data_dir, "current_scores"), arrivals(spark, data_dir, "activities"))
+    return job.catch_up(data_dir)
 
 
 def stream_stalled_attempts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Raise the alerts that are due for started activities that were not closed within two days."""
     job = StalledAttempts(spark, job_dir or work_folder(spark, "stalled-attempts"))
-    return job.catch_up(arrivals(spark, data_dir, "activities"))
+    return job.catch_up(data_dir)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.dates import day_of, event_time
 from studypulse.functions.measures import is_completed
+from studypulse.rules import MAX_LOAD_DELAY_HOURS
 from studypulse.sources.schemas import SCHEMAS
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
-from studypulse.streaming.job import BatchLog, StreamJob, arrivals
-
-MAX_DELAY_HOURS = 72
+from studypulse.streaming.job import BatchLog, StatefulStreamJob, StreamJob
 
 
 def _dated_completions(activities: DataFrame) -> DataFrame:
@@ -20,10 +19,10 @@ def _dated_completions(activities: DataFrame) -> DataFrame:
 
 
 def _on_time() -> Column:
-    return F.expr(f"loaded_at BETWEEN date_completed AND date_completed + INTERVAL {MAX_DELAY_HOURS} HOURS")
+    return F.expr(f"loaded_at BETWEEN date_completed AND date_completed + INTERVAL {MAX_LOAD_DELAY_HOURS} HOURS")
 
 
-class DailyCompletions(StreamJob):
+class DailyCompletions(StatefulStreamJob):
     """Exact distinct attempts and enrollments per day and type, from activities in load order.
 
     A stream cannot count distinct values directly. Each row therefore becomes two members, its attempt
@@ -45,7 +44,7 @@ class DailyCompletions(StreamJob):
             .where(_on_time())
             .withColumn("day", day_of("date_completed"))
             .withColumn("day_start", event_time(F.col("day").cast("timestamp_ntz")))
-            .withWatermark("day_start", f"{MAX_DELAY_HOURS + 24} hours")
+            .withWatermark("day_start", f"{MAX_LOAD_DELAY_HOURS + 24} hours")
             .selectExpr("day_start", "day", "activity_type", members)
             .where("id IS NOT NULL")
             .dropDuplicates()
@@ -81,6 +80,5 @@ class UntimelyCompletions(StreamJob):
 def stream_daily_completions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Bring the daily counts, and the rows set aside, up to date with the activities that have arrived."""
     folder = job_dir or work_folder(spark, "daily-completions")
-    activities = arrivals(spark, data_dir, "activities")
-    UntimelyCompletions(spark, f"{folder}/untimely").catch_up(activities)
-    return DailyCompletions(spark, f"{folder}/daily").catch_up(activities)
+    UntimelyCompletions(spark, f"{folder}/untimely").catch_up(data_dir)
+    return DailyCompletions(spark, f"{folder}/daily").catch_up(data_dir)

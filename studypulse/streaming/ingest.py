@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from studypulse.functions.dates import start_of
 from studypulse.sources.schemas import ATTEMPT, SCHEMAS
 from studypulse.storage.folders import work_folder
-from studypulse.streaming.job import BatchLog, StreamJob, arrivals, within_range_of
+from studypulse.streaming.job import BatchLog, StreamJob, within_range_of
 
 ROW_KEY = (*ATTEMPT, "loaded_at")
 
@@ -42,4 +42,4 @@ class ActivityIngest(StreamJob):
 def stream_activity_ingest(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Land the activity files that have arrived and return the landed table."""
     job = ActivityIngest(spark, job_dir or work_folder(spark, "activity-ingest"))
-    return job.catch_up(arrivals(spark, data_dir, "activities"))
+    return job.catch_up(data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from studypulse.sources.schemas import SCHEMAS
 from studypulse.storage.folders import exists
 from studypulse.storage.slices import PARQUET
 
+logger = logging.getLogger(__name__)
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``<folder>/<table>.parquet`` as a stream, oldest file first, in the declared schema."""
@@ -44,6 +47,8 @@ class StreamJob(ABC):
     them as they were before the batch.
     """
 
+    # The tables whose streams the job takes, in order.
+    tables: tuple[str, ...] = ("activities",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -74,21 +79,36 @@ class StreamJob(ABC):
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store_cached)
+            .foreachBatch(self._handle)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.folder}/checkpoint")
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait until it ends."""
+        query = self.start(*streams, every=every)
+        query.awaitTermination()
+        operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            logger.warning("%s ignored rows that arrived out of load order.", type(self).__name__)
+
+    def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process the files that have arrived in a folder of tables, stop, and return the result."""
+        self.run(*[arrivals(self.spark, data_dir, table, files_per_batch) for table in self.tables])
         return self.result()
 
-    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+
+
+class StatefulStreamJob(StreamJob):
+    """A job whose ``transform`` keeps state in Spark."""
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        # The operators commit their state when their output is read. That has to happen once and in
+        # full, whether ``store`` reads the batch several times or, in a replay, not at all.
+        batch.persist().count()
         try:
-            # Stateful operators commit only once their output has been read, even if a replay stores nothing.
-            batch.count()
             self.store(batch, batch_id)
         finally:
             batch.unpersist()

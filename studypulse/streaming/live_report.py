@@ -19,7 +19,7 @@ from studypulse.plans.scores import FIRST_ATTEMPT_KEY, first_attempts, keep_firs
 from studypulse.sources.schemas import SCHEMAS
 from studypulse.storage.folders import materialize, work_folder
 from studypulse.storage.keyed_table import KeyedTable
-from studypulse.streaming.job import BatchLog, StreamJob, arrivals, within_range_of
+from studypulse.streaming.job import BatchLog, StreamJob, within_range_of
 
 
 class CategoryCounts(StreamJob):
@@ -67,6 +67,8 @@ class FirstAttempts(StreamJob):
     Version 0 of the table holds what the legacy store alone gives, and batch ``n`` writes version ``n + 1``.
     """
 
+    tables = ("current_scores",)
+
     def __init__(self, cohort: Cohort, folder: str):
         super().__init__(cohort.spark, folder)
         self._cohort = cohort
@@ -117,16 +119,16 @@ class DetailFeed(StreamJob):
 def stream_category_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Bring the live category counts up to date with the activities that have arrived."""
     job = CategoryCounts(Cohort.open(spark, data_dir), job_dir or work_folder(spark, "category-counts"))
-    return job.catch_up(arrivals(spark, data_dir, "activities"))
+    return job.catch_up(data_dir)
 
 
 def stream_first_attempts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Bring the live first-attempt scores up to date with the current scores that have arrived."""
     job = FirstAttempts(Cohort.open(spark, data_dir), job_dir or work_folder(spark, "first-attempts"))
-    return job.catch_up(arrivals(spark, data_dir, "current_scores"))
+    return job.catch_up(data_dir)
 
 
 def stream_routed_detail(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Send each destination the completed activities that have arrived; return all that was ever sent."""
     job = DetailFeed(Cohort.open(spark, data_dir), job_dir or work_folder(spark, "detail-feed"))
-    return job.catch_up(arrivals(spark, data_dir, "activities"))
+    return job.catch_up(data_dir)

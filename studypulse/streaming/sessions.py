@@ -11,7 +11,7 @@ from studypulse.functions.measures import is_completed
 from studypulse.sources.schemas import ATTEMPT, SCHEMAS
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
-from studypulse.streaming.job import BatchLog, StreamJob, arrivals, within_range_of
+from studypulse.streaming.job import BatchLog, StreamJob, within_range_of
 
 MAX_GAP_MINUTES = 60
 EVENT_COLUMNS = ("enrollment_id", *ATTEMPT, "date_completed")
@@ -81,4 +81,4 @@ class StudySessions(StreamJob):
 def stream_study_sessions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Bring the study sessions up to date; a gap of more than an hour starts a new one."""
     job = StudySessions(spark, job_dir or work_folder(spark, "study-sessions"))
-    return job.catch_up(arrivals(spark, data_dir, "activities"))
+    return job.catch_up(data_dir)
