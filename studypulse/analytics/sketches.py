@@ -15,7 +15,7 @@ from studypulse.analytics.attempts import completions
 from studypulse.functions.dates import day_of, start_of
 from studypulse.functions.measures import ELAPSED, is_completed
 from studypulse.sources.warehouse import Warehouse
-from studypulse.storage.folders import work_folder
+from studypulse.storage.folders import output_folder
 from studypulse.storage.slices import replace_table
 
 # 2**13 hashes, or 64 KiB, give a standard error of 1.1%.
@@ -87,10 +87,10 @@ def approx_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_active_persons(warehouse["activities"], warehouse["enrollments"], warehouse["products"])
 
 
-def approx_trailing_active(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+def approx_trailing_active(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a summary per day, and estimate from those the enrollments active over 1, 7 and 28 days."""
     summaries = summarise_days(Warehouse.open(spark, data_dir)["activities"])
-    return count_trailing_active(replace_table(summaries, summary_dir or work_folder(spark, "daily-summaries")))
+    return count_trailing_active(replace_table(summaries, output_folder(spark, output_dir, "daily-summaries")))
 
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

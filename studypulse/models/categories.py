@@ -41,7 +41,7 @@ def describe_activities(activities: DataFrame) -> DataFrame:
         "items": F.floor("it.items"),
         "seconds": F.floor("it.seconds"),
     }
-    tags = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), fact) for name, fact in facts.items()]))
+    tags = F.array(*[F.concat_ws("=", F.lit(name), fact) for name, fact in facts.items()])
     return commonest.select("activity_name", F.concat(words("activity_name"), words("it.activity_title"), tags).alias("clues"))
 
 

@@ -49,14 +49,14 @@ def fit_two_way(
     many times and should be stored. The effects maximise the log-likelihood less ``penalty / 2`` times
     the sum of their squares. Fitting ends when no effect moves by ``tolerance`` in a sweep.
     """
-    learners, items = _Effects(cells, "learner"), _Effects(cells, "item")
+    learners, items = (_Effects(cells, key, link, penalty) for key in ("learner", "item"))
     if cells.isEmpty():
         return learners.current, items.current
 
     overlaps = np.zeros((0, 0))
     for _ in range(_MAX_SWEEPS):
-        learners.step(items, link, penalty)
-        items.step(learners, link, penalty)
+        learners.step(items)
+        items.step(learners)
         largest, products, imbalances = _measure_sweep(learners, items)
         if largest < tolerance:
             return learners.current, items.current
@@ -97,35 +97,31 @@ def _mixing_weights(overlaps: np.ndarray) -> np.ndarray:
 class _Effects:
     """One side's effects, each with arrays of its recent ``results`` and ``steps``, newest first."""
 
-    def __init__(self, cells: DataFrame, key: str):
+    def __init__(self, cells: DataFrame, key: str, link: Link, penalty: float):
         self._cells, self._key = cells, key
         self._hot = find_hot_keys(cells, key)
         zeros = F.array_repeat(F.lit(0.0), _MEMORY)
         start = cells.select(key).distinct().withColumns({"effect": F.lit(0.0), "results": zeros, "steps": zeros})
         self.table = materialize(start, key)
 
+        mean, trials = link.mean(F.expr("learner_effect + item_effect")), F.col("trials")
+        slope = F.sum(F.col("outcome") - trials * mean) - penalty * F.any_value(f"{key}_effect")
+        curvature = F.sum(trials * link.variance(mean)) + penalty
+        self._newton_step = F.greatest(F.least(slope / curvature, F.lit(link.max_step)), F.lit(-link.max_step))
+
     @property
     def current(self) -> DataFrame:
         return self.table.select(self._key, "effect")
 
-    def step(self, other: _Effects, link: Link, penalty: float) -> None:
+    def step(self, other: _Effects) -> None:
         """Take a Newton step for every effect while the other side stands still."""
         cells = self._attach(other._attach(self._cells))
-        mean = link.mean(F.expr("learner_effect + item_effect"))
-        slopes = cells.groupBy(self._key).agg(
-            F.sum(F.col("outcome") - F.col("trials") * mean).alias("slope"),
-            F.sum(F.col("trials") * link.variance(mean)).alias("curvature"),
-        )
-        newton = (F.col("slope") - penalty * F.col("effect")) / (F.col("curvature") + penalty)
-        stepped = (
-            slopes.join(self.table, self._key)
-            .withColumn("step", F.greatest(F.least(newton, F.lit(link.max_step)), F.lit(-link.max_step)))
-            .selectExpr(
-                self._key,
-                "effect + step AS effect",
-                f"slice(array_prepend(results, effect + step), 1, {_MEMORY}) AS results",
-                f"slice(array_prepend(steps, step), 1, {_MEMORY}) AS steps",
-            )
+        steps = cells.groupBy(self._key).agg(self._newton_step.alias("step"))
+        stepped = steps.join(self.table, self._key).selectExpr(
+            self._key,
+            "effect + step AS effect",
+            f"slice(array_prepend(results, effect + step), 1, {_MEMORY}) AS results",
+            f"slice(array_prepend(steps, step), 1, {_MEMORY}) AS steps",
         )
         self.table = materialize(stepped, self._key)
 

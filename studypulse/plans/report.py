@@ -12,7 +12,7 @@ from studypulse.plans.layout import ReportLayout
 from studypulse.plans.lessons import lesson_progress
 from studypulse.plans.scores import score_summary
 from studypulse.rules import DASHBOARD_CATEGORIES
-from studypulse.storage.folders import work_folder
+from studypulse.storage.folders import output_folder
 from studypulse.storage.slices import replace_table
 
 
@@ -58,11 +58,11 @@ def student_report(
     output_dir: str | None = None,
     categories: Sequence[str] | None = DASHBOARD_CATEGORIES,
 ) -> DataFrame:
-    """Build the report, replace the flat table at ``output_dir`` with it and return what was stored.
+    """Build the report, replace the flat table ``<output_dir>/report`` with it and return what was stored.
 
     The returned rows have their counts and score blocks as structs, highest student id first.
     """
     cohort = Cohort.open(spark, data_dir)
     layout = ReportLayout.of(cohort.inputs, categories)
-    stored = replace_table(build_report(cohort, layout), output_dir or work_folder(spark, "report"))
+    stored = replace_table(build_report(cohort, layout), output_folder(spark, output_dir, "report"))
     return layout.grouped(stored).orderBy(F.desc("student_id"))

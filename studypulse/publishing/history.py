@@ -15,6 +15,7 @@ from studypulse.plans.layout import ReportLayout
 from studypulse.plans.routing import build_routed_detail, build_routed_report
 from studypulse.publishing.names import DETAIL_OUTPUT, OUTPUTS, REPORT_OUTPUT, run_stamp
 from studypulse.publishing.run import DEFAULT_RUN_TIME, output_sizes
+from studypulse.session import side_by_side
 from studypulse.storage.folders import child_names, is_complete, work_folder
 from studypulse.storage.slices import PARQUET
 
@@ -33,9 +34,16 @@ class RunHistory:
         """Store both outputs as they stood at ``run_time``, replacing only that stamp; return the stamp."""
         stamp = run_stamp(run_time, cohort.inputs.rules)
         then = cohort.reading(cohort.warehouse.as_of(run_time))
-        report = build_routed_report(then, ReportLayout.of(cohort.inputs))
-        PARQUET.write(report, self._folder(REPORT_OUTPUT, stamp), ["destination"])
-        PARQUET.write(build_routed_detail(then), self._folder(DETAIL_OUTPUT, stamp), ["destination"])
+        layout = ReportLayout.of(cohort.inputs)
+
+        def store(output: str, rows: DataFrame) -> None:
+            PARQUET.write(rows, self._folder(output, stamp), ["destination"])
+
+        side_by_side(
+            self.spark,
+            lambda: store(REPORT_OUTPUT, build_routed_report(then, layout)),
+            lambda: store(DETAIL_OUTPUT, build_routed_detail(then)),
+        )
         return stamp
 
     def stamps(self) -> list[str]:

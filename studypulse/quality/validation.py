@@ -14,7 +14,7 @@ from studypulse.plans.extracts import COUNTERS
 from studypulse.rules import ABANDONED, COMPLETED, STARTED
 from studypulse.sources.schemas import ATTEMPT
 from studypulse.sources.warehouse import Warehouse
-from studypulse.storage.folders import materialize, work_folder
+from studypulse.storage.folders import materialize, output_folder
 from studypulse.storage.slices import replace_slices
 
 SOUND, QUARANTINE = "sound", "quarantine"
@@ -54,11 +54,11 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def validate_activities(warehouse: Warehouse, output_dir: str) -> Validated:
-    """Replace the tables ``verdict=sound`` and ``verdict=quarantine`` under ``output_dir`` in one pass."""
+def validate_activities(warehouse: Warehouse, path: str) -> Validated:
+    """Replace the tables ``verdict=sound`` and ``verdict=quarantine`` under ``path`` in one pass."""
     verdict = F.when(F.size("reasons") == 0, SOUND).otherwise(QUARANTINE)
     judged = with_reasons(warehouse).withColumn("verdict", verdict)
-    stored = replace_slices(judged, output_dir, ["verdict"], [[SOUND], [QUARANTINE]])
+    stored = replace_slices(judged, path, ["verdict"], [[SOUND], [QUARANTINE]])
     return Validated(
         sound=stored.where(F.col("verdict") == SOUND).drop("verdict", "reasons"),
         quarantined=stored.where(F.col("verdict") == QUARANTINE).drop("verdict"),
@@ -67,5 +67,5 @@ def validate_activities(warehouse: Warehouse, output_dir: str) -> Validated:
 
 def activity_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all activity rows and list the quarantined ones with the rules that they break."""
-    validated = validate_activities(Warehouse.open(spark, data_dir), output_dir or work_folder(spark, "validation"))
+    validated = validate_activities(Warehouse.open(spark, data_dir), output_folder(spark, output_dir, "validation"))
     return validated.quarantined.select(*ATTEMPT, "loaded_at", "enrollment_id", "reasons")

@@ -1,11 +1,16 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Start a Spark session with suitable settings, and keep it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # No result depends on these; they only affect speed and balance.
 RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even where that costs another shuffle afterwards.
@@ -28,3 +33,13 @@ def build_session(app_name: str = "studypulse", settings: Mapping[str, str] | No
     """Return the running session, or start one with the recommended settings plus ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one's small stages do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the error is raised after the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -10,6 +10,7 @@ from studypulse.operators.stacking import union_all
 from studypulse.rules import CLASS_BASED, TUTORING
 from studypulse.sources.readers import TableReader
 from studypulse.sources.schemas import CONTROL_SCHEMAS, SchemaMismatch, conform
+from studypulse.storage.slices import CSV_DIALECT
 
 # Each tab's headings, spelt as on the sheet, and the columns that they become.
 TAB_HEADINGS = {
@@ -35,7 +36,7 @@ def read_tab(spark: SparkSession, folder: str, tab: str) -> DataFrame:
     """
 
     def load(schema: str | None = None) -> DataFrame:
-        return spark.read.csv(f"{folder}/{tab}.csv", schema, header=True, escape='"', multiLine=True)
+        return spark.read.options(**CSV_DIALECT).csv(f"{folder}/{tab}.csv", schema)
 
     found = load().columns
     missing = [heading for heading in TAB_HEADINGS[tab] if heading not in found]

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypulse.operators.stacking import union_all
+from studypulse.session import side_by_side
 from studypulse.sources.readers import table_path
 from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
 from studypulse.sources.warehouse import Warehouse
-from studypulse.storage.folders import work_folder
+from studypulse.storage.folders import reads_from, work_folder
 from studypulse.storage.slices import PARQUET
 
 
@@ -20,13 +20,13 @@ def stage_warehouse(spark: SparkSession, warehouse: Warehouse, staging_dir: str)
     """Replace the staged copy of every table and return the staged warehouse.
 
     All tables are opened before the first is written, so a schema mismatch leaves the earlier
-    copies alone. The copies run side by side, so that small tables do not leave the cluster idle.
+    copies alone.
     """
-    in_thread = inheritable_thread_target(spark)
+    tables = side_by_side(spark, *[partial(warehouse.__getitem__, name) for name in WAREHOUSE_SCHEMAS])
     paths = [table_path(staging_dir, name) for name in WAREHOUSE_SCHEMAS]
-    with ThreadPoolExecutor(len(paths)) as pool:
-        tables = list(pool.map(in_thread(lambda name: warehouse[name]), WAREHOUSE_SCHEMAS))
-        list(pool.map(in_thread(PARQUET.write), tables, paths))
+    if any(map(reads_from, tables, paths)):
+        raise ValueError(f"Staging into {staging_dir} would overwrite the tables that are being staged.")
+    side_by_side(spark, *[partial(PARQUET.write, rows, path) for rows, path in zip(tables, paths, strict=True)])
     return Warehouse.open(spark, staging_dir)
 
 

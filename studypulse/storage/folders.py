@@ -33,6 +33,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/studypulse/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A job's own folder below the caller's, which is itself never replaced; without one, a work folder."""
+    return f"{output_dir}/{name}" if output_dir else work_folder(spark, name)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
 
@@ -66,6 +71,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def reads_from(rows: DataFrame, location: str) -> bool:
+    """Whether the rows come from this file, or from files inside this folder."""
+    file_system, path = _resolve(rows.sparkSession, location)
+    prefix = file_system.makeQualified(path).toUri().toString() + "/"
+    return any(f"{file}/".startswith(prefix) for file in rows.inputFiles())
+
+
 def partition_folder(column: str, value: str) -> str:
     """The folder name under which Spark stores the rows with this partition value."""
     escaped = _UNSAFE_IN_PARTITION.sub(lambda match: f"%{ord(match.group()):02X}", value)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studypulse.storage.folders import exists, partition_folder
+from studypulse.storage.folders import child_names, exists, partition_folder
+
+# What Spark puts into a table's folder: data files, markers and partitions.
+_TABLE_CONTENT = re.compile(r"part-|_|\.part-|\._|\w+=")
 
 
 @dataclass(frozen=True)
@@ -20,7 +24,10 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace whatever lies at ``path``, columns and partitions included."""
+        """Replace the table at ``path``, columns and partitions included. Anything else there is an error."""
+        foreign = [name for name in child_names(rows.sparkSession, path) if not _TABLE_CONTENT.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table, so it is not replaced.")
         writer = rows.write.format(self.name).options(**self.write_options).partitionBy(*partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
@@ -32,12 +39,13 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# RFC 4180. Spark's own defaults escape with a backslash and trim values.
-_CSV_DIALECT = {
+# RFC 4180. Spark's own defaults escape with a backslash, trim values and swallow NUL characters.
+CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
+    "multiLine": "true",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -45,8 +53,8 @@ CSV = FileFormat(
     "csv",
     # A file with quoted line breaks cannot be split for reading, and a spreadsheet holds about a
     # million rows, so a long slice continues in further files.
-    write_options={**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"},
-    read_options={**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"},
+    write_options={**CSV_DIALECT, "lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": "1000000"},
+    read_options={**CSV_DIALECT, "lineSep": "\n", "mode": "FAILFAST"},
 )
 
 

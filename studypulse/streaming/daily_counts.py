@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studypulse.functions.dates import day_of, event_time
 from studypulse.functions.measures import is_completed
 from studypulse.rules import MAX_LOAD_DELAY_HOURS
+from studypulse.session import side_by_side
 from studypulse.sources.schemas import SCHEMAS
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
@@ -26,35 +27,45 @@ class DailyCompletions(StatefulStreamJob):
     """Exact distinct attempts and enrollments per day and type, from activities in load order.
 
     A stream cannot count distinct values directly. Each row therefore becomes two members, its attempt
-    and its enrollment, which are deduplicated and then counted. No on-time row can belong to a day
-    that began more than the allowed delay plus one day before the latest, so older state is dropped.
+    and its enrollment. The state remembers in which batch a member was first seen, and each batch adds
+    its new members to the stored counts. That is an aggregation rather than ``dropDuplicates``, so the
+    rows of a busy enrollment are combined before the shuffle.
+
+    No on-time row can belong to a day that began more than the allowed delay plus one day before the
+    latest, so older state is dropped.
     """
 
     output_mode = "update"
+    _KEY = ("day", "activity_type")
+    _SCHEMA = "day date, activity_type string, n_attempts bigint, n_enrollments bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "day date, activity_type string, n_attempts bigint, n_enrollments bigint"
-        self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["day", "activity_type"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", self._SCHEMA, self._KEY)
 
     def transform(self, activities: DataFrame) -> DataFrame:
         members = "stack(2, true, activity_id, history_db_id, false, enrollment_id, 0) AS (is_attempt, id, db)"
+        # In a stream this is the time of the batch, and a replayed batch keeps it.
+        batch_time = "current_timestamp() AS seen"
         return (
             _dated_completions(activities)
             .where(_on_time())
             .withColumn("day", day_of("date_completed"))
             .withColumn("day_start", event_time(F.col("day").cast("timestamp_ntz")))
             .withWatermark("day_start", f"{MAX_LOAD_DELAY_HOURS + 24} hours")
-            .selectExpr("day_start", "day", "activity_type", members)
+            .selectExpr("day_start", *self._KEY, members, batch_time)
             .where("id IS NOT NULL")
-            .dropDuplicates()
-            .groupBy("day_start", "day", "activity_type")
-            .agg(F.count_if("is_attempt").alias("n_attempts"), F.count_if(~F.col("is_attempt")).alias("n_enrollments"))
-            .drop("day_start")
+            .groupBy("day_start", *self._KEY, "is_attempt", "id", "db")
+            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, batch_id)
+        added = batch.where("is_new").groupBy(*self._KEY).agg(
+            F.count_if("is_attempt").alias("n_attempts"), F.count_if(~F.col("is_attempt")).alias("n_enrollments")
+        )
+        held = self.counts.read(before=batch_id).join(added, "day", "left_semi")
+        sums = [F.sum(name).alias(name) for name in ("n_attempts", "n_enrollments")]
+        self.counts.upsert(added.unionByName(held).groupBy(*self._KEY).agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -80,5 +91,6 @@ class UntimelyCompletions(StreamJob):
 def stream_daily_completions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Bring the daily counts, and the rows set aside, up to date with the activities that have arrived."""
     folder = job_dir or work_folder(spark, "daily-completions")
-    UntimelyCompletions(spark, f"{folder}/untimely").catch_up(data_dir)
-    return DailyCompletions(spark, f"{folder}/daily").catch_up(data_dir)
+    daily, untimely = DailyCompletions(spark, f"{folder}/daily"), UntimelyCompletions(spark, f"{folder}/untimely")
+    counts, _ = side_by_side(spark, lambda: daily.catch_up(data_dir), lambda: untimely.catch_up(data_dir))
+    return counts

@@ -23,7 +23,8 @@ logger = logging.getLogger(__name__)
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``<folder>/<table>.parquet`` as a stream, oldest file first, in the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would skip a late file whose time stamp is a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is a single file.

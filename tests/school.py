@@ -32,10 +32,13 @@ AWKWARD_TEXTS = (
     "return\r",
     "\n",
     "tab\t",
+    'nul\x00 "\x00\x00"',
+    "\x00",
+    "other\u2028breaks\x85\x1a",
     "#hash",
     "it's",
     "Zoë 学生 🎓",
-    "﻿mark",
+    "\ufeffmark",
     "long " * 2000,
 )
 

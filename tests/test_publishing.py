@@ -17,6 +17,7 @@ from studypulse.publishing.history import RunHistory, run_archive
 from studypulse.publishing.names import DETAIL_OUTPUT, OUTPUTS, REPORT_OUTPUT
 from studypulse.publishing.run import publish_run
 from studypulse.publishing.tables import routed_report
+from studypulse.storage.slices import replace_table
 from tests.compare import assert_same_rows, defined, records
 from tests.school import at
 
@@ -58,7 +59,7 @@ def test_detail_export_survives_awkward_text(spark, awkward_dir, tmp_path):
     assert_same_rows(detail_csv_export(spark, awkward_dir, str(tmp_path)), expected)
 
     in_files = []
-    for destination, folder in slices(tmp_path).items():
+    for destination, folder in slices(tmp_path / "detail-csv").items():
         header, rows = read_export(folder)
         in_files += [{"destination": destination, **dict(zip(header, row, strict=True))} for row in rows]
     assert_same_rows(in_files, expected)
@@ -74,7 +75,7 @@ def test_report_export_has_display_headings_blanks_and_order(spark, awkward_dir,
     ]
     assert_same_rows(report_csv_export(spark, awkward_dir, str(tmp_path)), expected)
 
-    for destination, folder in slices(tmp_path).items():
+    for destination, folder in slices(tmp_path / "report-csv").items():
         header, rows = read_export(folder)
         assert header[:2] == ["person_student_id", "First Name"] and len(header) == 67
         assert {"Video Count", "Midpoint 1 score_value", "Max_date_created", "# of Videos out of 50"} < set(header)
@@ -85,7 +86,7 @@ def test_report_export_has_display_headings_blanks_and_order(spark, awkward_dir,
 @pytest.mark.usefixtures("many_files")
 def test_report_slices_are_flat_and_ordered_across_their_files(spark, sample_dir, tmp_path):
     routed_report(spark, sample_dir, str(tmp_path))
-    parts = {name: sorted(folder.glob("part-*")) for name, folder in slices(tmp_path).items()}
+    parts = {name: sorted(folder.glob("part-*")) for name, folder in slices(tmp_path / "routed-report").items()}
     assert max(map(len, parts.values())) > 1
     for files in parts.values():
         students = [student for file in files for student in pq.read_table(file)["student_id"].to_pylist()]
@@ -120,6 +121,13 @@ def test_a_later_run_replaces_the_tables_and_keeps_the_archive(spark, configure,
     assert row[12:15] == ["", "", "1"]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_unreadable_window_stops_the_run_before_any_write(spark, school, tmp_path, caplog):
     school.tables["date_range"][0]["range_end"] = "tbd"
     assert publish_run(spark, school.write(tmp_path), str(tmp_path / "out")).count() == 0

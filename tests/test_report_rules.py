@@ -199,7 +199,7 @@ def test_report_ignores_repeats_and_order_and_is_stored_flat(spark, awkward_dir,
     output = str(tmp_path / "report")
     spark.range(3).write.parquet(output)
 
-    rows = records(student_report(spark, school.write(tmp_path), output))
+    rows = records(student_report(spark, school.write(tmp_path), str(tmp_path)))
     assert_same_rows(rows, defined(awkward_dir, "student_report"))
     assert [row["student_id"] for row in rows] == sorted((row["student_id"] for row in rows), reverse=True)
     stored = spark.read.option("mergeSchema", "true").parquet(output)

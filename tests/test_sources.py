@@ -21,7 +21,7 @@ from tests.school import at
 # A made-up sheet with reordered and extra columns, a blank row, a line break and a word for a number.
 TABS = {
     "tut_products": 'Notes,Sheet Id,Product Code,Active\n"two\nlines",north, TUT-1 ,1\n,,,\nx,south,TUT-2,yes\n',
-    "lol_products": "﻿Product Code,Active\r\nLOL-1,1\r\nLOL-2,0\r\n",
+    "lol_products": "\ufeffProduct Code,Active\r\nLOL-1,1\r\nLOL-2,0\r\n",
     "date_range": "Enroll Start Date (start),Enroll Start Date (end)\n2/29/2020, \n2019-01-01,2019-12-31\n",
     "activity_lookup": "Assignment Name,Type for Dashboard\nquiz_a,Quiz\nvideo_a,Video\nquiz_b,Quiz\n",
     "core_lessons": "Required Vidoes,Perform Quizzes,Review Quizzes\nvideo_a,quiz_a,\n",
@@ -112,5 +112,7 @@ def test_staging_replaces_copies_and_a_mismatch_leaves_them_alone(spark, school,
     spark.range(1).select(F.col("id").alias("class_id")).write.parquet(f"{broken}/classes.parquet")
     with pytest.raises(SchemaMismatch, match="class_code"):
         warehouse_staging(spark, broken, staging)
+    with pytest.raises(ValueError, match="would overwrite"):
+        warehouse_staging(spark, staging, staging)
     for table in WAREHOUSE_SCHEMAS:
         assert_same_rows(Warehouse.open(spark, staging)[table], Warehouse.open(spark, awkward_dir)[table])
