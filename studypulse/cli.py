@@ -22,7 +22,7 @@ from studypulse.rules import DEFAULT_RULES, Rules
 from studypulse.session import build_session
 from studypulse.sources.control_csv import csv_tab_reader
 from studypulse.sources.control_sheet import ControlSheet
-from studypulse.sources.inputs import Inputs
+from studypulse.sources.inputs import Inputs, read_rules
 from studypulse.sources.readers import TableReader, catalog_reader, jdbc_reader, parquet_reader
 from studypulse.sources.schemas import SchemaMismatch
 from studypulse.sources.staging import profile_warehouse, stage_warehouse
@@ -99,7 +99,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in _COHORT_STREAMS:
         job = _COHORT_STREAMS[args.job](Cohort.select(_inputs(spark, args)), args.output)
     elif args.job == "score-match":
-        job = ScoreMatch(spark, args.output, _rules(args))
+        job = ScoreMatch(spark, args.output, _rules(spark, args))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
     streams = [arrivals(spark, args.input, table, args.files_per_batch) for table in job.tables]
@@ -107,7 +107,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one query with the default rules; show its first rows or write all to a new folder."""
+    """Run one query; show its first rows or write all to a new folder."""
     rows = find_queries()[args.name](spark, args.input)
     if args.output:
         rows.write.parquet(args.output)
@@ -130,11 +130,13 @@ def _reader(spark: SparkSession, args: argparse.Namespace) -> TableReader:
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     read = _reader(spark, args)
     sheet = ControlSheet(csv_tab_reader(spark, args.control_tabs) if args.control_tabs else read)
-    return Inputs(Warehouse(read), sheet, _rules(args))
+    return Inputs(Warehouse(read), sheet, _rules(spark, args))
 
 
-def _rules(args: argparse.Namespace) -> Rules:
-    return Rules.from_toml(args.rules.read_text(encoding="utf-8")) if args.rules else DEFAULT_RULES
+def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
+    if args.rules:
+        return Rules.from_toml(args.rules.read_text(encoding="utf-8"))
+    return read_rules(spark, args.input) if args.input else DEFAULT_RULES
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--jdbc", type=Path, metavar="TOML", help="file with url, namespace, connections, options")
     folder.add_argument("--input", required=True, help="folder of <table>.parquet")
     steering.add_argument("--control-tabs", metavar="FOLDER", help="read the control sheet from five CSV tabs")
-    steering.add_argument("--rules", type=Path, metavar="TOML", help="file that overrides business rules")
+    steering.add_argument("--rules", type=Path, metavar="TOML", help="business rules; default: <input>/rules.toml")
     output.add_argument("--output", required=True, help="folder that belongs to this job alone")
     run_time.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     until.add_argument("--until", type=datetime.fromisoformat, help="take only the loads before this time")

@@ -42,7 +42,8 @@ def describe_activities(activities: DataFrame) -> DataFrame:
         "seconds": F.floor("it.seconds"),
     }
     tags = F.array(*[F.concat_ws("=", F.lit(name), fact) for name, fact in facts.items()])
-    return commonest.select("activity_name", F.concat(words("activity_name"), words("it.activity_title"), tags).alias("clues"))
+    clues = F.concat(words("activity_name"), words("it.activity_title"), tags)
+    return commonest.select("activity_name", clues.alias("clues"))
 
 
 def split_labels(names: DataFrame, sheet: ControlSheet) -> DataFrame:

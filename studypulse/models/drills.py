@@ -49,7 +49,7 @@ def drill_histories(activities: DataFrame, drills: Sequence[str]) -> DataFrame:
 
 
 def hold_out_latest(histories: DataFrame, min_length: int = 5) -> DataFrame:
-    """Move the latest drill of each long enough history to ``held_out``, to judge the model by."""
+    """Move the latest drill of each long enough history to ``held_out``, to test the model with."""
     history = F.col("history")
     held_out = F.when(F.size(history) >= min_length, F.element_at(history, -1))
     return histories.withColumns({"held_out": held_out, "history": F.array_except(history, F.array(held_out))})

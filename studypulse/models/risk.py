@@ -83,7 +83,7 @@ def score_staff_suspicion(activities: DataFrame, split_time: datetime = DEFAULT_
 
 
 def drop_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enrollment's probability of being dropped, judged from its first four weeks of activity."""
+    """Each enrollment's probability of being dropped, estimated from its first four weeks of activity."""
     return score_drop_risk(early_activity(Warehouse.open(spark, data_dir)))
 
 

@@ -58,7 +58,7 @@ class Cohort:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Cohort:
-        """The cohort of a folder of Parquet tables, by the default rules."""
+        """The cohort of a folder of Parquet tables."""
         return cls.select(Inputs.open(spark, data_dir))
 
     @property

@@ -34,13 +34,13 @@ def explain_exclusions(inputs: Inputs) -> DataFrame:
     checked = check_all(inputs).join(access, "enrollment_id", "left").fillna({"n_access": 0})
     failures = [F.when(~F.expr(test).eqNullSafe(True), outcome) for outcome, test in _HURDLES.items()]
     first_failure = F.coalesce(*failures).alias("outcome")
-    judged = materialize(checked.select("enrollment_id", first_failure, "n_access", "student_id", "is_tutoring"))
+    screened = materialize(checked.select("enrollment_id", first_failure, "n_access", "student_id", "is_tutoring"))
 
     passed = with_group_totals(
-        judged.where("outcome IS NULL"), ["student_id"], ["enrollment_id"], tutored=(F.max, "is_tutoring")
+        screened.where("outcome IS NULL"), ["student_id"], ["enrollment_id"], tutored=(F.max, "is_tutoring")
     )
     placed = passed.withColumn("outcome", F.when(F.col("tutored"), "in_cohort").otherwise("lol_only"))
-    everyone = judged.dropna(subset=["outcome"]).unionByName(placed.drop("tutored"))
+    everyone = screened.dropna(subset=["outcome"]).unionByName(placed.drop("tutored"))
     return everyone.select("enrollment_id", "outcome", "n_access")
 
 

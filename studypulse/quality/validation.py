@@ -57,8 +57,8 @@ def _rules() -> dict[str, Column]:
 def validate_activities(warehouse: Warehouse, path: str) -> Validated:
     """Replace the tables ``verdict=sound`` and ``verdict=quarantine`` under ``path`` in one pass."""
     verdict = F.when(F.size("reasons") == 0, SOUND).otherwise(QUARANTINE)
-    judged = with_reasons(warehouse).withColumn("verdict", verdict)
-    stored = replace_slices(judged, path, ["verdict"], [[SOUND], [QUARANTINE]])
+    checked = with_reasons(warehouse).withColumn("verdict", verdict)
+    stored = replace_slices(checked, path, ["verdict"], [[SOUND], [QUARANTINE]])
     return Validated(
         sound=stored.where(F.col("verdict") == SOUND).drop("verdict", "reasons"),
         quarantined=stored.where(F.col("verdict") == QUARANTINE).drop("verdict"),

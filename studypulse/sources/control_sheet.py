@@ -35,9 +35,9 @@ class ControlSheet:
         self._read = cache(lambda table: pin(read(table).orderBy("row_no"), table))
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, verify: bool = False) -> ControlSheet:
+    def open(cls, spark: SparkSession, folder: str) -> ControlSheet:
         """The sheet in a folder of Parquet tables."""
-        return cls(parquet_reader(spark, folder, verify))
+        return cls(parquet_reader(spark, folder))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from studypulse.rules import DEFAULT_RULES, Rules
 from studypulse.sources.control_sheet import ControlSheet
 from studypulse.sources.warehouse import Warehouse
+from studypulse.storage.folders import exists
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,14 @@ class Inputs:
     rules: Rules = DEFAULT_RULES
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, verify: bool = False) -> Inputs:
-        """Inputs whose warehouse and control tables all lie in one folder of Parquet tables."""
-        return cls(Warehouse.open(spark, folder, verify), ControlSheet.open(spark, folder, verify), rules)
+    def open(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Inputs:
+        """Inputs that all lie in one folder of Parquet tables. Without ``rules``, those of the folder apply."""
+        return cls(Warehouse.open(spark, folder), ControlSheet.open(spark, folder), rules or read_rules(spark, folder))
+
+
+def read_rules(spark: SparkSession, folder: str) -> Rules:
+    """The rules in ``<folder>/rules.toml``, or the defaults if there is no such file."""
+    path = f"{folder}/rules.toml"
+    if not exists(spark, path):
+        return DEFAULT_RULES
+    return Rules.from_toml("".join(row.value for row in spark.read.text(path, wholetext=True).take(1)))

@@ -10,6 +10,7 @@ from studypulse.functions.dates import event_time, moment
 from studypulse.functions.measures import is_completed, on_scale
 from studypulse.operators.ranking import first_per_group, nulls_last
 from studypulse.rules import ABANDONED, COMPLETED, DEFAULT_RULES, SCALED_SCORE, STARTED, Rules
+from studypulse.sources.inputs import read_rules
 from studypulse.sources.schemas import ATTEMPT
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
@@ -124,7 +125,7 @@ class StalledAttempts(StreamJob):
 
 def stream_score_match(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Match the scores and completions that have arrived; a score without its activity has nulls."""
-    job = ScoreMatch(spark, job_dir or work_folder(spark, "score-match"))
+    job = ScoreMatch(spark, job_dir or work_folder(spark, "score-match"), read_rules(spark, data_dir))
     return job.catch_up(data_dir)
 
 

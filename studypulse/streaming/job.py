@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from studypulse.operators.bounded import no_rows
+from studypulse.session import setting
 from studypulse.sources.readers import table_path
 from studypulse.sources.schemas import SCHEMAS
 from studypulse.storage.folders import exists
@@ -103,7 +104,12 @@ class StreamJob(ABC):
 
 
 class StatefulStreamJob(StreamJob):
-    """A job whose ``transform`` keeps state in Spark."""
+    """A job whose ``transform`` keeps state in Spark but emits nothing just because the watermark moves."""
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A batch without data would only drop old state, which the next real batch does as well.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return super().start(*streams, every=every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The operators commit their state when their output is read. That has to happen once and in

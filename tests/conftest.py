@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from studypulse import build_session
+from studypulse.session import build_session, setting
 from tests.school import School, awkward_school
 
 pytest.register_assert_rewrite("tests.compare")
@@ -36,15 +37,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +49,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """About ten thousand enrollments, enough to judge a model on held-out rows."""
+    """About ten thousand enrollments, enough to test a model on held-out rows."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

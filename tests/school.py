@@ -109,8 +109,8 @@ class School:
     def score(self, enrollment_id: int, name: str, value: float | None, when: str = "2024-02-01", **changes) -> dict:
         """Add a completed attempt and return its row in the current score store."""
         attempt = self.complete(enrollment_id, name, when, **changes)
-        shared = {key: attempt[key] for key in ("activity_id", "history_db_id", "loaded_at")}
-        return self.add("current_scores", source_system="current", score_name="scaledScore", score_value=value, **shared)
+        shared = {key: attempt[key] for key in ("activity_id", "history_db_id", "source_system", "loaded_at")}
+        return self.add("current_scores", score_name="scaledScore", score_value=value, **shared)
 
     def write(self, folder: Path) -> str:
         for table, rows in self.tables.items():
@@ -133,7 +133,11 @@ class _Dice(random.Random):
 
 
 _TESTS = (DIAGNOSTIC, MIDPOINT_1, MIDPOINT_2, FINAL)
-_NEAR_TESTS = ("LSAC24PT153", "lsac24pt93", "xlsac1530", "lsac24pt153 ", "lsac123\n", "lsac\n123", "lsac\r123", "lſac123")
+_NEAR_TESTS = (
+    *("LSAC24PT153", "lsac24pt93", "xlsac1530", "lsac24pt153 "),
+    *("lsac123\n", "lsac\n123", "lsac\r123", "lſac123"),
+)
+_NOT_NUMBERS = ("pending", "", "9" * 19, "4\n", "-4", "٤")
 _LESSONS = (*[f"lesson_{n}" for n in range(14)], "Lesson_1", " lesson_2", "Éssay", "éssay", "🎓", "～", "", " ")
 _CODES = ("TUT-1", "TUT-13", "TUT-1/1", "TUT-2", "TUT-3", "DUO-1", "LOL-1", "LOL-2")
 
@@ -185,7 +189,7 @@ def _add_awkward_enrollments(school: School, dice: _Dice) -> None:
         school.add(
             "persons",
             person_id=person_id,
-            student_id=dice.mostly(dice.one_of(f"{number}", f" 00{number} "), "pending", "", "9" * 19, "4\n", "-4", "٤"),
+            student_id=dice.mostly(dice.one_of(f"{number}", f" 00{number} "), *_NOT_NUMBERS),
             first_name=dice.mostly(dice.choice(AWKWARD_TEXTS[:-1])),
             last_name=dice.mostly(dice.choice(AWKWARD_TEXTS[:-1])),
             email=dice.mostly(

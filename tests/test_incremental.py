@@ -98,4 +98,5 @@ def test_report_changes(spark, awkward_dir):
         for student, row in new.items()
         for name in PROGRESS_METRICS
     ]
-    assert_same_rows(report_changes(spark, awkward_dir), [row for row in expected if row["old_value"] != row["new_value"]])
+    changed = [row for row in expected if row["old_value"] != row["new_value"]]
+    assert_same_rows(report_changes(spark, awkward_dir), changed)

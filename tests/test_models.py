@@ -91,8 +91,8 @@ def test_final_score_forecast_beats_the_mean(spark, sample_dir):
     assert dict(rows[["student_id", "diagnostic_score"]].values) == dict(firsts[["student_id", "score_value"]].values)
     assert rows.predicted_score.between(120, 180).all()
     train, test = (rows.dropna().query("split == @split") for split in ("train", "test"))
-    error, plain_error = (np.linalg.norm(test.final_score - p) for p in (test.predicted_score, train.final_score.mean()))
-    assert error <= 0.6 * plain_error
+    plain_error = np.linalg.norm(test.final_score - train.final_score.mean())
+    assert np.linalg.norm(test.final_score - test.predicted_score) <= 0.6 * plain_error
 
 
 def test_final_score_forecast_sees_neither_held_out_finals_nor_what_followed(spark, sample_dir):
@@ -138,7 +138,8 @@ def test_segments_explain_the_shares(spark, sample_dir):
 @pytest.mark.parametrize(("tables", "times_better"), [("sample_dir", 5), ("awkward_dir", 0)])
 def test_recommended_drills_are_new_and_beat_the_most_popular(spark, request, tables, times_better):
     folder = request.getfixturevalue(tables)
-    listed = "SELECT DISTINCT assignment_name FROM lesson_lists WHERE category = 'Drill' AND trim(assignment_name) <> ''"
+    listed = """SELECT DISTINCT assignment_name FROM lesson_lists
+                WHERE category = 'Drill' AND trim(assignment_name) <> ''"""
     sql = f"""SELECT enrollment_id, list(activity_name ORDER BY first_done, activity_name) AS history FROM (
                   SELECT enrollment_id, activity_name, min(date_completed) AS first_done FROM activities
                   WHERE status = 'completed' AND enrollment_id IS NOT NULL AND date_completed IS NOT NULL
@@ -172,7 +173,8 @@ def test_demand_forecast_is_close_and_uses_only_the_past(spark, large_dir):
     rows = frame(forecast)
     assert len(rows) == 12 * rows.activity_type.nunique() and rows.week_start.min() == date(2025, 1, 6)
     assert (rows.forecast - rows.actual).abs().sum() <= 0.12 * rows.actual.sum()
-    past = completions(Warehouse.open(spark, large_dir)["activities"], "activity_type").where("date_completed < '2025-01-06'")
+    work = completions(Warehouse.open(spark, large_dir)["activities"], "activity_type")
+    past = work.where("date_completed < '2025-01-06'")
     assert_same_rows(demand.forecast_demand(past, date(2025, 1, 6)).drop("actual"), forecast.drop("actual"))
 
 

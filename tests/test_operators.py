@@ -131,6 +131,7 @@ def test_two_way_effects_reach_the_optimum_even_for_isolated_learners(spark, lin
     dice = random.Random(0)
     cells = [(who, f"item {what}", 10, dice.randint(0, 10)) for who in range(30) for what in dice.sample(range(8), 4)]
     cells.append((100, "taken by one", 200, 200))
-    learners, items = fit_two_way(local_table(spark, cells, "learner int, item string, trials int, outcome int"), link, 1)
+    table = local_table(spark, cells, "learner int, item string, trials int, outcome int")
+    learners, items = fit_two_way(table, link, penalty=1)
     fitted = {row.get("learner", row.get("item")): row["effect"] for row in records(learners) + records(items)}
     assert fitted == pytest.approx(two_way_effects(cells, link is LOGISTIC, 1), abs=1e-5)

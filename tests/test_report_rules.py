@@ -161,7 +161,8 @@ def test_a_bar_without_an_enrollment_blocks_everyone_unless_switched_off(spark,
     school.add("billing_transactions", enrollment_id=None, code="476")
     tables = school.write(tmp_path)
     assert select_eligible(Inputs.open(spark, tables)).count() == 0
-    assert select_eligible(Inputs.open(spark, tables, Rules(unattributed_bar_blocks_all=False))).count() == 1
+    (tmp_path / "rules.toml").write_text("unattributed_bar_blocks_all = false")
+    assert select_eligible(Inputs.open(spark, tables)).count() == 1
 
 
 def test_no_active_class_product_leaves_the_tutoring_students(spark, school, tmp_path):

@@ -98,7 +98,8 @@ def assert_heavy_enrollments(found, activities) -> None:
 
 
 def test_heavy_enrollments(spark, folder):
-    assert_heavy_enrollments(sketches.approx_heavy_enrollments(spark, folder), Warehouse.open(spark, folder)["activities"])
+    activities = Warehouse.open(spark, folder)["activities"]
+    assert_heavy_enrollments(sketches.approx_heavy_enrollments(spark, folder), activities)
 
 
 def test_heavy_enrollments_among_far_more_than_a_sketch_tracks(spark):
