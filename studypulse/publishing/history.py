@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studypulse.operators.bounded import no_rows
 from studypulse.plans.cohort import Cohort
@@ -54,16 +55,21 @@ class RunHistory:
 
     def read(self, output: str, stamp: str) -> DataFrame:
         """One output of one run, with the columns that it had then."""
-        return self.spark.read.parquet(self._folder(output, stamp))
+        folder = self._folder(output, stamp)
+        if not any(name.startswith("destination=") for name in child_names(self.spark, folder)):
+            raise LookupError(f"The run {stamp} has no rows of {output}.")
+        schema = self.spark.read.parquet(folder).withColumn("destination", F.lit("")).schema
+        return PARQUET.read(self.spark, folder, schema, ["destination"])
 
     def contents(self) -> DataFrame:
         """The numbers of rows and students per complete run, destination and output."""
-        stamps, schema = self.stamps(), "student_id bigint, run_stamp string, destination string"
+        stamps = self.stamps()
+        schema = StructType.fromDDL("student_id bigint, run_stamp string, destination string")
 
         def students(output: str) -> DataFrame:
             if not stamps:
                 return no_rows(self.spark, schema)
-            rows = self.spark.read.schema(schema).parquet(f"{self.path}/{output}")
+            rows = PARQUET.read(self.spark, f"{self.path}/{output}", schema, ["destination"])
             return rows.where(F.col("run_stamp").isin(stamps))
 
         return output_sizes(students(REPORT_OUTPUT), students(DETAIL_OUTPUT), "run_stamp", "destination")

@@ -17,16 +17,11 @@ from studypulse.storage.slices import PARQUET
 
 
 def stage_warehouse(spark: SparkSession, warehouse: Warehouse, staging_dir: str) -> Warehouse:
-    """Replace the staged copy of every table and return the staged warehouse.
-
-    All tables are opened before the first is written, so a schema mismatch leaves the earlier
-    copies alone.
-    """
-    tables = side_by_side(spark, *[partial(warehouse.__getitem__, name) for name in WAREHOUSE_SCHEMAS])
-    paths = [table_path(staging_dir, name) for name in WAREHOUSE_SCHEMAS]
-    if any(map(reads_from, tables, paths)):
+    """Replace the staged copy of every table and return the staged warehouse."""
+    copies = {table_path(staging_dir, name): rows for name, rows in warehouse.open_all().items()}
+    if any(reads_from(rows, path) for path, rows in copies.items()):
         raise ValueError(f"Staging into {staging_dir} would overwrite the tables that are being staged.")
-    side_by_side(spark, *[partial(PARQUET.write, rows, path) for rows, path in zip(tables, paths, strict=True)])
+    side_by_side(spark, *[partial(PARQUET.write, rows, path) for path, rows in copies.items()])
     return Warehouse.open(spark, staging_dir)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studypulse.functions.dates import moment
 from studypulse.operators.skew import HotKeys, find_hot_keys, salted_join
 from studypulse.sources.readers import TableReader, parquet_reader
+from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
 
 # The tables whose rows say which load brought them.
 LOADED_TABLES = ("activities", "current_scores")
@@ -31,6 +32,10 @@ class Warehouse:
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 
+    def open_all(self) -> dict[str, DataFrame]:
+        """All nine tables, opened now, so that a missing or mismatched one fails before anything is written."""
+        return {name: self[name] for name in WAREHOUSE_SCHEMAS}
+
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with other rows in some of its tables."""
         return Warehouse(lambda name: tables[name] if name in tables else self[name])

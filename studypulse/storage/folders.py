@@ -8,9 +8,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The characters that Spark percent-encodes in the folder name of a partition.
-_UNSAFE_IN_PARTITION = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -78,12 +75,6 @@ def reads_from(rows: DataFrame, location: str) -> bool:
     return any(f"{file}/".startswith(prefix) for file in rows.inputFiles())
 
 
-def partition_folder(column: str, value: str) -> str:
-    """The folder name under which Spark stores the rows with this partition value."""
-    escaped = _UNSAFE_IN_PARTITION.sub(lambda match: f"%{ord(match.group()):02X}", value)
-    return f"{column}={escaped}"
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

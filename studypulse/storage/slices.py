@@ -6,10 +6,12 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studypulse.storage.folders import child_names, exists, partition_folder
+from studypulse.operators.bounded import no_rows
+from studypulse.storage.folders import child_names, exists
+from studypulse.storage.partitions import decode_partitions, encode_partitions, partition_folder
 
 # What Spark puts into a table's folder: data files, markers and partitions.
 _TABLE_CONTENT = re.compile(r"part-|_|\.part-|\._|\w+=")
@@ -23,18 +25,31 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table at ``path``, columns and partitions included. Anything else there is an error."""
+    def write(self, rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequence[Column] = ()) -> None:
+        """Replace the table at ``path``, columns and partitions included. Anything else there is an error.
+
+        With ``order`` the rows are sorted by ranges: a large partition spans many files, whose names
+        follow the order.
+        """
         foreign = [name for name in child_names(rows.sparkSession, path) if not _TABLE_CONTENT.match(name)]
         if foreign:
             raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table, so it is not replaced.")
-        writer = rows.write.format(self.name).options(**self.write_options).partitionBy(*partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+        encoded = encode_partitions(rows, by)
+        self._overwrite(encoded.orderBy(*by, *order) if order else encoded, path, by, "static")
+
+    def write_partitions(self, rows: DataFrame, path: str, by: Sequence[str]) -> None:
+        """Replace only those partitions of the table at ``path`` that ``rows`` has rows for."""
+        self._overwrite(encode_partitions(rows, by), path, by, "dynamic")
+
+    def read(self, spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()) -> DataFrame:
+        """Read a table back with its columns, those it is partitioned ``by`` included, as in ``schema``."""
+        stored = spark.read.format(self.name).options(**self.read_options).schema(schema).load(path)
+        in_order = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        return decode_partitions(stored, by).selectExpr(*in_order)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """Read the files back with their columns in the order of ``schema``."""
-        reader = spark.read.format(self.name).options(**self.read_options).schema(schema)
-        return reader.load(path).selectExpr(*[f"`{name.replace('`', '``')}`" for name in schema.names])
+    def _overwrite(self, rows: DataFrame, path: str, by: Sequence[str], scope: str) -> None:
+        writer = rows.write.format(self.name).options(**self.write_options, partitionOverwriteMode=scope)
+        writer.partitionBy(*by).mode("overwrite").save(path)
 
 
 PARQUET = FileFormat("parquet")
@@ -58,29 +73,30 @@ CSV = FileFormat(
 )
 
 
-def replace_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
-    """Replace the table at ``path`` entirely and return it as stored."""
-    file_format.write(rows, path)
-    return file_format.read(rows.sparkSession, path, rows.schema)
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` entirely and return it as stored."""
+    PARQUET.write(rows, path)
+    return PARQUET.read(rows.sparkSession, path, rows.schema)
 
 
 def replace_slices(
     rows: DataFrame,
     path: str,
     by: Sequence[str],
-    expected: Iterable[Sequence[str]] = (),
+    expected: Iterable[Sequence[str]],
+    order: Sequence[Column] = (),
     file_format: FileFormat = PARQUET,
 ) -> DataFrame:
     """Replace the table at ``path`` with one folder per value of ``by`` and return it as stored.
 
-    All slices come from one write without a shuffle, so a large slice is written by many tasks.
-    Nothing of the earlier table remains. Each ``expected`` slice that received no rows gets a file
-    with only the columns, so that its reader finds an empty table rather than none.
+    All slices come from one write, in which a large slice is shared by many tasks. Nothing of the
+    earlier table remains. Each ``expected`` slice that received no rows gets a file with only the
+    columns, so that its reader finds an empty table rather than none.
     """
     spark = rows.sparkSession
-    file_format.write(rows, path, by)
+    file_format.write(rows, path, by, order)
     for values in expected:
         folder = "/".join([path, *map(partition_folder, by, values)])
         if not exists(spark, folder):
-            file_format.write(rows.drop(*by).limit(0), folder)
-    return file_format.read(spark, path, rows.schema)
+            file_format.write(no_rows(spark, rows.schema).drop(*by), folder)
+    return file_format.read(spark, path, rows.schema, by)

@@ -132,8 +132,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*self.partition_by, "batch_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        PARQUET.write_partitions(numbered, self.path, [*self.partition_by, "batch_id"])
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""
@@ -147,4 +147,4 @@ class BatchLog:
         if not exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         with_batch = StructType([*self.schema, StructField("batch_id", LongType())])
-        return PARQUET.read(self.spark, self.path, with_batch).where(batches).drop("batch_id")
+        return PARQUET.read(self.spark, self.path, with_batch, self.partition_by).where(batches).drop("batch_id")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import csv
+import string
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from studypulse import Cohort
+from studypulse.operators.bounded import local_table
 from studypulse.publishing.exports import detail_csv_export, report_csv_export
 from studypulse.publishing.history import RunHistory, run_archive
 from studypulse.publishing.names import DETAIL_OUTPUT, OUTPUTS, REPORT_OUTPUT
 from studypulse.publishing.run import publish_run
 from studypulse.publishing.tables import routed_report
-from studypulse.storage.slices import replace_table
+from studypulse.storage.slices import replace_slices, replace_table
 from tests.compare import assert_same_rows, defined, records
 from tests.school import at
 
@@ -46,7 +49,8 @@ def read_export(folder: Path) -> tuple[list[str], list[list[str]]]:
 
 
 def slices(folder: Path) -> dict[str, Path]:
-    return {unquote(path.name.removeprefix("destination=")): path for path in folder.glob("destination=*")}
+    stored = {unquote(path.name.removeprefix("destination=")): path for path in folder.glob("destination=*")}
+    return {unquote_plus(value) if "%" in value else value: path for value, path in stored.items()}
 
 
 @pytest.fixture
@@ -121,6 +125,18 @@ def test_a_later_run_replaces_the_tables_and_keeps_the_archive(spark, configure,
     assert row[12:15] == ["", "", "1"]
 
 
+def test_any_destination_gets_one_ascii_folder(spark, tmp_path):
+    places = [("a+b c",), ("007",), ("%C3%B6",), ("ö",), ("🎓" + string.punctuation,), ("..",), ("x/y\n=[*]?",)]
+    stored = replace_slices(
+        local_table(spark, places, "destination string").withColumn("n", F.lit(1)),
+        str(tmp_path),
+        ["destination"],
+        [*places, ("nobödy",)],
+    )
+    assert sorted(stored.select("destination").collect()) == sorted(places)
+    assert [path.name.isascii() for path in tmp_path.glob("destination=*")] == [True] * (len(places) + 1)
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
