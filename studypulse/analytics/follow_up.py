@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.dates import moment
 from studypulse.plans.cohort import Cohort
-from studypulse.plans.extracts import completed_sequences
+from studypulse.plans.extracts import completed_activities
 from studypulse.plans.lessons import cohort_sequences
 
 DEFAULT_CALL_TIME = datetime(2025, 5, 1)
@@ -18,7 +18,7 @@ DEFAULT_CALL_TIME = datetime(2025, 5, 1)
 def find_inactive(cohort: Cohort, now: datetime, min_idle_days: int = 14) -> DataFrame:
     """Students with access at ``now`` whose last completion, or else their purchase, is that many days old."""
     latest = (
-        completed_sequences(cohort.warehouse)
+        completed_activities(cohort.warehouse)
         .where(F.col("date_completed") < moment(now))
         .groupBy("enrollment_id")
         .agg(F.max("date_completed").alias("last_completed"))

@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.functions.measures import is_completed
 from studypulse.incremental.upsert import LoadPeriod
 from studypulse.plans.cohort import Cohort
+from studypulse.plans.extracts import completed_activities
 from studypulse.plans.layout import ReportLayout
 from studypulse.plans.report import build_report
 from studypulse.rules import DASHBOARD_CATEGORIES
@@ -24,10 +24,10 @@ _TICK = timedelta(microseconds=1)
 
 def touched_students(cohort: Cohort, period: LoadPeriod) -> DataFrame:
     """The students with a completed activity, or a score of one, loaded in the period."""
-    completed = cohort.warehouse["activities"].where(is_completed())
+    completed = completed_activities(cohort.warehouse)
     is_scaled = F.col("score_name").isin(*cohort.inputs.rules.current_score_names)
     new_scores = cohort.warehouse["current_scores"].where(period.holds_row() & is_scaled)
-    rescored = completed.join(new_scores, list(ATTEMPT), "left_semi")
+    rescored = cohort.warehouse.join_attempts(completed, new_scores.select(*ATTEMPT).distinct())
     touched = completed.where(period.holds_row()).unionByName(rescored).select("enrollment_id").distinct()
     return cohort.scorable.join(touched, "enrollment_id", "left_semi").select("student_id")
 

@@ -1,8 +1,8 @@
 """Joins and group totals that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and never
-a window or an aggregate. These operators do not depend on the shape of the plan. Their salts are
-hashes of the row's own values, so a task that is retried sends each row to the same place.
+a window or an aggregate. These operators do not depend on the shape of the plan. No salt is random
+or depends on the order of rows, so a task that is retried sends each row to the same place.
 """
 
 from __future__ import annotations
@@ -39,27 +39,34 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
     The estimate only decides where rows are sent: a join is exact with any set of hot keys.
     """
-    sightings = (
-        rows.select(key)
-        .dropna()
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first(key))
-        .take(1 + _MAX_HOT_KEYS)
-    )
-    if len(sightings) < 2:
-        return HotKeys(key)
-    (_, total), *frequent = sightings
-    piece = max(total / balanced_pieces(rows.sparkSession), _MIN_SIGHTINGS)
-    hot = tuple(value for value, count in frequent if count > piece)
-    return HotKeys(key, hot, math.ceil(frequent[0]["count"] / piece))
+    return find_hot_keys_of_each(rows, key)[key]
+
+
+def find_hot_keys_of_each(rows: DataFrame, *keys: str) -> dict[str, HotKeys]:
+    """``find_hot_keys`` for several columns in one pass."""
+    sample = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
+    counts = sample.groupingSets([[], *[[key] for key in keys]], *keys).count()
+    # The largest count is that of the empty grouping set: the size of the sample.
+    frequent = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    sample_size = frequent[0]["count"] if frequent else 0
+    piece = max(sample_size / balanced_pieces(rows.sparkSession), _MIN_SIGHTINGS)
+
+    def hot_in(key: str) -> HotKeys:
+        hot = {row[key]: row["count"] for row in frequent if row[key] is not None and row["count"] > piece}
+        return HotKeys(key, tuple(hot), math.ceil(max(hot.values(), default=1) / piece))
+
+    return {key: hot_in(key) for key in keys}
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    hot: HotKeys,
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on ``hot.key``, spreading the facts of a hot key by the hash of ``spread_by``.
+    """Join on ``hot.key`` and ``also_on``, spreading the facts of a hot key by the hash of ``spread_by``.
 
     Only the dimension rows of hot keys are repeated, once per slice. Where unmatched facts are kept,
     those with a null key are spread as well.
@@ -67,12 +74,12 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched dimension rows.")
     if not hot.values and how in ("inner", "left_semi"):
-        return facts.join(dimension, hot.key, how)
+        return facts.join(dimension, [hot.key, *also_on], how)
     key, spread = F.col(hot.key), F.hash(*spread_by)
     slices = F.when(key.isin(*hot.values), hot.slices).otherwise(1)
     salted = facts.withColumn("_salt", F.when(key.isNull(), spread).otherwise(F.pmod(spread, slices)))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(repeated, [hot.key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [hot.key, *also_on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(

@@ -74,15 +74,15 @@ SCORE_EXTRACT_COLUMNS = (
 )
 
 
-def completed_sequences(warehouse: Warehouse) -> DataFrame:
-    """Every completed activity row, repeats and superseded rows included, under the extract's names."""
-    completed = warehouse["activities"].where(is_completed()).withColumnsRenamed(SEQUENCE_NAMES)
-    return completed.select("enrollment_id", *SEQUENCE_COLUMNS)
+def completed_activities(warehouse: Warehouse) -> DataFrame:
+    """Every completed activity row, repeats and superseded rows included."""
+    return warehouse["activities"].where(is_completed())
 
 
 def sequences_of(enrollments: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One row per enrollment row and completed activity row of that enrollment."""
-    return warehouse.join_enrollments(completed_sequences(warehouse), enrollments, spread_by=["sequence_id"])
+    """One row per enrollment row and completed activity row of that enrollment, under the extract's names."""
+    paired = warehouse.join_enrollments(completed_activities(warehouse), enrollments)
+    return paired.withColumnsRenamed(SEQUENCE_NAMES)
 
 
 def pair_with_sequences(enrollments: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -92,7 +92,7 @@ def pair_with_sequences(enrollments: DataFrame, warehouse: Warehouse) -> DataFra
     time. So it is an inner join plus the enrollments that have nothing completed.
     """
     enrollments = materialize(enrollments, "enrollments")
-    active = completed_sequences(warehouse).select("enrollment_id").distinct()
+    active = completed_activities(warehouse).select("enrollment_id").distinct()
     idle = enrollments.join(active, "enrollment_id", "left_anti")
     return sequences_of(enrollments, warehouse).unionByName(idle, allowMissingColumns=True)
 
@@ -115,12 +115,12 @@ def scaled_scores(inputs: Inputs) -> DataFrame:
 def score_rows(enrollments: DataFrame, scores: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per enrollment row, completed activity row and row of ``scaled_scores`` for that attempt.
 
-    Activities are scanned once for both stores, and meet the scores first: that key is evenly
-    spread, and only the scored minority goes on to the join by enrollment.
+    Activities are scanned once for both stores, and meet the scores first, so that only the scored
+    minority goes on to the join by enrollment.
     """
     on_current_platform = F.col("source_system") == inputs.rules.current_source
-    completed = inputs.warehouse["activities"].where(is_completed())
-    scored = completed.join(scores, list(ATTEMPT)).where(~F.col("from_current_store") | on_current_platform)
+    paired = inputs.warehouse.join_attempts(completed_activities(inputs.warehouse), scores)
+    scored = paired.where(~F.col("from_current_store") | on_current_platform)
     owners = enrollments.select("enrollment_id", "student_id", "enroll_start_date")
     return inputs.warehouse.join_enrollments(scored, owners)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import cache, cached_property
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypulse.functions.dates import moment
-from studypulse.operators.skew import HotKeys, find_hot_keys, salted_join
+from studypulse.operators.skew import HotKeys, find_hot_keys_of_each, salted_join
 from studypulse.sources.readers import TableReader, parquet_reader
 from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
 
@@ -53,16 +52,20 @@ class Warehouse:
         return Warehouse(lambda name: self[name].where(condition) if name in LOADED_TABLES else self[name])
 
     @cached_property
-    def busy_enrollments(self) -> HotKeys:
-        """Enrollments, such as shared logins, with more activity than one task should take."""
-        return find_hot_keys(self["activities"], "enrollment_id")
-
-    def join_enrollments(
-        self,
-        activities: DataFrame,
-        enrollments: DataFrame,
-        how: str = "inner",
-        spread_by: Sequence[str] = ("activity_id",),
-    ) -> DataFrame:
-        """Join rows derived from activities to rows about enrollments, spreading busy enrollments."""
-        return salted_join(activities, enrollments, self.busy_enrollments, spread_by, how)
+    def hot_keys(self) -> dict[str, HotKeys]:
+        """The ids with more activity rows than one task should take: shared logins, and much-copied attempts."""
+        return find_hot_keys_of_each(self["activities"], "enrollment_id", "activity_id")
+
+    def join_enrollments(self, activities: DataFrame, enrollments: DataFrame, how: str = "inner") -> DataFrame:
+        """Join activity rows to rows about their enrollments, spreading the hot ones."""
+        return salted_join(activities, enrollments, self.hot_keys["enrollment_id"], self._spread_by(), how)
+
+    def join_attempts(self, activities: DataFrame, attempts: DataFrame) -> DataFrame:
+        """Join activity rows to rows about the same attempts, spreading the hot ones."""
+        hot = self.hot_keys["activity_id"]
+        return salted_join(activities, attempts, hot, self._spread_by(), also_on=["history_db_id"])
+
+    def _spread_by(self) -> list[Column | str]:
+        # Exact copies differ only in where they lie. Asking for that stops Spark from pushing later
+        # filters into the scan, so it is done only when there are many.
+        return ["activity_id", F.spark_partition_id()] if self.hot_keys["activity_id"].values else ["activity_id"]

@@ -13,6 +13,7 @@ from studypulse.operators import timeline
 from studypulse.plans.enrollments import select_eligible
 from studypulse.plans.routing import build_routed_detail
 from tests.compare import assert_same_rows, defined
+from tests.school import write_table
 
 
 @pytest.fixture(autouse=True)
@@ -54,10 +55,24 @@ def test_ordered_queries_are_exact_across_chunks(spark, awkward_dir, name):
 
 
 def test_the_extract_is_exact_with_a_salted_enrollment(spark, sample_dir):
-    assert Inputs.open(spark, sample_dir).warehouse.busy_enrollments.values
+    assert Inputs.open(spark, sample_dir).warehouse.hot_keys["enrollment_id"].values
     assert_same_rows(find_queries()["activity_extract"](spark, sample_dir), defined(sample_dir, "activity_extract"))
 
 
+def test_a_much_copied_attempt_is_spread_and_every_copy_kept(spark, school, tmp_path):
+    school.score(school.enroll(1), "test", 150.0)
+    school.score(school.enroll(2), "test", 160.0)
+    folder = school.write(tmp_path)
+    (tmp_path / "activities.parquet").unlink()
+    copied, other = school.tables["activities"]
+    for part in range(4):
+        write_table(tmp_path / "activities.parquet" / f"{part}.parquet", "activities", [other] + [copied] * 3000)
+
+    assert Inputs.open(spark, folder).warehouse.hot_keys["activity_id"].values == (copied["activity_id"],)
+    for name in ("score_extract", "activity_extract"):
+        assert_same_rows(find_queries()[name](spark, folder), defined(folder, name))
+
+
 def test_the_report_plan(spark, sample_dir, plan_of):
     plan = plan_of(build_report(Cohort.open(spark, sample_dir)))
     assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition", plan)
@@ -69,7 +84,7 @@ def test_the_report_plan(spark, sample_dir, plan_of):
 
 def test_the_wide_detail_rows_are_shuffled_once(spark, sample_dir, plan_of):
     sections = plan_of(build_routed_detail(Cohort.open(spark, sample_dir))).split("\n\n")
-    assert sum(") Exchange" in section and "sequence_title" in section for section in sections) == 1
+    assert sum(") Exchange" in section and "_title#" in section for section in sections) == 1
 
 
 def test_enrollment_rules_reach_the_scans(spark, sample_dir, plan_of):
