@@ -32,7 +32,8 @@ def assign_segments(shares: DataFrame, n_segments: int = 4, n_starts: int = 2) -
     points = materialize(shares, "shares").withColumn("features", array_to_vector(F.array(*SHARES)))
     if points.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
-    k_means = KMeans(k=n_segments, tol=5e-3, predictionCol="segment")
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=n_segments, solver="row", tol=5e-3, predictionCol="segment")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(n_starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 

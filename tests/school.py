@@ -118,6 +118,21 @@ class School:
         return str(folder)
 
 
+def one_student_school() -> School:
+    """Just enough for every model to have a single row to learn from, and nothing that varies."""
+    school, day = School.with_sheet(), at("2023-06-01")
+    school.tables["date_range"][0]["range_start"] = "2023-01-01"
+    enrollment = school.enroll(1, created_on=day, start_date=day)
+    counters = dict.fromkeys(["total_scored_items_answered", "total_scored_items_answered_correct"], 5)
+    for number in range(10):
+        school.add_sheet_row("lesson_lists", assignment_name=f"{number}", category="Drill")
+        school.complete(enrollment, f"{number}", "2023-06-02", activity_type="practice", **counters)
+    school.tables["activities"][0]["total_scored_items_time_elapsed"] = 0
+    school.score(enrollment, DIAGNOSTIC, 150.0, "2023-06-02")
+    school.score(enrollment, FINAL, 150.0, "2023-07-01")
+    return school
+
+
 class _Dice(random.Random):
     def one_of(self, *choices):
         return self.choice(choices)

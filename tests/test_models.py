@@ -18,7 +18,7 @@ from studypulse.models import abilities, anomalies, categories, demand, drills,
 from studypulse.operators.bounded import local_table
 from tests.brute_force import area_under_curve, two_way_effects
 from tests.compare import assert_same_rows, defined, records, run_sql
-from tests.school import DIAGNOSTIC, FINAL, at
+from tests.school import DIAGNOSTIC, FINAL, at, one_student_school
 
 MODELS = {name: query for name, query in find_queries().items() if ".models." in query.__module__}
 
@@ -32,6 +32,13 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert records(MODELS[name](spark, empty_dir)) == []
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_a_single_student_gives_finite_numbers(spark, tmp_path, name):
+    rows = records(MODELS[name](spark, one_student_school().write(tmp_path)))
+    assert rows or name in ("similar_enrollments", "suspicious_attempts")
+    assert all(np.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
+
+
 def test_adjusted_scores(spark, awkward_dir):
     firsts = frame(defined(awkward_dir, "scored_attempts")).query("attempt_no == 1")
     mean = firsts.score_value.mean()
