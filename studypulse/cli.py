@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studypulse.catalog import find_queries, summary
 from studypulse.incremental.report_refresh import StoredReport, end_of_loads
-from studypulse.incremental.upsert import LoadPeriod, attempt_table, merge_load
+from studypulse.incremental.upsert import attempt_table, merge_load
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.layout import ReportLayout
 from studypulse.publishing.history import RunHistory
@@ -26,11 +26,10 @@ from studypulse.sources.inputs import Inputs, read_rules
 from studypulse.sources.readers import TableReader, catalog_reader, jdbc_reader, parquet_reader
 from studypulse.sources.schemas import SchemaMismatch
 from studypulse.sources.staging import profile_warehouse, stage_warehouse
-from studypulse.sources.warehouse import Warehouse
+from studypulse.sources.warehouse import LoadPeriod, Warehouse
 from studypulse.streaming.alerts import ScoreMatch, StalledAttempts
 from studypulse.streaming.daily_counts import DailyCompletions, UntimelyCompletions
 from studypulse.streaming.ingest import ActivityIngest
-from studypulse.streaming.job import arrivals
 from studypulse.streaming.live_report import CategoryCounts, DetailFeed, FirstAttempts
 from studypulse.streaming.sessions import StudySessions
 
@@ -76,7 +75,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring a stored report up to date for the students whom new loads touch."""
+    """Bring a stored report up to date for the students whom new loads or changed enrollments touch."""
     inputs = _inputs(spark, args)
     report = StoredReport(Cohort.select(inputs), ReportLayout.of(inputs), args.output)
     report.refresh(args.until or end_of_loads(inputs.warehouse))
@@ -102,8 +101,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = ScoreMatch(spark, args.output, _rules(spark, args))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
-    streams = [arrivals(spark, args.input, table, args.files_per_batch) for table in job.tables]
-    job.run(*streams, every=args.every)
+    job.run(*job.arrivals(args.input, args.files_per_batch), every=args.every)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

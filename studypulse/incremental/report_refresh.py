@@ -1,20 +1,21 @@
-"""A stored report that is refreshed only for the students whom new loads touch."""
+"""A stored report that is refreshed only for the students whom something new touches."""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.incremental.upsert import LoadPeriod
+from studypulse.operators.bounded import no_rows
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.extracts import completed_activities
 from studypulse.plans.layout import ReportLayout
 from studypulse.plans.report import build_report
 from studypulse.rules import DASHBOARD_CATEGORIES
 from studypulse.sources.schemas import ATTEMPT
-from studypulse.sources.warehouse import Warehouse
+from studypulse.sources.warehouse import LoadPeriod, Warehouse
 from studypulse.storage.folders import materialize, work_folder
 from studypulse.storage.keyed_table import KeyedTable
 
@@ -32,6 +33,17 @@ def touched_students(cohort: Cohort, period: LoadPeriod) -> DataFrame:
     return cohort.scorable.join(touched, "enrollment_id", "left_semi").select("student_id")
 
 
+def fingerprints(cohort: Cohort) -> DataFrame:
+    """For each student, a hash of all that the report row rests on but that has no load time.
+
+    That is the student's enrollments as the rules see them, the lesson lists and the rules themselves.
+    """
+    shared = repr((cohort.inputs.rules, cohort.inputs.sheet["lesson_lists"].collect()))
+    enrollment = F.xxhash64(F.struct("*").cast("string"), F.lit(hashlib.sha256(shared.encode()).hexdigest()))
+    hashed = cohort.scorable.select("student_id", enrollment.alias("hash"))
+    return hashed.groupBy("student_id").agg(F.bit_xor("hash").alias("fingerprint"))
+
+
 def end_of_loads(warehouse: Warehouse) -> datetime:
     """The first moment after every load in the warehouse."""
     times = warehouse["activities"].select("loaded_at").union(warehouse["current_scores"].select("loaded_at"))
@@ -43,10 +55,10 @@ class StoredReport:
     """The flat report in a table keyed by student.
 
     The table's version number is the time up to which it has read. Rows and progress are therefore
-    committed together, and a refresh that stopped halfway is simply made again.
+    committed together, and a refresh that stopped halfway is simply made again. Each row also holds
+    its student's fingerprint, which is null once the student has left the cohort.
 
-    Only activities and current scores say when they were loaded. After a change to enrollments or
-    to the control sheet, start a new table.
+    The legacy score store is taken to be closed: a change there needs a new table.
     """
 
     def __init__(self, cohort: Cohort, layout: ReportLayout, path: str):
@@ -61,19 +73,33 @@ class StoredReport:
         return None if version is None else datetime.min + version * _TICK
 
     def refresh(self, until: datetime) -> None:
-        """Take in the loads before ``until``, all of which must have arrived in both loaded tables."""
+        """Take in the present cohort and the loads before ``until``, all of which must have arrived.
+
+        Does nothing if the report has already read that far.
+        """
         since = self.read_until
         if since is not None and until <= since:
             return
         cohort = self._cohort.reading(self._cohort.warehouse.before(until))
+        leavers = no_rows(cohort.spark, "student_id bigint")
         if since is not None:
-            touched = cohort.restricted_to(touched_students(cohort, LoadPeriod(since, until)))
-            cohort = Cohort(cohort.inputs, materialize(touched.scorable, "touched"))
-        self._table.upsert(build_report(cohort, self._layout), (until - datetime.min) // _TICK)
+            stored = self._stored().select("student_id", "fingerprint")
+            leavers = stored.join(cohort.students, "student_id", "left_anti").select("student_id")
+            altered = fingerprints(cohort).join(stored, stored.columns, "left_anti").select("student_id")
+            stale = cohort.restricted_to(altered.union(touched_students(cohort, LoadPeriod(since, until))))
+            cohort = Cohort(cohort.inputs, materialize(stale.scorable, "stale"))
+        rows = build_report(cohort, self._layout).join(fingerprints(cohort), "student_id")
+        self._table.upsert(rows.unionByName(leavers, allowMissingColumns=True), (until - datetime.min) // _TICK)
 
     def read(self) -> DataFrame:
         """The report as it is stored now. Later refreshes do not affect the returned rows."""
-        return self._table.read()
+        return self._stored().drop("fingerprint")
+
+    def _stored(self) -> DataFrame:
+        rows = self._table.read()
+        if rows.columns != [*self._layout.headings, "fingerprint"]:
+            raise ValueError(f"The report at {self._table.path} has other columns; start a new table.")
+        return rows.where("fingerprint IS NOT NULL")
 
 
 def mark_changed(new: DataFrame, old: DataFrame) -> DataFrame:

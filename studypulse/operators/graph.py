@@ -37,7 +37,7 @@ def _with_lowest_peer(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest id around it."""
     around = _with_lowest_peer(_both_ways(edges))
-    return around.where("peer > node").selectExpr("peer AS node", "least(node, lowest) AS peer")
+    return around.where("peer > node").selectExpr("peer AS node", "least(node, lowest) AS peer").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

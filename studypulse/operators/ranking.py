@@ -5,7 +5,7 @@ Every task discards its losers before the shuffle, so a group's size does not ma
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _one_per_group(rows: DataFrame, keys: Sequence[str], pick) -> DataFrame:
+def _one_per_group(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others)).alias("_row"))
     return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studypulse.session import shuffle_partitions
+
 PIECES_PER_PARTITION = 4
 _PROBE_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
@@ -22,7 +24,7 @@ _MAX_HOT_KEYS = 1_000
 
 def balanced_pieces(spark: SparkSession) -> int:
     """Into how many equal pieces a table must fall for hashing to load all partitions evenly."""
-    return PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,11 @@ def build_session(app_name: str = "studypulse", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions, which the jobs take as the measure of the cluster's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for a moment. A streaming query keeps the settings that it started with."""

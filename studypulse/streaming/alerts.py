@@ -89,6 +89,8 @@ class StalledAttempts(StreamJob):
     second start does not open it again, and each batch of ``waiting`` holds those still undecided.
     """
 
+    needs_load_order = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = StructType.fromDDL(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from studypulse.operators.bounded import no_rows
-from studypulse.session import setting
+from studypulse.session import setting, shuffle_partitions
 from studypulse.sources.readers import table_path
 from studypulse.sources.schemas import SCHEMAS
 from studypulse.storage.folders import exists
@@ -21,15 +21,8 @@ from studypulse.storage.slices import PARQUET
 
 logger = logging.getLogger(__name__)
 
-
-def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``<folder>/<table>.parquet`` as a stream, oldest file first, in the declared schema."""
-    # By default Spark would skip a late file whose time stamp is a week older than the newest.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern also matches a table that is a single file.
-    return reader.parquet(table_path(folder, f"{{{table}}}"))
+_BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+_WATCH_SECONDS = 60
 
 
 def within_range_of(batch: DataFrame, *names: str) -> Column:
@@ -52,6 +45,8 @@ class StreamJob(ABC):
     # The tables whose streams the job takes, in order.
     tables: tuple[str, ...] = ("activities",)
     output_mode = "append"
+    # Whether a batch must not hold older loads than the batch before it.
+    needs_load_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -74,6 +69,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it is stored now."""
 
+    def arrivals(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's input streams from a folder of tables, oldest file first, in their declared schemas.
+
+        A backlog is taken in portions that suit the cluster. A job that needs load order takes it whole,
+        which is right in any order, unless the caller vouches for the files with ``files_per_batch``.
+        """
+        # By default Spark would skip a late file whose time stamp is a week older than the newest.
+        options: dict[str, str | int] = {"maxFileAge": "36500d"}
+        if files_per_batch is not None:
+            options["maxFilesPerTrigger"] = files_per_batch
+        elif not self.needs_load_order:
+            options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        # A plain path would have to be a folder; a pattern also matches a table that is a single file.
+        return [
+            self.spark.readStream.load(table_path(data_dir, f"{{{table}}}"), "parquet", SCHEMAS[table], **options)
+            for table in self.tables
+        ]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at an interval such as ``"10 minutes"``, or else once for what is there."""
         self.prepare()
@@ -87,16 +100,19 @@ class StreamJob(ABC):
         )
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
-        """Start the job and wait until it ends."""
-        query = self.start(*streams, every=every)
-        query.awaitTermination()
-        operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            logger.warning("%s ignored rows that arrived out of load order.", type(self).__name__)
+        """Start the job and wait until it ends, warning of each batch in which a watermark dropped rows."""
+        query, ended, checked = self.start(*streams, every=every), False, -1
+        while not ended:
+            ended = query.awaitTermination(_WATCH_SECONDS)
+            for progress in query.recentProgress:
+                dropped = any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+                if dropped and progress.batchId > checked:
+                    logger.warning("Batch %d ignored rows that arrived out of load order.", progress.batchId)
+                    checked = progress.batchId
 
     def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived in a folder of tables, stop, and return the result."""
-        self.run(*[arrivals(self.spark, data_dir, table, files_per_batch) for table in self.tables])
+        self.run(*self.arrivals(data_dir, files_per_batch))
         return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,6 +122,8 @@ class StreamJob(ABC):
 class StatefulStreamJob(StreamJob):
     """A job whose ``transform`` keeps state in Spark but emits nothing just because the watermark moves."""
 
+    needs_load_order = True
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         # A batch without data would only drop old state, which the next real batch does as well.
         with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from studypulse import Cohort, ReportLayout, Warehouse
 from studypulse.incremental.changes import PROGRESS_METRICS, report_changes
@@ -50,6 +51,13 @@ def test_a_stopped_upsert_is_invisible_and_a_replayed_one_harmless(spark, tmp_pa
     assert contents(table) == [("a", 3)]
 
 
+def test_loads_in_any_order_leave_the_current_attempts(spark, awkward_dir, tmp_path):
+    activities, table = Warehouse.open(spark, awkward_dir)["activities"], attempt_table(spark, str(tmp_path))
+    for part in (2, 0, 1, 0):
+        merge_load(table, activities.where(f"dayofyear(loaded_at) % 3 = {part}"))
+    assert_same_rows(table.read(), defined(awkward_dir, "current_attempts"))
+
+
 def test_an_old_or_replayed_load_writes_no_rows(spark, school, tmp_path):
     school.complete(1, "quiz_a", "2024-02-01", activity_id=5)
     school.complete(None, "quiz_a", "2024-03-01", activity_id=5, status=None)
@@ -87,6 +95,31 @@ def test_a_refresh_rewrites_only_touched_students(spark, school, tmp_path):
     assert sorted(pq.read_table(changes)["student_id"].to_pylist()) == [2, 3]
 
 
+def test_a_refresh_follows_enrollments_and_the_lookup(spark, school, tmp_path):
+    def refreshed(month: int) -> dict[int, tuple]:
+        cohort = Cohort.open(spark, school.write(tmp_path / f"month-{month}"))
+        report = StoredReport(cohort, ReportLayout.of(cohort.inputs), str(tmp_path / "report"))
+        report.refresh(at(f"2024-{month:02}-01"))
+        return {row.student_id: (row.n_enrollments, row.quiz_count) for row in report.read().collect()}
+
+    for student in (1, 2, 3):
+        school.complete(school.enroll(student), "quiz_b")
+    assert refreshed(3) == {1: (1, None), 2: (1, None), 3: (1, None)}
+
+    school.tables["enrollments"][0]["status"] = "Drop"
+    school.enroll(2, "LOL-1")
+    school.enroll(4)
+    assert refreshed(4) == {2: (2, None), 3: (1, None), 4: (1, None)}
+    (changes,) = (tmp_path / "report").glob("*-changes")
+    assert sorted(pq.read_table(changes)["student_id"].to_pylist()) == [1, 2, 4]
+
+    school.add_sheet_row("lesson_lists", assignment_name="quiz_b", category="Quiz")
+    assert refreshed(5) == {2: (2, 1), 3: (1, 1), 4: (1, None)}
+    school.add_sheet_row("lesson_lists", assignment_name="essay_a", category="Essay")
+    with pytest.raises(ValueError, match="other columns"):
+        refreshed(6)
+
+
 def test_report_changes(spark, awkward_dir):
     def figure(row: dict, metric: str) -> float | None:
         value = row[metric] if metric in row else (row[metric.replace("score_value", "block")] or {}).get("score_value")

@@ -10,6 +10,7 @@ from studypulse import Cohort, Inputs, ReportLayout, Rules, build_detail, build_
 from studypulse.plans.enrollments import select_eligible
 from studypulse.plans.report import activity_report, flat_report, student_report
 from studypulse.plans.routing import build_routed_detail, build_routed_report
+from studypulse.quality.what_if import AS_PROBABLY_MEANT, rule_change_impact
 from tests.compare import assert_same_rows, defined, records
 from tests.school import DIAGNOSTIC, FINAL, MIDPOINT_2, School, at, awkward_school
 
@@ -156,6 +157,16 @@ def test_rules_can_be_switched(spark, folder):
     assert (report[ALSO_DROPPED]["n_enrollments"], report[ALSO_DROPPED]["mock_score_value"]) == (2, 170)
 
 
+def test_the_impact_of_switching_rules(spark, folder):
+    changes = AS_PROBABLY_MEANT | {"barring_code": "999"}
+    expected = [
+        {"student_id": ONE_TEST_DOMAIN, "effect": "removed", "changed_columns": None},
+        {"student_id": BARRED, "effect": "added", "changed_columns": None},
+        {"student_id": IN_CLASS, "effect": "changed", "changed_columns": ["lol_class_date"]},
+    ]
+    assert_same_rows(rule_change_impact(spark, folder, changes), expected)
+
+
 def test_a_bar_without_an_enrollment_blocks_everyone_unless_switched_off(spark, school, tmp_path):
     school.enroll(1)
     school.add("billing_transactions", enrollment_id=None, code="476")

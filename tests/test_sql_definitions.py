@@ -10,7 +10,6 @@ from tests.compare import assert_same_rows, defined
 
 QUERIES = find_queries()
 DEFINITIONS = {name: name for name in defined_names() if name in QUERIES} | {
-    "activity_upsert": "current_attempts",
     "activity_validation": "quarantined_activities",
     "publish_run": "run_manifest",
     "warehouse_staging": "warehouse_profile",

@@ -32,7 +32,6 @@ JOBS = {
     "stream_stalled_attempts": (StalledAttempts, "stalled_attempts"),
 }
 NEED_A_COHORT = (CategoryCounts, FirstAttempts, DetailFeed)
-NEED_LOAD_ORDER = (DailyCompletions, ScoreMatch, StalledAttempts)
 
 
 def deliver(inbox: Path, table: str, rows: list[dict]) -> None:
@@ -66,7 +65,7 @@ def test_three_batches_with_a_restart_and_a_crash(spark, awkward_dir, tmp_path,
     context = Cohort.open(spark, awkward_dir) if kind in NEED_A_COHORT else spark
     for table in kind.tables:
         random.Random(0).shuffle(school.tables[table])
-        if kind in NEED_LOAD_ORDER:
+        if kind.needs_load_order:
             school.tables[table].sort(key=lambda row: row["loaded_at"])
 
     def job_after_delivering(third: int) -> StreamJob:
