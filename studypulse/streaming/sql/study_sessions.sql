@@ -8,6 +8,6 @@ WITH events AS (
     FROM events
 )
 SELECT enrollment_id, min(date_completed) AS session_start, max(date_completed) AS session_end, count(*) AS n_events
-FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY enrollment_id ORDER BY date_completed) AS session_no
+FROM (SELECT *, sum(if(after_gap, 1, 0)) OVER (PARTITION BY enrollment_id ORDER BY date_completed) AS session_no
       FROM gaps)
 GROUP BY enrollment_id, session_no
