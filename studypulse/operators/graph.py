@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studypulse.operators.bounded import totals
 from studypulse.operators.skew import find_hot_keys, salted_join, with_group_totals
-from studypulse.storage.folders import materialize
+from studypulse.storage.folders import LatestStep, materialize
 
 _STEPS_PER_PASS = 4
 
@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number, and a chain needs passes in proportion to the logarithm of its length.
     """
     downward = edges.select(F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer"))
-    edges = materialize(downward.where("node <> peer").distinct(), "edges")
+    latest = LatestStep("edges")
+    edges = latest.store(downward.where("node <> peer").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        edges = latest.store(_small_star(latest.store(_large_star(edges))))
     return edges.withColumnRenamed("peer", "component")
 
 
@@ -67,10 +68,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     if n_nodes == 0:
         return ranks.select("node", "rank")
 
-    hubs = find_hot_keys(edges, "node")
+    hubs, latest = find_hot_keys(edges, "node"), LatestStep("ranks")
     restart = (1 - damping + damping * counts["n_dead_ends"] / n_nodes) / n_nodes
 
     def step(current: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The ranks after one move from ``current``, with the other columns of ``seeds``, which lists all nodes."""
         passed_on = salted_join(edges, current.select("node", "rank"), hubs, ["peer"]).select(
             F.col("peer").alias("node"), (damping * F.col("rank") * F.col("share")).alias("rank")
         )
@@ -83,8 +85,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     while True:
         for _ in range(_STEPS_PER_PASS):
             ranks = step(ranks, nodes)
-        ranks = materialize(ranks, "ranks")
-        ranks = materialize(step(ranks, ranks.withColumnRenamed("rank", "earlier")), "ranks")
+        ranks = latest.store(ranks)
+        ranks = latest.store(step(ranks, ranks.withColumnRenamed("rank", "earlier")))
         sums = totals(
             ranks,
             total=F.sum("rank"),

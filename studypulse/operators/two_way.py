@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypulse.operators.skew import find_hot_keys, salted_join
-from studypulse.storage.folders import materialize
+from studypulse.storage.folders import LatestStep
 
 _MEMORY = 8
 _MAX_SWEEPS = 1000
@@ -102,7 +102,8 @@ class _Effects:
         self._hot = find_hot_keys(cells, key)
         zeros = F.array_repeat(F.lit(0.0), _MEMORY)
         start = cells.select(key).distinct().withColumns({"effect": F.lit(0.0), "results": zeros, "steps": zeros})
-        self.table = materialize(start, key)
+        self._latest = LatestStep(key)
+        self.table = self._latest.store(start)
 
         mean, trials = link.mean(F.expr("learner_effect + item_effect")), F.col("trials")
         slope = F.sum(F.col("outcome") - trials * mean) - penalty * F.any_value(f"{key}_effect")
@@ -123,7 +124,7 @@ class _Effects:
             f"slice(array_prepend(results, effect + step), 1, {_MEMORY}) AS results",
             f"slice(array_prepend(steps, step), 1, {_MEMORY}) AS steps",
         )
-        self.table = materialize(stepped, self._key)
+        self.table = self._latest.store(stepped)
 
     def mix(self, weights: np.ndarray, shift: float) -> None:
         """Move to a mix of the recent results, plus ``shift``."""

@@ -50,7 +50,7 @@ def jdbc_reader(
 
     def read(table: str) -> DataFrame:
         relation, key = f"{namespace}.{table}", SCHEMAS[table].names[0]
-        low, high = load(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {relation}").first()
+        low, high = load(query=f"SELECT MIN({key}) AS min_id, MAX({key}) AS max_id FROM {relation}").first()
         ranges = {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0}
         return conform(load(dbtable=relation, numPartitions=str(connections), **ranges), table)
 

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,12 +42,24 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     Unlike a cache it survives the loss of executors, and it tells the planner the true size of the
     rows. The table's own new folder is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(folder)
-    file_system, path = _resolve(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_new_table(rows, label)[0]
+
+
+class LatestStep:
+    """``materialize`` for an iteration: storing a step removes the folder of the step before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._own_folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the next step. Tables that this returned earlier can no longer be read."""
+        table, folder = _write_new_table(rows, self._label)
+        if self._own_folder is not None:
+            file_system, path = _resolve(rows.sparkSession, self._own_folder)
+            file_system.delete(path, True)
+        self._own_folder = folder
+        return table
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -75,6 +88,16 @@ def reads_from(rows: DataFrame, location: str) -> bool:
     return any(f"{file}/".startswith(prefix) for file in rows.inputFiles())
 
 
-def _resolve(spark: SparkSession, location: str):
+def _write_new_table(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = work_folder(spark, label)
+    rows.write.mode("errorifexists").parquet(folder)
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -21,8 +21,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so optimising compilation would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows any place where a zoneless time is given a zone.
             "spark.sql.session.timeZone": "America/New_York",

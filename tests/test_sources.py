@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from studypulse import ControlSheet, Warehouse
@@ -12,7 +13,7 @@ from studypulse.functions.text import student_number
 from studypulse.operators.bounded import local_table
 from studypulse.sources.control_csv import csv_tab_reader, filled_cells, read_tab
 from studypulse.sources.control_sheet import read_bounds
-from studypulse.sources.readers import catalog_reader
+from studypulse.sources.readers import catalog_reader, jdbc_reader
 from studypulse.sources.schemas import WAREHOUSE_SCHEMAS, SchemaMismatch, conform
 from studypulse.sources.staging import warehouse_staging
 from tests.compare import assert_same_rows, records
@@ -94,6 +95,24 @@ def test_catalog_tables(spark):
     assert records(Warehouse(catalog_reader(spark, "global_temp"))["course_access"]) == [{"enrollment_id": 5}]
 
 
+def test_a_database_table_is_read_in_ranges_of_its_id(spark, monkeypatch):
+    requests = []
+
+    def load_from_made_up_database(reader, **options):
+        requests.append(options)
+        return spark.sql("SELECT 10, 90" if "query" in options else "SELECT 10 AS ENROLLMENT_ID")
+
+    monkeypatch.setattr(DataFrameReader, "load", load_from_made_up_database)
+    assert records(jdbc_reader(spark, "jdbc:example", "school", 4)("course_access")) == [{"enrollment_id": 10}]
+    assert requests[-1] == {
+        "dbtable": "school.course_access",
+        "partitionColumn": "enrollment_id",
+        "lowerBound": 10,
+        "upperBound": 90,
+        "numPartitions": "4",
+    }
+
+
 def test_earlier_states_of_the_warehouse(spark, school, tmp_path):
     school.score(school.enroll(1), "test", 150.0, "2024-02-01 10:00")
     warehouse = Warehouse.open(spark, school.write(tmp_path))
