@@ -1,4 +1,4 @@
-"""See what a change of rules would do to the report before making it."""
+"""See what a change of rules or a cleanup of the data would do to the report before making it."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypulse.functions.measures import on_scale
+from studypulse.operators.ranking import last_per_group
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.report import build_report
 from studypulse.sources.inputs import Inputs
+from studypulse.sources.schemas import ATTEMPT
+from studypulse.sources.warehouse import Warehouse
+from studypulse.storage.folders import materialize
 
 # The switches that make the three surprising rules do what their names suggest.
 AS_PROBABLY_MEANT = {
@@ -35,6 +40,15 @@ def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_up(warehouse: Warehouse) -> Warehouse:
+    """The warehouse with only each attempt's latest state, and without placeholder scores such as 999."""
+    return warehouse.replacing(
+        activities=materialize(last_per_group(warehouse["activities"], ATTEMPT, F.col("loaded_at")), "attempts"),
+        legacy_scores=warehouse["legacy_scores"].where(on_scale("score_value")),
+        current_scores=warehouse["current_scores"].where(on_scale("score_value")),
+    )
+
+
 def rule_change_impact(
     spark: SparkSession, data_dir: str, changes: Mapping[str, object] = AS_PROBABLY_MEANT
 ) -> DataFrame:
@@ -42,3 +56,10 @@ def rule_change_impact(
     present = Inputs.open(spark, data_dir)
     proposed = replace(present, rules=replace(present.rules, **changes))
     return list_differences(build_report(Cohort.select(present)), build_report(Cohort.select(proposed)))
+
+
+def cleanup_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose report figures rest on superseded activity rows or on scores that lie off the scale."""
+    cohort = Cohort.open(spark, data_dir)
+    cleaned = cohort.reading(cleaned_up(cohort.warehouse))
+    return list_differences(build_report(cohort), build_report(cleaned)).drop("effect")

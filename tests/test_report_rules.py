@@ -10,7 +10,7 @@ from studypulse import Cohort, Inputs, ReportLayout, Rules, build_detail, build_
 from studypulse.plans.enrollments import select_eligible
 from studypulse.plans.report import activity_report, flat_report, student_report
 from studypulse.plans.routing import build_routed_detail, build_routed_report
-from studypulse.quality.what_if import AS_PROBABLY_MEANT, rule_change_impact
+from studypulse.quality.what_if import AS_PROBABLY_MEANT, cleanup_impact, rule_change_impact
 from tests.compare import assert_same_rows, defined, records
 from tests.school import DIAGNOSTIC, FINAL, MIDPOINT_2, School, at, awkward_school
 
@@ -167,6 +167,20 @@ def test_the_impact_of_switching_rules(spark, folder):
     assert_same_rows(rule_change_impact(spark, folder, changes), expected)
 
 
+def test_the_impact_of_voided_work_and_placeholder_scores(spark, school, tmp_path):
+    sound, voided, placeholder = (school.enroll(student) for student in (1, 2, 3))
+    school.add("activities", **school.complete(sound, "video_a"))
+    attempt = school.complete(voided, "video_a")
+    school.complete(voided, "video_a", "2024-02-02", activity_id=attempt["activity_id"], status="abandoned")
+    school.score(placeholder, "mock_a", 150.0)
+    school.score(placeholder, "mock_b", 999.0)
+    expected = [
+        {"student_id": 2, "changed_columns": ["video_count", "n_videos"]},
+        {"student_id": 3, "changed_columns": ["max_activity_name", "max_score_value"]},
+    ]
+    assert_same_rows(cleanup_impact(spark, school.write(tmp_path)), expected)
+
+
 def test_a_bar_without_an_enrollment_blocks_everyone_unless_switched_off(spark, school, tmp_path):
     school.enroll(1)
     school.add("billing_transactions", enrollment_id=None, code="476")
