@@ -73,13 +73,10 @@ def _neighbouring_pairs(sets: DataFrame, n_sets: int) -> DataFrame:
     A set's best peers are harder to meet among more sets, so the orders grow with the logarithm of those.
     """
     choose = random.Random(0)
-    signatures = [
-        F.expr(f"array({', '.join(f'min_hashes[{i}]' for i in choose.sample(range(_MIN_HASHES), _SIGNATURE_LENGTH))})")
-        for _ in range(max(16, 2 * math.ceil(math.log2(n_sets + 1))))
-    ]
-    placed = sets.select(
-        "enrollment_id", "size", "words", F.posexplode(F.array(*signatures)).alias("ordering", "signature")
-    )
+    n_orders = max(16, 2 * math.ceil(math.log2(n_sets + 1)))
+    hashes = [f"min_hashes[{position}]" for position in range(_MIN_HASHES)]
+    signatures = [F.expr(f"array({', '.join(choose.sample(hashes, _SIGNATURE_LENGTH))})") for _ in range(n_orders)]
+    placed = sets.select("*", F.posexplode(F.array(*signatures)).alias("ordering", "signature"))
     # Equal sets are shuffled anew in each order, so that they do not meet the same neighbours again.
     placed = placed.withColumn("lot", F.xxhash64("ordering", "enrollment_id"))
     order = ("signature", "size", "lot")

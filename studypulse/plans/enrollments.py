@@ -48,6 +48,8 @@ def check_scope(enrollments: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the product, the person and the columns that ``IN_SCOPE`` tests.
 
     The window is tested on the course start, but the reported start is the time of purchase.
+    Products carry no broadcast hint: Spark broadcasts them by their size, and should they outgrow
+    that, both sides of the join come straight from a shuffle, so it can split the popular ones.
     """
     window = inputs.sheet.window
     code, email = F.col("product_code"), F.col("email")

@@ -105,16 +105,9 @@ class StalledAttempts(StreamJob):
         return activities.select(*ATTEMPT, "enrollment_id", "activity_name", "status", "loaded_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        starts = batch.where(F.col("status") == STARTED).drop("status").withColumnRenamed("loaded_at", "opened_at")
-        known = self.opened.read(before=batch_id).where(within_range_of(starts, "activity_id"))
-        new = first_per_group(starts, ATTEMPT, F.col("opened_at")).join(known, list(ATTEMPT), "left_anti")
-        self.opened.append(new.withColumn("deadline", F.expr(f"opened_at + INTERVAL {STALL_HOURS} HOURS")), batch_id)
-
-        ends = batch.where(F.col("status").isin(COMPLETED, ABANDONED))
-        ends = ends.selectExpr("activity_id AS ended_id", "history_db_id AS ended_db", "loaded_at AS ended_at")
-        in_time = "activity_id = ended_id AND history_db_id = ended_db AND ended_at BETWEEN opened_at AND deadline"
+        self.opened.append(self._new_openings(batch, batch_id), batch_id)
         undecided = self.waiting.read_batch(batch_id - 1).unionByName(self.opened.read_batch(batch_id))
-        still_open = undecided.join(ends.distinct(), F.expr(in_time), "left_anti")
+        still_open = _not_closed_in_time(undecided, batch)
 
         now = moment(batch.agg(F.max("loaded_at").cast("string")).first()[0])
         overdue = (F.col("deadline") < now).eqNullSafe(True)
@@ -124,6 +117,19 @@ class StalledAttempts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _new_openings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        starts = batch.where(F.col("status") == STARTED).drop("status").withColumnRenamed("loaded_at", "opened_at")
+        known = self.opened.read(before=batch_id).where(within_range_of(starts, "activity_id"))
+        new = first_per_group(starts, ATTEMPT, F.col("opened_at")).join(known, list(ATTEMPT), "left_anti")
+        return new.withColumn("deadline", F.expr(f"opened_at + INTERVAL {STALL_HOURS} HOURS"))
+
+
+def _not_closed_in_time(opened: DataFrame, activities: DataFrame) -> DataFrame:
+    closing = activities.where(F.col("status").isin(COMPLETED, ABANDONED))
+    ends = closing.selectExpr("activity_id AS ended_id", "history_db_id AS ended_db", "loaded_at AS ended_at")
+    in_time = "activity_id = ended_id AND history_db_id = ended_db AND ended_at BETWEEN opened_at AND deadline"
+    return opened.join(ends.distinct(), F.expr(in_time), "left_anti")
+
 
 def stream_score_match(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Match the scores and completions that have arrived; a score without its activity has nulls."""

@@ -59,13 +59,16 @@ class DailyCompletions(StatefulStreamJob):
             .agg((F.min("seen") == F.max("seen")).alias("is_new"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.where("is_new").groupBy(*self._KEY).agg(
+    def condense(self, batch: DataFrame) -> DataFrame:
+        new_members = batch.where("is_new").groupBy(*self._KEY)
+        return new_members.agg(
             F.count_if("is_attempt").alias("n_attempts"), F.count_if(~F.col("is_attempt")).alias("n_enrollments")
         )
-        held = self.counts.read(before=batch_id).join(added, "day", "left_semi")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        held = self.counts.read(before=batch_id).join(batch, "day", "left_semi")
         sums = [F.sum(name).alias(name) for name in ("n_attempts", "n_enrollments")]
-        self.counts.upsert(added.unionByName(held).groupBy(*self._KEY).agg(*sums), batch_id)
+        self.counts.upsert(batch.unionByName(held).groupBy(*self._KEY).agg(*sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

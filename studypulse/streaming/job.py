@@ -16,7 +16,7 @@ from studypulse.operators.bounded import no_rows
 from studypulse.session import setting, shuffle_partitions
 from studypulse.sources.readers import table_path
 from studypulse.sources.schemas import SCHEMAS
-from studypulse.storage.folders import exists
+from studypulse.storage.folders import LatestStep, exists
 from studypulse.storage.slices import PARQUET
 
 logger = logging.getLogger(__name__)
@@ -124,6 +124,14 @@ class StatefulStreamJob(StreamJob):
 
     needs_load_order = True
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._latest_batch = LatestStep("batch")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What ``store`` needs of a batch, which may be read only once here; by default all of it."""
+        return batch
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         # A batch without data would only drop old state, which the next real batch does as well.
         with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
@@ -131,12 +139,9 @@ class StatefulStreamJob(StreamJob):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The operators commit their state when their output is read. That has to happen once and in
-        # full, whether ``store`` reads the batch several times or, in a replay, not at all.
-        batch.persist().count()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # full, whether ``store`` reads the batch several times or, in a replay, not at all. A cache
+        # would not do: Spark misses it where the batch occurs twice in one plan.
+        self.store(self._latest_batch.store(self.condense(batch)), batch_id)
 
 
 @dataclass(frozen=True)

@@ -131,6 +131,19 @@ def test_a_score_is_matched_by_an_activity_of_a_later_batch(spark, school, tmp_p
     assert [row["activity_name"] for row in records(job.catch_up(str(tmp_path)))] == ["test"]
 
 
+@pytest.mark.parametrize("kind", [DailyCompletions, ScoreMatch])
+def test_old_state_is_dropped(spark, school, tmp_path, kind):
+    for month in (1, 2, 3):
+        deliver(tmp_path, "current_scores", [school.score(1, "test", 150.0, f"2024-{month:02}-01")])
+        deliver(tmp_path, "activities", school.tables["activities"][-1:])
+    job = kind(spark, str(tmp_path / "job"))
+    query = job.start(*job.arrivals(str(tmp_path), files_per_batch=1))
+    query.awaitTermination()
+    removed = sorted(operator.numRowsRemoved for operator in query.lastProgress.stateOperators)
+    # January's two members; or its score from the deduplication, and its two rows from the join.
+    assert removed == {DailyCompletions: [2], ScoreMatch: [1, 2]}[kind]
+
+
 def test_loads_out_of_order_are_reported(spark, school, tmp_path, caplog):
     for day in ("2024-06-01", "2024-06-02", "2024-01-01"):
         deliver(tmp_path, "activities", [school.complete(1, "a", day)])
