@@ -46,7 +46,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 def find_hot_keys_of_each(rows: DataFrame, *keys: str) -> dict[str, HotKeys]:
     """``find_hot_keys`` for several columns in one pass."""
-    sample = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
+    sample = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=0)
     counts = sample.groupingSets([[], *[[key] for key in keys]], *keys).count()
     # The largest count is that of the empty grouping set: the size of the sample.
     frequent = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)

@@ -94,7 +94,7 @@ class Cuts:
         if n_rows <= MIN_CHUNK_ROWS:
             return cls(keys, order)
         chunk_rows = max(n_rows / balanced_pieces(rows.sparkSession), MIN_CHUNK_ROWS)
-        sample = rows.select(*keys, *order).sample(min(_SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
+        sample = rows.select(*keys, *order).sample(fraction=min(_SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         count, points, group_hashes = (
             sample.withColumn("_position", position)
