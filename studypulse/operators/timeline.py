@@ -78,7 +78,7 @@ class Cuts:
 
     The cut points are rows of a sample, so they follow the data even when most of a group falls on one
     day. Their number follows the number of shuffle partitions, not the size of the table. They only
-    decide where rows are sent; any cut points give the same results.
+    decide where rows are sent; ``scan_groups`` gives the same result with any cut points.
     """
 
     keys: Sequence[str]
