@@ -9,21 +9,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import studypulse
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("analytics", "incremental", "models", "plans", "publishing", "quality", "sources", "streaming")
+
 
 def find_queries() -> dict[str, Query]:
-    """Every function in a subpackage whose first two parameters are ``spark`` and ``data_dir``."""
+    """Every function over the school's tables whose first two parameters are ``spark`` and ``data_dir``."""
     queries = {}
-    for found in pkgutil.walk_packages(studypulse.__path__, "studypulse."):
-        if found.name.count(".") < 2:
-            continue
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            parameters = list(inspect.signature(function).parameters)
-            if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
-                queries[name] = function
+    for package in (importlib.import_module(f"studypulse.{name}") for name in _PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                parameters = list(inspect.signature(function).parameters)
+                if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+                    queries[name] = function
     return queries
 
 
