@@ -51,7 +51,7 @@ RULES = (
     Rule("lines", "n_dup_lines > 0.4 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     Rule("stutter", "n_doubled_words > 0.25 * n_words", "n_doubled_words < 0.05 * n_words"),
     Rule("vocabulary", "n_distinct_words < pow(n_words, 0.7)", "n_distinct_words > pow(n_words, 0.8)"),
-    Rule("sentences", "n_ended_lines < 0.2 * n_lines", "n_ended_lines > 0.8 * n_lines"),
+    Rule("sentences", "n_lines >= 3 AND n_ended_lines < 0.2 * n_lines", "n_ended_lines > 0.8 * n_lines"),
 )
 
 
