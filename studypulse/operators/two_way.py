@@ -2,17 +2,20 @@
 
 Both sets of effects may be too many for one machine, so they stay in tables. A sweep takes a Newton
 step for all learners and then for all items, each as one join and one aggregation over the cells.
-Plain sweeps need hundreds of repeats. Two corrections, both computed from a few totals, bring that
-down to about a dozen:
+Plain sweeps always converge, but need hundreds of repeats. Three corrections bring that down:
 
 * Raising all learners and lowering all items alike changes only the penalty, and the best such shift
   is known: it makes the two sets sum to the same value.
 * The next point is the mix of recent results whose steps cancel best (Anderson acceleration).
+* A cell with very many trials lets neither its learner nor its item move alone. Should progress stall,
+  the groups that such cells tie together get shifts of their own.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,11 +23,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypulse.operators.skew import find_hot_keys, salted_join
+from studypulse.operators.graph import connected_components
+from studypulse.operators.skew import find_hot_keys_of_each, salted_join
+from studypulse.session import side_by_side
 from studypulse.storage.folders import LatestStep
 
 _MEMORY = 8
-_MAX_SWEEPS = 1000
+# Progress has stalled if the steepest slope falls less than tenfold in so many sweeps.
+_PATIENCE = 5
+# Cells tie groups together at weights that rise by this factor.
+_WEIGHT_RATIO = 16
+# The direction in which a shift moves each side.
+_SIDES = {"learner": 1, "item": -1}
 
 
 @dataclass(frozen=True)
@@ -41,96 +51,175 @@ LOGISTIC = Link(mean=lambda total: 1 / (1 + F.exp(-total)), variance=lambda mean
 
 
 def fit_two_way(
-    cells: DataFrame, link: Link, penalty: float, tolerance: float = 1e-7
+    cells: DataFrame, link: Link, penalty: float, tolerance: float = 5e-7
 ) -> tuple[DataFrame, DataFrame]:
     """The tables ``(learner, effect)`` and ``(item, effect)`` that fit the cells best.
 
     A cell has ``learner``, ``item``, a number of ``trials`` and their summed ``outcome``; it is read
     many times and should be stored. The effects maximise the log-likelihood less ``penalty / 2`` times
-    the sum of their squares. Fitting ends when no effect moves by ``tolerance`` in a sweep.
+    the sum of their squares.
+
+    The objective's Hessian is diagonally dominant by the penalty, so no effect is further from its
+    optimum than the steepest slope divided by the penalty. Fitting goes on until that bound, less what
+    rounding can hide of a slope, is within ``tolerance``.
     """
-    learners, items = (_Effects(cells, key, link, penalty) for key in ("learner", "item"))
-    if cells.isEmpty():
-        return learners.current, items.current
-
-    overlaps = np.zeros((0, 0))
-    for _ in range(_MAX_SWEEPS):
-        learners.step(items)
-        items.step(learners)
-        largest, products, imbalances = _measure_sweep(learners, items)
-        if largest < tolerance:
-            return learners.current, items.current
-        if largest < link.max_step:
-            overlaps = np.pad(overlaps[: _MEMORY - 1, : _MEMORY - 1], (1, 0))
+    fit = _Fit(cells, link, penalty)
+    overlaps, slopes, n_mixes, longest = np.zeros((0, 0)), [], 0, 0.0
+    for sweep in itertools.count():
+        largest, steepest, products, imbalances = fit.sweep()
+        may_be_done = steepest < 10 * tolerance * penalty or largest < 1e-12
+        if may_be_done and fit.steepest_slope() <= tolerance * penalty:
+            return fit.effects("learner"), fit.effects("item")
+        slopes.append(steepest)
+        longest = max(longest, largest)
+        if sweep >= _PATIENCE and 10 * steepest > slopes[sweep - _PATIENCE] and not fit.has_groups:
+            fit.find_groups()
+            overlaps = np.zeros((0, 0))
+        elif largest < min(link.max_step, 100 * longest / (n_mixes + 1) ** 2):
+            # A step that was cut short says nothing about where the sweeps are heading. Mixing only while
+            # the steps shrink this fast keeps the convergence of the plain sweeps.
+            overlaps, n_mixes = np.pad(overlaps[: _MEMORY - 1, : _MEMORY - 1], (1, 0)), n_mixes + 1
             overlaps[0, :] = overlaps[:, 0] = products[: len(overlaps)]
         else:
-            # A step that was cut short says nothing about where the sweeps are heading.
             overlaps = np.zeros((0, 0))
         weights = _mixing_weights(overlaps)
-        shift = float(weights @ imbalances[: len(weights)])
-        learners.mix(weights, shift)
-        items.mix(weights, -shift)
-    raise ArithmeticError(f"The effects did not settle within {_MAX_SWEEPS} sweeps.")
-
-
-def _measure_sweep(learners: _Effects, items: _Effects) -> tuple[float, list[float], list[float]]:
-    """The largest move and, for each recent sweep, its step times the latest and the shift that it needs."""
-    both = learners.table.selectExpr("-1 AS sign", "results", "steps").union(
-        items.table.selectExpr("1 AS sign", "results", "steps")
-    )
-    return both.agg(
-        F.expr("max(abs(steps[0]))"),
-        F.array(*[F.expr(f"sum(steps[0] * steps[{age}])") for age in range(_MEMORY)]),
-        F.array(*[F.expr(f"avg(sign * results[{age}])") for age in range(_MEMORY)]),
-    ).first()
+        fit.mix(weights, float(weights @ imbalances[: len(weights)]))
 
 
 def _mixing_weights(overlaps: np.ndarray) -> np.ndarray:
     """The weights, summing to 1, that make the mix of recent steps shortest, given their inner products."""
-    if len(overlaps) <= 1:
+    if len(overlaps) <= 1 or not np.diag(overlaps).all():
         return np.ones(1)
     scale = 1 / np.sqrt(np.diag(overlaps))
     weights = scale * np.linalg.solve(overlaps * np.outer(scale, scale) + 1e-10 * np.eye(len(scale)), scale)
     return weights / weights.sum()
 
 
-class _Effects:
-    """One side's effects, each with arrays of its recent ``results`` and ``steps``, newest first."""
+def _clipped(step: Column, limit: float) -> Column:
+    return F.greatest(F.least(step, F.lit(limit)), F.lit(-limit))
+
+
+class _Fit:
+    """The state of a fit, as one table per side.
+
+    A row has the ``effect``, its value at the ``start`` of the sweep, its recent ``results`` and ``steps``,
+    newest first, and its ``groups``, of which the first holds everyone.
+    """
 
-    def __init__(self, cells: DataFrame, key: str, link: Link, penalty: float):
-        self._cells, self._key = cells, key
-        self._hot = find_hot_keys(cells, key)
-        zeros = F.array_repeat(F.lit(0.0), _MEMORY)
-        start = cells.select(key).distinct().withColumns({"effect": F.lit(0.0), "results": zeros, "steps": zeros})
-        self._latest = LatestStep(key)
-        self.table = self._latest.store(start)
+    def __init__(self, cells: DataFrame, link: Link, penalty: float):
+        self._cells, self._penalty, self._max_step = cells, penalty, link.max_step
+        self._latest = {side: LatestStep(side) for side in _SIDES}
+        self._shifts: list[LatestStep] = []
+        self.has_groups = False
+        zero, zeros = F.lit(0.0), F.array_repeat(F.lit(0.0), _MEMORY)
+        blank = {"effect": zero, "start": zero, "results": zeros, "steps": zeros, "groups": F.expr("array(0L)")}
+        self._tables = {side: cells.select(side).distinct().withColumns(blank) for side in _SIDES}
+        self._hot, _ = side_by_side(cells.sparkSession, lambda: find_hot_keys_of_each(cells, *_SIDES), self._store)
 
         mean, trials = link.mean(F.expr("learner_effect + item_effect")), F.col("trials")
-        slope = F.sum(F.col("outcome") - trials * mean) - penalty * F.any_value(f"{key}_effect")
-        curvature = F.sum(trials * link.variance(mean)) + penalty
-        self._newton_step = F.greatest(F.least(slope / curvature, F.lit(link.max_step)), F.lit(-link.max_step))
+        self._residual, self._weight = F.col("outcome") - trials * mean, trials * link.variance(mean)
+        self._slopes, self._newton_steps = {}, {}
+        rounding = 2 * sys.float_info.epsilon * F.expr("sum(trials * (1 + abs(learner_effect) + abs(item_effect)))")
+        for side in _SIDES:
+            slope = F.sum(self._residual) - penalty * F.any_value(f"{side}_effect")
+            self._slopes[side] = (F.abs(slope) - rounding).alias("slope")
+            self._newton_steps[side] = _clipped(slope / (F.sum(self._weight) + penalty), link.max_step).alias("step")
+
+    def effects(self, side: str) -> DataFrame:
+        return self._tables[side].select(side, "effect")
+
+    def sweep(self) -> tuple[float, float, list[float], list[float]]:
+        """The largest move and slope met, and for each recent sweep its step times this one and its imbalance."""
+        for level, latest in enumerate(self._shifts, 1):
+            self._shift_groups(level, latest)
+        for side in _SIDES:
+            self._step(side)
+        learners, items = (
+            self._tables[side].selectExpr(f"{-sign} AS sign", "slope", "results", "steps")
+            for side, sign in _SIDES.items()
+        )
+        (measures,) = (
+            learners.union(items)
+            .selectExpr(
+                "coalesce(max(abs(steps[0])), 0d)",
+                "coalesce(max(slope), 0d)",
+                f"array({', '.join(f'sum(steps[0] * steps[{age}])' for age in range(_MEMORY))})",
+                f"array({', '.join(f'avg(sign * results[{age}])' for age in range(_MEMORY))})",
+            )
+            .collect()
+        )
+        return measures
 
-    @property
-    def current(self) -> DataFrame:
-        return self.table.select(self._key, "effect")
+    def steepest_slope(self) -> float:
+        """The largest entry of the gradient at the present effects."""
+        cells = self._with_effects()
+        learners, items = (cells.groupBy(side).agg(self._slopes[side]).select("slope") for side in _SIDES)
+        return learners.union(items).agg(F.max("slope")).first()[0] or 0.0
 
-    def step(self, other: _Effects) -> None:
+    def mix(self, weights: np.ndarray, shift: float) -> None:
+        """Start the next sweep from a mix of the recent results, shifted."""
+        mixed = " + ".join(f"{weight:.17e} * results[{age}]" for age, weight in enumerate(weights))
+        for side, sign in _SIDES.items():
+            effect = F.expr(f"{mixed} + {sign * shift:.17e}")
+            self._tables[side] = self._tables[side].withColumns({"effect": effect, "start": effect})
+
+    def find_groups(self) -> None:
+        """For each weight of cells that occurs, the components that cells of that weight or more form."""
+        level = F.floor(F.log(float(_WEIGHT_RATIO), F.col("trials") / self._penalty)).alias("level")
+        node_of = {side: F.xxhash64(F.lit(side), side) for side in _SIDES}
+        for (lightest,) in sorted(self._cells.select(level).where("level > 0").distinct().collect()):
+            ties = self._cells.where(level >= lightest).select(node_of["learner"], node_of["item"]).toDF("node", "peer")
+            members = connected_components(ties).selectExpr("explode(array(node, component)) AS node", "component")
+            for side, table in self._tables.items():
+                found = table.withColumn("node", node_of[side]).join(members.distinct(), "node", "left")
+                grouped = found.withColumn("groups", F.expr("groups || array(component)"))
+                self._tables[side] = grouped.select(table.columns)
+            self._shifts.append(LatestStep("shifts"))
+        self._store()
+        self.has_groups = True
+
+    def _store(self) -> None:
+        self._tables = {side: self._latest[side].store(table) for side, table in self._tables.items()}
+
+    def _with_effects(self, level: int = 0) -> DataFrame:
+        cells = self._cells
+        for side, table in self._tables.items():
+            effects = table.selectExpr(side, f"effect AS {side}_effect", f"groups[{level}] AS {side}_group")
+            cells = salted_join(cells, effects, self._hot[side], list(_SIDES), "left")
+        return cells
+
+    def _step(self, side: str) -> None:
         """Take a Newton step for every effect while the other side stands still."""
-        cells = self._attach(other._attach(self._cells))
-        steps = cells.groupBy(self._key).agg(self._newton_step.alias("step"))
-        stepped = steps.join(self.table, self._key).selectExpr(
-            self._key,
+        steps = self._with_effects().groupBy(side).agg(self._newton_steps[side], self._slopes[side])
+        stepped = steps.join(self._tables[side].drop("slope"), side).selectExpr(
+            side,
             "effect + step AS effect",
             f"slice(array_prepend(results, effect + step), 1, {_MEMORY}) AS results",
-            f"slice(array_prepend(steps, step), 1, {_MEMORY}) AS steps",
+            f"slice(array_prepend(steps, effect - start + step), 1, {_MEMORY}) AS steps",
+            "groups",
+            "slope",
         )
-        self.table = self._latest.store(stepped)
-
-    def mix(self, weights: np.ndarray, shift: float) -> None:
-        """Move to a mix of the recent results, plus ``shift``."""
-        terms = [f"{weight:.17e} * results[{age}]" for age, weight in enumerate(weights)]
-        self.table = self.table.withColumn("effect", F.expr(" + ".join(terms)) + shift)
-
-    def _attach(self, cells: DataFrame) -> DataFrame:
-        effects = self.table.selectExpr(self._key, f"effect AS {self._key}_effect")
-        return salted_join(cells, effects, self._hot, ["learner", "item"], "left")
+        self._tables[side] = self._latest[side].store(stepped)
+
+    def _shift_groups(self, level: int, latest: LatestStep) -> None:
+        """Take a Newton step for the shift of every group, which the cells inside it do not feel.
+
+        A cell between two groups feels both shifts at once, so it counts twice and the step is cut to half.
+        """
+        border = self._with_effects(level).where("learner_group IS DISTINCT FROM item_group")
+        weight = self._weight * F.expr("if(learner_group <> item_group, 2, 1)")
+        ends = [
+            F.struct(F.col(f"{side}_group").alias("group"), sign * self._residual, weight)
+            for side, sign in _SIDES.items()
+        ]
+        terms = border.select(F.inline(F.array(*ends))).toDF("group", "slope", "weight")
+        own_group = F.col("groups")[level]
+        for side, sign in _SIDES.items():
+            pulled_back = -sign * self._penalty * F.col("effect")
+            terms = terms.union(self._tables[side].select(own_group, pulled_back, F.lit(self._penalty)))
+        shift = _clipped(F.sum("slope") / F.sum("weight"), self._max_step / 2).alias("shift")
+        shifts = latest.store(terms.dropna().groupBy("group").agg(shift))
+        for side, table in self._tables.items():
+            moved = F.col("effect") + _SIDES[side] * F.coalesce("shift", F.lit(0.0))
+            shifted = table.join(shifts, own_group == F.col("group"), "left").withColumn("effect", moved)
+            self._tables[side] = shifted.select(table.columns)

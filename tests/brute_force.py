@@ -48,7 +48,7 @@ def two_way_effects(cells, logistic: bool, penalty: float) -> dict:
                 np.add.at(curvature, (side, other), trials * mean * (1 - mean) if logistic else trials)
         step = np.linalg.solve(curvature, slope)
         effects += step
-        if np.abs(step).max() < 1e-10:
+        if np.abs(step).max() < max(1e-10, 1e-15 * trials.max()):
             return dict(zip(index, effects, strict=True))
 
 
