@@ -81,7 +81,7 @@ def count_lesson_completion(cohort: Cohort) -> DataFrame:
 
 
 def _required_sequences(cohort: Cohort) -> DataFrame:
-    required = F.broadcast(cohort.inputs.sheet.core_lessons())
+    required = cohort.inputs.sheet.for_join(cohort.inputs.sheet.core_lessons())
     return cohort_sequences(cohort).join(required, F.col("sequence_name") == F.col("lesson_name"), "left_semi")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studypulse.functions.dates import seconds_between
 from studypulse.functions.text import is_filled
 from studypulse.models.learning import TEST, TRAIN
-from studypulse.operators.bounded import pin
+from studypulse.operators.timeline import scan_groups, total_before
 from studypulse.sources.control_sheet import ControlSheet
 from studypulse.sources.inputs import Inputs
 from studypulse.storage.folders import materialize
@@ -48,17 +48,18 @@ def describe_activities(activities: DataFrame) -> DataFrame:
 
 def split_labels(names: DataFrame, sheet: ControlSheet) -> DataFrame:
     """The names that the lookup gives a ``category``; every fifth in code point order is kept for testing."""
-    labelled = names.join(F.broadcast(sheet.category_by_name().dropna()), "activity_name")
-    in_order = labelled.agg(F.sort_array(F.collect_list(F.struct("activity_name", "category"))).alias("labels"))
-    split = F.when((F.col("pos") + 1) % _TEST_EVERY == 0, TEST).otherwise(TRAIN)
-    return pin(in_order.select(F.posexplode("labels")).select("col.*", split.alias("split")), "labelled names")
+    labelled = names.join(sheet.for_join(sheet.category_by_name().dropna()), "activity_name")
+    labels = labelled.select("activity_name", "category", F.lit(0).alias("all"))
+    numbered = scan_groups(labels, ["all"], ["activity_name"], n_earlier=total_before(F.lit(1)))
+    split = F.when((F.col("n_earlier") + 1) % _TEST_EVERY == 0, TEST).otherwise(TRAIN)
+    return materialize(numbered.select("activity_name", "category", split.alias("split")), "labels")
 
 
 def suggest_categories(activities: DataFrame, sheet: ControlSheet) -> DataFrame:
     """Every activity name with its listed category, if any, and the one that naive Bayes finds likeliest."""
     described = materialize(describe_activities(activities), "activity-clues")
     labels = split_labels(described, sheet)
-    names = described.join(F.broadcast(labels), "activity_name", "left").fillna({"split": NEW})
+    names = described.join(labels, "activity_name", "left").fillna({"split": NEW})
     if labels.isEmpty():
         suggested = names.withColumn("suggested_category", F.lit(None).cast("string"))
     else:

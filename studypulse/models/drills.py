@@ -1,46 +1,39 @@
 """Recommend drills from what other learners practised around the same drills.
 
-The drills come from the control sheet, so its size bounds every history and the model.
+The model is a table of each drill's closest other drills, so the sheet may list any number of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypulse.functions.measures import is_completed
-from studypulse.operators.bounded import local_table
+from studypulse.operators.ranking import top_per_group
+from studypulse.operators.skew import find_hot_keys, salted_join
+from studypulse.operators.timeline import scan_groups, total_before
+from studypulse.session import shuffle_partitions
 from studypulse.sources.control_sheet import ControlSheet
 from studypulse.sources.inputs import Inputs
 from studypulse.storage.folders import materialize
 
 DRILL_CATEGORY = "Drill"
-# The model is a square matrix over the drills; this keeps it within 128 MiB.
-MAX_DRILLS = 4096
 # Two drills go together if a learner did them at most this many drills apart.
 _CONTEXT = 6
 
 
-def listed_drills(sheet: ControlSheet) -> list[str]:
-    """The sorted names that the lookup lists as drills."""
-    rows = sheet.lookup().where(F.col("category") == DRILL_CATEGORY).collect()
-    drills = sorted({row.assignment_name for row in rows})
-    if len(drills) > MAX_DRILLS:
-        raise ValueError(f"The lookup lists {len(drills):,} drills, but the model holds at most {MAX_DRILLS:,}.")
-    return drills
+def listed_drills(sheet: ControlSheet) -> DataFrame:
+    """Each ``activity_name`` that the lookup lists as a drill."""
+    rows = sheet.lookup().where(F.col("category") == DRILL_CATEGORY)
+    return rows.select(F.col("assignment_name").alias("activity_name")).distinct()
 
 
-def drill_histories(activities: DataFrame, drills: Sequence[str]) -> DataFrame:
+def drill_histories(activities: DataFrame, drills: DataFrame) -> DataFrame:
     """Each enrollment's ``history``: its distinct drills in order of first completion."""
-    listed = local_table(activities.sparkSession, [(name,) for name in drills], "activity_name string")
     in_order = F.sort_array(F.collect_list(F.struct("first_done", "activity_name")))["activity_name"]
     return (
         activities.where(is_completed() & F.isnotnull("enrollment_id") & F.isnotnull("date_completed"))
-        .join(F.broadcast(listed), "activity_name", "left_semi")
+        .join(drills, "activity_name", "left_semi")
         .groupBy("enrollment_id", "activity_name")
         .agg(F.min("date_completed").alias("first_done"))
         .groupBy("enrollment_id")
@@ -55,51 +48,58 @@ def hold_out_latest(histories: DataFrame, min_length: int = 5) -> DataFrame:
     return histories.withColumns({"held_out": held_out, "history": F.array_except(history, F.array(held_out))})
 
 
-def count_nearby_drills(histories: DataFrame) -> DataFrame:
-    """In how many histories the drill ``second`` comes shortly after the drill ``first``."""
+def drill_affinities(histories: DataFrame, n_closest: int = 50) -> DataFrame:
+    """For each ``drill``, the ``n_closest`` others by ``affinity``: how often both go together, net of popularity."""
     starts = histories.select("history", F.posexplode("history").alias("position", "first"))
-    following = F.slice("history", F.col("position") + 2, _CONTEXT)
-    return starts.select("first", F.explode(following).alias("second")).groupBy("first", "second").count()
+    pairs = starts.select("first", F.explode(F.slice("history", F.col("position") + 2, _CONTEXT)).alias("second"))
+    both_ways = pairs.selectExpr("stack(2, first, second, second, first) AS (drill, activity_name)")
+    together = materialize(both_ways.groupBy("drill", "activity_name").count(), "drill-pairs")
+    weighted = together
+    for end in ("drill", "activity_name"):
+        weighted = weighted.join(together.groupBy(end).agg(F.sqrt(F.sum("count")).alias(f"{end}_weight")), end)
+    scored = weighted.selectExpr("drill", "activity_name", "count / drill_weight / activity_name_weight AS affinity")
+    return top_per_group(scored, ["drill"], [F.desc("affinity"), "activity_name"], n_closest).drop("place")
 
 
-def affinity_matrix(nearby: DataFrame, drills: Sequence[str]) -> np.ndarray:
-    """How strongly each two drills go together, net of how popular both are."""
-    counts, index = nearby.toArrow().to_pandas(), pd.Index(drills)
-    together = np.zeros((len(drills), len(drills)))
-    together[index.get_indexer(counts["first"]), index.get_indexer(counts["second"])] = counts["count"]
-    together += together.T
-    popularity = np.sqrt(np.maximum(together.sum(axis=1), 1))
-    return together / np.outer(popularity, popularity)
+def rank_by_popularity(histories: DataFrame, drills: DataFrame) -> DataFrame:
+    """Every drill with its ``rank`` from 0, by the number of histories that hold it and then by name."""
+    sightings = histories.select(F.explode("history").alias("activity_name")).unionByName(drills)
+    counted = sightings.groupBy("activity_name").agg((-F.count("*")).alias("rarity"), F.lit(0).alias("all"))
+    ranked = scan_groups(counted, ["all"], ["rarity", "activity_name"], rank=total_before(F.lit(1)))
+    return ranked.select("activity_name", "rank")
 
 
-def recommend(learners: DataFrame, affinities: np.ndarray, drills: Sequence[str], n: int = 5) -> DataFrame:
+def recommend(learners: DataFrame, affinities: DataFrame, popular: DataFrame, n: int = 5) -> DataFrame:
     """For each learner, the ``n`` untried drills with the highest summed affinity to the ``history``.
 
-    As a join this would shuffle one row per learner and drill. Adding rows of the matrix inside the
-    task needs no shuffle at all.
+    Popular drills fill up the list. Among the first ``n`` plus as many as were tried, ``n`` are untried.
     """
-    model = learners.sparkSession.sparkContext.broadcast(affinities)
-    names, positions = np.array(drills, dtype=object), {name: i for i, name in enumerate(drills)}
-
-    @F.pandas_udf("array<string>")
-    def best_untried(histories: pd.Series) -> pd.Series:
-        def best(history: Sequence[str]) -> np.ndarray:
-            tried = [positions[name] for name in history]
-            pull = model.value[tried].sum(axis=0)
-            pull[tried] = -np.inf
-            return names[np.argsort(-pull, kind="stable")[: min(n, len(names) - len(tried))]]
-
-        return histories.map(best)
-
-    ranked = learners.select("*", F.posexplode(best_untried("history")).alias("place", "activity_name"))
-    return ranked.withColumn("place", F.col("place") + 1)
+    tried = learners.select("enrollment_id", F.explode("history").alias("drill"))
+    ranks = learners.select("enrollment_id", F.explode(F.sequence(F.lit(0), F.size("history") + n - 1)).alias("rank"))
+    candidates = tried.select("enrollment_id", F.col("drill").alias("activity_name"), F.lit(True).alias("tried"))
+    for rows, table, key in ((tried, affinities, "drill"), (ranks, popular, "rank")):
+        found = salted_join(rows, table, find_hot_keys(rows, key), ["enrollment_id"])
+        candidates = candidates.unionByName(found, allowMissingColumns=True)
+    # Whole numbers add up alike in any order, so reruns break ties alike.
+    pull = F.sum((F.col("affinity") * 1e12).cast("long"))
+    untried = (
+        candidates.groupBy("enrollment_id", "activity_name")
+        .agg(pull.alias("pull"), F.min("rank").alias("rank"), F.count("tried").alias("tried"))
+        .where("tried = 0")
+    )
+    order = [F.desc_nulls_last("pull"), F.asc_nulls_last("rank"), "activity_name"]
+    return top_per_group(untried, ["enrollment_id"], order, n).select("enrollment_id", "place", "activity_name")
 
 
 def drill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five next drills for each enrollment with five or more, beside its latest, which the model never saw."""
     inputs = Inputs.open(spark, data_dir)
     drills = listed_drills(inputs.sheet)
-    histories = materialize(hold_out_latest(drill_histories(inputs.warehouse["activities"], drills)), "histories")
-    affinities = affinity_matrix(count_nearby_drills(histories), drills)
-    recommended = recommend(histories.where("held_out IS NOT NULL"), affinities, drills)
-    return recommended.select("enrollment_id", "place", "activity_name", "held_out")
+    histories = drill_histories(inputs.warehouse["activities"], inputs.sheet.for_join(drills))
+    # A history is small beside the candidates that it brings, so its bytes understate the tasks needed.
+    histories = hold_out_latest(histories).repartition(shuffle_partitions(spark), "enrollment_id")
+    histories = materialize(histories, "histories")
+    learners = histories.where("held_out IS NOT NULL")
+    affinities = materialize(drill_affinities(histories), "affinities")
+    recommended = recommend(learners, affinities, rank_by_popularity(histories, drills))
+    return recommended.join(learners.select("enrollment_id", "held_out"), "enrollment_id")

@@ -8,10 +8,9 @@ that it reports is exact.
 
 from __future__ import annotations
 
-import math
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from studypulse.functions.measures import is_completed
@@ -25,11 +24,16 @@ from studypulse.storage.folders import materialize
 _WORDS = 10
 _MIN_HASHES = 48
 _SIGNATURE_LENGTH = 6
-_NEIGHBOURS = 2
 
 
-def find_peers(members: DataFrame, n_peers: int = 3, min_size: int = 10) -> DataFrame:
-    """From distinct ``(enrollment_id, activity_name)`` rows, each enrollment's most similar others."""
+def find_peers(
+    members: DataFrame, n_peers: int = 3, min_size: int = 10, n_orders: int = 24, reach: int = 2
+) -> DataFrame:
+    """From distinct ``(enrollment_id, activity_name)`` rows, each enrollment's most similar others.
+
+    A set is compared with the ``reach`` sets on either side of it in each of ``n_orders`` orders. More
+    of either finds better peers. The result does not depend on how the data are partitioned.
+    """
     members = materialize(members, "members")
     popularity = members.groupBy("activity_name").count().where("count > 1")
     commonest = popularity.orderBy(F.desc("count"), "activity_name").take(64 * _WORDS)
@@ -38,7 +42,7 @@ def find_peers(members: DataFrame, n_peers: int = 3, min_size: int = 10) -> Data
     numbered = members.join(F.broadcast(bit_table), "activity_name", "left")
 
     sets = materialize(_summarise_sets(numbered, min_size), "sets")
-    pairs = materialize(_neighbouring_pairs(sets, sets.count()), "pairs")
+    pairs = materialize(_neighbouring_pairs(sets, n_orders, reach), "pairs")
     rare = numbered.where("bit IS NULL").drop("bit").join(popularity, "activity_name", "left_semi")
     shared = F.col("shared") + F.coalesce("count", F.lit(0))
     both_ways = (
@@ -67,27 +71,33 @@ def _summarise_sets(numbered: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _neighbouring_pairs(sets: DataFrame, n_sets: int) -> DataFrame:
+def _neighbouring_pairs(sets: DataFrame, n_orders: int, reach: int) -> DataFrame:
     """The distinct pairs that are neighbours in some order, with their summed sizes and shared common names.
 
-    A set's best peers are harder to meet among more sets, so the orders grow with the logarithm of those.
+    A long order is cut into chunks. The rows at the ends of all chunks then form a short order of their
+    own, in which those on either side of a cut are as far apart as in the whole.
     """
     choose = random.Random(0)
-    n_orders = max(16, 2 * math.ceil(math.log2(n_sets + 1)))
     hashes = [f"min_hashes[{position}]" for position in range(_MIN_HASHES)]
     signatures = [F.expr(f"array({', '.join(choose.sample(hashes, _SIGNATURE_LENGTH))})") for _ in range(n_orders)]
     placed = sets.select("*", F.posexplode(F.array(*signatures)).alias("ordering", "signature"))
     # Equal sets are shuffled anew in each order, so that they do not meet the same neighbours again.
     placed = placed.withColumn("lot", F.xxhash64("ordering", "enrollment_id"))
     order = ("signature", "size", "lot")
+    this = F.struct("size", "enrollment_id", "words", CHUNK)
+
+    def following(along: WindowSpec) -> Column:
+        return F.array(*[F.lead(this, distance).over(along) for distance in range(1, reach + 1)])
+
+    in_chunk = Window.partitionBy("ordering", CHUNK).orderBy(*order)
     chunked = Cuts.find(placed, ["ordering"], order).number_chunks(placed)
-    along = Window.partitionBy("ordering", CHUNK).orderBy(*order)
-    this = F.struct("size", "enrollment_id", "words")
-    following = F.array(*[F.lead(this, distance).over(along) for distance in range(1, _NEIGHBOURS + 1)])
+    inside = chunked.withColumns({"following": following(in_chunk), "position": F.row_number().over(in_chunk)})
+    ends = inside.where((F.col("position") <= reach) | F.col("following")[reach - 1].isNull())
+    across = ends.withColumn("following", following(Window.partitionBy("ordering").orderBy(*order)))
+    inside, across = (rows.select(this.alias("a"), F.explode("following").alias("b")) for rows in (inside, across))
     return (
-        chunked.select(this.alias("a"), following.alias("following"))
-        .select("a", F.explode("following").alias("b"))
-        .where("b IS NOT NULL")
+        inside.where("b IS NOT NULL")
+        .union(across.where(f"a.{CHUNK} <> b.{CHUNK}"))
         .selectExpr(
             "least(a, b).enrollment_id AS smaller",
             "greatest(a, b).enrollment_id AS larger",

@@ -11,20 +11,26 @@ from pyspark.sql.types import StructType
 
 MAX_PINNED_ROWS = 100_000
 MAX_PINNED_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def pin(rows: DataFrame, name: str, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
-    """Read a small table once and keep it in the plan; fail rather than cut it if it is not small.
+def pin(rows: DataFrame) -> DataFrame | None:
+    """Read a small table once and keep it in the plan; ``None`` if it turns out not to be small.
 
     The result is safe to broadcast or collect, and does not change if someone edits the source
     while a job runs.
     """
-    table = rows.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows or table.nbytes > MAX_PINNED_BYTES:
-        raise ValueError(f"{name} must stay within {max_rows:,} rows and {MAX_PINNED_BYTES:,} bytes.")
+    table = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if table.num_rows > MAX_PINNED_ROWS or table.nbytes > MAX_PINNED_BYTES:
+        return None
     return rows.sparkSession.createDataFrame(table, rows.schema)
 
 
+def are_few_keys(count: int) -> bool:
+    """Whether a table of so many rows, each of a few numbers, is small enough to broadcast."""
+    return count <= MAX_BROADCAST_KEYS
+
+
 def totals(rows: DataFrame, /, **aggregates: Column) -> dict:
     """Aggregates over a whole table as plain values, by name."""
     return rows.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).first().asDict()

@@ -30,7 +30,7 @@ def since_enrolling() -> Column:
 def with_category(rows: DataFrame, sheet: ControlSheet) -> DataFrame:
     """Add the one category under which each row's ``sequence_name`` counts, or null."""
     categories = sheet.category_by_name().withColumnRenamed("activity_name", "sequence_name")
-    return rows.join(F.broadcast(categories), "sequence_name", "left")
+    return rows.join(sheet.for_join(categories), "sequence_name", "left")
 
 
 def first_completions(cohort: Cohort) -> DataFrame:
@@ -53,7 +53,7 @@ def lesson_progress(cohort: Cohort, count_columns: Mapping[str, str]) -> DataFra
     distinct = by_name.agg(F.bool_or(since_enrolling()).alias("counts"), *_class_dates())
     required = sheet.core_lessons().groupBy(F.col("lesson_name").alias("sequence_name"))
     described = with_category(distinct, sheet).join(
-        F.broadcast(required.agg(F.collect_list("list_name").alias("required_in"))), "sequence_name", "left"
+        sheet.for_join(required.agg(F.collect_list("list_name").alias("required_in"))), "sequence_name", "left"
     )
     return described.groupBy("student_id").agg(
         *[

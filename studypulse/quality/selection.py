@@ -52,7 +52,7 @@ def find_routing_gaps(cohort: Cohort) -> DataFrame:
     owns_primary = F.array_contains("product_codes", F.col("primary_code")).eqNullSafe(True)
     detail_only = (
         route(students, sheet)
-        .join(F.broadcast(sheet.destinations()), "destination")
+        .join(sheet.for_join(sheet.destinations()), "destination")
         .where(~owns_primary)
         .select("student_id", "destination", F.lit("detail_only").alias("gap"), "primary_code")
     )

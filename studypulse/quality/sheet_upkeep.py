@@ -17,7 +17,7 @@ from studypulse.sources.schemas import ATTEMPT
 
 def audit_product_lists(sheet: ControlSheet, products: DataFrame) -> DataFrame:
     """One row per issue of an active row of the product lists."""
-    active = _with_seen(sheet["product_lists"].where("active = 1"), products, "product_code")
+    active = _with_seen(sheet, sheet["product_lists"].where("active = 1"), products, "product_code")
     family, has_code = F.col("family"), is_filled("product_code")
     families = F.collect_set("family").over(Window.partitionBy("product_code"))
     first_alike = F.min("row_no").over(Window.partitionBy("product_code", "family", "destination"))
@@ -39,12 +39,12 @@ def audit_lookup(sheet: ControlSheet, activities: DataFrame) -> DataFrame:
         "repeated_name": F.min("row_no").over(Window.partitionBy("assignment_name")) < F.col("row_no"),
         "never_seen": F.isnull("seen"),
     }
-    return _list_issues(_with_seen(sheet.lookup(), taken, "assignment_name"), "lesson_lists", issues)
+    return _list_issues(_with_seen(sheet, sheet.lookup(), taken, "assignment_name"), "lesson_lists", issues)
 
 
-def _with_seen(sheet_rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
+def _with_seen(sheet: ControlSheet, sheet_rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Mark the sheet rows whose value occurs in a large table. Only listed values leave its scan."""
-    seen = table.join(F.broadcast(sheet_rows), column, "left_semi").select(column).distinct()
+    seen = table.join(sheet.for_join(sheet_rows), column, "left_semi").select(column).distinct()
     return sheet_rows.join(seen.withColumn("seen", F.lit(True)), column, "left")
 
 
@@ -58,7 +58,7 @@ def find_unmapped(activities: DataFrame, sheet: ControlSheet) -> DataFrame:
     lookup = sheet.lookup()
     unmapped = (
         activities.where(is_completed() & is_filled("activity_name"))
-        .join(F.broadcast(lookup), F.col("activity_name") == F.col("assignment_name"), "left_anti")
+        .join(sheet.for_join(lookup), F.col("activity_name") == F.col("assignment_name"), "left_anti")
         .groupBy("activity_name")
         .agg(
             F.count_distinct(*ATTEMPT).alias("n_attempts"),
@@ -67,7 +67,7 @@ def find_unmapped(activities: DataFrame, sheet: ControlSheet) -> DataFrame:
         )
     )
     by_spelling = lookup.groupBy(loosely("assignment_name").alias("spelling"))
-    near = F.broadcast(by_spelling.agg(F.min_by("assignment_name", "row_no").alias("near_match")))
+    near = sheet.for_join(by_spelling.agg(F.min_by("assignment_name", "row_no").alias("near_match")))
     return unmapped.join(near, loosely("activity_name") == F.col("spelling"), "left").drop("spelling")
 
 

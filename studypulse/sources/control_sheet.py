@@ -13,6 +13,8 @@ from studypulse.functions.text import blank_to_null, is_filled
 from studypulse.operators.bounded import local_table, pin
 from studypulse.rules import CORE_LISTS, TUTORING
 from studypulse.sources.readers import TableReader, parquet_reader
+from studypulse.sources.schemas import CONTROL_SCHEMAS
+from studypulse.storage.folders import materialize
 
 OPEN_WINDOW_MONTHS = 60
 
@@ -27,12 +29,14 @@ class DateWindow(NamedTuple):
 class ControlSheet:
     """The control tables by name, as in ``sheet["product_lists"]``, and what the jobs derive from them.
 
-    Each table is read once, in sheet order, and checked to be small, so everything derived from the
-    sheet alone may be collected or broadcast.
+    Each table is read once, so that an edit does not reach a running job. A small one is kept in the
+    plan; a large one is copied to the shared folder and joined like any other table.
     """
 
     def __init__(self, read: TableReader):
-        self._read = cache(lambda table: pin(read(table).orderBy("row_no"), table))
+        self._open = cache(read)
+        self._tables: dict[str, DataFrame] = {}
+        self._is_small = True
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> ControlSheet:
@@ -40,19 +44,31 @@ class ControlSheet:
         return cls(parquet_reader(spark, folder))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table)
+        if table not in self._tables:
+            pinned = pin(self._open(table).orderBy("row_no"))
+            self._is_small &= pinned is not None
+            self._tables.setdefault(table, materialize(self._open(table), table) if pinned is None else pinned)
+        return self._tables[table]
+
+    def verify(self) -> None:
+        """Open all three tables now, so that a missing or mismatched one fails before anything is written."""
+        for table in CONTROL_SCHEMAS:
+            self._open(table)
+
+    def for_join(self, derived: DataFrame) -> DataFrame:
+        """Rows derived from the sheet alone, with a broadcast hint unless one of its tables proved large."""
+        return F.broadcast(derived) if self._is_small else derived
 
     @cached_property
     def window(self) -> DateWindow:
         """The bounds on an enrollment's start date. Only the first row of the date range counts."""
-        bounds = read_bounds(self["date_range"].limit(1))
+        bounds = read_bounds(self._open("date_range").orderBy("row_no").limit(1))
         return DateWindow(*bounds.selectExpr("string(window_start)", "string(window_end)").first() or (None, None))
 
     @cached_property
     def categories(self) -> tuple[str, ...]:
         """The lookup's dashboard categories in the order in which they first appear."""
-        rows = self["lesson_lists"].where(is_filled("category")).select("category").collect()
-        return tuple(dict.fromkeys(row.category for row in rows))
+        return tuple(self._distinct_values(self["lesson_lists"].where(is_filled("category")), "category"))
 
     @cached_property
     def first_codes(self) -> dict[str, str]:
@@ -61,8 +77,7 @@ class ControlSheet:
 
     def active_codes(self, family: str) -> list[str]:
         """The distinct product codes that a family has in use."""
-        rows = self._active_rows(family).select("product_code").collect()
-        return sorted({row.product_code for row in rows})
+        return sorted(self._distinct_values(self._active_rows(family), "product_code"))
 
     def destinations(self) -> DataFrame:
         """Each destination with its active tutoring codes in sheet order, repeats kept."""
@@ -96,6 +111,11 @@ class ControlSheet:
             .agg(F.min("row_no").alias("row_no"))
         )
 
+    def _distinct_values(self, rows: DataFrame, column: str) -> list[str]:
+        """In order of first appearance. Pinned rows are in that order already, and need no job."""
+        firsts = rows if self._is_small else rows.groupBy(column).agg(F.min("row_no").alias("row_no")).orderBy("row_no")
+        return list(dict.fromkeys(row[0] for row in firsts.select(column).collect()))
+
     def _active_rows(self, family: str) -> DataFrame:
         in_use = (F.col("family") == family) & (F.col("active") == 1) & is_filled("product_code")
         return self["product_lists"].where(in_use)

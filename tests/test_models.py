@@ -15,6 +15,7 @@ from studypulse import Inputs, Rules, Warehouse
 from studypulse.analytics.attempts import clean_scores, completions
 from studypulse.catalog import find_queries
 from studypulse.models import abilities, anomalies, categories, demand, drills, gains, peers, risk, segments
+from studypulse.operators import timeline
 from studypulse.operators.bounded import local_table
 from tests.brute_force import area_under_curve, two_way_effects
 from tests.compare import assert_same_rows, defined, records, run_sql
@@ -231,3 +232,27 @@ def test_tutored_students_without_a_comparison_are_counted_apart(spark):
     students = local_table(spark, [(True, 140.0, day, 9.0), (False, 141.0, day, 5.0), (True, 170.0, day, 1.0)], schema)
     rows = {row.diagnostic_band: (row.n_unmatched, row.effect) for row in gains.estimate_effect(students).collect()}
     assert rows == {140: (0, 4), 170: (1, None), None: (1, 4)}
+
+
+def test_peers_do_not_depend_on_where_the_orders_are_cut(spark, configure, monkeypatch):
+    members = spark.range(12_000).selectExpr(
+        "id div 20 AS enrollment_id", "string(pmod(hash(id), 60)) AS activity_name"
+    )
+    uncut = records(peers.find_peers(members.distinct(), n_orders=4))
+    monkeypatch.setattr(timeline, "MIN_CHUNK_ROWS", 1)
+    for partitions in ("4", "32"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        assert_same_rows(peers.find_peers(members.distinct(), n_orders=4), uncut)
+
+
+def test_thousands_of_drills_are_ranked_by_affinity_then_popularity(spark, school, tmp_path, capsys):
+    for number in range(5000):
+        school.add_sheet_row("lesson_lists", assignment_name=f"d{number:04}", category="Drill")
+    for enrollment, numbers in enumerate([[4990, 4991, 4992, 4993, 4994], [4993, 4999], [77], [77], [55]]):
+        for day, number in enumerate(numbers, 1):
+            school.complete(enrollment, f"d{number:04}", f"2024-02-0{day}")
+    found = drills.drill_recommendations(spark, school.write(tmp_path)).orderBy("place")
+    names = ["d4999", "d0077", "d0055", "d0000", "d0001"]
+    assert found.collect() == [(0, place, name, "d4994") for place, name in enumerate(names, 1)]
+    found.explain()
+    assert "Python" not in capsys.readouterr().out

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from studypulse.operators import timeline
+from studypulse.operators import bounded, timeline
 from studypulse.operators.bounded import local_table, pin
 from studypulse.operators.graph import connected_components, page_rank
 from studypulse.operators.quantiles import exact_median
@@ -105,10 +105,10 @@ def test_the_first_row_is_taken_whole_with_nulls_last(spark):
     assert_same_rows(first_per_group(rows, ["key"], nulls_last("time")), expected)
 
 
-def test_a_table_too_large_to_pin_is_refused_not_cut(spark):
-    assert pin(spark.range(5), "numbers", max_rows=5).count() == 5
-    with pytest.raises(ValueError, match="numbers"):
-        pin(spark.range(6), "numbers", max_rows=5)
+def test_a_table_too_large_to_pin_is_declined_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_PINNED_ROWS", 5)
+    assert pin(spark.range(5)).count() == 5
+    assert pin(spark.range(6)) is None
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -134,4 +134,14 @@ def test_two_way_effects_reach_the_optimum_even_for_isolated_learners(spark, lin
     table = local_table(spark, cells, "learner int, item string, trials int, outcome int")
     learners, items = fit_two_way(table, link, penalty=1)
     fitted = {row.get("learner", row.get("item")): row["effect"] for row in records(learners) + records(items)}
-    assert fitted == pytest.approx(two_way_effects(cells, link is LOGISTIC, 1), abs=1e-5)
+    assert fitted == pytest.approx(two_way_effects(cells, link is LOGISTIC, 1), abs=1e-6)
+
+
+def test_two_way_effects_reach_the_optimum_beside_very_heavy_cells(spark):
+    dice = random.Random(1)
+    cells = [(who, f"item {what}", 10, dice.randint(0, 10)) for who in range(50) for what in dice.sample(range(9), 4)]
+    for who, trials in enumerate([10**5, 10**8] * 20, start=30):
+        cells.append((who, f"own set {who}", trials, round(trials * dice.uniform(0.1, 0.9))))
+    table = local_table(spark, cells, "learner int, item string, trials long, outcome long")
+    learners, items = fit_two_way(table, LOGISTIC, penalty=1)
+    assert dict(learners.collect() + items.collect()) == pytest.approx(two_way_effects(cells, True, 1), abs=1e-6)
