@@ -16,6 +16,8 @@ def summarise_conversion(enrollments: DataFrame, horizons: Sequence[int] = (30,
     """Per quarter of first class purchase, the students without tutoring by then and when they bought it.
 
     Recent quarters have had less time, so compare quarters on ``n_within_<days>d`` rather than the total.
+    Students whose only tutoring purchases have no date are in the report, but may have bought before or
+    after the class. They count in ``n_undated_tutoring`` and in no other column.
     """
     bought = F.col("enroll_start_date")
     students = (
@@ -24,15 +26,18 @@ def summarise_conversion(enrollments: DataFrame, horizons: Sequence[int] = (30,
         .agg(
             F.min(F.when(F.col("is_class_based"), bought)).alias("first_class"),
             F.min(F.when(F.col("is_tutoring"), bought)).alias("first_tutoring"),
+            F.bool_or("is_tutoring").alias("has_tutoring"),
         )
         .where("first_class IS NOT NULL AND (first_tutoring IS NULL OR first_tutoring > first_class)")
     )
     days = F.datediff(day_of("first_tutoring"), day_of("first_class"))
+    undated = F.col("has_tutoring") & F.isnull("first_tutoring")
     return students.groupBy(start_of("quarter", "first_class").alias("class_quarter")).agg(
-        F.count("*").alias("n_students"),
+        F.count_if(~undated).alias("n_students"),
         *[F.count_if(days <= horizon).alias(f"n_within_{horizon}d") for horizon in horizons],
         F.count(days).alias("n_converted"),
         F.avg(days).alias("mean_days_to_tutoring"),
+        F.count_if(undated).alias("n_undated_tutoring"),
     )
 
 

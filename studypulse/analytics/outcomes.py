@@ -22,13 +22,19 @@ from studypulse.storage.folders import materialize
 _SUMMARY_LEVELS = ("destination", "product_code", "start_year")
 
 
-def summarise_gains(report: DataFrame) -> DataFrame:
-    """Per primary product of a flat report, the gain from diagnostic to final and how it goes with videos."""
-    both_valid = on_scale("diagnostics_score_value") & on_scale("final_score_value")
+def _with_course_ends(report: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
+    """Add ``opening_score`` and ``closing_score``: those of the first and the last milestone, if there are any."""
+    scores = [F.col(f"{milestone.prefix}_score_value") for milestone in milestones] or [F.lit(None).cast("double")]
+    return report.withColumns({"opening_score": scores[0], "closing_score": scores[-1]})
+
+
+def summarise_gains(report: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
+    """Per primary product of a flat report, the gain from first to last milestone and how it goes with videos."""
+    both_valid = on_scale("opening_score") & on_scale("closing_score")
     students = materialize(
-        report.where("tut_product_codes IS NOT NULL").select(
+        _with_course_ends(report.where("tut_product_codes IS NOT NULL"), milestones).select(
             F.col("tut_product_codes")[0].alias("product_code"),
-            F.when(both_valid, F.col("final_score_value") - F.col("diagnostics_score_value")).alias("gain"),
+            F.when(both_valid, F.col("closing_score") - F.col("opening_score")).alias("gain"),
             F.when(both_valid, F.coalesce("n_videos", F.lit(0))).alias("videos"),
         )
     )
@@ -47,16 +53,17 @@ def summarise_gains(report: DataFrame) -> DataFrame:
     )
 
 
-def summarise_destinations(report: DataFrame, sheet: ControlSheet) -> DataFrame:
+def summarise_destinations(report: DataFrame, sheet: ControlSheet, milestones: Sequence[Milestone]) -> DataFrame:
     """Totals of a flat report by destination, product and start year; ``level`` counts the columns grouped by.
 
     Students are summed per product and year before routing. A plain rollup would then count a product
     with two destinations twice overall, so identical cells are merged at each level first.
     """
     valid_best = F.when(on_scale("max_score_value"), F.col("max_score_value"))
+    report = _with_course_ends(report, milestones)
     cells = report.groupBy("tut_product_codes", F.year("enroll_start_date").alias("start_year")).agg(
         F.count("*").alias("students"),
-        F.count("final_score_value").alias("finals"),
+        F.count("closing_score").alias("finals"),
         F.sum(F.coalesce("n_videos", F.lit(0))).alias("videos"),
         F.sum(valid_best).alias("best_total"),
         F.count(valid_best).alias("best_count"),
@@ -103,13 +110,14 @@ def build_funnel(profiles: DataFrame, attempts: DataFrame, milestones: Sequence[
 
 def score_gain_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much students gain from the diagnostic to the final test under each tutoring product."""
-    return summarise_gains(build_report(Cohort.open(spark, data_dir)))
+    cohort = Cohort.open(spark, data_dir)
+    return summarise_gains(build_report(cohort), cohort.inputs.rules.milestones)
 
 
 def destination_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the published report by destination, product and start year, with subtotals."""
     cohort = Cohort.open(spark, data_dir)
-    return summarise_destinations(build_report(cohort), cohort.inputs.sheet)
+    return summarise_destinations(build_report(cohort), cohort.inputs.sheet, cohort.inputs.rules.milestones)
 
 
 def milestone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from studypulse.analytics.attempts import (
 )
 from studypulse.operators.quantiles import cumulative_counts
 from studypulse.operators.ranking import top_per_group
+from studypulse.operators.skew import find_hot_keys, salted_join
 from studypulse.operators.timeline import highest_before, latest_before, scan_groups, total_before
 from studypulse.sources.inputs import Inputs
 from studypulse.sources.schemas import ATTEMPT
@@ -65,7 +66,8 @@ def rank_first_scores(scores: DataFrame) -> DataFrame:
         "n_values - n_below - n_equal + 1 AS score_rank",
         "100 * (n_below + n_equal / 2) / n_values AS percentile",
     )
-    ranked = firsts.join(standing, ["activity_name", "score_value"])
+    popular = find_hot_keys(firsts, "activity_name")
+    ranked = salted_join(firsts, standing, popular, ["student_id"], also_on=["score_value"])
     return ranked.select(*firsts.columns, "n_takers", "score_rank", "percentile")
 
 

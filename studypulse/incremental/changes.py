@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.lessons import CORE_COUNTS
 from studypulse.plans.report import build_report
-from studypulse.rules import MILESTONES
+from studypulse.rules import MILESTONES, Milestone
 
 DEFAULT_EARLIER_RUN = datetime(2025, 1, 1)
-PROGRESS_METRICS = (
-    *CORE_COUNTS,
-    "three_digit_pt_count",
-    *[f"{milestone.prefix}_score_value" for milestone in MILESTONES],
-    "first_score_value",
-    "max_score_value",
-)
 
 
-def compare_reports(old: DataFrame, new: DataFrame, metrics: Sequence[str] = PROGRESS_METRICS) -> DataFrame:
+def progress_metrics(milestones: Sequence[Milestone] = MILESTONES) -> list[str]:
+    """The flat report's columns that measure progress."""
+    blocks = [*[milestone.prefix for milestone in milestones], "first", "max"]
+    return [*CORE_COUNTS, "three_digit_pt_count", *[f"{block}_score_value" for block in blocks]]
+
+
+def compare_reports(old: DataFrame, new: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per student and numeric column that differs between two flat reports.
 
     A student who is missing from one of them counts as having nulls there.
@@ -40,4 +39,5 @@ def compare_reports(old: DataFrame, new: DataFrame, metrics: Sequence[str] = PRO
 def report_changes(spark: SparkSession, data_dir: str, since: datetime = DEFAULT_EARLIER_RUN) -> DataFrame:
     """Each student's progress figures that the loads from ``since`` on have changed, old and new."""
     cohort = Cohort.open(spark, data_dir)
-    return compare_reports(build_report(cohort.reading(cohort.warehouse.before(since))), build_report(cohort))
+    earlier = build_report(cohort.reading(cohort.warehouse.before(since)))
+    return compare_reports(earlier, build_report(cohort), progress_metrics(cohort.inputs.rules.milestones))

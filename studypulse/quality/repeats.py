@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studypulse.functions.dates import day_of
 from studypulse.functions.measures import is_completed
 from studypulse.plans.cohort import Cohort
-from studypulse.rules import MAX_LOAD_DELAY_HOURS
+from studypulse.rules import ABANDONED, COMPLETED, MAX_LOAD_DELAY_HOURS, STARTED
 from studypulse.sources.schemas import ATTEMPT
 from studypulse.sources.warehouse import Warehouse
 
@@ -17,13 +17,14 @@ def explain_detail_rows(cohort: Cohort) -> DataFrame:
     """For each cohort enrollment with more detail rows than completed attempts, what each cause adds.
 
     The causes multiply in this order: an attempt loaded more than once, a name that the lookup repeats,
-    several grants of access, and a product in both families. The detail itself is never built.
+    several grants of access, and a product in both families. An enrollment with nothing completed has
+    one placeholder row instead, and is listed if that is repeated. The detail itself is never built.
     """
     listings = cohort.inputs.sheet.lookup().groupBy(F.col("assignment_name").alias("activity_name")).count()
     usage = (
         cohort.warehouse["activities"]
         .where(is_completed())
-        .join(F.broadcast(listings), "activity_name", "left")
+        .join(cohort.inputs.sheet.for_join(listings), "activity_name", "left")
         .groupBy("enrollment_id")
         .agg(
             F.count_distinct(*ATTEMPT).alias("n_attempts"),
@@ -35,40 +36,58 @@ def explain_detail_rows(cohort: Cohort) -> DataFrame:
     return (
         cohort.enrollments.withColumn("families", F.expr("int(is_tutoring) + int(is_class_based)"))
         .join(grants, "enrollment_id")
-        .join(usage, "enrollment_id")
+        .join(usage, "enrollment_id", "left")
+        .fillna(0, ["n_attempts", "loaded", "listed"])
+        .withColumn("shown", F.greatest("listed", F.lit(1)))
         .selectExpr(
             "enrollment_id",
             "student_id",
             "n_attempts",
+            "shown - listed AS n_placeholders",
             "loaded - n_attempts AS from_reloads",
             "listed - loaded AS from_lookup",
-            "listed * (grants - 1) AS from_access",
-            "listed * grants * (families - 1) AS from_families",
-            "listed * grants * families AS n_detail_rows",
+            "shown * (grants - 1) AS from_access",
+            "shown * grants * (families - 1) AS from_families",
+            "shown * grants * families AS n_detail_rows",
         )
-        .where("n_detail_rows > n_attempts")
+        .where("n_detail_rows > n_attempts + n_placeholders")
     )
 
 
 def summarise_loads(activities: DataFrame) -> DataFrame:
-    """Per day of loading, the rows split into new attempts, corrections and exact copies, and the late ones.
+    """Per day of loading, the rows split by what they do to their attempt's previous state, and the late ones.
 
-    An attempt has at most one state per load, so the number of loads bounds the window.
+    A row is a new attempt; an exact copy, in the same load or a later one; the progress of an unfinished
+    attempt to another status; the voiding of a completion; or else a correction. Only an attempt's first
+    completed row can be late. An attempt has one state per load, so the loads bound the window.
     """
+    content = [name for name in activities.columns if name != "loaded_at"]
     is_late = F.expr(f"loaded_at > date_completed + INTERVAL {MAX_LOAD_DELAY_HOURS} HOURS")
-    states = activities.groupBy(*ATTEMPT, "loaded_at").agg(
-        F.count("*").alias("rows"), F.bool_or(is_completed() & is_late).alias("late")
+    states = activities.groupBy(*ATTEMPT, "loaded_at", "status").agg(
+        F.count("*").alias("rows"),
+        F.max(F.xxhash64(*content, *map(F.isnull, content))).alias("content"),
+        F.bool_or(is_late).alias("late"),
     )
-    is_first = F.col("loaded_at") == F.min("loaded_at").over(Window.partitionBy(*ATTEMPT))
+    history = Window.partitionBy(*ATTEMPT).orderBy("loaded_at")
+    status, earlier_status = F.col("status"), F.lag("status").over(history)
+    moves_on = earlier_status.isin(STARTED, ABANDONED) & status.isin(STARTED, ABANDONED, COMPLETED)
+    kind = (
+        F.when(F.row_number().over(history) == 1, "new_attempts")
+        .when(F.lag("content").over(history) == F.col("content"), "copies")
+        .when(moves_on & (status != earlier_status), "progressed")
+        .when((earlier_status == COMPLETED) & ~status.eqNullSafe(COMPLETED), "voided")
+        .otherwise("corrections")
+    )
+    first_completion = is_completed() & (F.count_if(is_completed()).over(history) == 1)
+    kinds = ("new_attempts", "progressed", "corrections", "voided")
     return (
-        states.withColumn("is_first", is_first)
+        states.withColumns({"kind": kind, "late": F.col("late") & first_completion})
         .groupBy(day_of("loaded_at").alias("load_day"))
         .agg(
             F.count_distinct("loaded_at").alias("n_loads"),
             F.sum("rows").alias("n_rows"),
-            F.count_if("is_first").alias("n_new_attempts"),
-            F.count_if(~F.col("is_first")).alias("n_corrections"),
-            F.sum(F.col("rows") - 1).alias("n_copies"),
+            *[F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in kinds],
+            F.expr("sum(rows - int(kind <> 'copies')) AS n_copies"),
             F.count_if("late").alias("n_late"),
         )
     )
@@ -80,5 +99,5 @@ def detail_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health of the activity feed day by day: loads, new attempts, corrections, copies and late rows."""
+    """The health of the activity feed day by day: new attempts, progress, corrections, voidings, copies, late rows."""
     return summarise_loads(Warehouse.open(spark, data_dir)["activities"])
