@@ -11,9 +11,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypulse.operators.bounded import are_few_keys
 from studypulse.operators.ranking import nulls_last
 from studypulse.plans.enrollments import ELIGIBLE_COLUMNS, once_per_access, select_with_standing
-from studypulse.plans.extracts import ACTIVITY_EXTRACT_COLUMNS, pair_with_sequences
+from studypulse.plans.extracts import (
+    ACTIVITY_EXTRACT_COLUMNS,
+    REPORTED_COLUMNS,
+    completed_activities,
+    pair_with_sequences,
+)
+from studypulse.session import side_by_side
 from studypulse.sources.inputs import Inputs
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import materialize
@@ -58,8 +65,22 @@ class Cohort:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Cohort:
-        """The cohort of a folder of Parquet tables."""
-        return cls.select(Inputs.open(spark, data_dir))
+        """The cohort of a folder of Parquet tables, all of which must have their declared columns."""
+        inputs = Inputs.open(spark, data_dir)
+        inputs.verify(spark)
+        return cls.select(inputs)
+
+    @classmethod
+    def select_with_work(cls, spark: SparkSession, inputs: Inputs) -> tuple[Cohort, Warehouse]:
+        """Verify the inputs; then select the cohort and store its work while the hot keys are looked for."""
+
+        def select() -> tuple[Cohort, DataFrame]:
+            cohort = cls.select(inputs)
+            return cohort, cohort.stored_work()["activities"]
+
+        inputs.verify(spark)
+        (cohort, work), _ = side_by_side(spark, select, lambda: inputs.warehouse.hot_keys)
+        return cohort, inputs.warehouse.narrowed(work)
 
     @property
     def spark(self) -> SparkSession:
@@ -89,6 +110,19 @@ class Cohort:
         """The same enrollments with the activities and scores of another state of the warehouse."""
         return replace(self, inputs=replace(self.inputs, warehouse=warehouse))
 
+    def stored_work(self) -> Warehouse:
+        """The warehouse with only the cohort's completed activities, stored with the columns that the report needs.
+
+        One scan of the activities then serves all parts of the report, and any number of run times.
+        """
+        completed = completed_activities(self.warehouse).select(*REPORTED_COLUMNS)
+        ids = self.scorable.select("enrollment_id")
+        if are_few_keys(ids.count()):
+            own = completed.join(F.broadcast(ids), "enrollment_id", "left_semi")
+        else:
+            own = self.warehouse.join_enrollments(completed, ids, "left_semi")
+        return self.warehouse.narrowed(materialize(own, "work"))
+
     def memberships(self) -> DataFrame:
         """Each enrollment once per product family (``cohort_part``) and grant of access."""
         parts = F.array(F.when(F.col("is_tutoring"), TUTORING_PART), F.when(F.col("is_class_based"), CLASS_PART))

@@ -50,12 +50,13 @@ def check_scope(enrollments: DataFrame, inputs: Inputs) -> DataFrame:
     The window is tested on the course start, but the reported start is the time of purchase.
     Products carry no broadcast hint: Spark broadcasts them by their size, and should they outgrow
     that, both sides of the join come straight from a shuffle, so it can split the popular ones.
+    Enrollments without a person are spread.
     """
     window = inputs.sheet.window
     code, email = F.col("product_code"), F.col("email")
+    with_product = enrollments.join(inputs.warehouse["products"], "product_id", "left")
     return (
-        enrollments.join(inputs.warehouse["products"], "product_id", "left")
-        .join(inputs.warehouse["persons"], "person_id", "left")
+        salted_join(with_product, inputs.warehouse["persons"], HotKeys("person_id"), ["enrollment_id"], "left")
         .withColumnsRenamed({"created_on": "enroll_start_date", "expiration_date": "enroll_exp_date"})
         .withColumns(
             {

@@ -49,6 +49,12 @@ SEQUENCE_COLUMNS = (
     "total_scored_items_time_elapsed",
 )
 ACTIVITY_EXTRACT_COLUMNS = (*ENROLLMENT_COLUMNS, *SEQUENCE_COLUMNS)
+# All that the report needs of an activity row.
+REPORTED_COLUMNS = (
+    *ATTEMPT,
+    *("enrollment_id", "source_system", "activity_name", "status", "date_created", "date_completed", "loaded_at"),
+    *COUNTERS,
+)
 SCORE_EXTRACT_COLUMNS = (
     "enrollment_id",
     "student_id",
@@ -85,14 +91,15 @@ def sequences_of(enrollments: DataFrame, warehouse: Warehouse) -> DataFrame:
     return paired.withColumnsRenamed(SEQUENCE_NAMES)
 
 
-def pair_with_sequences(enrollments: DataFrame, warehouse: Warehouse) -> DataFrame:
+def pair_with_sequences(enrollments: DataFrame, warehouse: Warehouse, work: Warehouse | None = None) -> DataFrame:
     """One row per enrollment row and completed activity; an idle enrollment stays, padded with nulls.
 
     This is a left join, but the large side of a left join can be neither salted nor split at run
-    time. So it is an inner join plus the enrollments that have nothing completed.
+    time. So it is an inner join plus the enrollments that have nothing completed. Those are found
+    in ``work``, if the enrollments' activities have been stored apart.
     """
     enrollments = materialize(enrollments, "enrollments")
-    active = completed_activities(warehouse).select("enrollment_id").distinct()
+    active = completed_activities(work or warehouse).select("enrollment_id").distinct()
     idle = enrollments.join(active, "enrollment_id", "left_anti")
     return sequences_of(enrollments, warehouse).unionByName(idle, allowMissingColumns=True)
 

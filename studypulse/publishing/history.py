@@ -5,24 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studypulse.operators.bounded import no_rows
+from studypulse.operators.skew import find_hot_keys, salted_join
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.layout import ReportLayout
 from studypulse.plans.routing import build_routed_detail, build_routed_report
 from studypulse.publishing.names import DETAIL_OUTPUT, OUTPUTS, REPORT_OUTPUT, run_stamp
 from studypulse.publishing.run import DEFAULT_RUN_TIME, output_sizes
 from studypulse.session import side_by_side
-from studypulse.storage.folders import child_names, is_complete, work_folder
-from studypulse.storage.slices import PARQUET
+from studypulse.sources.inputs import Inputs
+from studypulse.sources.warehouse import Warehouse
+from studypulse.storage.folders import child_names, is_complete, read_text, work_folder, write_text
+from studypulse.storage.slices import PARQUET, FileFormat
 
 DEFAULT_RUN_TIMES = (datetime(2025, 1, 1, 3, 30), DEFAULT_RUN_TIME, DEFAULT_RUN_TIME)
 _STAMP_FOLDER = "run_stamp="
 
+# Where an erasure keeps an output's other rows while it rewrites the output, and the states of that copy.
+_ASIDE = "erasure"
+_IN_FLUX, _COPIED, _EMPTIED = "in flux", "copied", "emptied"
+_NO_OUTPUT = "student_id bigint, destination string"
+_UNFINISHED = FileFormat("parquet", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+
 
 @dataclass(frozen=True)
 class RunHistory:
@@ -31,10 +41,15 @@ class RunHistory:
     spark: SparkSession
     path: str
 
-    def record(self, cohort: Cohort, run_time: datetime) -> str:
-        """Store both outputs as they stood at ``run_time``, replacing only that stamp; return the stamp."""
+    def record(self, cohort: Cohort, run_time: datetime, work: Warehouse | None = None) -> str:
+        """Store both outputs as they stood at ``run_time``, replacing only that stamp; return the stamp.
+
+        Several runs can share the cohort's ``stored_work``.
+        """
+        self.finish_erasure()
         stamp = run_stamp(run_time, cohort.inputs.rules)
         then = cohort.reading(cohort.warehouse.as_of(run_time))
+        work = (work or cohort.stored_work()).as_of(run_time)
         layout = ReportLayout.of(cohort.inputs)
 
         def store(output: str, rows: DataFrame) -> None:
@@ -42,24 +57,22 @@ class RunHistory:
 
         side_by_side(
             self.spark,
-            lambda: store(REPORT_OUTPUT, build_routed_report(then, layout)),
-            lambda: store(DETAIL_OUTPUT, build_routed_detail(then)),
+            lambda: store(REPORT_OUTPUT, build_routed_report(then.reading(work), layout)),
+            lambda: store(DETAIL_OUTPUT, build_routed_detail(then, work)),
         )
         return stamp
 
     def stamps(self) -> list[str]:
         """The runs whose outputs are both complete, oldest first."""
-        names = child_names(self.spark, f"{self.path}/{REPORT_OUTPUT}")
-        begun = [name.removeprefix(_STAMP_FOLDER) for name in names if name.startswith(_STAMP_FOLDER)]
+        begun = self._stamps_in(f"{self.path}/{REPORT_OUTPUT}")
         return [s for s in begun if all(is_complete(self.spark, self._folder(out, s)) for out in OUTPUTS)]
 
     def read(self, output: str, stamp: str) -> DataFrame:
         """One output of one run, with the columns that it had then."""
-        folder = self._folder(output, stamp)
-        if not any(name.startswith("destination=") for name in child_names(self.spark, folder)):
+        rows = self._rows_in(self._folder(output, stamp))
+        if rows is None:
             raise LookupError(f"The run {stamp} has no rows of {output}.")
-        schema = self.spark.read.parquet(folder).withColumn("destination", F.lit("")).schema
-        return PARQUET.read(self.spark, folder, schema, ["destination"])
+        return rows
 
     def contents(self) -> DataFrame:
         """The numbers of rows and students per complete run, destination and output."""
@@ -74,6 +87,58 @@ class RunHistory:
 
         return output_sizes(students(REPORT_OUTPUT), students(DETAIL_OUTPUT), "run_stamp", "destination")
 
+    def erase(self, students: DataFrame) -> None:
+        """Remove all rows of these ``student_id`` values. Outputs that hold none of them are not rewritten.
+
+        The other rows are first copied aside, so that ``finish_erasure`` can carry on after a stop. What
+        is left of a run that never finished is emptied, since nobody reads it.
+        """
+        self.finish_erasure()
+        side_by_side(self.spark, *[partial(self._erase_from, output, students) for output in OUTPUTS])
+
+    def finish_erasure(self) -> None:
+        """Put back what a stopped erasure had copied aside, and empty its copies."""
+        for output in OUTPUTS:
+            for stamp in self._stamps_in(f"{self.path}/{_ASIDE}/{output}"):
+                self._put_back(output, stamp)
+
+    def _erase_from(self, output: str, students: DataFrame) -> None:
+        for stamp in self._stamps_in(f"{self.path}/{output}"):
+            folder, aside = self._folder(output, stamp), self._folder(f"{_ASIDE}/{output}", stamp)
+            if not is_complete(self.spark, folder):
+                _UNFINISHED.write(no_rows(self.spark, _NO_OUTPUT), folder, ["destination"])
+                continue
+            rows = self._rows_in(folder)
+            if rows is None or rows.select("student_id").distinct().join(students, "student_id").isEmpty():
+                continue
+            spread_by = [name for name in rows.columns if name in ("student_id", "sequence_id")]
+            kept = salted_join(rows, students, find_hot_keys(rows, "student_id"), spread_by, "left_anti")
+            write_text(self.spark, f"{aside}/state", _IN_FLUX)
+            PARQUET.write(kept.select(rows.columns), f"{aside}/rows", ["destination"])
+            write_text(self.spark, f"{aside}/state", _COPIED)
+            self._put_back(output, stamp)
+
+    def _put_back(self, output: str, stamp: str) -> None:
+        aside, nothing = self._folder(f"{_ASIDE}/{output}", stamp), no_rows(self.spark, _NO_OUTPUT)
+        state = read_text(self.spark, f"{aside}/state")
+        if state == _COPIED:
+            kept = self._rows_in(f"{aside}/rows")
+            PARQUET.write(nothing if kept is None else kept, self._folder(output, stamp), ["destination"])
+            write_text(self.spark, f"{aside}/state", _IN_FLUX)
+        if state != _EMPTIED:
+            PARQUET.write(nothing, f"{aside}/rows", ["destination"])
+            write_text(self.spark, f"{aside}/state", _EMPTIED)
+
+    def _rows_in(self, folder: str) -> DataFrame | None:
+        if not any(name.startswith("destination=") for name in child_names(self.spark, folder)):
+            return None
+        schema = self.spark.read.parquet(folder).withColumn("destination", F.lit("")).schema
+        return PARQUET.read(self.spark, folder, schema, ["destination"])
+
+    def _stamps_in(self, folder: str) -> list[str]:
+        names = child_names(self.spark, folder)
+        return [name.removeprefix(_STAMP_FOLDER) for name in names if name.startswith(_STAMP_FOLDER)]
+
     def _folder(self, output: str, stamp: str) -> str:
         return f"{self.path}/{output}/{_STAMP_FOLDER}{stamp}"
 
@@ -85,8 +150,8 @@ def run_archive(
     run_times: Sequence[datetime] = DEFAULT_RUN_TIMES,
 ) -> DataFrame:
     """Record a run for each of ``run_times`` and list the archive. A repeated time adds nothing."""
-    cohort = Cohort.open(spark, data_dir)
+    cohort, work = Cohort.select_with_work(spark, Inputs.open(spark, data_dir))
     history = RunHistory(spark, archive_dir or work_folder(spark, "history"))
     for run_time in run_times:
-        history.record(cohort, run_time)
+        history.record(cohort, run_time, work)
     return history.contents()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from studypulse.rules import DEFAULT_RULES, Rules
+from studypulse.session import side_by_side
 from studypulse.sources.control_sheet import ControlSheet
+from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import exists
 
@@ -25,6 +28,11 @@ class Inputs:
         """Inputs that all lie in one folder of Parquet tables. Without ``rules``, those of the folder apply."""
         return cls(Warehouse.open(spark, folder), ControlSheet.open(spark, folder), rules or read_rules(spark, folder))
 
+    def verify(self, spark: SparkSession) -> None:
+        """Open every warehouse and control table now, so that a missing or mismatched one fails before any write."""
+        tables = [partial(self.warehouse.__getitem__, name) for name in WAREHOUSE_SCHEMAS]
+        side_by_side(spark, *tables, self.sheet.verify)
+
 
 def read_rules(spark: SparkSession, folder: str) -> Rules:
     """The rules in ``<folder>/rules.toml``, or the defaults if there is no such file."""

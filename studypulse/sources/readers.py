@@ -16,19 +16,12 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def parquet_reader(spark: SparkSession, folder: str, verify: bool = False) -> TableReader:
+def parquet_reader(spark: SparkSession, folder: str) -> TableReader:
     """Read ``<folder>/<table>.parquet``.
 
-    Spark fills a declared column that the files lack with nulls. With ``verify`` the stored schema
-    is read first, and a missing column or an incompatible type is an error.
+    The stored schema is read first, because Spark would fill a declared column that it lacks with nulls.
     """
-
-    def read(table: str) -> DataFrame:
-        if verify:
-            return conform(spark.read.parquet(table_path(folder, table)), table)
-        return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
-
-    return read
+    return lambda table: conform(spark.read.parquet(table_path(folder, table)), table)
 
 
 def catalog_reader(spark: SparkSession, namespace: str) -> TableReader:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
@@ -90,7 +92,17 @@ CONTROL_SCHEMAS = {
     "date_range": _table(row_no=_LONG, range_start=_TEXT, range_end=_TEXT),
 }
 
-SCHEMAS = {**WAREHOUSE_SCHEMAS, **CONTROL_SCHEMAS}
+# The table that each change log alters. A log has four columns of its own, then those of its table.
+CHANGED_TABLES = {
+    "enrollment_changes": "enrollments",
+    "person_changes": "persons",
+    "access_changes": "course_access",
+    "billing_changes": "billing_transactions",
+}
+_CHANGE = _table(change_id=_LONG, changed_at=_TIME, loaded_at=_TIME, deleted=BooleanType())
+CHANGE_SCHEMAS = {log: StructType([*_CHANGE, *WAREHOUSE_SCHEMAS[table]]) for log, table in CHANGED_TABLES.items()}
+
+SCHEMAS = {**WAREHOUSE_SCHEMAS, **CONTROL_SCHEMAS, **CHANGE_SCHEMAS}
 
 # Stored types that fit into a declared type without loss.
 _WIDENS_TO = {
@@ -102,19 +114,31 @@ _WIDENS_TO = {
 
 
 class SchemaMismatch(ValueError):
-    """An input lacks a declared column or holds it in an incompatible type."""
+    """An input lacks declared columns or holds them in incompatible types; ``columns`` has them as ``table.column``."""
+
+    def __init__(self, message: str, columns: Sequence[str] = ()):
+        super().__init__(message)
+        self.columns = tuple(columns)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns in their declared types. Other columns are left out."""
+    """The table's declared columns in their declared types. Other columns are left out.
+
+    A column that holds nothing but nulls may have any type, since writers guess the type of those.
+    """
     found = {name.lower(): type_name for name, type_name in rows.dtypes}
-    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
-    problems = []
-    for name, type_name in declared.items():
+    columns, problems = [], {}
+    for field in SCHEMAS[table]:
+        name, type_name = field.name, field.dataType.simpleString()
         if name not in found:
-            problems.append(f"column {name} is missing")
-        elif found[name] not in {type_name, *_WIDENS_TO.get(type_name, ())}:
-            problems.append(f"column {name} is {found[name]}, not {type_name}")
+            problems[name] = "is missing"
+        elif found[name] in {type_name, *_WIDENS_TO.get(type_name, ())}:
+            columns.append(f"CAST({name} AS {type_name}) AS {name}")
+        elif found[name] == "void" or rows.where(f"{name} IS NOT NULL").isEmpty():
+            columns.append(f"CAST(NULL AS {type_name}) AS {name}")
+        else:
+            problems[name] = f"is {found[name]}, not {type_name}"
     if problems:
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*[f"CAST({name} AS {type_name}) AS {name}" for name, type_name in declared.items()])
+        message = "; ".join(f"column {name} {problem}" for name, problem in problems.items())
+        raise SchemaMismatch(f"{table}: {message}", [f"{table}.{name}" for name in problems])
+    return rows.selectExpr(*columns)

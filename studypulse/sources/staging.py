@@ -49,5 +49,5 @@ def profile_warehouse(warehouse: Warehouse) -> DataFrame:
 
 def warehouse_staging(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Stage the warehouse after checking its schemas, and profile the staged copies."""
-    source = Warehouse.open(spark, data_dir, verify=True)
+    source = Warehouse.open(spark, data_dir)
     return profile_warehouse(stage_warehouse(spark, source, staging_dir or work_folder(spark, "staging")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cache, cached_property
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,16 +30,27 @@ class LoadPeriod(NamedTuple):
         return begun & (F.col("loaded_at") < moment(self.end)) if self.end else begun
 
 
+def latest_load(rows: DataFrame) -> datetime | None:
+    """The largest ``loaded_at``; ``None`` without rows."""
+    latest = rows.agg(F.max("loaded_at").cast("string")).first()[0]
+    return latest and datetime.fromisoformat(latest)
+
+
 class Warehouse:
-    """Tables by name, as in ``warehouse["activities"]``. Each is opened when it is first used."""
+    """Tables by name, as in ``warehouse["activities"]``. Each is opened when it is first used.
 
-    def __init__(self, read: TableReader):
+    A warehouse whose activities are part of those of a ``whole`` one shares its hot keys.
+    """
+
+    def __init__(self, read: TableReader, whole: Warehouse | None = None):
         self._read = cache(read)
+        self._whole = whole
+        self._hot_keys: dict[str, HotKeys] | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, verify: bool = False) -> Warehouse:
+    def open(cls, spark: SparkSession, folder: str) -> Warehouse:
         """The warehouse in a folder of Parquet tables."""
-        return cls(parquet_reader(spark, folder, verify))
+        return cls(parquet_reader(spark, folder))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
@@ -50,7 +61,12 @@ class Warehouse:
 
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with other rows in some of its tables."""
-        return Warehouse(lambda name: tables[name] if name in tables else self[name])
+        whole = None if "activities" in tables else self
+        return Warehouse(lambda name: tables[name] if name in tables else self[name], whole)
+
+    def narrowed(self, activities: DataFrame) -> Warehouse:
+        """This warehouse with some of its activities. They are searched for hot keys only if the whole was not."""
+        return Warehouse(self.replacing(activities=activities).__getitem__, self if self._hot_keys else None)
 
     def as_of(self, time: datetime) -> Warehouse:
         """The warehouse as it stood once the load of ``time`` had arrived."""
@@ -62,21 +78,25 @@ class Warehouse:
 
     def with_loads(self, condition: Column) -> Warehouse:
         """Only the loads whose ``loaded_at`` meets the condition; tables without it stay whole."""
-        return Warehouse(lambda name: self[name].where(condition) if name in LOADED_TABLES else self[name])
+        return Warehouse(lambda name: self[name].where(condition) if name in LOADED_TABLES else self[name], self)
 
-    @cached_property
+    @property
     def hot_keys(self) -> dict[str, HotKeys]:
         """The ids with more activity rows than one task should take: shared logins, and much-copied attempts."""
-        return find_hot_keys_of_each(self["activities"], "enrollment_id", "activity_id")
+        if self._hot_keys is None and self._whole is not None:
+            self._hot_keys = self._whole.hot_keys
+        elif self._hot_keys is None:
+            self._hot_keys = find_hot_keys_of_each(self["activities"], "enrollment_id", "activity_id")
+        return self._hot_keys
 
     def join_enrollments(self, activities: DataFrame, enrollments: DataFrame, how: str = "inner") -> DataFrame:
         """Join activity rows to rows about their enrollments, spreading the hot ones."""
         return salted_join(activities, enrollments, self.hot_keys["enrollment_id"], self._spread_by(), how)
 
-    def join_attempts(self, activities: DataFrame, attempts: DataFrame) -> DataFrame:
+    def join_attempts(self, activities: DataFrame, attempts: DataFrame, how: str = "inner") -> DataFrame:
         """Join activity rows to rows about the same attempts, spreading the hot ones."""
         hot = self.hot_keys["activity_id"]
-        return salted_join(activities, attempts, hot, self._spread_by(), also_on=["history_db_id"])
+        return salted_join(activities, attempts, hot, self._spread_by(), how, also_on=["history_db_id"])
 
     def _spread_by(self) -> list[Column | str]:
         # Exact copies differ only in where they lie. Asking for that stops Spark from pushing later

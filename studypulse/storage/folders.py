@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -45,23 +47,57 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return _write_new_table(rows, label)[0]
 
 
+class OwnFolders:
+    """The folders that one object wrote itself, which are the only ones that it can remove."""
+
+    def __init__(self):
+        self._folders: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Remember a folder that was just written."""
+        self._folders.add(folder)
+
+    def remove(self, spark: SparkSession, among: Iterable[str] | None = None) -> None:
+        """Remove all remembered folders, or those of them that are ``among`` the given ones."""
+        for folder in self._folders.intersection(self._folders if among is None else among):
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+            self._folders.remove(folder)
+
+
 class LatestStep:
     """``materialize`` for an iteration: storing a step removes the folder of the step before it."""
 
     def __init__(self, label: str):
         self._label = label
-        self._own_folder: str | None = None
+        self._own = OwnFolders()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Store the next step. Tables that this returned earlier can no longer be read."""
         table, folder = _write_new_table(rows, self._label)
-        if self._own_folder is not None:
-            file_system, path = _resolve(rows.sparkSession, self._own_folder)
-            file_system.delete(path, True)
-        self._own_folder = folder
+        self._own.remove(rows.sparkSession)
+        self._own.add(folder)
         return table
 
 
+def write_text(spark: SparkSession, location: str, line: str) -> None:
+    """Write a small file of one line. Its line break comes last and shows that the write was finished."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The line of ``write_text``; ``None`` if the file is missing or was not finished."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        text = bytes(stream.readAllBytes())
+    return text[:-1].decode() if text.endswith(b"\n") else None
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is present."""
     file_system, path = _resolve(spark, location)

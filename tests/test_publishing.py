@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote, unquote_plus
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from studypulse.publishing.exports import detail_csv_export, report_csv_export
 from studypulse.publishing.history import RunHistory, run_archive
 from studypulse.publishing.names import DETAIL_OUTPUT, OUTPUTS, REPORT_OUTPUT
 from studypulse.publishing.run import publish_run
-from studypulse.publishing.tables import routed_report
+from studypulse.publishing.tables import routed_detail, routed_report
+from studypulse.sources.schemas import SchemaMismatch
 from studypulse.storage.slices import replace_slices, replace_table
 from tests.compare import assert_same_rows, defined, records
 from tests.school import at
@@ -170,3 +172,29 @@ def test_an_unfinished_run_is_not_part_of_the_history(spark, school, tmp_path):
     history.record(cohort, at("2025-01-01 12:00"))
     assert history.stamps() == [stamp]
     assert [history.read(output, stamp).count() for output in OUTPUTS] == [1, 1]
+
+
+def test_a_renamed_column_stops_every_writer_before_it_touches_anything(spark, school, tmp_path):
+    school.complete(school.enroll(1), "video_a")
+    folder, output = school.write(tmp_path / "in"), tmp_path / "out"
+    writers = (publish_run, routed_report, routed_detail, report_csv_export, detail_csv_export)
+    for writer in writers:
+        writer(spark, folder, str(output))
+    published = set(output.rglob("*"))
+    for table, column in [("persons", "email"), ("legacy_scores", "score_value"), ("lesson_lists", "category")]:
+        path = f"{school.write(tmp_path / table)}/{table}.parquet"
+        pq.write_table(pq.read_table(path).rename_columns({column: "renamed"}), path)
+        for writer in writers:
+            with pytest.raises(SchemaMismatch) as raised:
+                writer(spark, str(tmp_path / table), str(output))
+            assert raised.value.columns == (f"{table}.{column}",)
+    assert set(output.rglob("*")) == published
+
+
+def test_columns_of_only_nulls_may_have_any_type(spark, school, tmp_path):
+    school.complete(school.enroll(1), "video_a")
+    path = f"{school.write(tmp_path)}/activities.parquet"
+    rows = pq.read_table(path).drop_columns(["activity_title", "total_items"])
+    rows = rows.append_column("activity_title", pa.nulls(1)).append_column("total_items", pa.nulls(1, pa.float64()))
+    pq.write_table(rows, path)
+    assert publish_run(spark, str(tmp_path)).agg(F.sum("n_rows")).first()[0] == 2
