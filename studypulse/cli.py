@@ -6,16 +6,20 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studypulse.catalog import find_queries, summary
-from studypulse.incremental.report_refresh import StoredReport, end_of_loads
+from studypulse.incremental.change_logs import AppliedChanges
+from studypulse.incremental.enrollment_history import EnrollmentHistory
+from studypulse.incremental.report_refresh import StoredReport
 from studypulse.incremental.upsert import attempt_table, merge_load
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.layout import ReportLayout
+from studypulse.publishing.erasure import departed_students, erase_students
 from studypulse.publishing.history import RunHistory
 from studypulse.publishing.run import UnreadableWindow, publish
 from studypulse.rules import DEFAULT_RULES, Rules
@@ -31,6 +35,7 @@ from studypulse.streaming.alerts import ScoreMatch, StalledAttempts
 from studypulse.streaming.daily_counts import DailyCompletions, UntimelyCompletions
 from studypulse.streaming.ingest import ActivityIngest
 from studypulse.streaming.live_report import CategoryCounts, DetailFeed, FirstAttempts
+from studypulse.streaming.roster import DestinationRoster
 from studypulse.streaming.sessions import StudySessions
 
 logger = logging.getLogger(__name__)
@@ -70,15 +75,33 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add both routed outputs, as they stood at the run time, to a Parquet history of runs."""
     history = RunHistory(spark, args.output)
-    history.record(Cohort.select(_inputs(spark, args)), args.run_time)
+    cohort, work = Cohort.select_with_work(spark, _inputs(spark, args))
+    history.record(cohort, args.run_time, work)
     print("\n".join(history.stamps()))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the students whose accounts were deleted from a history of runs."""
+    erased = erase_students(RunHistory(spark, args.output), departed_students(Warehouse(_reader(spark, args))))
+    _show(erased.orderBy("run_stamp", "destination", "output"))
+
+
+def _track(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored versions of all enrollments up to date with their change log."""
+    read, history = _reader(spark, args), EnrollmentHistory(spark, args.output)
+    history.start(read("enrollments"))
+    history.catch_up(read("enrollment_changes"), args.until)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored report up to date for the students whom new loads or changed enrollments touch."""
     inputs = _inputs(spark, args)
+    if args.change_logs:
+        changes = AppliedChanges(spark, f"{args.output}/changes")
+        changes.catch_up(inputs.warehouse, args.until)
+        inputs = replace(inputs, warehouse=changes.altered(inputs.warehouse))
     report = StoredReport(Cohort.select(inputs), ReportLayout.of(inputs), args.output)
-    report.refresh(args.until or end_of_loads(inputs.warehouse))
+    report.refresh(args.until)
     print(f"The report reflects the loads before {report.read_until}.")
 
 
@@ -99,6 +122,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = _COHORT_STREAMS[args.job](Cohort.select(_inputs(spark, args)), args.output)
     elif args.job == "score-match":
         job = ScoreMatch(spark, args.output, _rules(spark, args))
+    elif args.job == "roster":
+        job = DestinationRoster(spark, args.output, _inputs(spark, args))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
     job.run(*job.arrivals(args.input, args.files_per_batch), every=args.every)
@@ -119,7 +144,7 @@ def _show(rows: DataFrame) -> None:
 
 def _reader(spark: SparkSession, args: argparse.Namespace) -> TableReader:
     if args.input:
-        return parquet_reader(spark, args.input, verify=True)
+        return parquet_reader(spark, args.input)
     if args.catalog:
         return catalog_reader(spark, args.catalog)
     return jdbc_reader(spark, **tomllib.loads(args.jdbc.read_text(encoding="utf-8")))
@@ -160,12 +185,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("publish", _publish, source, steering, output, run_time)
     add("archive", _archive, source, steering, output, run_time)
-    add("refresh", _refresh, source, steering, output, until)
+    add("erase", _erase, source, output)
+    refresh = add("refresh", _refresh, source, steering, output, until)
+    refresh.add_argument("--change-logs", action="store_true", help="apply the four change logs to their tables")
+    add("track", _track, source, output, until)
     add("stage", _stage, source, output)
     merge = add("merge", _merge, source, output, until)
     merge.add_argument("--since", type=datetime.fromisoformat, help="take only the loads from this time on")
     stream = add("stream", _stream, folder, steering, output)
-    stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_COHORT_STREAMS])
+    stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_COHORT_STREAMS, "roster"])
     stream.add_argument("--every", help='keep running at an interval such as "10 minutes"; default: catch up once')
     stream.add_argument("--files-per-batch", type=int)
     query = add("query", _query, folder)

@@ -36,8 +36,13 @@ def start_of(period: str, name: str) -> Column:
 
 
 def event_time(timestamp: Column) -> Column:
-    """A zoneless timestamp read as UTC, which gives the type that a streaming watermark needs."""
-    return F.timestamp_seconds((timestamp - moment("1970-01-01")).cast("decimal(20, 6)"))
+    """A zoneless timestamp as an instant, the type that a streaming watermark needs, with all distances kept.
+
+    Spark's first watermark is the Unix epoch and drops whatever is not later, so time is counted from
+    a year before the earliest valid timestamp.
+    """
+    elapsed = timestamp - moment("0001-01-01") + F.expr("INTERVAL 366 DAYS")
+    return F.timestamp_seconds(elapsed.cast("decimal(20, 6)"))
 
 
 def seconds_between(start: str, end: str) -> Column:

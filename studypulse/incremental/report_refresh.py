@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.operators.bounded import no_rows
+from studypulse.incremental.change_logs import AppliedChanges
+from studypulse.incremental.enrollment_history import DEFAULT_LOAD_ENDS
+from studypulse.operators.bounded import are_few_keys
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.extracts import completed_activities
 from studypulse.plans.layout import ReportLayout
 from studypulse.plans.report import build_report
+from studypulse.plans.routing import with_destinations
 from studypulse.rules import DASHBOARD_CATEGORIES
+from studypulse.sources.inputs import Inputs
 from studypulse.sources.schemas import ATTEMPT
-from studypulse.sources.warehouse import LoadPeriod, Warehouse
+from studypulse.sources.warehouse import LOADED_TABLES, LoadPeriod, latest_load
 from studypulse.storage.folders import materialize, work_folder
 from studypulse.storage.keyed_table import KeyedTable
 
@@ -23,42 +28,59 @@ DEFAULT_FIRST_RUN = datetime(2025, 4, 1)
 _TICK = timedelta(microseconds=1)
 
 
-def touched_students(cohort: Cohort, period: LoadPeriod) -> DataFrame:
-    """The students with a completed activity, or a score of one, loaded in the period."""
-    completed = completed_activities(cohort.warehouse)
+def new_loads(cohort: Cohort, since: Mapping[str, datetime]) -> dict[str, DataFrame]:
+    """What was loaded from the given times on, with the latest such ``loaded_at``, in one scan of each table.
+
+    For ``current_scores`` that is the attempts with a scaled score; for ``activities``, the enrollments
+    with a completed row that is new or belongs to one of those attempts.
+    """
+    warehouse, newest = cohort.warehouse, F.max("loaded_at").alias("loaded_at")
+    is_new = {table: LoadPeriod(since[table], None).holds_row() for table in LOADED_TABLES}
     is_scaled = F.col("score_name").isin(*cohort.inputs.rules.current_score_names)
-    new_scores = cohort.warehouse["current_scores"].where(period.holds_row() & is_scaled)
-    rescored = cohort.warehouse.join_attempts(completed, new_scores.select(*ATTEMPT).distinct())
-    touched = completed.where(period.holds_row()).unionByName(rescored).select("enrollment_id").distinct()
-    return cohort.scorable.join(touched, "enrollment_id", "left_semi").select("student_id")
+    scores = warehouse["current_scores"].where(is_new["current_scores"] & is_scaled)
+    scores = materialize(scores.groupBy(*ATTEMPT).agg(newest), "new-scores")
+    count, lowest, highest = scores.agg(F.count("*"), F.min("activity_id"), F.max("activity_id")).first()
+
+    rows = completed_activities(warehouse).where(is_new["activities"] | F.col("activity_id").between(lowest, highest))
+    rescored = scores.select(*ATTEMPT, F.lit(True).alias("rescored"))
+    if are_few_keys(count):
+        marked = rows.join(F.broadcast(rescored), list(ATTEMPT), "left")
+    else:
+        marked = warehouse.join_attempts(rows, rescored, "left")
+    enrollments = marked.where(is_new["activities"] | F.col("rescored")).groupBy("enrollment_id").agg(newest)
+    return {"activities": materialize(enrollments, "touched"), "current_scores": scores}
 
 
 def fingerprints(cohort: Cohort) -> DataFrame:
     """For each student, a hash of all that the report row rests on but that has no load time.
 
-    That is the student's enrollments as the rules see them, the lesson lists and the rules themselves.
+    That is the student's enrollments as the rules see and route them, the lesson lists and the rules.
     """
-    shared = repr((cohort.inputs.rules, cohort.inputs.sheet["lesson_lists"].collect()))
-    enrollment = F.xxhash64(F.struct("*").cast("string"), F.lit(hashlib.sha256(shared.encode()).hexdigest()))
-    hashed = cohort.scorable.select("student_id", enrollment.alias("hash"))
+    sheet, whole_row = cohort.inputs.sheet, F.to_json(F.struct("*"), {"timestampNTZFormat": "y-M-d H:m:s.SSSSSS"})
+    lessons = sheet["lesson_lists"].agg(F.bit_xor(F.xxhash64(whole_row))).scalar()
+    enrollment = F.xxhash64(whole_row, lessons, F.lit(repr(cohort.inputs.rules)))
+    routed = with_destinations(cohort.scorable, sheet, F.col("product_code"))
+    hashed = routed.select("student_id", enrollment.alias("hash"))
     return hashed.groupBy("student_id").agg(F.bit_xor("hash").alias("fingerprint"))
 
 
-def end_of_loads(warehouse: Warehouse) -> datetime:
-    """The first moment after every load in the warehouse."""
-    times = warehouse["activities"].select("loaded_at").union(warehouse["current_scores"].select("loaded_at"))
-    latest = times.agg(F.max("loaded_at").cast("string")).first()[0]
-    return datetime.fromisoformat(latest) + _TICK if latest else datetime.min
+def _reading_only_its_own(cohort: Cohort) -> Cohort:
+    """A few students with a stored copy of their activities, and with only the scores of those."""
+    work = cohort.stored_work()
+    attempts = work["activities"].select(*ATTEMPT)
+    if not are_few_keys(attempts.count()):
+        return cohort.reading(work)
+    stores = ("legacy_scores", "current_scores")
+    own = {store: work[store].join(F.broadcast(attempts), list(ATTEMPT), "left_semi") for store in stores}
+    return cohort.reading(work.replacing(**own))
 
 
 class StoredReport:
-    """The flat report in a table keyed by student.
+    """The flat report, with each row's destinations and fingerprint, in a table keyed by student.
 
-    The table's version number is the time up to which it has read. Rows and progress are therefore
-    committed together, and a refresh that stopped halfway is simply made again. Each row also holds
-    its student's fingerprint, which is null once the student has left the cohort.
-
-    The legacy score store is taken to be closed: a change there needs a new table.
+    How far each input has been read is committed together with the rows, so a refresh that stopped
+    halfway is simply made again. The legacy score store is taken to be closed: a change there needs a
+    new table.
     """
 
     def __init__(self, cohort: Cohort, layout: ReportLayout, path: str):
@@ -69,44 +91,59 @@ class StoredReport:
     @property
     def read_until(self) -> datetime | None:
         """The report reflects the loads before this time; ``None`` until the first refresh."""
-        version = self._table.version()
-        return None if version is None else datetime.min + version * _TICK
+        note = self._table.note()
+        return datetime.fromisoformat(note["until"]) if note else None
 
-    def refresh(self, until: datetime) -> None:
-        """Take in the present cohort and the loads before ``until``, all of which must have arrived.
+    def refresh(self, until: datetime | None = None) -> None:
+        """Take in the present cohort, and all loads or those before ``until``. No load is ever taken back.
 
-        Does nothing if the report has already read that far.
+        The newest load of each table is read again next time, because more of its rows may still arrive.
         """
-        since = self.read_until
-        if since is not None and until <= since:
-            return
-        cohort = self._cohort.reading(self._cohort.warehouse.before(until))
-        leavers = no_rows(cohort.spark, "student_id bigint")
-        if since is not None:
-            stored = self._stored().select("student_id", "fingerprint")
-            leavers = stored.join(cohort.students, "student_id", "left_anti").select("student_id")
-            altered = fingerprints(cohort).join(stored, stored.columns, "left_anti").select("student_id")
-            stale = cohort.restricted_to(altered.union(touched_students(cohort, LoadPeriod(since, until))))
-            cohort = Cohort(cohort.inputs, materialize(stale.scorable, "stale"))
-        rows = build_report(cohort, self._layout).join(fingerprints(cohort), "student_id")
-        self._table.upsert(rows.unionByName(leavers, allowMissingColumns=True), (until - datetime.min) // _TICK)
-
-    def read(self) -> DataFrame:
+        note, cohort, stale = self._table.note(), self._cohort, None
+        since = {table: datetime.fromisoformat(note[table]) if note else datetime.min for table in LOADED_TABLES}
+        horizon = max(until or datetime.min, self.read_until or datetime.min)
+        if until is not None:
+            cohort = cohort.reading(cohort.warehouse.before(horizon))
+        loads, present = {table: cohort.warehouse[table] for table in LOADED_TABLES}, fingerprints(cohort)
+        if note:
+            loads = new_loads(cohort, since)
+            present = stale = materialize(self._stale_students(cohort, present, loads["activities"]), "stale")
+            enrollments = materialize(cohort.restricted_to(stale.select("student_id")).scorable, "stale")
+            cohort = _reading_only_its_own(replace(cohort, scorable=enrollments))
+        report = build_report(cohort, self._layout)
+        routed = with_destinations(report, cohort.inputs.sheet, F.col("tut_product_codes")[0])
+        since = {table: max(since[table], latest_load(loads[table]) or datetime.min) for table in LOADED_TABLES}
+        times = since | {"until": max(horizon, max(since.values()) + _TICK)}
+        note = {name: time.isoformat() for name, time in times.items()}
+        self._table.upsert(routed.join(present, "student_id"), clear=stale, note=note)
+
+    def read(self, destinations: bool = False) -> DataFrame:
         """The report as it is stored now. Later refreshes do not affect the returned rows."""
-        return self._stored().drop("fingerprint")
+        return self._stored().select(*self._layout.headings, *["destinations"] * destinations)
 
     def _stored(self) -> DataFrame:
         rows = self._table.read()
-        if rows.columns != [*self._layout.headings, "fingerprint"]:
+        if rows.columns != [*self._layout.headings, "destinations", "fingerprint"]:
             raise ValueError(f"The report at {self._table.path} has other columns; start a new table.")
-        return rows.where("fingerprint IS NOT NULL")
+        return rows
+
+    def _stale_students(self, cohort: Cohort, present: DataFrame, busy: DataFrame) -> DataFrame:
+        """Those with a busy enrollment or another fingerprint than the stored one, and that ``fingerprint``."""
+        touched = cohort.scorable.join(busy, "enrollment_id", "left_semi").selectExpr("student_id", "true AS touched")
+        signs = present.unionByName(touched, allowMissingColumns=True).unionByName(
+            self._stored().selectExpr("student_id", "fingerprint AS stored"), allowMissingColumns=True
+        )
+        students = signs.groupBy("student_id").agg(*[F.max(name).alias(name) for name in signs.columns[1:]])
+        return students.where("touched OR fingerprint IS DISTINCT FROM stored").select("student_id", "fingerprint")
 
 
-def mark_changed(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The new report with ``changed``: whether the student's row differs from the old one in any column."""
-    earlier = old.select("student_id", F.struct("*").alias("_earlier"))
-    compared = new.withColumn("_now", F.struct("*")).join(earlier, "student_id", "left")
-    return compared.select("_now.*", (~F.col("_now").eqNullSafe(F.col("_earlier"))).alias("changed"))
+def with_change(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each student of either report with the new values and a ``change``: added, changed, unchanged or removed."""
+    now, earlier = (rows.select("student_id", F.struct("*").alias(side)) for rows, side in ((new, "now"), (old, "old")))
+    change = """CASE WHEN old IS NULL THEN 'added' WHEN now IS NULL THEN 'removed'
+                     WHEN now <=> old THEN 'unchanged' ELSE 'changed' END AS change"""
+    values = [f"now.{name}" for name in new.columns if name != "student_id"]
+    return now.join(earlier, "student_id", "full").selectExpr("student_id", *values, change)
 
 
 def report_incremental_refresh(
@@ -119,7 +156,38 @@ def report_incremental_refresh(
     cohort = Cohort.open(spark, data_dir)
     layout = ReportLayout.of(cohort.inputs, DASHBOARD_CATEGORIES)
     report = StoredReport(cohort, layout, table_dir or work_folder(spark, "stored-report"))
-    report.refresh(first_run)
+    if report.read_until is None:
+        report.refresh(first_run)
     earlier = report.read()
-    report.refresh(end_of_loads(cohort.warehouse))
-    return layout.grouped(mark_changed(report.read(), earlier))
+    report.refresh()
+    compared = with_change(layout.grouped(report.read()), layout.grouped(earlier)).where("change <> 'removed'")
+    return compared.withColumn("changed", F.col("change") != "unchanged").drop("change")
+
+
+def report_refresh_after_enrollment_change(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    first_run: datetime = DEFAULT_FIRST_RUN,
+    load_ends: Sequence[datetime | None] = DEFAULT_LOAD_ENDS,
+) -> DataFrame:
+    """Refresh a stored report from new loads and the change logs, and say who came, went or changed.
+
+    A report that does not exist yet is first built without changes from the loads before ``first_run``.
+    It is then brought up to each of ``load_ends`` in turn; ``None`` stands for all loads.
+    """
+    inputs, folder = Inputs.open(spark, data_dir), table_dir or work_folder(spark, "changing-report")
+    layout, changes = ReportLayout.of(inputs, DASHBOARD_CATEGORIES), AppliedChanges(spark, f"{folder}/changes")
+
+    def report_of_present_cohort() -> StoredReport:
+        cohort = Cohort.select(replace(inputs, warehouse=changes.altered(inputs.warehouse)))
+        return StoredReport(cohort, layout, f"{folder}/report")
+
+    report = report_of_present_cohort()
+    if report.read_until is None:
+        report.refresh(first_run)
+    earlier = report.read(destinations=True)
+    for until in load_ends:
+        changes.catch_up(inputs.warehouse, until)
+        report_of_present_cohort().refresh(until)
+    return with_change(layout.grouped(report.read(destinations=True)), layout.grouped(earlier))

@@ -11,20 +11,21 @@ from studypulse.sources.schemas import ATTEMPT, SCHEMAS
 from studypulse.storage.keyed_table import KeyedTable
 
 
-def attempt_table(spark: SparkSession, path: str) -> KeyedTable:
+def attempt_table(spark: SparkSession, path: str, remove_obsolete: bool = False) -> KeyedTable:
     """The table of current attempts at ``path``, which need not exist yet."""
-    return KeyedTable(spark, path, SCHEMAS["activities"], ATTEMPT)
+    return KeyedTable(spark, path, SCHEMAS["activities"], ATTEMPT, remove_obsolete=remove_obsolete)
 
 
 def merge_load(table: KeyedTable, load: DataFrame) -> None:
     """Insert a load's new attempts and replace those of which it has a later state.
 
-    Only a stored row at least as recent as the load's oldest can win against it. That filter reaches
-    the Parquet statistics, so a load that arrives in order reads almost nothing of the table.
+    Only the files that may hold the load's attempts are opened, and only a stored row at least as recent
+    as the load's oldest can win against it. That filter reaches the Parquet statistics, so a load that
+    arrives in order reads almost nothing of the table.
     """
     newest = last_per_group(load, ATTEMPT, F.col("loaded_at"))
     oldest = load.agg(F.min("loaded_at").cast("string")).first()[0]
-    recent = table.read().where(F.col("loaded_at") >= moment(oldest))
+    recent = table.lookup(load).where(F.col("loaded_at") >= moment(oldest))
     stored = recent.select(*[F.col(name).alias(f"stored_{name}") for name in (*ATTEMPT, "loaded_at")])
     same_attempt = [F.col(name) == F.col(f"stored_{name}") for name in ATTEMPT]
     table.upsert(newest.join(stored, [*same_attempt, F.expr("stored_loaded_at >= loaded_at")], "left_anti"))

@@ -2,109 +2,177 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from studypulse.operators.bounded import no_rows
 from studypulse.operators.stacking import union_all
-from studypulse.storage.folders import child_names, is_complete
+from studypulse.storage.folders import OwnFolders, child_names, read_text, write_text
 
-_FOLDER = re.compile(r"(?P<version>\d{20})-(?P<kind>snapshot|changes)")
+_FOLDER = re.compile(r"(\d{20})-(\d{20})")
+_COMMIT = "_commit.json"
+# A lookup of more different leading keys than this picks its files by their range alone.
+_LISTED_KEYS = 10_000
 
 
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
+class _Run(NamedTuple):
+    """The rows written by the versions ``first`` to ``last``. A file is (name, lowest key, highest key, has nulls)."""
+
+    first: int
+    last: int
     folder: str
+    n_rows: int
+    files: list[list]
+    schema: dict
+    note: dict
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders, each holding a full snapshot or only the rows of changed keys.
+    """Folders of rows sorted by key, in which a later folder replaces the keys that it holds.
 
-    An upsert writes a new folder and touches no earlier one, so it costs as much as the change and
-    a stop halfway leaves the previous state readable. After ``max_changes`` folders of changes the
-    next upsert writes a snapshot. There must be one writer at a time.
+    An upsert writes a new folder and touches no earlier one, so a stop halfway leaves the previous
+    state readable. From ``max_runs`` folders on, the newest are merged, along with each older one that
+    is at most twice their size. The bulk of the table is thus rewritten only when the changes have
+    grown to half of it. There must be one writer at a time.
 
-    Without a ``schema`` the stored one is used, and the table cannot be read before its first upsert.
+    With ``remove_obsolete``, folders that this very object wrote go once neither the current nor the
+    previous version needs them. Without a ``schema`` the table cannot be read before its first upsert.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None
     keys: Sequence[str]
-    max_changes: int = 16
+    max_runs: int = 8
+    remove_obsolete: bool = False
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False, compare=False, repr=False)
 
     def version(self) -> int | None:
         """The latest complete version, or ``None`` for a table that was never written."""
-        commits = self._current_commits()
-        return commits[-1].version if commits else None
+        runs = self._runs()
+        return runs[-1].last if runs else None
+
+    def note(self) -> dict:
+        """What was committed together with the latest version."""
+        runs = self._runs()
+        return runs[-1].note if runs else {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        commits = self._current_commits(before)
-        if len(commits) <= 1:
-            return self._stack(commits).drop("_version")
-        replaced = self._stack(commits[1:]).groupBy(F.struct(*self.keys).alias("_key"))
-        replaced = replaced.agg(F.max("_version").alias("_replaced_in"))
-        outdated = (F.struct(*self.keys) == F.col("_key")) & (F.col("_version") < F.col("_replaced_in"))
-        surviving = self._stack(commits[:-1]).join(replaced, outdated, "left_anti")
-        return surviving.unionByName(self._stack(commits[-1:])).drop("_version")
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace all stored rows of every key that occurs in ``rows``; null is a key like any other.
+        return self._live_rows(self._runs(before))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """``read`` for the keys that occur in ``wanted``. Files that hold none of their leading keys stay shut."""
+        runs = self._runs(before)
+        if not runs:
+            return self._live_rows(runs)
+        may_hold = self._file_test(wanted)
+        picked = [run._replace(files=[file for file in run.files if may_hold(*file[1:])]) for run in runs]
+        keys = wanted.select(self._key().alias("_wanted")).distinct()
+        return self._live_rows(picked).join(keys, self._key() == F.col("_wanted"), "left_semi")
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None, note: dict | None = None
+    ) -> None:
+        """Replace all stored rows of every key in ``rows`` or ``clear`` with ``rows``; null is a key like any other.
 
         Versions must rise. Writing one that the table has already reached does nothing, which makes
         a replayed streaming batch harmless. Without a version the next free one is taken.
         """
-        commits = self._current_commits()
-        latest = commits[-1].version if commits else -1
-        if version is None:
-            version = latest + 1
-        if version <= latest:
+        runs = self._runs()
+        first = runs[-1].last + 1 if runs else 0
+        if version is not None and version < first:
             return
-        compact = len(commits) > self.max_changes
-        if compact:
-            changed = rows.select(F.struct(*self.keys).alias("_key")).distinct()
-            kept = self.read().join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
-            rows = kept.unionByName(rows)
-        kind = "snapshot" if compact or not commits else "changes"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{version:020d}-{kind}")
+        if len(runs) >= self.max_runs:
+            self._merge_newest(runs)
+        marked = rows.withColumn("_is_row", F.lit(True))
+        if clear is not None:
+            tombstones = clear.select(*self.keys, F.lit(False).alias("_is_row"))
+            marked = marked.unionByName(tombstones, allowMissingColumns=True)
+        self._write(marked, first, first if version is None else version, note or {})
+        if self.remove_obsolete:
+            self._own.remove(self.spark, self.obsolete_folders())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that neither the current nor the previous version needs, for a retention job."""
-        needed = self._current_commits(before=self.version())
-        return [commit.folder for commit in self._folders() if needed and commit.version < needed[0].version]
-
-    def _folders(self) -> list[_Commit]:
-        matches = map(_FOLDER.fullmatch, child_names(self.spark, self.path))
-        return [
-            _Commit(int(match["version"]), match["kind"] == "snapshot", f"{self.path}/{match.group()}")
-            for match in matches
-            if match
+        """Folders that neither the current nor the previous version needs."""
+        needed = {run.folder for run in self._runs() + self._runs(before=self.version())}
+        return [folder for _, _, folder in self._folders() if folder not in needed]
+
+    def _key(self) -> Column:
+        return F.struct(*self.keys)
+
+    def _leading_key(self, rows: DataFrame) -> Column:
+        """The first key as a whole number or a text, which Spark, JSON and Python all order alike."""
+        is_whole = isinstance(rows.schema[self.keys[0]].dataType, IntegralType)
+        return F.col(self.keys[0]).cast("long" if is_whole else "string")
+
+    def _folders(self) -> list[tuple[int, int, str]]:
+        matches = filter(None, map(_FOLDER.fullmatch, child_names(self.spark, self.path)))
+        return [(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches]
+
+    def _runs(self, before: int | None = None) -> list[_Run]:
+        """The fewest complete folders that make up the versions before a given one, oldest first."""
+        runs: list[_Run] = []
+        for first, last, folder in sorted(self._folders(), key=lambda found: (-found[1], found[0])):
+            if (before is None or last < before) and (commit := read_text(self.spark, f"{folder}/{_COMMIT}")):
+                runs.insert(0, _Run(first, last, folder, **json.loads(commit)))
+                before = first
+        return runs
+
+    def _write(self, marked: DataFrame, first: int, last: int, note: dict) -> None:
+        folder = f"{self.path}/{first:020d}-{last:020d}"
+        # The hash lets a key with very many rows span several files.
+        marked.orderBy(*self.keys, F.hash(*marked.columns)).write.mode("overwrite").parquet(folder)
+        self._own.add(folder)
+        key = self._leading_key(marked)
+        by_file = self.spark.read.schema(marked.schema).parquet(folder).groupBy("_metadata.file_name")
+        files = by_file.agg(F.min(key), F.max(key), F.bool_or(key.isNull()), F.count("*")).collect()
+        contents = {"n_rows": sum(file[-1] for file in files), "files": [file[:-1] for file in files]}
+        commit = contents | {"schema": marked.schema.jsonValue(), "note": note}
+        write_text(self.spark, f"{folder}/{_COMMIT}", json.dumps(commit))
+
+    def _merge_newest(self, runs: list[_Run]) -> None:
+        start = len(runs) - 1
+        while start > 0 and runs[start - 1].n_rows <= 2 * sum(run.n_rows for run in runs[start:]):
+            start -= 1
+        if start < len(runs) - 1:
+            merged = self._newest_of_each_key(runs[start:])
+            self._write(merged if start else merged.where("_is_row"), runs[start].first, runs[-1].last, runs[-1].note)
+
+    def _live_rows(self, runs: list[_Run]) -> DataFrame:
+        if runs:
+            return self._newest_of_each_key(runs).where("_is_row").drop("_is_row")
+        if self.schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path} yet.")
+        return no_rows(self.spark, self.schema)
+
+    def _newest_of_each_key(self, runs: list[_Run]) -> DataFrame:
+        schema = StructType.fromJson(runs[-1].schema)
+        reader = self.spark.read.schema(schema)
+        tables = [
+            reader.parquet(*[f"{run.folder}/{file[0]}" for file in run.files]).withColumn("_version", F.lit(run.last))
+            for run in runs
+            if run.files
         ]
-
-    def _current_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last complete snapshot and the complete changes after it, oldest first."""
-        commits: list[_Commit] = []
-        for commit in reversed(self._folders()):
-            if (before is None or commit.version < before) and is_complete(self.spark, commit.folder):
-                commits.insert(0, commit)
-                if commit.is_snapshot:
-                    break
-        return commits
-
-    def _stack(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path} yet.")
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return union_all(reader.parquet(c.folder).withColumn("_version", F.lit(c.version)) for c in commits)
+        if len(tables) <= 1:
+            return tables[0].drop("_version") if tables else no_rows(self.spark, schema)
+        replaced = union_all(tables[1:]).groupBy(self._key().alias("_key")).agg(F.max("_version").alias("_replaced_in"))
+        outdated = (self._key() == F.col("_key")) & (F.col("_version") < F.col("_replaced_in"))
+        return union_all(tables[:-1]).join(replaced, outdated, "left_anti").unionByName(tables[-1]).drop("_version")
+
+    def _file_test(self, wanted: DataFrame) -> Callable[..., bool]:
+        key = self._leading_key(wanted)
+        values = sorted(row[0] for row in wanted.select(key).dropna().distinct().take(_LISTED_KEYS + 1))
+        if len(values) > _LISTED_KEYS:
+            least, most = wanted.agg(F.min(key), F.max(key)).first()
+            return lambda low, high, has_nulls: has_nulls or (low <= most and high >= least)
+        return lambda low, high, has_nulls: has_nulls or bisect_left(values, low) < bisect_right(values, high)

@@ -14,7 +14,7 @@ from studypulse.sources.inputs import read_rules
 from studypulse.sources.schemas import ATTEMPT
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
-from studypulse.streaming.job import BatchLog, StatefulStreamJob, StreamJob, within_range_of
+from studypulse.streaming.job import BatchLog, StatefulStreamJob, StreamJob, key_index
 
 MATCH_HOURS = 24
 STALL_HOURS = 48
@@ -39,7 +39,8 @@ class ScoreMatch(StatefulStreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self._rules = rules
-        self.matches = KeyedTable(spark, f"{folder}/matches", self._SCHEMA, self._KEY)
+        by_time = ("score_loaded_at", *ATTEMPT, "score_value")
+        self.matches = KeyedTable(spark, f"{folder}/matches", self._SCHEMA, by_time)
 
     def transform(self, scores: DataFrame, activities: DataFrame) -> DataFrame:
         loaded = F.col("loaded_at")
@@ -69,13 +70,12 @@ class ScoreMatch(StatefulStreamJob):
                 AND done >= scored - {generous} AND done <= scored + {generous}
                 AND abs(activity_loaded_at - score_loaded_at) <= INTERVAL {MATCH_HOURS} HOURS"""
         )
-        matched = scaled.dropDuplicates().join(completed, belong_together)
+        matched = scaled.dropDuplicates().join(completed.dropDuplicates(), belong_together)
         candidates = matched.select(*self._KEY, "activity_loaded_at", "enrollment_id", "activity_name")
         return candidates.unionByName(scaled.select(*self._KEY), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        recent = self.matches.read(before=batch_id).where(within_range_of(batch, "score_loaded_at"))
-        candidates = batch.unionByName(recent.join(batch, list(self._KEY), "left_semi"))
+        candidates = batch.unionByName(self.matches.lookup(batch, before=batch_id))
         self.matches.upsert(first_per_group(candidates, self._KEY, nulls_last("activity_loaded_at")), batch_id)
 
     def result(self) -> DataFrame:
@@ -97,16 +97,14 @@ class StalledAttempts(StreamJob):
             "activity_id bigint, history_db_id int, enrollment_id bigint, activity_name string, "
             "opened_at timestamp_ntz, deadline timestamp_ntz"
         )
-        self.opened, self.waiting, self.alerts = (
-            BatchLog(spark, f"{folder}/{name}", schema) for name in ("opened", "waiting", "alerts")
-        )
+        self.waiting, self.alerts = (BatchLog(spark, f"{folder}/{name}", schema) for name in ("waiting", "alerts"))
+        self.opened = key_index(spark, f"{folder}/opened", ATTEMPT)
 
     def transform(self, activities: DataFrame) -> DataFrame:
         return activities.select(*ATTEMPT, "enrollment_id", "activity_name", "status", "loaded_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.opened.append(self._new_openings(batch, batch_id), batch_id)
-        undecided = self.waiting.read_batch(batch_id - 1).unionByName(self.opened.read_batch(batch_id))
+        undecided = self.waiting.read_batch(batch_id - 1).unionByName(self._new_openings(batch, batch_id))
         still_open = _not_closed_in_time(undecided, batch)
 
         now = moment(batch.agg(F.max("loaded_at").cast("string")).first()[0])
@@ -119,8 +117,7 @@ class StalledAttempts(StreamJob):
 
     def _new_openings(self, batch: DataFrame, batch_id: int) -> DataFrame:
         starts = batch.where(F.col("status") == STARTED).drop("status").withColumnRenamed("loaded_at", "opened_at")
-        known = self.opened.read(before=batch_id).where(within_range_of(starts, "activity_id"))
-        new = first_per_group(starts, ATTEMPT, F.col("opened_at")).join(known, list(ATTEMPT), "left_anti")
+        new = self.first_sightings(first_per_group(starts, ATTEMPT, F.col("opened_at")), self.opened, batch_id)
         return new.withColumn("deadline", F.expr(f"opened_at + INTERVAL {STALL_HOURS} HOURS"))
 
 

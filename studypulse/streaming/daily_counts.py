@@ -66,7 +66,7 @@ class DailyCompletions(StatefulStreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.counts.read(before=batch_id).join(batch, "day", "left_semi")
+        held = self.counts.lookup(batch, before=batch_id)
         sums = [F.sum(name).alias(name) for name in ("n_attempts", "n_enrollments")]
         self.counts.upsert(batch.unionByName(held).groupBy(*self._KEY).agg(*sums), batch_id)
 

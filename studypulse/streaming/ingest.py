@@ -8,16 +8,16 @@ from pyspark.sql.types import DateType, StructField, StructType
 from studypulse.functions.dates import start_of
 from studypulse.sources.schemas import ATTEMPT, SCHEMAS
 from studypulse.storage.folders import work_folder
-from studypulse.streaming.job import BatchLog, StreamJob, within_range_of
+from studypulse.streaming.job import BatchLog, StreamJob, key_index
 
-ROW_KEY = (*ATTEMPT, "loaded_at")
+ROW_KEY = ("loaded_at", *ATTEMPT)
 
 
 class ActivityIngest(StreamJob):
     """Keeps ``landed``, and ``rejected`` for the rows without an enrollment.
 
     A repeat may come at any time, so streaming deduplication would have to hold every key for ever.
-    The landed table already does, and a batch is checked only against the load times that it covers.
+    They are kept in a table instead, of which a batch opens only the files with its own load times.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,14 +25,14 @@ class ActivityIngest(StreamJob):
         with_month = StructType([*SCHEMAS["activities"], StructField("load_month", DateType())])
         self.landed = BatchLog(spark, f"{folder}/landed", with_month, ["load_month"])
         self.rejected = BatchLog(spark, f"{folder}/rejected", SCHEMAS["activities"])
+        self._seen = key_index(spark, f"{folder}/seen", ROW_KEY)
 
     def transform(self, activities: DataFrame) -> DataFrame:
         return activities.withColumn("load_month", start_of("month", "loaded_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.rejected.append(batch.where("enrollment_id IS NULL").drop("load_month"), batch_id)
-        landed = self.landed.read(before=batch_id).where(within_range_of(batch, "load_month", "loaded_at"))
-        new = batch.where("enrollment_id IS NOT NULL").distinct().join(landed, list(ROW_KEY), "left_anti")
+        new = self.first_sightings(batch.where("enrollment_id IS NOT NULL").distinct(), self._seen, batch_id)
         self.landed.append(new.hint("rebalance", "load_month"), batch_id)
 
     def result(self) -> DataFrame:

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from studypulse.operators.bounded import no_rows
 from studypulse.session import setting, shuffle_partitions
-from studypulse.sources.readers import table_path
+from studypulse.sources.readers import parquet_reader, table_path
 from studypulse.sources.schemas import SCHEMAS
-from studypulse.storage.folders import LatestStep, exists
+from studypulse.storage.folders import LatestStep, child_names, exists
+from studypulse.storage.keyed_table import KeyedTable
 from studypulse.storage.slices import PARQUET
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,11 @@ def within_range_of(batch: DataFrame, *names: str) -> Column:
     return within
 
 
+def key_index(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
+    """A table of nothing but these columns of the activities, laid out by the first."""
+    return KeyedTable(spark, path, StructType([SCHEMAS["activities"][name] for name in keys]), keys)
+
+
 class StreamJob(ABC):
     """A streaming job whose checkpoint and outputs lie together in one folder.
 
@@ -51,6 +57,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._latest_batch = LatestStep("batch")
 
     def prepare(self) -> None:
         """Store whatever must exist before the first batch. Called at every start."""
@@ -72,14 +79,18 @@ class StreamJob(ABC):
     def arrivals(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The job's input streams from a folder of tables, oldest file first, in their declared schemas.
 
-        A backlog is taken in portions that suit the cluster. A job that needs load order takes it whole,
-        which is right in any order, unless the caller vouches for the files with ``files_per_batch``.
+        A backlog is taken in portions that grow with the shuffle partitions, or of ``files_per_batch``.
+        For a job that needs load order, the files' modification times must follow the loads.
         """
+        for table in self.tables:
+            if any(not name.startswith(("_", ".")) for name in child_names(self.spark, table_path(data_dir, table))):
+                # A stream would fill a lost column with nulls; opening the table in batch refuses it.
+                parquet_reader(self.spark, data_dir)(table)
         # By default Spark would skip a late file whose time stamp is a week older than the newest.
         options: dict[str, str | int] = {"maxFileAge": "36500d"}
         if files_per_batch is not None:
             options["maxFilesPerTrigger"] = files_per_batch
-        elif not self.needs_load_order:
+        else:
             options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
         # A plain path would have to be a folder; a pattern also matches a table that is a single file.
         return [
@@ -115,6 +126,12 @@ class StreamJob(ABC):
         self.run(*self.arrivals(data_dir, files_per_batch))
         return self.result()
 
+    def first_sightings(self, rows: DataFrame, seen: KeyedTable, batch_id: int) -> DataFrame:
+        """The rows whose key no earlier batch has brought, which ``seen`` then remembers. Once per batch."""
+        new = self._latest_batch.store(rows.join(seen.lookup(rows, before=batch_id), list(seen.keys), "left_anti"))
+        seen.upsert(new.select(*seen.keys), batch_id)
+        return new.select(rows.columns)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
 
@@ -124,10 +141,6 @@ class StatefulStreamJob(StreamJob):
 
     needs_load_order = True
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._latest_batch = LatestStep("batch")
-
     def condense(self, batch: DataFrame) -> DataFrame:
         """What ``store`` needs of a batch, which may be read only once here; by default all of it."""
         return batch
@@ -158,16 +171,15 @@ class BatchLog:
         numbered = rows.withColumn("batch_id", F.lit(batch_id))
         PARQUET.write_partitions(numbered, self.path, [*self.partition_by, "batch_id"])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
-        return self._read(F.lit(True) if before is None else F.col("batch_id") < before)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read(self.path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._read(F.col("batch_id") == batch_id)
+        """The rows of one batch of a log without other partitions. No other batch is listed."""
+        return self._read(f"{self.path}/batch_id={batch_id}")
 
-    def _read(self, batches: Column) -> DataFrame:
-        if not exists(self.spark, self.path):
+    def _read(self, folder: str) -> DataFrame:
+        if not exists(self.spark, folder):
             return no_rows(self.spark, self.schema)
-        with_batch = StructType([*self.schema, StructField("batch_id", LongType())])
-        return PARQUET.read(self.spark, self.path, with_batch, self.partition_by).where(batches).drop("batch_id")
+        return PARQUET.read(self.spark, folder, self.schema, self.partition_by)

@@ -43,7 +43,8 @@ class CategoryCounts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = first_completions(self._cohort.reading(self._cohort.warehouse.replacing(activities=batch)))
         arrived = arrived.where("category IS NOT NULL").select(*self._KEY, "sequence_name", "date_completed")
-        held = self.counts.read(before=batch_id).join(arrived, list(self._KEY), "left_semi")
+        arrived = self._latest_batch.store(arrived)
+        held = self.counts.lookup(arrived, before=batch_id)
         merged = (
             arrived.unionByName(held.select(*self._KEY, F.inline("firsts")))
             .groupBy(*self._KEY, "sequence_name")
@@ -85,7 +86,8 @@ class FirstAttempts(StreamJob):
             legacy_scores=no_rows(self.spark, SCHEMAS["legacy_scores"]),
             activities=self._cohort.warehouse["activities"].where(within_range_of(batch, "activity_id")),
         )
-        held = self.attempts.read(before=batch_id + 1).join(arrived, list(FIRST_ATTEMPT_KEY), "left_semi")
+        arrived = self._latest_batch.store(arrived)
+        held = self.attempts.lookup(arrived, before=batch_id + 1)
         self.attempts.upsert(keep_first_attempts(arrived.unionByName(held)), batch_id + 1)
 
     def result(self) -> DataFrame:

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from studypulse.functions.dates import event_time
 from studypulse.functions.measures import is_completed
-from studypulse.sources.schemas import ATTEMPT, SCHEMAS
+from studypulse.sources.schemas import ATTEMPT
 from studypulse.storage.folders import work_folder
 from studypulse.storage.keyed_table import KeyedTable
-from studypulse.streaming.job import BatchLog, StreamJob, within_range_of
+from studypulse.streaming.job import StreamJob, key_index
 
 MAX_GAP_MINUTES = 60
-EVENT_COLUMNS = ("enrollment_id", *ATTEMPT, "date_completed")
+EVENT_COLUMNS = ("date_completed", "enrollment_id", *ATTEMPT)
 
 
 def short_spans(events: DataFrame) -> DataFrame:
@@ -59,8 +58,7 @@ class StudySessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        event_schema = StructType([SCHEMAS["activities"][name] for name in EVENT_COLUMNS])
-        self.events = BatchLog(spark, f"{folder}/events", event_schema)
+        self._events = key_index(spark, f"{folder}/events", EVENT_COLUMNS)
         schema = "enrollment_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint"
         self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["enrollment_id"])
 
@@ -68,10 +66,8 @@ class StudySessions(StreamJob):
         return activities.where(is_completed()).select(*EVENT_COLUMNS).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.events.read(before=batch_id).where(within_range_of(batch, "date_completed"))
-        self.events.append(batch.distinct().join(seen, list(EVENT_COLUMNS), "left_anti"), batch_id)
-        arrived = short_spans(self.events.read_batch(batch_id))
-        held = self.sessions.read(before=batch_id).join(arrived, "enrollment_id", "left_semi")
+        arrived = short_spans(self.first_sightings(batch.distinct(), self._events, batch_id))
+        held = self.sessions.lookup(arrived, before=batch_id)
         self.sessions.upsert(merge_spans(arrived.unionByName(held)), batch_id)
 
     def result(self) -> DataFrame:

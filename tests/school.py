@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from studypulse.sources.schemas import SCHEMAS
+from studypulse.incremental.change_logs import CHANGE_KEYS
+from studypulse.sources.schemas import CHANGED_TABLES, SCHEMAS
 
 DIAGNOSTIC, MIDPOINT_1, MIDPOINT_2, FINAL = "lsac24pt153", "lsac24pt154", "lsac24pt152", "lsac24pt155"
 
@@ -54,7 +55,7 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
 
 
 class School:
-    """Twelve tables as lists of rows, with shorthands that add sound rows unless told otherwise."""
+    """All tables as lists of rows, with shorthands that add sound rows unless told otherwise."""
 
     def __init__(self):
         self.tables: dict[str, list[dict]] = {table: [] for table in SCHEMAS}
@@ -73,6 +74,22 @@ class School:
         school.add_sheet_row("lesson_lists", assignment_name="quiz_a", category="Quiz", perform_quiz="quiz_a")
         return school
 
+    @classmethod
+    def read(cls, folder: str) -> School:
+        school = cls()
+        school.tables = {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SCHEMAS}
+        return school
+
+    def altered(self) -> School:
+        """The school after playing its change logs one change at a time."""
+        school = School()
+        school.tables = dict(self.tables)
+        for log, table in CHANGED_TABLES.items():
+            for change in sorted(self.tables[log], key=lambda row: (row["changed_at"], row["change_id"])):
+                others = [row for row in school.tables[table] if any(row[k] != change[k] for k in CHANGE_KEYS[log])]
+                school.tables[table] = others if change["deleted"] else [*others, change]
+        return school
+
     def add(self, table: str, **row) -> dict:
         self.tables[table].append(row)
         return row
@@ -165,6 +182,8 @@ def awkward_school(seed: int = 0) -> School:
     for number in range(2500):
         _add_awkward_attempt(school, dice, {"activity_id": 2**40 + number // 2, "history_db_id": (17, 21)[number % 2]})
     school.tables["activities"].sort(key=lambda row: row["loaded_at"])
+    for log, table in CHANGED_TABLES.items():
+        _add_awkward_changes(school, dice, log, table)
     return school
 
 
@@ -271,3 +290,19 @@ def _add_awkward_attempt(school: School, dice: _Dice, attempt: dict) -> None:
             "loaded_at": finished + timedelta(hours=dice.one_of(-24, 0, 0, 24, 48, 900)),
         }
         school.tables[store] += [score] * dice.one_of(1, 1, 1, 2)
+
+
+def _add_awkward_changes(school: School, dice: _Dice, log: str, table: str) -> None:
+    """Changes that repeat, tie, come late, alter nothing, delete, restore and take over another row's values."""
+    targets = dice.sample(school.tables[table], 25)
+    for number in dice.sample(range(50), 50):
+        target, deleted = dice.choice(targets), dice.one_of(True, False, False, False)
+        key = {name: target[name] for name in CHANGE_KEYS[log]}
+        if "code" in key and key["enrollment_id"] is not None:
+            key["code"] = dice.one_of(key["code"], "476")
+        values = {} if deleted else dice.one_of(target, dice.choice(school.tables[table]))
+        if "student_id" in values and number % 3 == 0:
+            values = values | {"student_id": f"{7000 + number}"}
+        changed_at = at("2025-05-02") + timedelta(days=3 * dice.randrange(4))
+        times = {"changed_at": changed_at, "loaded_at": changed_at + timedelta(days=dice.one_of(0, 0, 9))}
+        school.tables[log] += [values | key | times | {"change_id": number, "deleted": deleted}] * dice.one_of(1, 1, 2)

@@ -39,11 +39,13 @@ def test_publish_fails_on_an_unreadable_window(run, school, tmp_path):
     [
         ("query student_profile", "out"),
         ("stage", "out/activities.parquet"),
-        ("merge --since 2024-01-01", "out/*-snapshot"),
-        ("refresh", "out/*-snapshot"),
+        ("merge --since 2024-01-01", "out/0*-0*"),
+        ("refresh", "out/0*-0*"),
+        ("refresh --change-logs", "out/0*-0*"),
+        ("track", "out/periods/*0-*0"),
         ("archive", "out/Activities/*/destination=north"),
-        ("stream category-counts", "out/counts/*-snapshot"),
-        ("stream study-sessions --files-per-batch 1", "out/sessions/*-snapshot"),
+        ("stream category-counts", "out/counts/0*-0*"),
+        ("stream study-sessions --files-per-batch 1", "out/sessions/0*-0*"),
     ],
 )
 def test_a_command_writes_its_table(run, tmp_path, command, table):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from studypulse import Cohort, ReportLayout, Warehouse
-from studypulse.incremental.changes import PROGRESS_METRICS, report_changes
+from studypulse.incremental.changes import progress_metrics, report_changes
 from studypulse.incremental.report_refresh import StoredReport, report_incremental_refresh
 from studypulse.incremental.upsert import attempt_table, merge_load
 from studypulse.operators.bounded import local_table
@@ -23,12 +23,20 @@ def contents(table: KeyedTable, before: int | None = None) -> list[tuple]:
     return sorted(map(tuple, table.read(before).collect()), key=str)
 
 
+def versions_in(folders) -> list[tuple[int, ...]]:
+    return sorted(tuple(map(int, Path(folder).name.split("-"))) for folder in folders)
+
+
+def last_written_students(folder: Path) -> set[int]:
+    return set(pq.read_table(max(folder.iterdir()))["student_id"].to_pylist())
+
+
 def report_by_student(folder: str, loads: str = "true") -> dict[int, dict]:
     return {row["student_id"]: row for row in records(defined(folder, "student_report", loads))}
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_and_compacts_in_time(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_runs=2)
     assert (table.version(), contents(table)) == (None, [])
     expected = []
     for rows in [[("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5)], [(None, 6), ("a", 7)], [("c", 8)], []]:
@@ -36,14 +44,42 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_compacts_in_time(spark, tmp_pa
         expected = sorted([row for row in expected if row[0] not in dict(rows)] + rows, key=str)
         table.upsert(local_table(spark, rows, SCHEMA))
         assert (contents(table), contents(table, before=table.version())) == (expected, earlier)
-    assert [int(Path(folder).name[:20]) for folder in table.obsolete_folders()] == [0, 1, 2]
+    assert versions_in(table.obsolete_folders()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_small_upserts_leave_the_bulk_alone_and_a_lookup_opens_few_files(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    KeyedTable(spark, str(tmp_path), None, ["id"]).upsert(spark.range(1000).selectExpr("id", "-1 AS value"))
+    table = KeyedTable(spark, str(tmp_path), None, ["id"], remove_obsolete=True)
+    expected = dict.fromkeys(range(1000), -1)
+    for step in range(40):
+        table.upsert(local_table(spark, [(step, step)], "id long, value int"), clear=spark.range(step + 1, step + 2))
+        expected[step] = step
+        del expected[step + 1]
+    assert dict(table.read().collect()) == expected
+    assert [last for first, last in versions_in(tmp_path.iterdir()) if first == 0] == [0]
+    assert table.obsolete_folders() == [] and len(versions_in(tmp_path.iterdir())) <= 10
+    assert table.read(before=40).where("id IN (39, 40)").collect() == [(40, -1)]
+
+    far = table.lookup(spark.range(998, 1002))
+    assert sorted(far.collect()) == [(998, -1), (999, -1)] and len(far.inputFiles()) == 1
+    assert table.lookup(spark.range(39, 41)).collect() == [(39, 39)]
+
+
+def test_retention_spares_what_another_run_wrote(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(local_table(spark, [(None, 0)], SCHEMA))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_runs=2, remove_obsolete=True)
+    for value in (1, 2):
+        table.upsert(local_table(spark, [(None, value)], SCHEMA))
+    assert versions_in(tmp_path.iterdir()) == [(0, 0), (0, 1), (2, 2)]
+    assert table.lookup(local_table(spark, [(None,)], "key string")).collect() == [(None, 2)]
 
 
 def test_a_stopped_upsert_is_invisible_and_a_replayed_one_harmless(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(local_table(spark, [("a", 1)], SCHEMA), version=3)
     table.upsert(local_table(spark, [("a", 2), ("b", 2)], SCHEMA), version=4)
-    next(tmp_path.glob("*4-changes/_SUCCESS")).unlink()
+    next(tmp_path.glob("*4/_commit.json")).unlink()
     assert (table.version(), contents(table)) == (3, [("a", 1)])
 
     table.upsert(local_table(spark, [("a", 3)], SCHEMA), version=4)
@@ -80,7 +116,7 @@ def test_a_refreshed_report_equals_a_full_one(spark, awkward_dir, tmp_path):
 
 def test_a_refresh_rewrites_only_touched_students(spark, school, tmp_path):
     untouched, displaced, scored_late = (school.enroll(student) for student in (1, 2, 3))
-    school.score(untouched, DIAGNOSTIC, 141.0)
+    school.score(untouched, DIAGNOSTIC, 141.0, "2024-01-31")
     school.score(displaced, DIAGNOSTIC, 170.0)
     school.score(displaced, DIAGNOSTIC, 142.0, "2024-01-20", loaded_at=at("2024-03-05"))
     school.score(scored_late, DIAGNOSTIC, 143.0)["loaded_at"] = at("2024-03-01")
@@ -91,27 +127,26 @@ def test_a_refresh_rewrites_only_touched_students(spark, school, tmp_path):
         report.refresh(at(until))
         assert report.read_until == at(until)
         assert [row.diagnostics_score_value for row in report.read().orderBy("student_id").collect()] == scores
-    (changes,) = (tmp_path / "report").glob("*-changes")
-    assert sorted(pq.read_table(changes)["student_id"].to_pylist()) == [2, 3]
+    assert last_written_students(tmp_path / "report") == {2, 3}
 
 
 def test_a_refresh_follows_enrollments_and_the_lookup(spark, school, tmp_path):
     def refreshed(month: int) -> dict[int, tuple]:
         cohort = Cohort.open(spark, school.write(tmp_path / f"month-{month}"))
         report = StoredReport(cohort, ReportLayout.of(cohort.inputs), str(tmp_path / "report"))
-        report.refresh(at(f"2024-{month:02}-01"))
+        report.refresh()
         return {row.student_id: (row.n_enrollments, row.quiz_count) for row in report.read().collect()}
 
     for student in (1, 2, 3):
         school.complete(school.enroll(student), "quiz_b")
+    school.complete(None, "the newest load", "2024-02-02")
     assert refreshed(3) == {1: (1, None), 2: (1, None), 3: (1, None)}
 
     school.tables["enrollments"][0]["status"] = "Drop"
     school.enroll(2, "LOL-1")
     school.enroll(4)
     assert refreshed(4) == {2: (2, None), 3: (1, None), 4: (1, None)}
-    (changes,) = (tmp_path / "report").glob("*-changes")
-    assert sorted(pq.read_table(changes)["student_id"].to_pylist()) == [1, 2, 4]
+    assert last_written_students(tmp_path / "report") == {1, 2, 4}
 
     school.add_sheet_row("lesson_lists", assignment_name="quiz_b", category="Quiz")
     assert refreshed(5) == {2: (2, 1), 3: (1, 1), 4: (1, None)}
@@ -120,6 +155,21 @@ def test_a_refresh_follows_enrollments_and_the_lookup(spark, school, tmp_path):
         refreshed(6)
 
 
+def test_the_query_needs_no_new_load_and_rereads_the_newest(spark, school, tmp_path):
+    def refreshed(step: str) -> set[tuple]:
+        rows = report_incremental_refresh(spark, school.write(tmp_path / step), str(tmp_path / "report"))
+        return set(rows.select("student_id", "n_videos", "changed").collect())
+
+    _, second = school.enroll(1), school.enroll(2)
+    school.complete(None, "video_a", "2025-04-20")
+    assert refreshed("first") == {(1, None, False), (2, None, False)}
+    school.tables["enrollments"][0]["status"] = "Drop"
+    school.enroll(3)
+    assert refreshed("second") == {(2, None, False), (3, None, True)}
+    school.complete(second, "video_a", "2025-04-20")
+    assert refreshed("third") == {(2, 1, True), (3, None, False)}
+
+
 def test_report_changes(spark, awkward_dir):
     def figure(row: dict, metric: str) -> float | None:
         value = row[metric] if metric in row else (row[metric.replace("score_value", "block")] or {}).get("score_value")
@@ -129,7 +179,7 @@ def test_report_changes(spark, awkward_dir):
     expected = [
         {"student_id": student, "metric": name, "old_value": figure(old[student], name), "new_value": figure(row, name)}
         for student, row in new.items()
-        for name in PROGRESS_METRICS
+        for name in progress_metrics()
     ]
     changed = [row for row in expected if row["old_value"] != row["new_value"]]
     assert_same_rows(report_changes(spark, awkward_dir), changed)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from studypulse import Cohort, Inputs, build_report
 from studypulse.analytics import score_trends
 from studypulse.catalog import find_queries
-from studypulse.operators import timeline
+from studypulse.operators import bounded, timeline
 from studypulse.plans.enrollments import select_eligible
 from studypulse.plans.routing import build_routed_detail
 from tests.compare import assert_same_rows, defined
@@ -73,6 +74,27 @@ def test_a_much_copied_attempt_is_spread_and_every_copy_kept(spark, school, tmp_
         assert_same_rows(find_queries()[name](spark, folder), defined(folder, name))
 
 
+@pytest.mark.parametrize("name", ["student_report", "routed_detail", "control_sheet_audit"])
+def test_a_large_control_sheet_is_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, plan_of, name):
+    monkeypatch.setattr(bounded, "MAX_PINNED_ROWS", 3)
+    assert_same_rows(find_queries()[name](spark, awkward_dir), defined(awkward_dir, name))
+    assert "Broadcast" not in plan_of(build_report(Cohort.open(spark, awkward_dir)))
+
+
+def test_a_refresh_of_many_students_needs_no_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_KEYS", 0)
+    refreshed = find_queries()["report_incremental_refresh"](spark, awkward_dir)
+    assert_same_rows(refreshed.drop("changed"), defined(awkward_dir, "student_report"))
+
+
+def test_only_the_first_of_very_many_date_ranges_is_read(spark, tmp_path):
+    ranges = spark.range(200_000).selectExpr("-id AS row_no", "string(date '1500-01-01' + int(id)) AS range_start")
+    ranges.selectExpr("*", "'' AS range_end").write.parquet(str(tmp_path / "date_range.parquet"))
+    start = date(1500, 1, 1) + timedelta(199_999)
+    window = find_queries()["enrollment_window"](spark, str(tmp_path))
+    assert window.collect() == [(start, start.replace(start.year + 5))]
+
+
 def test_the_report_plan(spark, sample_dir, plan_of):
     plan = plan_of(build_report(Cohort.open(spark, sample_dir)))
     assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition", plan)

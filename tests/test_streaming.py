@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from studypulse import Cohort
 from studypulse.catalog import find_queries
+from studypulse.sources.schemas import SchemaMismatch
 from studypulse.streaming.alerts import ScoreMatch, StalledAttempts
 from studypulse.streaming.daily_counts import DailyCompletions, UntimelyCompletions, stream_daily_completions
 from studypulse.streaming.ingest import ActivityIngest
@@ -132,16 +133,18 @@ def test_a_score_is_matched_by_an_activity_of_a_later_batch(spark, school, tmp_p
 
 
 @pytest.mark.parametrize("kind", [DailyCompletions, ScoreMatch])
-def test_old_state_is_dropped(spark, school, tmp_path, kind):
+def test_a_backlog_is_paced_and_old_state_dropped(spark, school, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr("studypulse.streaming.job._BATCH_BYTES_PER_PARTITION", 1)
     for month in (1, 2, 3):
         deliver(tmp_path, "current_scores", [school.score(1, "test", 150.0, f"2024-{month:02}-01")])
-        deliver(tmp_path, "activities", school.tables["activities"][-1:])
+        deliver(tmp_path, "activities", school.tables["activities"][-1:] * 50)
     job = kind(spark, str(tmp_path / "job"))
-    query = job.start(*job.arrivals(str(tmp_path), files_per_batch=1))
+    query = job.start(*job.arrivals(str(tmp_path)))
     query.awaitTermination()
     removed = sorted(operator.numRowsRemoved for operator in query.lastProgress.stateOperators)
-    # January's two members; or its score from the deduplication, and its two rows from the join.
-    assert removed == {DailyCompletions: [2], ScoreMatch: [1, 2]}[kind]
+    # January's two members; or its score and its attempt, once each, from their deduplications and the join.
+    assert removed == {DailyCompletions: [2], ScoreMatch: [1, 1, 2]}[kind]
+    assert job.result().count() == 3
 
 
 def test_loads_out_of_order_are_reported(spark, school, tmp_path, caplog):
@@ -149,3 +152,18 @@ def test_loads_out_of_order_are_reported(spark, school, tmp_path, caplog):
         deliver(tmp_path, "activities", [school.complete(1, "a", day)])
     DailyCompletions(spark, str(tmp_path / "job")).catch_up(str(tmp_path), files_per_batch=1)
     assert "out of load order" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["stream_daily_completions", "stream_score_match"])
+def test_rows_from_before_the_unix_epoch_count(spark, school, tmp_path, name):
+    for when in ("0001-01-01 00:10", "1969-06-01", "1970-01-01", "1970-01-01 10:00", "9999-12-01"):
+        school.score(1, "test", 150.0, when)
+    expected = defined(school.write(tmp_path), JOBS[name][1])
+    assert expected.num_rows >= 4
+    assert_same_rows(find_queries()[name](spark, str(tmp_path)), expected)
+
+
+def test_a_stream_refuses_a_table_that_lacks_a_column(spark, tmp_path):
+    spark.range(1).toDF("activity_id").write.parquet(str(tmp_path / "activities.parquet"))
+    with pytest.raises(SchemaMismatch, match="status is missing"):
+        StudySessions(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
