@@ -63,9 +63,9 @@ def embedding_classes(embeddings: DataFrame, threshold: float = THRESHOLD, leaf_
     found = stored(found, "links")
     degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select(vec_id.alias("node"), "peer")).withColumnRenamed("node", "vec_id")
-    named = rows.select("vec_id").where(vec_id.isNotNull()).join(degrees, "vec_id", "left").join(components, "vec_id", "left")
-    component_id = F.coalesce("component", "vec_id")
-    return named.unionByName(rows.select("vec_id").where(vec_id.isNull()), allowMissingColumns=True).select(
+    ids, component_id = rows.select("vec_id"), F.coalesce("component", "vec_id")
+    named = ids.where(vec_id.isNotNull()).join(degrees, "vec_id", "left").join(components, "vec_id", "left")
+    return named.unionByName(ids.where(vec_id.isNull()), allowMissingColumns=True).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

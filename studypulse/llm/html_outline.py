@@ -83,9 +83,10 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, b
     words = set(re.findall("[a-z0-9]+", " ".join(classes + ids)))
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
     heads_page = (tag == "header" or "header" in words) and not in_article and words.isdisjoint(_ARTICLE_WORDS)
+    has_other_part = tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES
     return (
         ".".join([tag, *sorted({_SERIAL_NUMBER.sub("#", name) for name in classes or ids})]),
-        is_hidden or tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES or (heads_page and tag == "header"),
+        is_hidden or has_other_part or (heads_page and tag == "header"),
         heads_page or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
     )
 

@@ -85,7 +85,7 @@ class PieceModel:
         starts, lengths = cuts[:-1], np.diff(cuts)
         for narrower, width in pairwise(_WIDTHS):
             runs = (lengths > narrower) & (lengths <= width)
-            self._merge_short_runs(symbols, salts, starts[runs], lengths[runs], width, dropout)
+            self._merge_short_runs(symbols, salts, starts[runs], lengths[runs], dropout)
         for run in np.flatnonzero(lengths > _WIDTHS[-1]):
             self._merge_long_run(symbols[cuts[run] : cuts[run + 1]], salts[cuts[run] : cuts[run + 1]], dropout)
         return self._with_byte_fallback(symbols, letters, offsets)
@@ -100,10 +100,10 @@ class PieceModel:
         return left.astype(np.int64) * self._size + right
 
     def _merge_short_runs(
-        self, symbols: np.ndarray, salts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, dropout: float
+        self, symbols: np.ndarray, salts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dropout: float
     ) -> None:
         """Merge in place. A run's agenda is a column of rank and place, so its minimum is the next merge."""
-        agenda = np.full((width, len(starts)), _NO_MERGE, np.int32)
+        agenda = np.full((lengths.max(initial=1), len(starts)), _NO_MERGE, np.int32)
         offered = np.empty(len(symbols), np.int32)
         step_back = np.ones(len(symbols), np.int8)
 
@@ -112,7 +112,7 @@ class PieceModel:
             places = left - starts[runs]
             agenda[places, runs], offered[left] = self._urgency[found] | places, self._merged[found]
 
-        for place in range(width - 1):
+        for place in range(len(agenda) - 1):
             runs = np.flatnonzero(lengths > place + 1)
             offer(runs, starts[runs] + place, starts[runs] + place + 1)
         while len(runs := np.flatnonzero((best := agenda.min(axis=0)) != _NO_MERGE)):
@@ -160,7 +160,8 @@ class PieceModel:
         strangers = letters[symbols == self._unknown]
         counts[symbols == self._unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], strangers, "right")
         ids = np.repeat(symbols, counts)
-        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(strangers.tobytes().decode("utf-32-le").encode(), "u1")]
+        spelled = strangers.tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
         return ids.astype(ID_TYPE), offsets_of(counts)[offsets]
 
 

@@ -72,7 +72,9 @@ RULES = (
 )
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
     """``doc_id`` and ``spans`` of each row: ``(kind, start, end)`` in code points, the end excluded.
 
     Spans are ordered by start, then by rule; those of different rules may overlap. ``index`` is a kept
@@ -129,11 +131,12 @@ def _with_spans(documents: DataFrame, rules: Sequence[SecretRule], index: DataFr
     verified = rows.select("document", *[secrets_of(rule).alias(f"secrets_{n}") for n, rule in enumerate(rules)])
     located = [_locate(boxed_text(), F.col(f"secrets_{n}"), rule, n) for n, rule in enumerate(rules)]
     kinds = F.lit([rule.kind for rule in rules])
-    spans = F.transform(
-        F.sort_array(F.flatten(F.array_compact(F.array(*located)))),
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
-    return verified.select("document", spans.alias("spans"))
+
+    def named(span: Column) -> Column:
+        return F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+    spans = F.sort_array(F.flatten(F.array_compact(F.array(*located))))
+    return verified.select("document", F.transform(spans, named).alias("spans"))
 
 
 def _locate(text: Column, secrets: Column, rule: SecretRule, number: int) -> Column:

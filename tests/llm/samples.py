@@ -24,10 +24,10 @@ ODD_TEXTS = [
     " ",
     " \t\r\n\x0b\x0c ",
     "one",
-    "  two words   apart\x1c\x85 ",
+    "  two\u00a0words \u2003 apart\x1c\x85 ",
     "line\r\nline\r\nline\n\n\nline\n \n ",
-    "nul\x00inside ﻿mark 👩‍👩‍👧 é İıK ſ",
-    "汉字没有空格。日本語　の文",
+    "nul\x00inside \ufeffmark 👩\u200d👩\u200d👧 e\u0301 İıK ſ",
+    "汉字没有空格。日本語\u3000の文",
     "it's  they're\n\n we'll \n'd 12345 3.14 ...",
     "before  <|endoftext|> after\n\n<|endoftext|><s></s>",
     "x" * 3000,

@@ -14,7 +14,7 @@ from studypulse.llm import encoding
 from studypulse.llm.encoding import Encoding, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", " ", "　", "\x85", "a", "The", "'s", "'", "7", ".", "é", "の", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\u3000\x85a'7.éの", "  ", "The", "'s", "<|endoftext|>"]
 
 
 def encoded(scheme: Encoding, texts: list[str]) -> list[list[int]]:

@@ -36,7 +36,8 @@ def test_signals_match_plain_python(spark):
     generator = random.Random(1)
     repetitive = [" ".join(generator.choices("ab", k=size)) for size in range(0, 60, 2)]
     texts = [*ODD_TEXTS, *repetitive, "a " * 8, "a " * 9, "#*$%&|<>@", prose(1, 40_000) + "\n" + prose(1, 27)]
-    found = {row["doc_id"]: [row[name] for name in SIGNALS] for row in records(measure(documents(spark, enumerate(texts))))}
+    rows = records(measure(documents(spark, enumerate(texts))))
+    found = {row["doc_id"]: [row[name] for name in SIGNALS] for row in rows}
     assert found == {doc_id: plain_signals(text) for doc_id, text in enumerate(texts)}
 
 

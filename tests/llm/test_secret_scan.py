@@ -22,11 +22,11 @@ HEX = "0123456789abcdef" * 2
 LEAKS = [
     f'😀 é ToKen = "{HEX}" and AKIA{"A1" * 8} and AKIA{"A" * 15} {HEX[:23]}',
     "token:token:abcdefg password=12345 passwd=123456 API_KEY' : 'a+b/c.d' apikey=secret=abcdef",
-    "toKen=abcdefgh toKen=abcdefgh ſecret=abcdefgh".replace("K", "K", 1),
+    "to\N{KELVIN SIGN}en=abcdefgh toKen=abcdefgh ſecret=abcdefgh",
     f"ghp_{'x' * 36} xoxb-{'1' * 12} sk_live_{'z' * 20} AIza{'y' * 35} eyJ{'g' * 9}.eyJ{'h' * 9}.{'i' * 9}",
     f"Authorization: Bearer {'q' * 24} db://user:p4ss@host:5432/x http://host:80/a@b",
     "-----BEGIN TEST PRIVATE KEY-----\nbm90IGEga2V5\n-----END TEST PRIVATE KEY----- after",
-    f"secret={HEX} ﻿ " * 3000,
+    f"secret={HEX} \ufeff " * 3000,
 ]
 
 
@@ -103,16 +103,16 @@ def test_the_sample(spark, sample_dir):
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
-    rows = [(0, None), (1, "clean  text"), (2, f'😀 token="x{HEX}.{HEX}y"﻿!'), (3, HEX), (None, LEAKS[-1])]
+    rows = [(0, None), (1, "clean  text"), (2, f'😀 token="x{HEX}.{HEX}y"\ufeff!'), (3, HEX), (None, LEAKS[-1])]
     table = documents(spark, rows, ["wide", "spans"]).selectExpr("*", "-1L AS n_chars")
     redacted = redact_secrets(table)
     assert redacted.dtypes == table.dtypes
     assert {row["doc_id"]: (row["text"], row["n_chars"]) for row in records(redacted)} == {
         0: (None, -1),
         1: ("clean  text", -1),
-        2: ('😀 token="[REDACTED]"﻿!', 22),
+        2: ('😀 token="[REDACTED]"\ufeff!', 22),
         3: ("[REDACTED]", 10),
-        None: ("secret=[REDACTED] ﻿ " * 3000, 60_000),
+        None: ("secret=[REDACTED] \ufeff " * 3000, 60_000),
     }
 
 

@@ -59,8 +59,9 @@ def test_the_sample_comes_back(spark, sample_dir, plain_ids, tmp_path):
 def test_odd_rows_in_many_shards(spark, configure, plain_ids, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    rows = [(None, "no id"), (-(2**63), "least"), *enumerate([*ODD_TEXTS, prose(1, 9000)]), (99, "twice"), (99, "twice")]
-    write_token_files(documents(spark, rows[::-1], ["start", "file"]), str(tmp_path), Encoding.standard(), shard_tokens=9)
+    rows = [(None, "no id"), (-(2**63), "least"), *enumerate([*ODD_TEXTS, prose(1, 9000)]), *[(99, "twice")] * 2]
+    table = documents(spark, rows[::-1], ["start", "file"])
+    write_token_files(table, str(tmp_path), Encoding.standard(), shard_tokens=9)
     (tmp_path / "shard-000000-0000-lost.tok").write_bytes(b"left by an attempt that failed")
     found, start = sorted(records(read_token_files(spark, str(tmp_path))), key=lambda row: row["start"]), 0
     for row, (doc_id, text) in zip(found, rows, strict=True):
