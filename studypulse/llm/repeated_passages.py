@@ -6,12 +6,14 @@ size of the corpus. A task sends each distinct window of a batch once, which kee
 third of the documents share from swamping its bucket. The repeated windows then return to their
 documents and merge into maximal intervals.
 
-Windows cross the shuffles as parcels of packed records, at half the bytes of one row each.
+Windows cross the shuffles as parcels of packed records, one per batch and bucket, at about ten bytes
+each. With very many buckets the parcels shrink, at worst to one row per window.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -26,7 +28,7 @@ from studypulse.llm.corpus import SPACES, boxed, boxed_id, boxed_text, read_tabl
 from studypulse.llm.words import Words
 from studypulse.llm.workers import map_batches, map_groups
 from studypulse.operators.bounded import totals
-from studypulse.operators.skew import balanced_pieces
+from studypulse.session import shuffle_partitions
 
 WINDOW_WORDS = 35
 
@@ -73,21 +75,27 @@ def _with_cuts(documents: DataFrame, window: int) -> DataFrame:
     size = totals(
         texts_of(documents), rows=F.count("*"), ids=F.count_distinct("doc_id"), bytes=F.sum(F.octet_length("text"))
     )
-    n_buckets = max(balanced_pieces(documents.sparkSession), math.ceil((size["bytes"] or 0) / _BUCKET_TEXT_BYTES))
     # Ids pack better than hashes, but can serve only if they tell all rows apart.
     address = boxed_id() if size["ids"] == size["rows"] else F.xxhash64(boxed_id(), boxed_text())
     rows = boxed(documents).withColumn("address", address)
-    intervals = _repeated_intervals(rows.select("address", boxed_text().alias("text")), window, n_buckets)
+    intervals = _repeated_intervals(rows.select("address", boxed_text().alias("text")), window, size["bytes"] or 1)
     removed = F.coalesce("removed", F.array().cast(_INTERVALS))
     marked = rows.join(stored(intervals, "intervals"), "address", "left").withColumn("removed", removed)
     cut = F.arrow_udf(_cut, "n_words long, n_removed long, text string")
     return marked.withColumn("cut", cut(boxed_text(), "removed"))
 
 
-def _repeated_intervals(texts: DataFrame, window: int, n_buckets: int) -> DataFrame:
-    sent = map_batches(texts, partial(_send_windows, window, n_buckets), "bucket long, settled boolean, parcel binary")
-    marks = map_groups(sent, ["bucket"], partial(_count_windows, n_buckets), "bucket long, parcel binary")
-    return map_groups(marks, ["bucket"], partial(_merge_marks, window), f"address long, removed {_INTERVALS}")
+def _repeated_intervals(texts: DataFrame, window: int, n_bytes: int) -> DataFrame:
+    """Buckets are equally large, so they are dealt out in turn; hashing would need many more for an even load."""
+    n_partitions = shuffle_partitions(texts.sparkSession)
+    n_buckets = n_partitions * math.ceil(n_bytes / _BUCKET_TEXT_BYTES / n_partitions)
+
+    def by_bucket(parcels: DataFrame, function: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+        return map_groups(parcels.repartitionById(n_partitions, "bucket"), ["bucket"], function, schema)
+
+    sent = map_batches(texts, partial(_send_windows, window, n_buckets), "bucket int, settled boolean, parcel binary")
+    marks = by_bucket(sent, partial(_count_windows, n_buckets), "bucket int, parcel binary")
+    return by_bucket(marks, partial(_merge_marks, window), f"address long, removed {_INTERVALS}")
 
 
 def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
@@ -157,7 +165,7 @@ def _parcels(records: np.ndarray, keys: np.ndarray, n_buckets: int) -> dict:
     rows = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     firsts = np.flatnonzero(opens_run(buckets[order]))
     parcels = [rows[first:end].T.tobytes() for first, end in pairwise([*firsts, len(rows)])]
-    return {"bucket": buckets[order[firsts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
+    return {"bucket": buckets[order[firsts]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
 
 
 def _unpacked(parcels: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
