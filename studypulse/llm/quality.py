@@ -47,6 +47,7 @@ RULES = (
     Rule("letters", "n_letters < 0.7 * word_chars", "n_letters > 0.9 * word_chars"),
     Rule("real_words", "n_letterless_words > 0.2 * n_words", "n_letterless_words < 0.05 * n_words"),
     Rule("capitals", "n_capitals > 0.5 * n_letters", "n_capitals < 0.15 * n_letters"),
+    Rule("shouting", "n_exclamations > 0.3 * n_words", "n_exclamations < 0.05 * n_words"),
     Rule("passages", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
     Rule("lines", "n_dup_lines > 0.4 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     Rule("stutter", "n_doubled_words > 0.25 * n_words", "n_doubled_words < 0.05 * n_words"),
@@ -84,6 +85,7 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(spaced, F.lit(_SYMBOL)),
         "n_letters": word_chars - F.regexp_count(spaced, F.lit(_NON_LETTER)),
         "n_capitals": F.regexp_count(spaced, F.lit(_CAPITAL)),
+        "n_exclamations": F.regexp_count(spaced, F.lit("!")),
         "n_letterless_words": F.regexp_count(spaced, F.lit(_LETTERLESS_WORD)),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
