@@ -21,10 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def usable_text(name: str) -> Column:
+    """A column as the operators read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with the empty text for null."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    """Only ``doc_id`` and the usable ``text``."""
+    return documents.select(F.col("doc_id").cast("long"), usable_text("text").alias("text"))
 
 
 def boxed(documents: DataFrame) -> DataFrame:
@@ -38,8 +42,8 @@ def boxed_id() -> Column:
 
 
 def boxed_text() -> Column:
-    """The text of a boxed row, empty for null."""
-    return F.coalesce(F.col("document.text").cast("string"), F.lit(""))
+    """The usable text of a boxed row."""
+    return usable_text("document.text")
 
 
 def unboxed(rows: DataFrame, text: Column | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -13,8 +13,12 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
+# Eight digits are out of range already, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HUMP = re.compile(r"_|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_NAME_WORD = re.compile(r"\b([a-z]+)\d{0,2}\b")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
 
 # Elements by their part in HTML.
@@ -44,10 +48,10 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookiebar cookies copyright disqus foot footer gdpr login mainmenu masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar topnav widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-social" say nothing about the element's own part.
@@ -77,10 +81,10 @@ class Block:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
     """An element's step, and whether it is furniture or a suspect."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, ids = values.get("class", "").split(), values.get("id", "").split()
     classes = [name for name in classes if not name.startswith(_MODIFIERS)]
-    words = set(re.findall("[a-z0-9]+", " ".join(classes + ids)))
+    words = set(_NAME_WORD.findall(_HUMP.sub(" ", " ".join(classes + ids)).lower()))
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
     heads_page = (tag == "header" or "header" in words) and not in_article and words.isdisjoint(_ARTICLE_WORDS)
     has_other_part = tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES
@@ -115,13 +119,13 @@ class Outline:
         self.blocks: list[Block] = []
         # Each open tag with the element that takes its text, and whether that text is left out.
         self._open: list[tuple[str, Element, bool]] = [("body", self.elements[0], False)]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
-        for text, slash, tag, attributes in _tokens(html):
+        for text, slash, tag, attributes in _tokens(_LONG_NUMBER.sub(r"&#\1", html)):
             if text and not self._open[-1][2]:
                 self._parts.append(unescape(text))
-                self._link_chars += len(text.strip()) if self._open_tags.get("a") else 0
+                self._link_chars += len(text.strip()) if self._depths["a"] else 0
             if tag == "br":
                 self._parts.append(" ")
             elif slash:
@@ -140,21 +144,20 @@ class Outline:
             return
         _, element, is_muted = self._open[-1]
         if is_block:
-            step, is_furniture, is_suspect = _describe(tag, attributes, bool(self._open_tags.get("article")))
+            step, is_furniture, is_suspect = _describe(tag, attributes, bool(self._depths["article"]))
             element = Element(tag, step, element, is_furniture, is_suspect)
             self.elements.append(element)
         elif tag != "a" or "class" in attributes:
             _, is_furniture, is_suspect = _describe(tag, attributes, True)
-            in_code = self._open_tags.get("pre") or self._open_tags.get("code")
+            in_code = self._depths["pre"] or self._depths["code"]
             is_muted = is_muted or is_furniture or (is_suspect and not in_code)
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, element, is_muted))
-        self._open_tags[tag] += 1
 
     def _end_sibling(self, siblings: tuple[str, ...], parents: tuple[str, ...]) -> None:
-        if any(map(self._open_tags.get, siblings)):
-            nearest = next(tag for tag, _, _ in reversed(self._open) if tag in siblings or tag in parents)
-            if nearest in siblings:
-                self._end(nearest)
+        depth = max((depths[-1] for tag in siblings + parents if (depths := self._depths[tag])), default=0)
+        if (nearest := self._open[depth][0]) in siblings:
+            self._end(nearest)
 
     def _end(self, tag: str) -> None:
         """End the innermost open element of this kind, and all inside it."""
@@ -162,11 +165,11 @@ class Outline:
             self._end_block()
             if tag in HEADINGS and self._open[-1][1].tag in HEADINGS:
                 tag = self._open[-1][1].tag
-        while self._open_tags.get(tag):
+        while self._depths[tag]:
             if tag not in _BLOCKS and self._open[-1][0] in _BLOCKS:
                 self._end_block()
             ended = self._open.pop()[0]
-            self._open_tags[ended] -= 1
+            self._depths[ended].pop()
             if ended == tag:
                 return
 

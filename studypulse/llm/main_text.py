@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.llm.corpus import read_table, spread_join, stored
-from studypulse.llm.html_outline import HEADINGS, Element, Outline
+from studypulse.llm.corpus import read_table, spread_join, stored, usable_text
+from studypulse.llm.html_outline import HEADINGS, Block, Element, Outline
 from studypulse.llm.workers import map_batches
 from studypulse.operators.ranking import top_per_group
 
@@ -26,9 +27,13 @@ _MIN_SHARE = 0.1
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 # Elements that arrange an article's text rather than contain an article.
-_TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure header hgroup li ol p pre ul".split())
-_TABLE_TAGS = frozenset("table tbody tfoot thead tr".split())
+_TEXT_TAGS = HEADINGS | frozenset(
+    "blockquote dd dl dt figcaption figure header hgroup li ol p pre table tbody tfoot thead tr ul".split()
+)
 _MENU_LINK_SHARE = 0.7
+# The container of the first paragraph of some length after the headline counts several times over.
+_OPENING_CHARS = 60
+_OPENING_WEIGHT = 3
 
 
 class Page:
@@ -39,13 +44,7 @@ class Page:
         furniture = _furniture(outline)
         self._elements = [element for element in outline.elements if element not in furniture]
         self._blocks = [block for block in outline.blocks if block.element not in furniture]
-        # Prose counts in full for the container that holds it, and by half for each container further out.
-        self._scores: Counter[Element] = Counter()
-        for block in self._blocks:
-            self._scores[block.element] += len(block.text) - block.link_chars
-        for element in reversed(self._elements[1:]):
-            passes_all = element.tag in _TEXT_TAGS or element.tag in _TABLE_TAGS
-            self._scores[element.parent] += self._scores[element] * (1 if passes_all else 0.5)
+        self._scores = _container_scores(self._elements, self._blocks)
 
     def best_path(self) -> list[str] | None:
         """The steps from the body to the best container; None if there is no prose."""
@@ -78,7 +77,7 @@ class Page:
         return max(filter(self._scores.get, elements), key=self._scores.get, default=None)
 
     def _best_container(self) -> Element | None:
-        best = around = self._best_of([element for element in self._elements if element.tag not in _TEXT_TAGS])
+        best = around = self._best_of(self._elements)
         while around is not None and around.tag != "article":
             around = around.parent
         return around or best
@@ -92,6 +91,28 @@ class Page:
         return self._best_of([element for element, matched in steps_matched.items() if matched == len(path)])
 
 
+def _container_scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+    """Prose counts in full for the container that holds it, and by half for each container further out."""
+    after_headline = dropwhile(lambda block: block.element.tag != "h1", blocks)
+    paragraphs = (block for block in after_headline if block.element.tag not in HEADINGS)
+    opening = next((block.element for block in paragraphs if len(block.text) >= _OPENING_CHARS), None)
+    prose, n_blocks, scores = Counter(), Counter(), {}
+    for block in blocks:
+        prose[block.element] += len(block.text) - block.link_chars
+        n_blocks[block.element] += 1
+    with_own_text = set(n_blocks)
+    for element in reversed(elements):
+        wraps_paragraph = element.step == "div" and n_blocks[element] == 1 and element not in with_own_text
+        is_container = element.tag not in _TEXT_TAGS and not wraps_paragraph
+        if is_container:
+            scores[element] = prose[element] * (_OPENING_WEIGHT if element is opening else 1)
+        elif element is opening:
+            opening = element.parent
+        prose[element.parent] += prose[element] / 2 if is_container else prose[element]
+        n_blocks[element.parent] += n_blocks[element]
+    return scores
+
+
 def _furniture(outline: Outline) -> set[Element]:
     """Menus, sidebars and the like, with all inside them. A suspect that wraps the page's substance is spared."""
     chars, link_chars, prose = Counter(), Counter(), Counter()
@@ -119,7 +140,7 @@ def _furniture(outline: Outline) -> set[Element]:
 def _with_hosts(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
-    return pages.select(F.col("page_id").cast("long"), url, F.col("html").cast("string"), host.alias("host"))
+    return pages.select(F.col("page_id").cast("long"), url, usable_text("html").alias("html"), host.alias("host"))
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><aside>{NOISE}</aside>",
     "classes": f'<div class="cookie-notice">{NOISE}</div><div id=content>{BODY}</div><div id="footer">{NOISE}</div>',
     "comments": f'<main><div>{BODY}</div><section class="comments"><article><p>{NOISE}</article></section></main>',
+    "unnamed comments": f"<div class=k>{BODY}</div><div class=q><p>{NOISE}</div>",
+    "camel case": f'<div>{BODY}<div class="userComments">{NOISE}</div><div ID="ad2">Buy</div></div>',
+    "wrapped paragraphs": f"<div><h1>Title</h1><div><p>{FIRST}</div><div><p>{SECOND}</div></div>",
     "wrapper": f'<form><div class="page sidebar-left"><div class=x>{BODY}</div><div>{MENU}</div></div></form>',
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Small print</table>",
     "headline outside": f"<div class=a><h1>Title</h1></div><div class=b><p>{FIRST}<p>{SECOND}</div><div>Bye</div>",
@@ -51,6 +54,7 @@ def test_common_layouts(layout):
         ("<p> a\n\t<b>b</b>c&nbsp;&#x41;&lt;i&gt;&amp;lt;<br>d <a href=x>e</a>", "a bc A<i>&lt; d e"),
         ("<div>a<p>b</p>c<ul><li>d<li>e</ul><p>b</div>", "a\n\nb\n\nc\n\nd\n\ne\n\nb"),
         ("<p>kept<script>never closed <p>lost", "kept"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless numbers"),
         ("</div></p>text<b <", "text"),
     ],
 )

@@ -50,3 +50,9 @@ def test_quantiles_are_exact_on_their_bounds(spark):
 
 def test_no_documents(spark):
     assert length_histogram(documents(spark, []), Encoding.standard()).collect() == []
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, plain_ids):
+    corrupted = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")  # made up for the test
+    histogram = length_histogram(corrupted, Encoding.standard(end_id=None))
+    assert histogram.first()["n_tokens"] == len(plain_ids("a\ufffdb"))
