@@ -22,7 +22,7 @@ from studypulse.session import side_by_side
 from studypulse.sources.inputs import Inputs
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import child_names, is_complete, read_text, work_folder, write_text
-from studypulse.storage.slices import PARQUET, FileFormat
+from studypulse.storage.slices import PARQUET
 
 DEFAULT_RUN_TIMES = (datetime(2025, 1, 1, 3, 30), DEFAULT_RUN_TIME, DEFAULT_RUN_TIME)
 _STAMP_FOLDER = "run_stamp="
@@ -31,7 +31,6 @@ _STAMP_FOLDER = "run_stamp="
 _ASIDE = "erasure"
 _IN_FLUX, _COPIED, _EMPTIED = "in flux", "copied", "emptied"
 _NO_OUTPUT = "student_id bigint, destination string"
-_UNFINISHED = FileFormat("parquet", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
 
 
 @dataclass(frozen=True)
@@ -90,10 +89,13 @@ class RunHistory:
     def erase(self, students: DataFrame) -> None:
         """Remove all rows of these ``student_id`` values. Outputs that hold none of them are not rewritten.
 
-        The other rows are first copied aside, so that ``finish_erasure`` can carry on after a stop. What
-        is left of a run that never finished is emptied, since nobody reads it.
+        The other rows are first copied aside, so that ``finish_erasure`` can carry on after a stop.
+        Half-written files cannot be vouched for, so a run that never finished must be recorded again first.
         """
         self.finish_erasure()
+        folders = [self._folder(out, stamp) for out in OUTPUTS for stamp in self._stamps_in(f"{self.path}/{out}")]
+        if unfinished := [folder for folder in folders if not is_complete(self.spark, folder)]:
+            raise RuntimeError(f"Nothing was erased, because these runs never finished: {', '.join(unfinished)}")
         side_by_side(self.spark, *[partial(self._erase_from, output, students) for output in OUTPUTS])
 
     def finish_erasure(self) -> None:
@@ -105,9 +107,6 @@ class RunHistory:
     def _erase_from(self, output: str, students: DataFrame) -> None:
         for stamp in self._stamps_in(f"{self.path}/{output}"):
             folder, aside = self._folder(output, stamp), self._folder(f"{_ASIDE}/{output}", stamp)
-            if not is_complete(self.spark, folder):
-                _UNFINISHED.write(no_rows(self.spark, _NO_OUTPUT), folder, ["destination"])
-                continue
             rows = self._rows_in(folder)
             if rows is None or rows.select("student_id").distinct().join(students, "student_id").isEmpty():
                 continue
