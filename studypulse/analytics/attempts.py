@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypulse.functions.measures import is_completed, on_scale
+from studypulse.incremental.upsert import attempt_table
 from studypulse.operators.ranking import first_per_group, last_per_group
 from studypulse.operators.timeline import scan_groups, total_before
 from studypulse.plans.enrollments import select_scorable
 from studypulse.plans.extracts import scaled_scores, score_rows
 from studypulse.sources.inputs import Inputs
 from studypulse.sources.schemas import ATTEMPT
+from studypulse.sources.warehouse import Warehouse
 
 # The order of attempts in time; the ids settle ties.
 CHRONOLOGY = ("date_completed", *ATTEMPT)
 STUDENT_AND_TEST = ("student_id", "activity_name")
+_FINISH = ("enrollment_id", "date_completed", "status")
 
 
 def latest_states(activities: DataFrame, *columns: str) -> DataFrame:
@@ -26,7 +29,22 @@ def latest_states(activities: DataFrame, *columns: str) -> DataFrame:
 
 def completions(activities: DataFrame, *columns: str) -> DataFrame:
     """The attempts whose latest state is completed, dated and tied to an enrollment, with ``columns``."""
-    states = latest_states(activities, "enrollment_id", "date_completed", "status", *columns)
+    return _finished(latest_states(activities, *_FINISH, *columns))
+
+
+def read_completions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The ``completions`` of a folder of tables.
+
+    If the ``merge`` command keeps the current attempts in ``<folder>/attempts``, they are read from
+    there as of its last load, which spares sorting and shuffling all activities.
+    """
+    merged = attempt_table(spark, f"{folder}/attempts")
+    if merged.version() is None:
+        return completions(Warehouse.open(spark, folder)["activities"], *columns)
+    return _finished(merged.read().select(*ATTEMPT, *_FINISH, *columns))
+
+
+def _finished(states: DataFrame) -> DataFrame:
     return states.where(is_completed()).dropna(subset=["enrollment_id", "date_completed"]).drop("status")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import CHRONOLOGY, completions, latest_states
+from studypulse.analytics.attempts import CHRONOLOGY, latest_states, read_completions
 from studypulse.functions.measures import ANSWERED, CORRECT, ELAPSED, is_completed, is_graded
 from studypulse.operators.graph import page_rank
 from studypulse.operators.quantiles import exact_median
@@ -58,7 +58,7 @@ def activity_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that learners really take: which activity follows which, and how often."""
-    return count_transitions(completions(Warehouse.open(spark, data_dir)["activities"], "activity_name"))
+    return count_transitions(read_completions(spark, data_dir, "activity_name"))
 
 
 def activity_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import completions
+from studypulse.analytics.attempts import read_completions
 from studypulse.functions.dates import day_of, start_of
 from studypulse.functions.measures import is_completed
 from studypulse.sources.warehouse import Warehouse
@@ -97,7 +97,7 @@ def summarise_streaks(days: DataFrame, enrollments: DataFrame) -> DataFrame:
 def weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free weekly series of completions and active enrollments for every product."""
     warehouse = Warehouse.open(spark, data_dir)
-    return weekly_series(completions(warehouse["activities"]), warehouse["enrollments"], warehouse["products"])
+    return weekly_series(read_completions(spark, data_dir), warehouse["enrollments"], warehouse["products"])
 
 
 def intake_retention(spark: SparkSession, data_dir: str) -> DataFrame:

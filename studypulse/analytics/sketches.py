@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import completions
+from studypulse.analytics.attempts import read_completions
 from studypulse.functions.dates import day_of, start_of
 from studypulse.functions.measures import ELAPSED, is_completed
 from studypulse.sources.warehouse import Warehouse
@@ -95,7 +95,7 @@ def approx_trailing_active(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pacing norms: the approximate median and tail of the time spent on each activity."""
-    return time_quantiles(completions(Warehouse.open(spark, data_dir)["activities"], "activity_name", ELAPSED))
+    return time_quantiles(read_completions(spark, data_dir, "activity_name", ELAPSED))
 
 
 def approx_heavy_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import CHRONOLOGY, clean_scores, completions
+from studypulse.analytics.attempts import CHRONOLOGY, clean_scores, read_completions
 from studypulse.functions.measures import ANSWERED
 from studypulse.operators.timeline import latest_before, scan_groups
 from studypulse.sources.inputs import Inputs
@@ -65,11 +65,11 @@ def measure_study_between(work: DataFrame, scores: DataFrame) -> DataFrame:
 def score_at_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed activity with the learner's most recent test score at that moment."""
     inputs = Inputs.open(spark, data_dir)
-    return attach_prior_score(completions(inputs.warehouse["activities"]), clean_scores(inputs))
+    return attach_prior_score(read_completions(spark, data_dir), clean_scores(inputs))
 
 
 def study_between_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much work lies between one scored test and the next, beside the change in score."""
     inputs = Inputs.open(spark, data_dir)
-    work = completions(inputs.warehouse["activities"], "activity_type", ANSWERED)
+    work = read_completions(spark, data_dir, "activity_type", ANSWERED)
     return measure_study_between(work, clean_scores(inputs))

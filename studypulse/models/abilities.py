@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import clean_scores, completions, first_sittings
+from studypulse.analytics.attempts import clean_scores, first_sittings, read_completions
 from studypulse.functions.measures import ANSWERED, CORRECT, is_graded
 from studypulse.operators.bounded import totals
 from studypulse.operators.two_way import LINEAR, LOGISTIC, fit_two_way
 from studypulse.sources.inputs import Inputs
-from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import materialize
 
 
@@ -58,5 +57,4 @@ def adjusted_student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard each quiz, drill and test is, net of how strong the learners who chose it were."""
-    activities = Warehouse.open(spark, data_dir)["activities"]
-    return calibrate_activities(completions(activities, "activity_name", ANSWERED, CORRECT))
+    return calibrate_activities(read_completions(spark, data_dir, "activity_name", ANSWERED, CORRECT))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import completions
+from studypulse.analytics.attempts import read_completions
 from studypulse.functions.measures import ANSWERED, CORRECT, ELAPSED, is_graded
 from studypulse.operators.bounded import totals
 from studypulse.operators.skew import find_hot_keys, salted_join
 from studypulse.sources.schemas import ATTEMPT
-from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import materialize
 
 # A norm counts as if this many perfectly usual attempts had been added, so that thin evidence moves it little.
@@ -83,5 +82,5 @@ def flag_attempts(scored: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def suspicious_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts that are far faster or more accurate than both the activity and the learner suggest."""
-    work = completions(Warehouse.open(spark, data_dir)["activities"], "activity_name", ANSWERED, CORRECT, ELAPSED)
+    work = read_completions(spark, data_dir, "activity_name", ANSWERED, CORRECT, ELAPSED)
     return flag_attempts(score_surprise(measure_attempts(work)))

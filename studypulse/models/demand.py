@@ -9,9 +9,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import completions
+from studypulse.analytics.attempts import read_completions
 from studypulse.functions.dates import day_of
-from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import materialize
 
 DEFAULT_FIRST_WEEK = date(2025, 1, 6)
@@ -69,4 +68,4 @@ def forecast_demand(work: DataFrame, first_week: date, horizon: int = 12) -> Dat
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str, first_week: date = DEFAULT_FIRST_WEEK) -> DataFrame:
     """Twelve weeks of completions per activity type, forecast only from what was completed before them."""
-    return forecast_demand(completions(Warehouse.open(spark, data_dir)["activities"], "activity_type"), first_week)
+    return forecast_demand(read_completions(spark, data_dir, "activity_type"), first_week)

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypulse.analytics.attempts import completions
-from studypulse.sources.warehouse import Warehouse
+from studypulse.analytics.attempts import read_completions
 from studypulse.storage.folders import materialize
 
 ACTIVITY_TYPES = ("lesson", "assessment", "practice", "event")
@@ -40,4 +39,4 @@ def assign_segments(shares: DataFrame, n_segments: int = 4, n_starts: int = 2) -
 
 def study_style_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four styles of study, learned from each enrollment's mix of lessons, tests, practice and events."""
-    return assign_segments(work_shares(completions(Warehouse.open(spark, data_dir)["activities"], "activity_type")))
+    return assign_segments(work_shares(read_completions(spark, data_dir, "activity_type")))

@@ -65,10 +65,8 @@ class Cohort:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Cohort:
-        """The cohort of a folder of Parquet tables, all of which must have their declared columns."""
-        inputs = Inputs.open(spark, data_dir)
-        inputs.verify(spark)
-        return cls.select(inputs)
+        """The cohort of a folder of Parquet tables."""
+        return cls.select(Inputs.open(spark, data_dir))
 
     @classmethod
     def select_with_work(cls, spark: SparkSession, inputs: Inputs) -> tuple[Cohort, Warehouse]:
@@ -78,7 +76,7 @@ class Cohort:
             cohort = cls.select(inputs)
             return cohort, cohort.stored_work()["activities"]
 
-        inputs.verify(spark)
+        inputs.verify()
         (cohort, work), _ = side_by_side(spark, select, lambda: inputs.warehouse.hot_keys)
         return cohort, inputs.warehouse.narrowed(work)
 

@@ -46,8 +46,9 @@ class ControlSheet:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
             pinned = pin(self._open(table).orderBy("row_no"))
-            self._is_small &= pinned is not None
-            self._tables.setdefault(table, materialize(self._open(table), table) if pinned is None else pinned)
+            if pinned is None:
+                self._is_small, pinned = False, materialize(self._open(table), table)
+            self._tables.setdefault(table, pinned)
         return self._tables[table]
 
     def verify(self) -> None:

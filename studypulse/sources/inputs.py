@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from studypulse.rules import DEFAULT_RULES, Rules
 from studypulse.session import side_by_side
 from studypulse.sources.control_sheet import ControlSheet
-from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
+from studypulse.sources.schemas import WAREHOUSE_SCHEMAS, SchemaMismatch
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import exists
 
@@ -25,13 +28,26 @@ class Inputs:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Inputs:
-        """Inputs that all lie in one folder of Parquet tables. Without ``rules``, those of the folder apply."""
-        return cls(Warehouse.open(spark, folder), ControlSheet.open(spark, folder), rules or read_rules(spark, folder))
-
-    def verify(self, spark: SparkSession) -> None:
+        """Inputs that all lie in one folder of Parquet tables. Without ``rules``, those of the folder apply.
+
+        Checking a table's columns takes a small job, so all are opened side by side. One that is missing
+        or mismatched fails when it is used.
+        """
+        warehouse, sheet = Warehouse.open(spark, folder), ControlSheet.open(spark, folder)
+        steps = [partial(warehouse.__getitem__, name) for name in WAREHOUSE_SCHEMAS]
+        steps += [lambda: sheet["product_lists"], lambda: sheet["lesson_lists"], lambda: sheet.window]
+        side_by_side(spark, *[partial(_attempt, step) for step in reversed(steps)])
+        return cls(warehouse, sheet, rules or read_rules(spark, folder))
+
+    def verify(self) -> None:
         """Open every warehouse and control table now, so that a missing or mismatched one fails before any write."""
-        tables = [partial(self.warehouse.__getitem__, name) for name in WAREHOUSE_SCHEMAS]
-        side_by_side(spark, *tables, self.sheet.verify)
+        self.warehouse.open_all()
+        self.sheet.verify()
+
+
+def _attempt(step: Callable[[], object]) -> None:
+    with suppress(AnalysisException, SchemaMismatch):
+        step()
 
 
 def read_rules(spark: SparkSession, folder: str) -> Rules:

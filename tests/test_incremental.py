@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from studypulse import Cohort, ReportLayout, Warehouse
+from studypulse.analytics.attempts import read_completions
 from studypulse.incremental.changes import progress_metrics, report_changes
 from studypulse.incremental.report_refresh import StoredReport, report_incremental_refresh
 from studypulse.incremental.upsert import attempt_table, merge_load
@@ -88,10 +89,11 @@ def test_a_stopped_upsert_is_invisible_and_a_replayed_one_harmless(spark, tmp_pa
 
 
 def test_loads_in_any_order_leave_the_current_attempts(spark, awkward_dir, tmp_path):
-    activities, table = Warehouse.open(spark, awkward_dir)["activities"], attempt_table(spark, str(tmp_path))
+    activities, table = Warehouse.open(spark, awkward_dir)["activities"], attempt_table(spark, f"{tmp_path}/attempts")
     for part in (2, 0, 1, 0):
         merge_load(table, activities.where(f"dayofyear(loaded_at) % 3 = {part}"))
     assert_same_rows(table.read(), defined(awkward_dir, "current_attempts"))
+    assert_same_rows(*[read_completions(spark, folder, "activity_name") for folder in (str(tmp_path), awkward_dir)])
 
 
 def test_an_old_or_replayed_load_writes_no_rows(spark, school, tmp_path):

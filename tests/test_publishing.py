@@ -181,7 +181,7 @@ def test_a_renamed_column_stops_every_writer_before_it_touches_anything(spark, s
     for writer in writers:
         writer(spark, folder, str(output))
     published = set(output.rglob("*"))
-    for table, column in [("persons", "email"), ("legacy_scores", "score_value"), ("lesson_lists", "category")]:
+    for table, column in [("persons", "email"), ("activities", "total_items"), ("lesson_lists", "category")]:
         path = f"{school.write(tmp_path / table)}/{table}.parquet"
         pq.write_table(pq.read_table(path).rename_columns({column: "renamed"}), path)
         for writer in writers:
