@@ -70,15 +70,10 @@ class Cohort:
 
     @classmethod
     def select_with_work(cls, spark: SparkSession, inputs: Inputs) -> tuple[Cohort, Warehouse]:
-        """Verify the inputs; then select the cohort and store its work while the hot keys are looked for."""
-
-        def select() -> tuple[Cohort, DataFrame]:
-            cohort = cls.select(inputs)
-            return cohort, cohort.stored_work()["activities"]
-
+        """Verify the inputs, select the cohort while the hot keys are looked for, and add its ``stored_work``."""
         inputs.verify()
-        (cohort, work), _ = side_by_side(spark, select, lambda: inputs.warehouse.hot_keys)
-        return cohort, inputs.warehouse.narrowed(work)
+        cohort, _ = side_by_side(spark, lambda: cls.select(inputs), lambda: inputs.warehouse.hot_keys)
+        return cohort, cohort.stored_work()
 
     @property
     def spark(self) -> SparkSession:
@@ -113,13 +108,15 @@ class Cohort:
 
         One scan of the activities then serves all parts of the report, and any number of run times.
         """
-        completed = completed_activities(self.warehouse).select(*REPORTED_COLUMNS)
-        ids = self.scorable.select("enrollment_id")
-        if are_few_keys(ids.count()):
-            own = completed.join(F.broadcast(ids), "enrollment_id", "left_semi")
-        else:
-            own = self.warehouse.join_enrollments(completed, ids, "left_semi")
-        return self.warehouse.narrowed(materialize(own, "work"))
+
+        def store() -> DataFrame:
+            completed = completed_activities(self.warehouse).select(*REPORTED_COLUMNS)
+            ids = self.scorable.select("enrollment_id")
+            if are_few_keys(ids.count()):
+                return materialize(completed.join(F.broadcast(ids), "enrollment_id", "left_semi"), "work")
+            return materialize(self.warehouse.join_enrollments(completed, ids, "left_semi"), "work")
+
+        return self.warehouse.narrowed(store)
 
     def memberships(self) -> DataFrame:
         """Each enrollment once per product family (``cohort_part``) and grant of access."""

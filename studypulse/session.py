@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,6 +55,17 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, earlier)
 
 
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """The action as a function that runs it at the first call; other threads that call wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's small stages do not leave the cluster idle.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.dates import moment
 from studypulse.operators.skew import HotKeys, find_hot_keys_of_each, salted_join
+from studypulse.session import once
 from studypulse.sources.readers import TableReader, parquet_reader
 from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
 
@@ -64,9 +65,24 @@ class Warehouse:
         whole = None if "activities" in tables else self
         return Warehouse(lambda name: tables[name] if name in tables else self[name], whole)
 
-    def narrowed(self, activities: DataFrame) -> Warehouse:
-        """This warehouse with some of its activities. They are searched for hot keys only if the whole was not."""
-        return Warehouse(self.replacing(activities=activities).__getitem__, self if self._hot_keys else None)
+    def narrowed(self, make_activities: Callable[[], DataFrame]) -> Warehouse:
+        """This warehouse with some of its activities, which are made when first needed.
+
+        They are searched for hot keys only if the whole has not been.
+        """
+        part, whole = once(make_activities), self if self._hot_keys else None
+        return Warehouse(lambda name: part() if name == "activities" else self[name], whole)
+
+    def for_writing(self) -> Warehouse:
+        """This warehouse, with activities dealt out anew if their files would leave most cores idle in a write.
+
+        One core is left for the small jobs that run beside the write. A large table is never affected.
+        """
+        activities = self["activities"]
+        n_tasks = activities.sparkSession.sparkContext.defaultParallelism - 1
+        if 2 * activities.rdd.getNumPartitions() > n_tasks:
+            return self
+        return Warehouse(lambda name: activities.repartition(n_tasks) if name == "activities" else self[name], self)
 
     def as_of(self, time: datetime) -> Warehouse:
         """The warehouse as it stood once the load of ``time`` had arrived."""

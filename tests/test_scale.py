@@ -19,9 +19,10 @@ from tests.school import write_table
 
 @pytest.fixture(autouse=True)
 def as_if_large(configure, monkeypatch):
-    """No table is small enough to broadcast by itself, and small groups are already cut into chunks."""
+    """No table is small enough to broadcast by itself, and small files and groups are already cut into pieces."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.files.maxPartitionBytes", "256k")
     monkeypatch.setattr(timeline, "MIN_CHUNK_ROWS", 1)
     monkeypatch.setattr(score_trends, "_TESTS_PER_PAGE", 4)
 
