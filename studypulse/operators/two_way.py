@@ -39,20 +39,25 @@ _SIDES = {"learner": 1, "item": -1}
 
 @dataclass(frozen=True)
 class Link:
-    """How the summed effects give the expected outcome, that outcome's variance, and the largest safe step."""
+    """How the summed effects give the expected outcome, and back; its variance; and the largest safe step."""
 
     mean: Callable[[Column], Column]
+    total: Callable[[Column], Column]
     variance: Callable[[Column], Column]
     max_step: float
 
 
-LINEAR = Link(mean=lambda total: total, variance=lambda mean: F.lit(1.0), max_step=math.inf)
-LOGISTIC = Link(mean=lambda total: 1 / (1 + F.exp(-total)), variance=lambda mean: mean * (1 - mean), max_step=1.0)
+LINEAR = Link(lambda total: total, lambda mean: mean, variance=lambda mean: F.lit(1.0), max_step=math.inf)
+# The curvature grows at most by the factor exp(step), so a Newton step up to this length always gains.
+LOGISTIC = Link(
+    lambda total: 1 / (1 + F.exp(-total)),
+    lambda mean: F.log(mean / (1 - mean)),
+    variance=lambda mean: mean * (1 - mean),
+    max_step=1.75,
+)
 
 
-def fit_two_way(
-    cells: DataFrame, link: Link, penalty: float, tolerance: float = 5e-7
-) -> tuple[DataFrame, DataFrame]:
+def fit_two_way(cells: DataFrame, link: Link, penalty: float, tolerance: float = 5e-7) -> tuple[DataFrame, DataFrame]:
     """The tables ``(learner, effect)`` and ``(item, effect)`` that fit the cells best.
 
     A cell has ``learner``, ``item``, a number of ``trials`` and their summed ``outcome``; it is read
@@ -67,7 +72,7 @@ def fit_two_way(
     overlaps, slopes, n_mixes, longest = np.zeros((0, 0)), [], 0, 0.0
     for sweep in itertools.count():
         largest, steepest, products, imbalances = fit.sweep()
-        may_be_done = steepest < 10 * tolerance * penalty or largest < 1e-12
+        may_be_done = steepest < 4 * tolerance * penalty or largest < 1e-12
         if may_be_done and fit.steepest_slope() <= tolerance * penalty:
             return fit.effects("learner"), fit.effects("item")
         slopes.append(steepest)
@@ -111,9 +116,13 @@ class _Fit:
         self._latest = {side: LatestStep(side) for side in _SIDES}
         self._shifts: list[LatestStep] = []
         self.has_groups = False
-        zero, zeros = F.lit(0.0), F.array_repeat(F.lit(0.0), _MEMORY)
-        blank = {"effect": zero, "start": zero, "results": zeros, "steps": zeros, "groups": F.expr("array(0L)")}
-        self._tables = {side: cells.select(side).distinct().withColumns(blank) for side in _SIDES}
+        # Items start from their own mean outcome, drawn a little towards that of no effect.
+        own_mean = (F.sum("outcome") + 4 * link.mean(F.lit(0.0))) / (F.sum("trials") + 4)
+        guesses, zeros = {"learner": F.lit(0.0), "item": link.total(own_mean)}, F.array_repeat(F.lit(0.0), _MEMORY)
+        blank = {"start": F.col("effect"), "results": zeros, "steps": zeros, "groups": F.expr("array(0L)")}
+        self._tables = {
+            side: cells.groupBy(side).agg(guess.alias("effect")).withColumns(blank) for side, guess in guesses.items()
+        }
         self._hot, _ = side_by_side(cells.sparkSession, lambda: find_hot_keys_of_each(cells, *_SIDES), self._store)
 
         mean, trials = link.mean(F.expr("learner_effect + item_effect")), F.col("trials")
@@ -157,10 +166,14 @@ class _Fit:
         return learners.union(items).agg(F.max("slope")).first()[0] or 0.0
 
     def mix(self, weights: np.ndarray, shift: float) -> None:
-        """Start the next sweep from a mix of the recent results, shifted."""
-        mixed = " + ".join(f"{weight:.17e} * results[{age}]" for age, weight in enumerate(weights))
+        """Start the next sweep from a mix of the recent results, shifted.
+
+        The numbers go in as one array. Single literals would be compiled into new code in every sweep.
+        """
         for side, sign in _SIDES.items():
-            effect = F.expr(f"{mixed} + {sign * shift:.17e}")
+            factors = ", ".join(f"{factor:.17e}" for factor in (sign * shift, *weights))
+            terms = f"zip_with(array({factors}), array_prepend(results, 1d), (factor, result) -> factor * result)"
+            effect = F.expr(f"aggregate({terms}, 0d, (total, term) -> total + coalesce(term, 0d))")
             self._tables[side] = self._tables[side].withColumns({"effect": effect, "start": effect})
 
     def find_groups(self) -> None:
