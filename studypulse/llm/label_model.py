@@ -19,7 +19,7 @@ GOOD, ABSTAIN, JUNK = 1, 0, -1
 # What is believed before any vote is seen. It also keeps the two classes from swapping their meaning.
 _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY_ON_GOOD = 0.995
-_PRIOR_ACCURACY_ON_JUNK = 0.4
+_PRIOR_ACCURACY_ON_JUNK = 0.25
 # The belief weighs as much as this many documents plus this share of the corpus.
 _PRIOR_DOCUMENTS = 20
 _PRIOR_SHARE = 0.02
