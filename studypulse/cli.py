@@ -126,6 +126,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = DestinationRoster(spark, args.output, _inputs(spark, args))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
+    job.removes_obsolete = args.remove_obsolete
     job.run(*job.arrivals(args.input, args.files_per_batch), every=args.every)
 
 
@@ -196,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_COHORT_STREAMS, "roster"])
     stream.add_argument("--every", help='keep running at an interval such as "10 minutes"; default: catch up once')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--remove-obsolete", action="store_true", help="remove old table versions that this run wrote")
     query = add("query", _query, folder)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("--output", help="new folder for the result as Parquet")

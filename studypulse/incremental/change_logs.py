@@ -43,7 +43,7 @@ class AppliedChanges:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._tables = {
+        self.tables = {
             log: KeyedTable(spark, f"{folder}/{log}", SCHEMAS[log], keys) for log, keys in CHANGE_KEYS.items()
         }
 
@@ -55,7 +55,7 @@ class AppliedChanges:
         """Take in what the warehouse's logs have gained since the last call, as far as loaded before ``until``."""
 
         def follow(log: str) -> None:
-            load, note = unread_changes(warehouse[log], self._tables[log].note(), until)
+            load, note = unread_changes(warehouse[log], self.tables[log].note(), until)
             self._merge(log, load, note=note)
 
         side_by_side(self._spark, *[partial(follow, log) for log in CHANGE_KEYS])
@@ -64,12 +64,12 @@ class AppliedChanges:
         """The warehouse with the stored changes in force, or those stored before a version."""
         tables = {}
         for log, name in CHANGED_TABLES.items():
-            changes, key = self._tables[log].read(before), F.struct(*CHANGE_KEYS[log])
+            changes, key = self.tables[log].read(before), F.struct(*CHANGE_KEYS[log])
             untouched = warehouse[name].join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
             tables[name] = untouched.unionByName(changes.where("NOT deleted").select(untouched.columns))
         return warehouse.replacing(**tables)
 
     def _merge(self, log: str, load: DataFrame, version: int | None = None, note: dict | None = None) -> None:
-        table = self._tables[log]
+        table = self.tables[log]
         rivals = load.unionByName(table.lookup(load, before=version))
         table.upsert(last_per_group(rivals, table.keys, F.struct("changed_at", "change_id")), version, note=note)

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studypulse.session import shuffle_partitions
+from studypulse.storage.folders import reads_more_than
 
 PIECES_PER_PARTITION = 4
 _PROBE_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
 _MAX_HOT_KEYS = 1_000
+_TRIFLING_BYTES = 1 << 20
 
 
 def balanced_pieces(spark: SparkSession) -> int:
@@ -44,6 +46,11 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return find_hot_keys_of_each(rows, key)[key]
 
 
+def find_hot_keys_unless_tiny(rows: DataFrame, key: str) -> HotKeys:
+    """``find_hot_keys`` for a stored table, without a job where one task can take all of it in a moment."""
+    return find_hot_keys(rows, key) if reads_more_than(rows, _TRIFLING_BYTES) else HotKeys(key)
+
+
 def find_hot_keys_of_each(rows: DataFrame, *keys: str) -> dict[str, HotKeys]:
     """``find_hot_keys`` for several columns in one pass."""
     sample = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=0)

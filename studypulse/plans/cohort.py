@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from studypulse.operators.bounded import are_few_keys
 from studypulse.operators.ranking import nulls_last
+from studypulse.operators.skew import HotKeys, find_hot_keys_unless_tiny, salted_join
 from studypulse.plans.enrollments import ELIGIBLE_COLUMNS, once_per_access, select_with_standing
 from studypulse.plans.extracts import (
     ACTIVITY_EXTRACT_COLUMNS,
@@ -48,11 +49,12 @@ class Cohort:
     """The inputs of a run with the enrollments of its students.
 
     ``scorable`` has one row per scorable enrollment of a cohort student, with the flags ``eligible``,
-    ``is_tutoring`` and ``is_class_based``.
+    ``is_tutoring`` and ``is_class_based``. ``hot_students`` have too many of them for one task.
     """
 
     inputs: Inputs
     scorable: DataFrame
+    hot_students: HotKeys = HotKeys("student_id")
 
     @classmethod
     def select(cls, inputs: Inputs) -> Cohort:
@@ -61,7 +63,7 @@ class Cohort:
         flags = ("eligible", "is_tutoring", "is_class_based")
         roster = materialize(known.select(*ELIGIBLE_COLUMNS, *flags), "roster")
         tutored = roster.where("eligible AND is_tutoring").select("student_id")
-        return cls(inputs, roster).restricted_to(tutored)
+        return cls(inputs, roster, find_hot_keys_unless_tiny(roster, "student_id")).restricted_to(tutored)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Cohort:
@@ -97,7 +99,12 @@ class Cohort:
 
     def restricted_to(self, students: DataFrame) -> Cohort:
         """The part of the cohort whose ``student_id`` occurs in ``students``."""
-        return replace(self, scorable=self.scorable.join(students, "student_id", "left_semi"))
+        students = students.distinct() if self.hot_students.values else students
+        return replace(self, scorable=self.join_students(self.scorable, students, "left_semi"))
+
+    def join_students(self, enrollments: DataFrame, students: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows about enrollments to rows about their students, spreading the hot ones."""
+        return salted_join(enrollments, students, self.hot_students, ["enrollment_id"], how)
 
     def reading(self, warehouse: Warehouse) -> Cohort:
         """The same enrollments with the activities and scores of another state of the warehouse."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.dates import moment
 from studypulse.functions.text import student_number
-from studypulse.operators.skew import HotKeys, salted_join
+from studypulse.operators.skew import HotKeys, find_hot_keys_unless_tiny, salted_join
 from studypulse.rules import CLASS_BASED, TUTORING, Rules
 from studypulse.sources.inputs import Inputs
 
@@ -50,13 +50,14 @@ def check_scope(enrollments: DataFrame, inputs: Inputs) -> DataFrame:
     The window is tested on the course start, but the reported start is the time of purchase.
     Products carry no broadcast hint: Spark broadcasts them by their size, and should they outgrow
     that, both sides of the join come straight from a shuffle, so it can split the popular ones.
-    Enrollments without a person are spread.
+    Enrollments without a person, and those of a person with very many, are spread.
     """
     window = inputs.sheet.window
     code, email = F.col("product_code"), F.col("email")
     with_product = enrollments.join(inputs.warehouse["products"], "product_id", "left")
+    bulk_buyers = find_hot_keys_unless_tiny(inputs.warehouse["enrollments"], "person_id")
     return (
-        salted_join(with_product, inputs.warehouse["persons"], HotKeys("person_id"), ["enrollment_id"], "left")
+        salted_join(with_product, inputs.warehouse["persons"], bulk_buyers, ["enrollment_id"], "left")
         .withColumnsRenamed({"created_on": "enroll_start_date", "expiration_date": "enroll_exp_date"})
         .withColumns(
             {

@@ -96,6 +96,10 @@ class Warehouse:
         """Only the loads whose ``loaded_at`` meets the condition; tables without it stay whole."""
         return Warehouse(lambda name: self[name].where(condition) if name in LOADED_TABLES else self[name], self)
 
+    def with_activities(self, condition: Column) -> Warehouse:
+        """Only the activity rows that meet the condition."""
+        return Warehouse(lambda name: self[name].where(condition) if name == "activities" else self[name], self)
+
     @property
     def hot_keys(self) -> dict[str, HotKeys]:
         """The ids with more activity rows than one task should take: shared logins, and much-copied attempts."""

@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
+from itertools import accumulate
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +126,13 @@ def reads_from(rows: DataFrame, location: str) -> bool:
     return any(f"{file}/".startswith(prefix) for file in rows.inputFiles())
 
 
+def reads_more_than(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether the files behind the rows are larger than this. Sizes are looked up only until that is clear."""
+    places = (_resolve(rows.sparkSession, unquote(file)) for file in rows.inputFiles())
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in places)
+    return any(total > n_bytes for total in accumulate(sizes))
+
+
 def _write_new_table(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = work_folder(spark, label)

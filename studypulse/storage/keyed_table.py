@@ -44,8 +44,7 @@ class KeyedTable:
     is at most twice their size. The bulk of the table is thus rewritten only when the changes have
     grown to half of it. There must be one writer at a time.
 
-    With ``remove_obsolete``, folders that this very object wrote go once neither the current nor the
-    previous version needs them. Without a ``schema`` the table cannot be read before its first upsert.
+    Without a ``schema`` the table cannot be read before its first upsert.
     """
 
     spark: SparkSession
@@ -53,7 +52,6 @@ class KeyedTable:
     schema: StructType | str | None
     keys: Sequence[str]
     max_runs: int = 8
-    remove_obsolete: bool = False
     _own: OwnFolders = field(default_factory=OwnFolders, init=False, compare=False, repr=False)
 
     def version(self) -> int | None:
@@ -99,8 +97,10 @@ class KeyedTable:
             tombstones = clear.select(*self.keys, F.lit(False).alias("_is_row"))
             marked = marked.unionByName(tombstones, allowMissingColumns=True)
         self._write(marked, first, first if version is None else version, note or {})
-        if self.remove_obsolete:
-            self._own.remove(self.spark, self.obsolete_folders())
+
+    def remove_obsolete(self) -> None:
+        """Remove those ``obsolete_folders`` that this very object wrote. Their versions can no longer be read."""
+        self._own.remove(self.spark, self.obsolete_folders())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither the current nor the previous version needs."""

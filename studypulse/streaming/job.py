@@ -53,6 +53,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether a batch must not hold older loads than the batch before it.
     needs_load_order = False
+    # Set this on a job to remove, after each batch, the obsolete table versions that this run of it wrote.
+    removes_obsolete = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -76,6 +78,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it is stored now."""
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        """The tables that the job upserts."""
+        return [table for table in vars(self).values() if isinstance(table, KeyedTable)]
+
     def arrivals(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The job's input streams from a folder of tables, oldest file first, in their declared schemas.
 
@@ -134,6 +140,9 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
+        if self.removes_obsolete:
+            for table in self.keyed_tables():
+                table.remove_obsolete()
 
 
 class StatefulStreamJob(StreamJob):
@@ -154,7 +163,7 @@ class StatefulStreamJob(StreamJob):
         # The operators commit their state when their output is read. That has to happen once and in
         # full, whether ``store`` reads the batch several times or, in a replay, not at all. A cache
         # would not do: Spark misses it where the batch occurs twice in one plan.
-        self.store(self._latest_batch.store(self.condense(batch)), batch_id)
+        super()._handle(self._latest_batch.store(self.condense(batch)), batch_id)
 
 
 @dataclass(frozen=True)

@@ -78,24 +78,19 @@ class FirstAttempts(StreamJob):
     def prepare(self) -> None:
         if self.attempts.version() is None:
             no_current = no_rows(self.spark, SCHEMAS["current_scores"])
-            self.attempts.upsert(self._first_attempts(current_scores=no_current), version=0)
+            legacy_only = self._cohort.warehouse.replacing(current_scores=no_current)
+            self.attempts.upsert(first_attempts(self._cohort.reading(legacy_only)), version=0)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._first_attempts(
-            current_scores=batch,
-            legacy_scores=no_rows(self.spark, SCHEMAS["legacy_scores"]),
-            activities=self._cohort.warehouse["activities"].where(within_range_of(batch, "activity_id")),
-        )
-        arrived = self._latest_batch.store(arrived)
+        nearby = self._cohort.warehouse.with_activities(within_range_of(batch, "activity_id"))
+        batch_only = nearby.replacing(current_scores=batch, legacy_scores=no_rows(self.spark, SCHEMAS["legacy_scores"]))
+        arrived = self._latest_batch.store(first_attempts(self._cohort.reading(batch_only)))
         held = self.attempts.lookup(arrived, before=batch_id + 1)
         self.attempts.upsert(keep_first_attempts(arrived.unionByName(held)), batch_id + 1)
 
     def result(self) -> DataFrame:
         return self.attempts.read()
 
-    def _first_attempts(self, **tables: DataFrame) -> DataFrame:
-        return first_attempts(self._cohort.reading(self._cohort.warehouse.replacing(**tables)))
-
 
 class DetailFeed(StreamJob):
     """Each destination's detail rows, appended from a stream of activities. Idle enrollments send nothing."""

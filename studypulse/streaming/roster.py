@@ -74,6 +74,9 @@ class DestinationRoster(StreamJob):
     def result(self) -> DataFrame:
         return self.roster.read()
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return [self.roster, *self._changes.tables.values()]
+
     def _flips_general_bar(self, billing_changes: DataFrame, earlier: Warehouse, now: Warehouse) -> bool:
         """Whether a barring entry without an enrollment, which concerns every student, came or went."""
         is_general = F.isnull("enrollment_id") & (F.col("code") == self._inputs.rules.barring_code)

@@ -51,10 +51,11 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_compacts_in_time(spark, tmp_pa
 def test_small_upserts_leave_the_bulk_alone_and_a_lookup_opens_few_files(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     KeyedTable(spark, str(tmp_path), None, ["id"]).upsert(spark.range(1000).selectExpr("id", "-1 AS value"))
-    table = KeyedTable(spark, str(tmp_path), None, ["id"], remove_obsolete=True)
+    table = KeyedTable(spark, str(tmp_path), None, ["id"])
     expected = dict.fromkeys(range(1000), -1)
     for step in range(40):
         table.upsert(local_table(spark, [(step, step)], "id long, value int"), clear=spark.range(step + 1, step + 2))
+        table.remove_obsolete()
         expected[step] = step
         del expected[step + 1]
     assert dict(table.read().collect()) == expected
@@ -69,9 +70,10 @@ def test_small_upserts_leave_the_bulk_alone_and_a_lookup_opens_few_files(spark,
 
 def test_retention_spares_what_another_run_wrote(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(local_table(spark, [(None, 0)], SCHEMA))
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_runs=2, remove_obsolete=True)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_runs=2)
     for value in (1, 2):
         table.upsert(local_table(spark, [(None, value)], SCHEMA))
+    table.remove_obsolete()
     assert versions_in(tmp_path.iterdir()) == [(0, 0), (0, 1), (2, 2)]
     assert table.lookup(local_table(spark, [(None,)], "key string")).collect() == [(None, 2)]
 

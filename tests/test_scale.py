@@ -10,7 +10,7 @@ import pytest
 from studypulse import Cohort, Inputs, build_report
 from studypulse.analytics import score_trends
 from studypulse.catalog import find_queries
-from studypulse.operators import bounded, timeline
+from studypulse.operators import bounded, skew, timeline
 from studypulse.plans.enrollments import select_eligible
 from studypulse.plans.routing import build_routed_detail
 from tests.compare import assert_same_rows, defined
@@ -82,6 +82,19 @@ def test_a_large_control_sheet_is_joined_without_a_broadcast(spark, awkward_dir,
     assert "Broadcast" not in plan_of(build_report(Cohort.open(spark, awkward_dir)))
 
 
+def test_a_student_with_very_many_enrollments_is_spread(spark, school, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "_TRIFLING_BYTES", 0)
+    buyer = school.enroll(1)
+    for _ in range(4000):
+        school.enroll(2, "LOL-1")
+        school.tables["enrollments"][-1]["person_id"] = buyer
+    folder = school.write(tmp_path / "100% full")
+    cohort = Cohort.open(spark, folder)
+    assert cohort.hot_students.values == (1,)
+    assert re.search(rf"person_id#\w+ = {buyer}", plan_of(select_eligible(cohort.inputs)))
+    assert_same_rows(build_routed_detail(cohort), defined(folder, "routed_detail"))
+
+
 def test_a_refresh_of_many_students_needs_no_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_KEYS", 0)
     refreshed = find_queries()["report_incremental_refresh"](spark, awkward_dir)

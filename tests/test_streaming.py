@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -167,3 +168,12 @@ def test_a_stream_refuses_a_table_that_lacks_a_column(spark, tmp_path):
     spark.range(1).toDF("activity_id").write.parquet(str(tmp_path / "activities.parquet"))
     with pytest.raises(SchemaMismatch, match="status is missing"):
         StudySessions(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
+
+
+def test_a_job_can_remove_the_versions_that_it_no_longer_needs(spark, school, tmp_path):
+    for day in range(1, 5):
+        deliver(tmp_path, "activities", [school.complete(1, "a", f"2024-03-0{day}")])
+    job = StudySessions(spark, str(tmp_path / "job"))
+    job.sessions, job.removes_obsolete = replace(job.sessions, max_runs=2), True
+    assert job.catch_up(str(tmp_path), files_per_batch=1).count() == 4
+    assert len(list((tmp_path / "job" / "sessions").iterdir())) == 2
