@@ -5,7 +5,8 @@
 3. The members of a bucket are compared with its first member. That connects most of any group of
    copies at a cost in proportion to its size.
 4. Where a bucket still spans several classes, all but the largest class are compared with everyone
-   there, so that no link is lost. Only this step grows faster than the input.
+   there, so that no link is lost. Only this step can grow faster than the input, so in a crowd those
+   who have too many shingles of their own to link with anyone are ruled out first.
 
 No list of candidate pairs is ever made. Texts meet in tiles of bounded size, where the full sets are
 compared exactly, and a tile returns only as many links as it takes to connect its members.
@@ -35,6 +36,8 @@ from studypulse.operators.skew import with_group_totals
 # A tile compares two blocks, each of about so many words and at most about so many documents.
 _BLOCK_WORDS = 1 << 18
 _BLOCK_DOCUMENTS = 512
+_BLOCKS_IN_A_CROWD = 8
+_MEMBER = ("node", "weight", "n_shingles")
 _SKETCHED = "doc_id long, text_hash long, n_words long, n_shingles long, fingerprint string, bands array<long>"
 
 
@@ -69,8 +72,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches = stored(map_batches(hashed, partial(_sketch, similarity), _SKETCHED), "sketches")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    summary = [F.min("doc_id").alias("node"), F.max("n_words").alias("n_words"), F.first("bands").alias("bands")]
-    sets = stored(sketches.where(can_link).groupBy("fingerprint").agg(*summary), "sets")
+    sets = stored(_distinct_sets(sketches.where(can_link)), "sets")
 
     components = _connect(_shared_buckets(sets), texts.withColumnRenamed("doc_id", "node"), similarity)
     classes = _labelled(sets, components).select("fingerprint", "label")
@@ -105,9 +107,16 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     }
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set under its smallest id, its ``node``, with the ``weight`` that its text has in a block."""
+    weight = F.least(F.greatest(F.max("n_words"), F.lit(_BLOCK_WORDS // _BLOCK_DOCUMENTS)), F.lit(_BLOCK_WORDS // 2))
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
+    return sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), weight.alias("weight"), *alike)
+
+
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """``bucket, node, n_words, pivot`` for the buckets with several members; the pivot is the smallest of them."""
-    members = sets.select(F.explode("bands").alias("bucket"), "node", "n_words")
+    """The members of each ``bucket`` that has several, with the smallest of them as its ``pivot``."""
+    members = sets.select(F.explode("bands").alias("bucket"), *_MEMBER)
     ends = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     pivots = stored(ends.where("pivot < last").drop("last"), "pivots")
     return stored(spread_join(members, pivots, "bucket", "node"), "buckets")
@@ -116,13 +125,13 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
 def _connect(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links inside buckets. Buckets around the same document are compared as one cell."""
     texts = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "candidates")
-    with_pivots = buckets.selectExpr("pivot AS cell", "node", "n_words", "bigint(node = pivot) AS label")
-    components = connected_components(_links_in_cells(with_pivots, texts, similarity))
+    with_pivots = buckets.selectExpr("pivot AS cell", *_MEMBER, "bigint(node = pivot) AS label").distinct()
+    components = connected_components(_links_in_cells(stored(with_pivots, "members"), texts, similarity))
 
     labelled = stored(_labelled(buckets.drop("pivot"), components), "labelled")
     spanned = with_group_totals(labelled, ["bucket"], ["node"], cell=(F.min, "label"), last=(F.max, "label"))
-    unsettled = spanned.where("cell < last").select("cell", "node", "n_words", "label")
-    links = _links_in_cells(unsettled, texts, similarity)
+    unsettled = stored(spanned.where("cell < last").select("cell", *_MEMBER, "label").distinct(), "members")
+    links = _links_in_cells(_without_loners(unsettled, texts, similarity), texts, similarity)
     return connected_components(links.unionByName(components.withColumnRenamed("component", "peer")))
 
 
@@ -130,14 +139,47 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members of crowded cells that provably link with nobody there, such as pages of one template.
+
+    A shingle that no other text of any crowd has is in the union with every partner, and in no intersection.
+    """
+    cells = members.groupBy("cell").agg(F.sum("weight").alias("total"), F.min("n_shingles").alias("smallest"))
+    crowds = cells.where(F.col("total") > _BLOCKS_IN_A_CROWD * _BLOCK_WORDS).drop("total")
+    if crowds.isEmpty():
+        return members
+    marked = spread_join(members, stored(crowds, "crowds"), "cell", "node", "left")
+    in_crowd = texts.join(marked.where("smallest IS NOT NULL").select("node").distinct(), "node", "left_semi")
+    keyed = in_crowd.withColumn("key", F.xxhash64("node", "text"))
+    own = (
+        map_batches(keyed, partial(_list_shingles, similarity), "node long, key long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.min("key").alias("key"), F.max("key").alias("other"))
+        .where("key = other")
+        .groupBy("node", "key")
+        .count()
+        .groupBy("node")
+        .agg((F.min("count") - 1).alias("n_own"))
+    )
+    most_shared = F.col("n_shingles") - F.col("n_own")
+    may_link = 100 * most_shared >= similarity.percent * (F.col("n_own") + F.greatest("smallest", most_shared))
+    remaining = marked.join(own, "node", "left").where(F.isnull("smallest") | may_link)
+    return stored(remaining.select(members.columns), "members")
+
+
+def _list_shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+    """Each text's key counts as one more shingle, so that a text without any of its own still gets a count."""
+    shingles, owners = hashed_shingles(Words.of(batch["text"]), similarity.shingle_words)
+    rows = batch.select(["node", "key"]).take(np.append(owners, np.arange(len(batch))))
+    return {"node": rows["node"], "key": rows["key"], "shingle": np.append(shingles.view(np.int64), batch["key"])}
+
+
 def _links_in_cells(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(node, peer)`` that connect whatever is similar between different labels of a cell.
 
     A cell is cut into blocks, with its heaviest label in blocks of its own at the end. Those are never
     compared with each other, so a cell with few outsiders costs in proportion to its size.
     """
-    weight = F.least(F.greatest("n_words", F.lit(_BLOCK_WORDS // _BLOCK_DOCUMENTS)), F.lit(_BLOCK_WORDS // 2))
-    members = stored(members.select("cell", "node", "label", weight.alias("weight")).distinct(), "members")
     labels = members.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
     cells = labels.groupBy("cell").agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "label")).alias("main"))
     layout = cells.select(
@@ -146,7 +188,7 @@ def _links_in_cells(members: DataFrame, texts: DataFrame, similarity: Similarity
         F.ceil((F.col("total") - F.col("main.weight")) / _BLOCK_WORDS).alias("n_outer"),
         F.when(F.col("total") > _BLOCK_WORDS, F.ceil(F.col("main.weight") / _BLOCK_WORDS)).otherwise(0).alias("n_main"),
     )
-    placed = spread_join(members, layout, "cell", "node").selectExpr(
+    placed = spread_join(members, layout.where("n_outer > 0"), "cell", "node").selectExpr(
         "*",
         "if(label = main_label AND n_main > 0, n_outer + pmod(hash(node), n_main), pmod(hash(node), n_outer)) AS block",
     )

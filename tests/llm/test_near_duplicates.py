@@ -54,6 +54,23 @@ def test_large_groups_chains_and_bounds(spark, monkeypatch, size, block_words):
     assert_same_rows(found.drop("text_hash"), plain_classes(texts, size))
 
 
+def test_pages_of_one_template_are_ruled_out_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_WORDS", 512)
+    texts = [f"{prose(1, 200)} {prose(seed, 36)}" for seed in range(2, 302)]
+    texts += [edited(texts[seed], seed, 4) for seed in range(250, 270)]
+    compared, links_in_cells = [], near_duplicates._links_in_cells
+
+    def counting(members, *arguments):
+        compared.append(members.groupBy("cell").count().agg({"count": "max"}).first()[0] or 0)
+        return links_in_cells(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_cells", counting)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found.drop("text_hash"), plain_classes(texts, 5))
+    assert found.where("NOT kept").count() == 20
+    assert compared[0] > 200 and compared[1] <= 40
+
+
 def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_same_rows(minhash_near_dedup(spark, sample_dir), run_sql(sample_dir, NEAR_DUPLICATE_CLASSES_SQL))
 
