@@ -66,7 +66,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A null or
     wordless text links with nothing, and neither does a row without an id; both are kept. Rows that
-    repeat an id each get a result, and count as linked. Other columns are ignored; no rows give no rows.
+    repeat an id each get a result; as links run between ids, different texts that have the same smallest
+    id fall into one class. Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(documents)
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))

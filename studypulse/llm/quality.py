@@ -138,7 +138,7 @@ def fit_rules(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
 
 
 def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """``measure`` plus each rule's ``votes``, the posterior ``quality``, ``base_failed`` and ``kept``.
+    """``measure`` plus each rule's ``votes``, the posterior ``p_good``, ``base_failed`` and ``kept``.
 
     Every input row gets a row, judged by its own text, whether or not its id is null or repeated. Null
     and empty texts fail. A probability equal to ``min_probability`` passes. Other columns are ignored,
@@ -146,9 +146,9 @@ def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability:
     """
     signals = stored(measure(documents), "signals")
     votes = [rule.vote().alias(rule.name) for rule in rules]
-    quality = fit_rules(signals, rules).probability_column(votes)
-    judged = signals.withColumns({"votes": F.struct(*votes), "quality": quality, "base_failed": F.expr(UNUSABLE)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
+    p_good = fit_rules(signals, rules).probability_column(votes)
+    judged = signals.withColumns({"votes": F.struct(*votes), "p_good": p_good, "base_failed": F.expr(UNUSABLE)})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= min_probability))
 
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
