@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return documents with the columns that they came with. A stage treats null
-texts and ids, repeated rows, extra columns and empty tables as its operator describes.
+tables. All but the last return documents with the columns that they came with, whatever their names.
+Texts are processed whole, a null id is no reason to drop a row, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,27 +19,36 @@ from studypulse.llm.secret_scan import redact_secrets
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject; null and empty texts are among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows stay."""
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the smallest id, once."""
+    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the smallest id.
+
+    Repeated rows stay once. Documents without words or without an id link with nothing and stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words or more that occurs twice, and drop documents of which nothing is left."""
+    """Cut out every passage of 35 words or more that occurs twice, and drop documents of which nothing is left.
+
+    Repeated rows cut each other out. Null and empty texts stay as they are.
+    """
     return remove_repeats(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a marker. Every document stays."""
+    """Replace each secret with a marker. Every row stays, and null and empty texts stay as they are."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens.
+
+    Repeated rows are each packed. A null or empty text is the end id alone.
+    """
     return with_checksums(pack_documents(docs, Encoding.standard()))
 
 
