@@ -162,4 +162,4 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, whether it is kept, its probability of being good, and the votes."""
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = assess(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *signals, "base_failed", "kept", "quality", "votes")
+    return judged.select("doc_id", *signals, "base_failed", "kept", "p_good", "votes")
