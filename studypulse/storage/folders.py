@@ -119,10 +119,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as Spark understands it: a path without a scheme lies on the cluster's default file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def reads_from(rows: DataFrame, location: str) -> bool:
     """Whether the rows come from this file, or from files inside this folder."""
-    file_system, path = _resolve(rows.sparkSession, location)
-    prefix = file_system.makeQualified(path).toUri().toString() + "/"
+    prefix = full_uri(rows.sparkSession, location) + "/"
     return any(f"{file}/".startswith(prefix) for file in rows.inputFiles())
 
 

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from studypulse.storage.folders import LatestStep, materialize, shared_root
+from studypulse.storage.folders import LatestStep, full_uri, materialize, shared_root
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -36,6 +36,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert folder_of(materialize(spark.range(3))).is_relative_to(urlparse(shared_root(spark)).path)
 
 
+def test_a_bare_path_lies_on_the_default_file_system(spark, tmp_path):
+    assert full_uri(spark, "/data/100% full") == "file:///data/100%25%20full"
+    settings = spark._jsc.hadoopConfiguration()
+    usual = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://store/")
+    try:
+        assert full_uri(spark, "/data/tokens") == "viewfs://store/data/tokens"
+    finally:
+        settings.set("fs.defaultFS", usual)
+
+
 def test_an_iteration_keeps_only_its_latest_step(spark):
     latest = LatestStep("numbers")
     first = latest.store(spark.range(3))
