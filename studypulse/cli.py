@@ -23,13 +23,13 @@ from studypulse.publishing.erasure import departed_students, erase_students
 from studypulse.publishing.history import RunHistory
 from studypulse.publishing.run import UnreadableWindow, publish
 from studypulse.rules import DEFAULT_RULES, Rules
-from studypulse.session import build_session
+from studypulse.session import build_session, shuffle_partitions
 from studypulse.sources.control_csv import csv_tab_reader
 from studypulse.sources.control_sheet import ControlSheet
 from studypulse.sources.inputs import Inputs, read_rules
 from studypulse.sources.readers import TableReader, catalog_reader, jdbc_reader, parquet_reader
 from studypulse.sources.schemas import SchemaMismatch
-from studypulse.sources.staging import profile_warehouse, stage_warehouse
+from studypulse.sources.staging import profile_warehouse, stage_in_buckets, stage_warehouse
 from studypulse.sources.warehouse import LoadPeriod, Warehouse
 from studypulse.streaming.alerts import ScoreMatch, StalledAttempts
 from studypulse.streaming.daily_counts import DailyCompletions, UntimelyCompletions
@@ -106,8 +106,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the nine warehouse tables to a staging folder and profile them."""
-    _show(profile_warehouse(stage_warehouse(spark, Warehouse(_reader(spark, args)), args.output)))
+    """Copy the nine warehouse tables to a staging folder, or in buckets to the catalog, and profile them."""
+    source = Warehouse(_reader(spark, args))
+    if args.to_catalog:
+        staged = stage_in_buckets(spark, source, args.to_catalog, shuffle_partitions(spark))
+    else:
+        staged = stage_warehouse(spark, source, args.output)
+    _show(profile_warehouse(staged))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, source, steering, output, until)
     refresh.add_argument("--change-logs", action="store_true", help="apply the four change logs to their tables")
     add("track", _track, source, output, until)
-    add("stage", _stage, source, output)
+    target = add("stage", _stage, source).add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="folder that belongs to this job alone")
+    target.add_argument("--to-catalog", metavar="NAMESPACE", help="write new tables, a bucket per shuffle partition")
     merge = add("merge", _merge, source, output, until)
     merge.add_argument("--since", type=datetime.fromisoformat, help="take only the loads from this time on")
     stream = add("stream", _stream, folder, steering, output)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from studypulse.operators.skew import find_hot_keys
 from studypulse.operators.stacking import union_all
 from studypulse.session import side_by_side
-from studypulse.sources.readers import table_path
-from studypulse.sources.schemas import WAREHOUSE_SCHEMAS
+from studypulse.sources.readers import catalog_reader, table_path
+from studypulse.sources.schemas import ATTEMPT, WAREHOUSE_SCHEMAS
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import reads_from, work_folder
 from studypulse.storage.slices import PARQUET
@@ -25,6 +26,29 @@ def stage_warehouse(spark: SparkSession, warehouse: Warehouse, staging_dir: str)
     return Warehouse.open(spark, staging_dir)
 
 
+def stage_in_buckets(spark: SparkSession, warehouse: Warehouse, namespace: str, n_buckets: int) -> Warehouse:
+    """Copy every table into a namespace of the catalog, with activities and scores in buckets by attempt.
+
+    That shuffles them once. Jobs on the copy then join scores to activities, and find each attempt's
+    latest state, without shuffling the activities. The namespace must exist and hold none of the tables.
+    """
+
+    def save(name: str, rows: DataFrame) -> None:
+        writer = _bucket_writer(rows, n_buckets) if set(ATTEMPT) <= set(rows.columns) else rows.write
+        writer.saveAsTable(f"{namespace}.{name}", format="parquet", mode="errorifexists")
+
+    side_by_side(spark, *[partial(save, name, rows) for name, rows in warehouse.open_all().items()])
+    return Warehouse(catalog_reader(spark, namespace))
+
+
+def _bucket_writer(rows: DataFrame, n_buckets: int) -> DataFrameWriter:
+    """One task writes each bucket, except that the copies of a hot attempt are dealt out over all tasks."""
+    is_hot = F.col("activity_id").isin(*find_hot_keys(rows, "activity_id").values)
+    task = F.when(is_hot, F.spark_partition_id()).otherwise(F.hash(*ATTEMPT))
+    dealt = rows.withColumn("_task", F.pmod(task, F.lit(n_buckets))).repartitionById(n_buckets, "_task")
+    return dealt.drop("_task").write.bucketBy(n_buckets, *ATTEMPT).sortBy(*ATTEMPT)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """For each column, the numbers of rows, of nulls and of empty or all-space texts, in one pass."""
     profiles = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -19,7 +20,8 @@ def spark():
     session = build_session(
         "studypulse-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and as on a cluster a task that fails is tried again.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows any place where a zoneless time is given a zone.
@@ -39,6 +41,14 @@ def configure(spark):
         yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
+@pytest.fixture
+def namespace(spark, tmp_path_factory) -> str:
+    """A new, empty namespace in the session's catalog."""
+    name = f"staged_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path_factory.mktemp('catalog')}'")
+    return name
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About a thousand enrollments."""

@@ -34,6 +34,12 @@ def test_publish_fails_on_an_unreadable_window(run, school, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_stage_to_the_catalog(spark, school, tmp_path, namespace):
+    school.complete(school.enroll(7), "video_a")
+    assert main(["stage", "--input", school.write(tmp_path), "--to-catalog", namespace]) == 0
+    assert spark.table(f"{namespace}.activities").count() == 1
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

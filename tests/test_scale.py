@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
 from studypulse import Cohort, Inputs, build_report
 from studypulse.analytics import score_trends
+from studypulse.analytics.attempts import completions
 from studypulse.catalog import find_queries
 from studypulse.operators import bounded, skew, timeline
 from studypulse.plans.enrollments import select_eligible
+from studypulse.plans.extracts import extract_scores
 from studypulse.plans.routing import build_routed_detail
+from studypulse.sources.staging import stage_in_buckets
 from tests.compare import assert_same_rows, defined
 from tests.school import write_table
 
@@ -40,6 +44,11 @@ def scans_of(plan: str, table: str) -> list[str]:
     return [section for section in plan.split("\n\n") if f"/{table}.parquet" in section]
 
 
+def in_buckets(spark, folder: str, namespace: str) -> Inputs:
+    inputs = Inputs.open(spark, folder)
+    return replace(inputs, warehouse=stage_in_buckets(spark, inputs.warehouse, namespace, 32))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -61,7 +70,7 @@ def test_the_extract_is_exact_with_a_salted_enrollment(spark, sample_dir):
     assert_same_rows(find_queries()["activity_extract"](spark, sample_dir), defined(sample_dir, "activity_extract"))
 
 
-def test_a_much_copied_attempt_is_spread_and_every_copy_kept(spark, school, tmp_path):
+def test_a_much_copied_attempt_is_spread_and_every_copy_kept(spark, school, tmp_path, namespace):
     school.score(school.enroll(1), "test", 150.0)
     school.score(school.enroll(2), "test", 160.0)
     folder = school.write(tmp_path)
@@ -74,6 +83,22 @@ def test_a_much_copied_attempt_is_spread_and_every_copy_kept(spark, school, tmp_
     for name in ("score_extract", "activity_extract"):
         assert_same_rows(find_queries()[name](spark, folder), defined(folder, name))
 
+    staged = in_buckets(spark, folder, namespace)
+    assert len(staged.warehouse["activities"].inputFiles()) >= 4
+    assert_same_rows(extract_scores(staged), defined(folder, "score_extract"))
+
+
+def test_activities_in_buckets_are_not_shuffled_by_attempt(spark, sample_dir, namespace, plan_of):
+    def shuffles_activities(rows) -> bool:
+        sections = plan_of(rows).split("\n\n")
+        return any("hashpartitioning(activity_id" in section and "enrollment_id#" in section for section in sections)
+
+    staged = in_buckets(spark, sample_dir, namespace)
+    assert shuffles_activities(extract_scores(Inputs.open(spark, sample_dir)))
+    assert not shuffles_activities(extract_scores(staged))
+    assert "Exchange" not in plan_of(completions(staged.warehouse["activities"]))
+    assert_same_rows(extract_scores(staged), defined(sample_dir, "score_extract"))
+
 
 @pytest.mark.parametrize("name", ["student_report", "routed_detail", "control_sheet_audit"])
 def test_a_large_control_sheet_is_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, plan_of, name):
