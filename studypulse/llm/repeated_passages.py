@@ -4,7 +4,8 @@ Every window of words gets two Rabin-Karp hashes. One picks a bucket of about a
 other is counted there, so a window is mistaken for a repeat with a chance of about 1e-13 whatever the
 size of the corpus. A task sends each distinct window of a batch once, which keeps a passage that a
 third of the documents share from swamping its bucket. The repeated windows then return to their
-documents and merge into maximal intervals.
+documents and merge into maximal intervals. Every task merges those that it holds before sending them,
+so all copies of a row in a batch cost one record.
 
 Windows cross the shuffles as parcels of packed records, one per batch and bucket, at about ten bytes
 each. With very many buckets the parcels shrink, at worst to one row per window.
@@ -35,8 +36,8 @@ WINDOW_WORDS = 35
 _BUCKET_TEXT_BYTES = 4 << 20
 # An odd multiplier, so that it has an inverse modulo 2**64.
 _BASE = 0xD1342543DE82EF95
-_MARK = np.dtype([("address", "<i8"), ("start", "<i4")])
-_WINDOW = np.dtype([*_MARK.descr, ("hash", "<u8")])
+_WINDOW = np.dtype([("address", "<i8"), ("start", "<i4"), ("hash", "<u8")])
+_MARK = np.dtype([("address", "<i8"), ("start", "<i4"), ("n_words", "<i4")])
 _INTERVALS = "array<struct<start: int, end: int>>"
 
 
@@ -94,8 +95,8 @@ def _repeated_intervals(texts: DataFrame, window: int, n_bytes: int) -> DataFram
         return map_groups(parcels.repartitionById(n_partitions, "bucket"), ["bucket"], function, schema)
 
     sent = map_batches(texts, partial(_send_windows, window, n_buckets), "bucket int, settled boolean, parcel binary")
-    marks = by_bucket(sent, partial(_count_windows, n_buckets), "bucket int, parcel binary")
-    return by_bucket(marks, partial(_merge_marks, window), f"address long, removed {_INTERVALS}")
+    marks = by_bucket(sent, partial(_count_windows, window, n_buckets), "bucket int, parcel binary")
+    return by_bucket(marks, _list_intervals, f"address long, removed {_INTERVALS}")
 
 
 def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
@@ -115,7 +116,7 @@ def _send_windows(window: int, n_buckets: int, batch: pa.RecordBatch) -> dict:
     windows = np.rec.fromarrays([batch["address"].to_numpy()[text], start, counted], dtype=_WINDOW)
     is_first, is_repeated = _firsts_and_repeats(counted)
     to_count = _parcels(windows[is_first], routed[is_first], n_buckets)
-    settled = _mark_parcels(windows[is_repeated], n_buckets)
+    settled = _mark_parcels(windows[is_repeated], window, n_buckets)
     return {
         "bucket": np.concatenate([to_count["bucket"], settled["bucket"]]),
         "settled": np.repeat([False, True], [len(to_count["bucket"]), len(settled["bucket"])]),
@@ -123,23 +124,33 @@ def _send_windows(window: int, n_buckets: int, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _count_windows(n_buckets: int, bucket: pa.Table) -> dict:
+def _count_windows(window: int, n_buckets: int, bucket: pa.Table) -> dict:
     is_settled = bucket["settled"].to_numpy()
     windows = _unpacked(bucket["parcel"].filter(~is_settled), _WINDOW)
-    found = _mark_parcels(windows[_firsts_and_repeats(windows["hash"])[1]], n_buckets)
+    found = _mark_parcels(windows[_firsts_and_repeats(windows["hash"])[1]], window, n_buckets)
     marks = pa.concat_tables([pa.table(found), bucket.select(list(found)).filter(is_settled)])
     return {name: marks[name] for name in found}
 
 
-def _merge_marks(window: int, bucket: pa.Table) -> dict:
-    marks = _unpacked(bucket["parcel"], _MARK)
-    order = np.lexsort((marks["start"], marks["address"]))
-    addresses, starts = marks["address"][order], marks["start"][order]
-    opens = opens_run(addresses) | (np.diff(starts, prepend=0) > window)
-    intervals = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + window], ["start", "end"])
-    firsts = np.flatnonzero(opens_run(addresses[opens]))
+def _list_intervals(bucket: pa.Table) -> dict:
+    marks = _merged(_unpacked(bucket["parcel"], _MARK))
+    starts = np.ascontiguousarray(marks["start"])
+    intervals = pa.StructArray.from_arrays([starts, starts + marks["n_words"]], ["start", "end"])
+    firsts = np.flatnonzero(opens_run(marks["address"]))
     removed = pa.ListArray.from_arrays(np.append(firsts, len(intervals)), intervals)
-    return {"address": addresses[opens][firsts], "removed": removed}
+    return {"address": marks["address"][firsts], "removed": removed}
+
+
+def _merged(marks: np.ndarray) -> np.ndarray:
+    """The marks in order, with those of a document that overlap or touch made one."""
+    marks = marks[np.lexsort((marks["start"], marks["address"]))]
+    # Each document counts from an origin beyond all words of the one before, so one running maximum serves all.
+    starts = (np.cumsum(opens_run(marks["address"])) << 32) + marks["start"]
+    reach = np.maximum.accumulate(starts + marks["n_words"])
+    opens = starts > np.append(0, reach)[:-1]
+    merged = marks[opens]
+    merged["n_words"] = reach[np.roll(opens, -1)] - starts[opens]
+    return merged
 
 
 def _firsts_and_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +164,9 @@ def _firsts_and_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, is_repeated
 
 
-def _mark_parcels(windows: np.ndarray, n_buckets: int) -> dict:
-    marks = np.rec.fromarrays([windows["address"], windows["start"]], dtype=_MARK)
+def _mark_parcels(windows: np.ndarray, window: int, n_buckets: int) -> dict:
+    n_words = np.full(len(windows), window)
+    marks = _merged(np.rec.fromarrays([windows["address"], windows["start"], n_words], dtype=_MARK))
     return _parcels(marks, marks["address"].astype(np.uint64), n_buckets)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from studypulse.llm import repeated_passages
 from studypulse.llm.definitions import WORDS_OUTSIDE_REPEATS_SQL
 from studypulse.llm.repeated_passages import cut_repeats, remove_repeats, rolling_hashes, substring_dedup
 from tests.compare import assert_same_rows, records
@@ -49,6 +50,21 @@ def test_cuts_match_plain_counting(spark, configure, window, batch_rows):
     assert found == plain_cuts(rows, window)
 
 
+def test_very_many_copies_of_a_row_do_not_swell_a_bucket(spark, monkeypatch):
+    rows = [(1, prose(1, 200))] * 2000 + [(2, prose(2, 200))]
+    largest, map_groups = [], repeated_passages.map_groups
+
+    def weighing(parcels, keys, *arguments):
+        sizes = parcels.selectExpr("bucket", "length(parcel) AS n_bytes").groupBy("bucket").sum("n_bytes")
+        largest.append(max(row[1] for row in sizes.collect()))
+        return map_groups(parcels, keys, *arguments)
+
+    monkeypatch.setattr(repeated_passages, "map_groups", weighing)
+    found = cut_repeats(documents(spark, rows)).select("doc_id", "n_removed")
+    assert Counter(map(tuple, found.collect())) == {(1, 200): 2000, (2, 0): 1}
+    assert max(largest) < 10_000
+
+
 def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_same_rows(substring_dedup(spark, sample_dir), run_sql(sample_dir, WORDS_OUTSIDE_REPEATS_SQL))
 
