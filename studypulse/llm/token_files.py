@@ -6,15 +6,15 @@ lists the shards of the attempts that succeeded, so whatever a lost executor lef
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from functools import partial
 from itertools import chain, count, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from studypulse.llm.encoding import Encoding
 from studypulse.llm.shards import ShardReader, ShardWriter
 from studypulse.llm.workers import Batches, map_partitions
 from studypulse.session import shuffle_partitions
-from studypulse.storage.folders import exists, output_folder
+from studypulse.storage.folders import exists, full_uri, output_folder
 
 SHARD_TOKENS = 1 << 27
 _SHARD_DOCS = 1 << 20
@@ -38,19 +38,22 @@ def write_token_files(documents: DataFrame, folder: str, encoding: Encoding, sha
     """Write all documents by ascending ``doc_id`` to shards of about ``shard_tokens`` ids or fewer.
 
     The folder must be on a store that PyArrow can open from every executor, and must not hold a
-    manifest yet. The Parquet table ``manifest`` gives each shard's ``file``, ``last_doc_id``, ``n_docs``,
-    ``n_tokens`` and ``start``, the ids in all shards before it.
+    manifest yet. As everywhere in Spark, a path without a scheme lies on the default file system. The
+    Parquet table ``manifest`` gives each shard's ``file``, ``last_doc_id``, ``n_docs``, ``n_tokens`` and
+    ``start``, the ids in all shards before it.
 
     Every row is a document: null ids come first, and rows with equal ids in a fixed order of their
     texts. A null text is empty. Other columns are ignored, and no rows give an empty manifest.
     """
-    manifest_folder = f"{folder}/manifest"
-    if exists(documents.sparkSession, manifest_folder):
+    spark, manifest_folder = documents.sparkSession, f"{folder}/manifest"
+    if exists(spark, manifest_folder):
         raise FileExistsError(f"{folder} already holds token files.")
+    # Copies of a row differ only in where they lie, which lets a range end among them.
+    texts = texts_of(documents).withColumn("origin", F.spark_partition_id())
     order = ["doc_id", F.xxhash64("text")]
-    ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     bits = max(encoding.largest_id().bit_length(), 1)
-    write = partial(_write_shards, _absolute(folder), encoding, bits, shard_tokens)
+    write = partial(_write_shards, _arrow_uri(spark, folder), encoding, bits, shard_tokens)
     shards = stored(map_partitions(ordered, write, _WRITTEN), "shards")
     summed = with_running_sums(shards, F.floor(F.col("part") / _PARTS_PER_SECTION), ["part", "number"], "n_tokens")
     manifest = summed.selectExpr("file", "last_doc_id", "n_docs", "n_tokens", "n_tokens_so_far - n_tokens AS start")
@@ -61,21 +64,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: ``doc_id``, ``start`` among the ids of the whole corpus, ``n_tokens`` and ``ids``."""
     manifest = spark.read.parquet(f"{folder}/manifest").repartitionByRange(shuffle_partitions(spark), "start")
     schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_partitions(manifest, partial(_read_shards, _absolute(folder)), schema)
+    return map_partitions(manifest, partial(_read_shards, _arrow_uri(spark, folder)), schema)
 
 
-def _absolute(folder: str) -> str:
-    """Spark's name for a folder as an absolute path, or as a URI in PyArrow's spelling."""
-    location = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/*", "/", folder))
-    return location if re.match(r"\w+:/", location) else os.path.abspath(location)
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The place where Spark would put this folder, in PyArrow's spelling."""
+    return quote(re.sub(r"^s3[an]:", "s3:", full_uri(spark, folder)), safe="%/:@")
 
 
-def _open_folder(location: str) -> tuple[FileSystem, str]:
-    return (LocalFileSystem(), location) if location.startswith("/") else FileSystem.from_uri(location)
-
-
-def _write_shards(location: str, encoding: Encoding, bits: int, shard_tokens: int, batches: Batches) -> Batches:
-    files, folder = _open_folder(location)
+def _write_shards(uri: str, encoding: Encoding, bits: int, shard_tokens: int, batches: Batches) -> Batches:
+    files, folder = FileSystem.from_uri(uri)
     part, batches = TaskContext.get().partitionId(), iter(batches)
     for number, first in zip(count(), batches):
         name = f"shard-{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.tok"
@@ -91,8 +89,8 @@ def _write_shards(location: str, encoding: Encoding, bits: int, shard_tokens: in
         yield pa.record_batch(place | {"n_docs": [shard.n_docs], "n_tokens": [shard.n_tokens]})
 
 
-def _read_shards(location: str, manifest: Batches) -> Batches:
-    files, folder = _open_folder(location)
+def _read_shards(uri: str, manifest: Batches) -> Batches:
+    files, folder = FileSystem.from_uri(uri)
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
         with files.open_input_file(f"{folder}/{entry['file']}") as file:
             shard = ShardReader(file)

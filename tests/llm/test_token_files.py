@@ -72,6 +72,15 @@ def test_odd_rows_in_many_shards(spark, configure, plain_ids, tmp_path):
         write_token_files(documents(spark, rows), str(tmp_path), Encoding.standard())
 
 
+def test_very_many_copies_of_a_row_are_written_by_several_tasks(spark, configure, plain_ids, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder, n_tokens = str(tmp_path / "100% copies"), len(plain_ids("the same")) + 1
+    write_token_files(documents(spark, [(1, "the same")] * 900), folder, Encoding.standard())
+    starts = sorted(row["start"] for row in read_token_files(spark, folder).collect())
+    assert starts == list(range(0, 900 * n_tokens, n_tokens))
+    assert max(row["n_docs"] for row in spark.read.parquet(f"{folder}/manifest").collect()) < 400
+
+
 def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Encoding.standard())
     assert read_token_files(spark, str(tmp_path)).collect() == []
