@@ -37,7 +37,9 @@ from studypulse.operators.skew import with_group_totals
 _BLOCK_WORDS = 1 << 18
 _BLOCK_DOCUMENTS = 512
 _BLOCKS_IN_A_CROWD = 8
-_MEMBER = ("node", "weight", "n_shingles")
+# An id may stand on any number of rows, so a text is named by its hash as well.
+_TEXT = ["node", "text_hash"]
+_MEMBER = (*_TEXT, "weight", "n_shingles")
 _SKETCHED = "doc_id long, text_hash long, n_words long, n_shingles long, fingerprint string, bands array<long>"
 
 
@@ -69,9 +71,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     repeat an id each get a result; as links run between ids, different texts that have the same smallest
     id fall into one class. Other columns are ignored, and no rows give no rows.
     """
-    texts = texts_of(documents)
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketches = stored(map_batches(hashed, partial(_sketch, similarity), _SKETCHED), "sketches")
+    texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
+    sketches = stored(map_batches(texts, partial(_sketch, similarity), _SKETCHED), "sketches")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = stored(_distinct_sets(sketches.where(can_link)), "sets")
 
@@ -109,10 +110,11 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> dict:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """Each set under its smallest id, its ``node``, with the ``weight`` that its text has in a block."""
+    """Each set under its smallest id, its ``node``, with one text of that id and its ``weight`` in a block."""
     weight = F.least(F.greatest(F.max("n_words"), F.lit(_BLOCK_WORDS // _BLOCK_DOCUMENTS)), F.lit(_BLOCK_WORDS // 2))
     alike = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
-    return sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), weight.alias("weight"), *alike)
+    text = [F.min("doc_id").alias("node"), F.min_by("text_hash", "doc_id").alias("text_hash")]
+    return sketches.groupBy("fingerprint").agg(*text, weight.alias("weight"), *alike)
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
@@ -125,7 +127,8 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
 
 def _connect(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links inside buckets. Buckets around the same document are compared as one cell."""
-    texts = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "candidates")
+    wanted = buckets.select(_TEXT).distinct()
+    texts = stored(texts.join(wanted, _TEXT, "left_semi").dropDuplicates(_TEXT), "candidates")
     with_pivots = buckets.selectExpr("pivot AS cell", *_MEMBER, "bigint(node = pivot) AS label").distinct()
     components = connected_components(_links_in_cells(stored(with_pivots, "members"), texts, similarity))
 
@@ -150,29 +153,24 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     if crowds.isEmpty():
         return members
     marked = spread_join(members, stored(crowds, "crowds"), "cell", "node", "left")
-    in_crowd = texts.join(marked.where("smallest IS NOT NULL").select("node").distinct(), "node", "left_semi")
-    keyed = in_crowd.withColumn("key", F.xxhash64("node", "text"))
+    in_crowd = texts.join(marked.where("smallest IS NOT NULL").select(_TEXT).distinct(), _TEXT, "left_semi")
     own = (
-        map_batches(keyed, partial(_list_shingles, similarity), "node long, key long, shingle long")
+        map_batches(in_crowd, partial(_list_shingles, similarity), "node long, text_hash long, shingle long")
         .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.min("key").alias("key"), F.max("key").alias("other"))
-        .where("key = other")
-        .groupBy("node", "key")
-        .count()
-        .groupBy("node")
-        .agg((F.min("count") - 1).alias("n_own"))
+        .agg(F.min("node").alias("node"), F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("other"))
+        .where("text_hash = other")
+        .groupBy(_TEXT)
+        .agg(F.count("*").alias("n_own"))
     )
     most_shared = F.col("n_shingles") - F.col("n_own")
     may_link = 100 * most_shared >= similarity.percent * (F.col("n_own") + F.greatest("smallest", most_shared))
-    remaining = marked.join(own, "node", "left").where(F.isnull("smallest") | may_link)
+    remaining = marked.join(own, _TEXT, "left").where(F.isnull("smallest") | F.isnull("n_own") | may_link)
     return stored(remaining.select(members.columns), "members")
 
 
 def _list_shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
-    """Each text's key counts as one more shingle, so that a text without any of its own still gets a count."""
     shingles, owners = hashed_shingles(Words.of(batch["text"]), similarity.shingle_words)
-    rows = batch.select(["node", "key"]).take(np.append(owners, np.arange(len(batch))))
-    return {"node": rows["node"], "key": rows["key"], "shingle": np.append(shingles.view(np.int64), batch["key"])}
+    return {name: batch[name].take(owners) for name in _TEXT} | {"shingle": shingles.view(np.int64)}
 
 
 def _links_in_cells(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,12 +187,12 @@ def _links_in_cells(members: DataFrame, texts: DataFrame, similarity: Similarity
         F.ceil((F.col("total") - F.col("main.weight")) / _BLOCK_WORDS).alias("n_outer"),
         F.when(F.col("total") > _BLOCK_WORDS, F.ceil(F.col("main.weight") / _BLOCK_WORDS)).otherwise(0).alias("n_main"),
     )
-    placed = spread_join(members, layout.where("n_outer > 0"), "cell", "node").selectExpr(
+    placed = spread_join(members, layout.where("n_outer > 0"), "cell", "text_hash").selectExpr(
         "*",
-        "if(label = main_label AND n_main > 0, n_outer + pmod(hash(node), n_main), pmod(hash(node), n_outer)) AS block",
+        "if(label = main_label AND n_main > 0, n_outer + pmod(text_hash, n_main), pmod(text_hash, n_outer)) AS block",
     )
     tiles = (
-        placed.join(texts, "node")
+        placed.join(texts, _TEXT)
         .selectExpr("*", "explode(sequence(0, if(block < n_outer, n_outer + n_main, n_outer) - 1)) AS other")
         .selectExpr("cell", "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "text")
     )

@@ -71,6 +71,22 @@ def test_pages_of_one_template_are_ruled_out_without_losing_a_link(spark, monkey
     assert compared[0] > 200 and compared[1] <= 40
 
 
+def test_an_id_with_very_many_rows_does_not_swell_a_tile(spark, monkeypatch):
+    original = prose(1, 200)
+    repeated = [(1, original)] * 2000 + [(2, edited(original, 1, 1))]
+    unnumbered = [(0, prose(seed, 200)) for seed in range(2, 500)] + [(3, edited(prose(2, 200), 1, 1))]
+    largest, map_groups = [], near_duplicates.map_groups
+
+    def counting(tiles, keys, *arguments):
+        largest.append(tiles.groupBy(*keys).count().agg({"count": "max"}).first()[0] or 0)
+        return map_groups(tiles, keys, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    found = near_duplicate_classes(documents(spark, repeated + unnumbered)).select("doc_id", "component_id")
+    assert Counter(map(tuple, found.collect())) == {(1, 1): 2000, (2, 1): 1, (0, 0): 498, (3, 0): 1}
+    assert max(largest) == 2
+
+
 def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_same_rows(minhash_near_dedup(spark, sample_dir), run_sql(sample_dir, NEAR_DUPLICATE_CLASSES_SQL))
 
