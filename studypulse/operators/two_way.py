@@ -1,7 +1,10 @@
 """Fit an effect for every learner and every item, where an outcome depends on the sum of the two.
 
-Both sets of effects may be too many for one machine, so they stay in tables. A sweep takes a Newton
-step for all learners and then for all items, each as one join and one aggregation over the cells.
+The cells are arranged by learner once, and a sweep then moves only the effects of the items that
+learners share. Where those are too many to broadcast, or such sweeps stall, both sets of effects stay in
+tables. A sweep then takes a Newton step for all learners and then for all items, each as one join and
+one aggregation over the cells.
+
 Plain sweeps always converge, but need hundreds of repeats. Three corrections bring that down:
 
 * Raising all learners and lowering all items alike changes only the penalty, and the best such shift
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypulse.operators.graph import connected_components
+from studypulse.operators.learner_rows import LearnerRows, Moments, learner_solver
 from studypulse.operators.skew import find_hot_keys_of_each, salted_join
 from studypulse.session import side_by_side
 from studypulse.storage.folders import LatestStep
@@ -39,21 +43,32 @@ _SIDES = {"learner": 1, "item": -1}
 
 @dataclass(frozen=True)
 class Link:
-    """How the summed effects give the expected outcome, and back; its variance; and the largest safe step."""
+    """How the summed effects give the expected outcome, and back; its variance; and the largest safe step.
+
+    ``moments`` gives the mean and the variance for an array of summed effects.
+    """
 
     mean: Callable[[Column], Column]
     total: Callable[[Column], Column]
     variance: Callable[[Column], Column]
     max_step: float
+    moments: Moments
 
 
-LINEAR = Link(lambda total: total, lambda mean: mean, variance=lambda mean: F.lit(1.0), max_step=math.inf)
+LINEAR = Link(
+    lambda total: total,
+    lambda mean: mean,
+    variance=lambda mean: F.lit(1.0),
+    max_step=math.inf,
+    moments=lambda total: (total, 1.0),
+)
 # The curvature grows at most by the factor exp(step), so a Newton step up to this length always gains.
 LOGISTIC = Link(
     lambda total: 1 / (1 + F.exp(-total)),
     lambda mean: F.log(mean / (1 - mean)),
     variance=lambda mean: mean * (1 - mean),
     max_step=1.75,
+    moments=lambda total: (mean := 1 / (1 + np.exp(-total)), mean * (1 - mean)),
 )
 
 
@@ -68,6 +83,35 @@ def fit_two_way(cells: DataFrame, link: Link, penalty: float, tolerance: float =
     optimum than the steepest slope divided by the penalty. Fitting goes on until that bound, less what
     rounding can hide of a slope, is within ``tolerance``.
     """
+    return _fit_by_learner(cells, link, penalty, tolerance) or _fit_by_joins(cells, link, penalty, tolerance)
+
+
+def _fit_by_learner(
+    cells: DataFrame, link: Link, penalty: float, tolerance: float
+) -> tuple[DataFrame, DataFrame] | None:
+    """The fit by sweeps that shuffle no cells; ``None`` if the cells cannot be arranged so, or progress stalls."""
+    learners = LearnerRows.store(cells, _item_guess(link), learner_solver(link.moments, link.max_step, penalty))
+    if learners is None:
+        return None
+    effects, results, steps, slopes = learners.guesses(), [], [], []
+    while len(slopes) <= 2 * _MEMORY or 10 * min(slopes) < min(slopes[: -2 * _MEMORY]):
+        (residual, weight, rounding), imbalance, n_effects, steepest = learners.measure(effects)
+        slope, curvature = residual - penalty * effects, weight + penalty
+        slopes.append((np.abs(slope) - rounding).max(initial=steepest))
+        if slopes[-1] <= tolerance * penalty:
+            return learners.effects(effects)
+        result = effects + np.clip(slope / curvature, -link.max_step, link.max_step)
+        result += (imbalance - result.sum()) / (n_effects + len(result))
+        if (np.abs(slope / curvature) >= link.max_step).any():
+            effects, results, steps = result, [], []
+            continue
+        results, steps = [result, *results][:_MEMORY], [result - effects, *steps][:_MEMORY]
+        weights = _mixing_weights((np.array(steps) * curvature) @ np.array(steps).T)
+        effects = result + weights @ (np.array(results[: len(weights)]) - result)
+    return None
+
+
+def _fit_by_joins(cells: DataFrame, link: Link, penalty: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
     fit = _Fit(cells, link, penalty)
     overlaps, slopes, n_mixes, longest = np.zeros((0, 0)), [], 0, 0.0
     for sweep in itertools.count():
@@ -100,6 +144,11 @@ def _mixing_weights(overlaps: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
+def _item_guess(link: Link) -> Column:
+    """Items start from their own mean outcome, drawn a little towards that of no effect."""
+    return link.total((F.sum("outcome") + 4 * link.mean(F.lit(0.0))) / (F.sum("trials") + 4))
+
+
 def _clipped(step: Column, limit: float) -> Column:
     return F.greatest(F.least(step, F.lit(limit)), F.lit(-limit))
 
@@ -116,9 +165,7 @@ class _Fit:
         self._latest = {side: LatestStep(side) for side in _SIDES}
         self._shifts: list[LatestStep] = []
         self.has_groups = False
-        # Items start from their own mean outcome, drawn a little towards that of no effect.
-        own_mean = (F.sum("outcome") + 4 * link.mean(F.lit(0.0))) / (F.sum("trials") + 4)
-        guesses, zeros = {"learner": F.lit(0.0), "item": link.total(own_mean)}, F.array_repeat(F.lit(0.0), _MEMORY)
+        guesses, zeros = {"learner": F.lit(0.0), "item": _item_guess(link)}, F.array_repeat(F.lit(0.0), _MEMORY)
         blank = {"start": F.col("effect"), "results": zeros, "steps": zeros, "groups": F.expr("array(0L)")}
         self._tables = {
             side: cells.groupBy(side).agg(guess.alias("effect")).withColumns(blank) for side, guess in guesses.items()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from studypulse.operators import bounded, timeline
@@ -145,3 +145,25 @@ def test_two_way_effects_reach_the_optimum_beside_very_heavy_cells(spark):
     table = local_table(spark, cells, "learner int, item string, trials long, outcome long")
     learners, items = fit_two_way(table, LOGISTIC, penalty=1)
     assert dict(learners.collect() + items.collect()) == pytest.approx(two_way_effects(cells, True, 1), abs=1e-6)
+
+
+def test_the_sweeps_of_a_two_way_fit_store_nothing(spark, monkeypatch):
+    dice, paths = random.Random(2), []
+    cells = [(who, f"item {what}", 20, dice.randint(0, 20)) for who in range(90) for what in dice.sample(range(30), 3)]
+    cells += [(who % 9, f"own set {who}", 12, dice.randint(0, 12)) for who in range(40)] + cells[:2]
+
+    def parquet(writer, path, write=DataFrameWriter.parquet):
+        paths.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    table = local_table(spark, cells, "learner int, item string, trials int, outcome int")
+    learners, items = fit_two_way(table, LOGISTIC, penalty=1)
+    assert dict(learners.collect() + items.collect()) == pytest.approx(two_way_effects(cells, True, 1), abs=1e-6)
+    # The shared items, the cells by learner and the effects.
+    assert len(paths) == 3
+
+
+def test_two_way_effects_reach_the_optimum_when_shared_items_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_KEYS", 3)
+    test_two_way_effects_reach_the_optimum_beside_very_heavy_cells(spark)
