@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from studypulse.functions.dates import event_time, moment
 from studypulse.functions.measures import is_completed, on_scale
 from studypulse.operators.ranking import first_per_group, nulls_last
+from studypulse.operators.sieve import Sieve, is_worth_sifting
 from studypulse.rules import ABANDONED, COMPLETED, DEFAULT_RULES, SCALED_SCORE, STARTED, Rules
+from studypulse.session import recommended
 from studypulse.sources.inputs import read_rules
-from studypulse.sources.schemas import ATTEMPT
-from studypulse.storage.folders import work_folder
+from studypulse.sources.readers import table_path
+from studypulse.sources.schemas import ATTEMPT, SCHEMAS
+from studypulse.sources.warehouse import latest_load
+from studypulse.storage.folders import exists, work_folder
 from studypulse.storage.keyed_table import KeyedTable
 from studypulse.streaming.job import BatchLog, StatefulStreamJob, StreamJob, key_index
 
@@ -42,11 +47,32 @@ class ScoreMatch(StatefulStreamJob):
         by_time = ("score_loaded_at", *ATTEMPT, "score_value")
         self.matches = KeyedTable(spark, f"{folder}/matches", self._SCHEMA, by_time)
 
+    def arrivals(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """Both streams. Of a large backlog, activities that no score can match are kept out of the join's state.
+
+        A score is stored already, or waits in the folder, or will come with a load no older than the
+        latest there. So an activity matters only if its attempt has a score, or if it is recent.
+        """
+        scores, activities = super().arrivals(data_dir, files_per_batch)
+        paths = {table: table_path(data_dir, table) for table in self.tables}
+        if not all(exists(self.spark, path) for path in paths.values()):
+            return [scores, activities]
+        waiting, backlog = (self.spark.read.schema(SCHEMAS[table]).parquet(path) for table, path in paths.items())
+        if is_worth_sifting(backlog) and (latest := latest_load(self._scaled(waiting).dropna())):
+            scored = self._scaled(waiting).select(*ATTEMPT).union(self.matches.read().select(*ATTEMPT))
+            horizon = moment(latest) - F.expr(f"INTERVAL {MATCH_HOURS} HOURS + INTERVAL {_LOAD_INTERVAL}")
+            activities, _ = Sieve.of(scored).stored().split(activities, also_pass=F.col("loaded_at") >= horizon)
+        return [scores, activities]
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # The state holds a whole batch until the watermark moves, which is too much for the heap.
+        with recommended(self.spark, "spark.sql.streaming.stateStore.providerClass"):
+            return super().start(*streams, every=every)
+
     def transform(self, scores: DataFrame, activities: DataFrame) -> DataFrame:
         loaded = F.col("loaded_at")
-        is_scaled = (F.col("source_system") == self._rules.current_source) & (F.col("score_name") == SCALED_SCORE)
         scaled = (
-            scores.where(is_scaled & on_scale("score_value"))
+            self._scaled(scores)
             .select(*ATTEMPT, loaded.alias("score_loaded_at"), "score_value", event_time(loaded).alias("scored"))
             .dropna()
             .withWatermark("scored", _LOAD_INTERVAL)
@@ -81,6 +107,10 @@ class ScoreMatch(StatefulStreamJob):
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _scaled(self, scores: DataFrame) -> DataFrame:
+        is_scaled = (F.col("source_system") == self._rules.current_source) & (F.col("score_name") == SCALED_SCORE)
+        return scores.where(is_scaled & on_scale("score_value"))
+
 
 class StalledAttempts(StreamJob):
     """Alerts for attempts that are not closed within two days of first being seen as started.
