@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,11 @@ def are_few_keys(count: int) -> bool:
     return count <= MAX_BROADCAST_KEYS
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored table of keys, marked for broadcast if counting them shows that to be safe."""
+    return F.broadcast(keys) if are_few_keys(keys.count()) else keys
+
+
 def totals(rows: DataFrame, /, **aggregates: Column) -> dict:
     """Aggregates over a whole table as plain values, by name."""
     return rows.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).first().asDict()

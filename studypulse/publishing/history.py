@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studypulse.operators.bounded import no_rows
+from studypulse.operators.bounded import broadcast_if_few, no_rows
 from studypulse.operators.skew import find_hot_keys, salted_join
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.layout import ReportLayout
@@ -22,10 +22,12 @@ from studypulse.session import side_by_side
 from studypulse.sources.inputs import Inputs
 from studypulse.sources.warehouse import Warehouse
 from studypulse.storage.folders import child_names, is_complete, read_text, work_folder, write_text
-from studypulse.storage.slices import PARQUET
+from studypulse.storage.slices import PARQUET, FileFormat
 
 DEFAULT_RUN_TIMES = (datetime(2025, 1, 1, 3, 30), DEFAULT_RUN_TIME, DEFAULT_RUN_TIME)
 _STAMP_FOLDER = "run_stamp="
+# An archive is kept for ever and written twice more by an erasure, which is worth a stronger compression.
+_COMPACT = FileFormat("parquet", {"compression": "zstd"})
 
 # Where an erasure keeps an output's other rows while it rewrites the output, and the states of that copy.
 _ASIDE = "erasure"
@@ -52,7 +54,7 @@ class RunHistory:
         layout = ReportLayout.of(cohort.inputs)
 
         def store(output: str, rows: DataFrame) -> None:
-            PARQUET.write(rows, self._folder(output, stamp), ["destination"])
+            _COMPACT.write(rows, self._folder(output, stamp), ["destination"])
 
         side_by_side(
             self.spark,
@@ -96,6 +98,7 @@ class RunHistory:
         folders = [self._folder(out, stamp) for out in OUTPUTS for stamp in self._stamps_in(f"{self.path}/{out}")]
         if unfinished := [folder for folder in folders if not is_complete(self.spark, folder)]:
             raise RuntimeError(f"Nothing was erased, because these runs never finished: {', '.join(unfinished)}")
+        students = broadcast_if_few(students.select("student_id"))
         side_by_side(self.spark, *[partial(self._erase_from, output, students) for output in OUTPUTS])
 
     def finish_erasure(self) -> None:
@@ -113,7 +116,7 @@ class RunHistory:
             spread_by = [name for name in rows.columns if name in ("student_id", "sequence_id")]
             kept = salted_join(rows, students, find_hot_keys(rows, "student_id"), spread_by, "left_anti")
             write_text(self.spark, f"{aside}/state", _IN_FLUX)
-            PARQUET.write(kept.select(rows.columns), f"{aside}/rows", ["destination"])
+            _COMPACT.write(kept.select(rows.columns), f"{aside}/rows", ["destination"])
             write_text(self.spark, f"{aside}/state", _COPIED)
             self._put_back(output, stamp)
 
@@ -122,10 +125,10 @@ class RunHistory:
         state = read_text(self.spark, f"{aside}/state")
         if state == _COPIED:
             kept = self._rows_in(f"{aside}/rows")
-            PARQUET.write(nothing if kept is None else kept, self._folder(output, stamp), ["destination"])
+            _COMPACT.write(nothing if kept is None else kept, self._folder(output, stamp), ["destination"])
             write_text(self.spark, f"{aside}/state", _IN_FLUX)
         if state != _EMPTIED:
-            PARQUET.write(nothing, f"{aside}/rows", ["destination"])
+            _COMPACT.write(nothing, f"{aside}/rows", ["destination"])
             write_text(self.spark, f"{aside}/state", _EMPTIED)
 
     def _rows_in(self, folder: str) -> DataFrame | None:

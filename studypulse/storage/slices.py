@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studypulse.operators.bounded import no_rows
+from studypulse.session import recommended
 from studypulse.storage.folders import child_names, exists
 from studypulse.storage.partitions import decode_partitions, encode_partitions, partition_folder
 
@@ -49,7 +50,9 @@ class FileFormat:
 
     def _overwrite(self, rows: DataFrame, path: str, by: Sequence[str], scope: str) -> None:
         writer = rows.write.format(self.name).options(**self.write_options, partitionOverwriteMode=scope)
-        writer.partitionBy(*by).mode("overwrite").save(path)
+        # With only one file open at a time, each task would first sort all its rows by partition.
+        with recommended(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"):
+            writer.partitionBy(*by).mode("overwrite").save(path)
 
 
 PARQUET = FileFormat("parquet")

@@ -118,3 +118,13 @@ def test_old_unscored_activities_stay_out_of_the_match_state(spark, crowded, tmp
     assert all(any(name.startswith("rocksdb") for name in operator.customMetrics) for operator in operators)
     deliver(tmp_path, "current_scores", [late_score | {"loaded_at": first_score["loaded_at"]}])
     assert {row["activity_name"] for row in records(job.catch_up(str(tmp_path)))} == {"test", "scored a day later"}
+
+
+def test_an_erasure_neither_shuffles_nor_sorts_the_archive(spark, crowded, tmp_path, watch_writes):
+    crowded.complete(crowded.enroll(3), "video_a")
+    history = RunHistory(spark, str(tmp_path / "archive"))
+    run_archive(spark, crowded.write(tmp_path / "in"), history.path, [at("2024-06-01 12:00")])
+    counts, sorts = watch_writes("_title")
+    history.erase(spark.range(3, 4).toDF("student_id"))
+    assert sum(counts) == 0 and sorts and not any(sorts)
+    assert [row.student_id for row in history.read(DETAIL_OUTPUT, *history.stamps()).collect()] == [1, 1]
