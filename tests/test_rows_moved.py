@@ -128,3 +128,9 @@ def test_an_erasure_neither_shuffles_nor_sorts_the_archive(spark, crowded, tmp_p
     history.erase(spark.range(3, 4).toDF("student_id"))
     assert sum(counts) == 0 and sorts and not any(sorts)
     assert [row.student_id for row in history.read(DETAIL_OUTPUT, *history.stamps()).collect()] == [1, 1]
+
+
+def test_a_publication_shuffles_only_the_cohorts_wide_rows(spark, crowded, tmp_path, watch_writes):
+    folder, (counts, sorts) = crowded.write(tmp_path), watch_writes("_title")
+    assert_same_rows(find_queries()["publish_run"](spark, folder), defined(folder, "run_manifest"))
+    assert sum(counts) == 2 and not any(sorts)
