@@ -15,7 +15,7 @@ from studypulse.operators.bounded import broadcast_if_few, no_rows
 from studypulse.operators.skew import find_hot_keys, salted_join
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.layout import ReportLayout
-from studypulse.plans.routing import build_routed_detail, build_routed_report
+from studypulse.plans.routing import RoutedPairs, build_routed_detail, build_routed_report
 from studypulse.publishing.names import DETAIL_OUTPUT, OUTPUTS, REPORT_OUTPUT, run_stamp
 from studypulse.publishing.run import DEFAULT_RUN_TIME, output_sizes
 from studypulse.session import side_by_side
@@ -42,10 +42,12 @@ class RunHistory:
     spark: SparkSession
     path: str
 
-    def record(self, cohort: Cohort, run_time: datetime, work: Warehouse | None = None) -> str:
+    def record(
+        self, cohort: Cohort, run_time: datetime, work: Warehouse | None = None, pairs: RoutedPairs | None = None
+    ) -> str:
         """Store both outputs as they stood at ``run_time``, replacing only that stamp; return the stamp.
 
-        Several runs can share the cohort's ``stored_work``.
+        Several runs can share the cohort's ``stored_work`` and its stored ``pairs``.
         """
         self.finish_erasure()
         stamp = run_stamp(run_time, cohort.inputs.rules)
@@ -59,7 +61,7 @@ class RunHistory:
         side_by_side(
             self.spark,
             lambda: store(REPORT_OUTPUT, build_routed_report(then.reading(work), layout)),
-            lambda: store(DETAIL_OUTPUT, build_routed_detail(then, work)),
+            lambda: store(DETAIL_OUTPUT, build_routed_detail(then, work, pairs and pairs.as_of(run_time))),
         )
         return stamp
 
@@ -154,6 +156,7 @@ def run_archive(
     """Record a run for each of ``run_times`` and list the archive. A repeated time adds nothing."""
     cohort, work = Cohort.select_with_work(spark, Inputs.open(spark, data_dir))
     history = RunHistory(spark, archive_dir or work_folder(spark, "history"))
+    pairs = RoutedPairs.of(cohort).stored() if len(run_times) > 1 else None
     for run_time in run_times:
-        history.record(cohort, run_time, work)
+        history.record(cohort, run_time, work, pairs)
     return history.contents()

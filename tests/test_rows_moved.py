@@ -134,3 +134,11 @@ def test_a_publication_shuffles_only_the_cohorts_wide_rows(spark, crowded, tmp_p
     folder, (counts, sorts) = crowded.write(tmp_path), watch_writes("_title")
     assert_same_rows(find_queries()["publish_run"](spark, folder), defined(folder, "run_manifest"))
     assert sum(counts) == 2 and not any(sorts)
+
+
+def test_archived_runs_share_one_shuffle_of_the_wide_rows(spark, crowded, tmp_path, watch_writes):
+    history, (counts, _) = RunHistory(spark, str(tmp_path / "archive")), watch_writes("_title")
+    run_archive(spark, crowded.write(tmp_path / "in"), history.path, [at("2024-02-01"), at("2024-04-01")])
+    assert sum(counts) == 2
+    details = [history.read(DETAIL_OUTPUT, stamp).collect() for stamp in history.stamps()]
+    assert [[row.sequence_name for row in detail] for detail in details] == [[None], ["test"]]
