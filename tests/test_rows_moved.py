@@ -142,3 +142,12 @@ def test_archived_runs_share_one_shuffle_of_the_wide_rows(spark, crowded, tmp_pa
     assert sum(counts) == 2
     details = [history.read(DETAIL_OUTPUT, stamp).collect() for stamp in history.stamps()]
     assert [[row.sequence_name for row in detail] for detail in details] == [[None], ["test"]]
+
+
+def test_the_work_of_a_large_cohort_is_stored_without_shuffling_the_rest(
+    spark, crowded, tmp_path, watch_writes, monkeypatch
+):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_KEYS", 0)
+    counts, _ = watch_writes("activity_name")
+    work = Cohort.open(spark, crowded.write(tmp_path)).stored_work()["activities"]
+    assert sorted(row.activity_name for row in work.collect()) == ["test", "video_a"] and sum(counts) == 2
