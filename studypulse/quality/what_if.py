@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.measures import on_scale
 from studypulse.operators.ranking import last_per_group
+from studypulse.operators.sieve import Sieve, repeated_keys
 from studypulse.plans.cohort import Cohort
 from studypulse.plans.report import build_report
 from studypulse.sources.inputs import Inputs
 from studypulse.sources.schemas import ATTEMPT
 from studypulse.sources.warehouse import Warehouse
-from studypulse.storage.folders import materialize
 
 # The switches that make the three surprising rules do what their names suggest.
 AS_PROBABLY_MEANT = {
@@ -41,9 +41,14 @@ def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def cleaned_up(warehouse: Warehouse) -> Warehouse:
-    """The warehouse with only each attempt's latest state, and without placeholder scores such as 999."""
+    """The warehouse with only each attempt's latest state, and without placeholder scores such as 999.
+
+    The row of an attempt that was loaded only once stays where it is.
+    """
+    activities = warehouse["activities"]
+    contested, sole = Sieve.of(repeated_keys(activities, ATTEMPT)).stored().split(activities)
     return warehouse.replacing(
-        activities=materialize(last_per_group(warehouse["activities"], ATTEMPT, F.col("loaded_at")), "attempts"),
+        activities=sole.unionByName(last_per_group(contested, ATTEMPT, F.col("loaded_at"))),
         legacy_scores=warehouse["legacy_scores"].where(on_scale("score_value")),
         current_scores=warehouse["current_scores"].where(on_scale("score_value")),
     )
@@ -62,4 +67,5 @@ def cleanup_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose report figures rest on superseded activity rows or on scores that lie off the scale."""
     cohort = Cohort.open(spark, data_dir)
     cleaned = cohort.reading(cleaned_up(cohort.warehouse))
-    return list_differences(build_report(cohort), build_report(cleaned)).drop("effect")
+    old, new = (build_report(state.reading(state.stored_work())) for state in (cohort, cleaned))
+    return list_differences(old, new).drop("effect")

@@ -151,3 +151,12 @@ def test_the_work_of_a_large_cohort_is_stored_without_shuffling_the_rest(
     counts, _ = watch_writes("activity_name")
     work = Cohort.open(spark, crowded.write(tmp_path)).stored_work()["activities"]
     assert sorted(row.activity_name for row in work.collect()) == ["test", "video_a"] and sum(counts) == 2
+
+
+def test_a_cleanup_shuffles_only_reloaded_attempts(spark, crowded, tmp_path, watch_writes):
+    scored = crowded.tables["activities"][0]
+    crowded.tables["activities"].append(scored | {"status": "abandoned", "loaded_at": at("2024-06-01")})
+    counts, _ = watch_writes("activity_name")
+    (changed,) = find_queries()["cleanup_impact"](spark, crowded.write(tmp_path)).collect()
+    assert changed.student_id == 1 and "max_score_value" in changed.changed_columns
+    assert sum(counts) == 1
