@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from studypulse.functions.dates import start_of
+from studypulse.operators.sieve import Sieve, repeated_keys
 from studypulse.sources.schemas import ATTEMPT, SCHEMAS
-from studypulse.storage.folders import work_folder
+from studypulse.storage.folders import LatestStep, work_folder
 from studypulse.streaming.job import BatchLog, StreamJob, key_index
 
 ROW_KEY = ("loaded_at", *ATTEMPT)
@@ -26,13 +27,16 @@ class ActivityIngest(StreamJob):
         self.landed = BatchLog(spark, f"{folder}/landed", with_month, ["load_month"])
         self.rejected = BatchLog(spark, f"{folder}/rejected", SCHEMAS["activities"])
         self._seen = key_index(spark, f"{folder}/seen", ROW_KEY)
+        self._repeats = LatestStep("repeats")
 
     def transform(self, activities: DataFrame) -> DataFrame:
         return activities.withColumn("load_month", start_of("month", "loaded_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.rejected.append(batch.where("enrollment_id IS NULL").drop("load_month"), batch_id)
-        new = self.first_sightings(batch.where("enrollment_id IS NOT NULL").distinct(), self._seen, batch_id)
+        rows = batch.where("enrollment_id IS NOT NULL")
+        copied, sole = Sieve.of(self._repeats.store(repeated_keys(rows, ROW_KEY))).split(rows)
+        new = self.first_sightings(sole.unionByName(copied.distinct()), self._seen, batch_id)
         self.landed.append(new.hint("rebalance", "load_month"), batch_id)
 
     def result(self) -> DataFrame:

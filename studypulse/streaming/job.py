@@ -60,6 +60,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self._latest_batch = LatestStep("batch")
+        self._known_keys = LatestStep("known-keys")
 
     def prepare(self) -> None:
         """Store whatever must exist before the first batch. Called at every start."""
@@ -134,7 +135,9 @@ class StreamJob(ABC):
 
     def first_sightings(self, rows: DataFrame, seen: KeyedTable, batch_id: int) -> DataFrame:
         """The rows whose key no earlier batch has brought, which ``seen`` then remembers. Once per batch."""
-        new = self._latest_batch.store(rows.join(seen.lookup(rows, before=batch_id), list(seen.keys), "left_anti"))
+        # Stored, so that Spark sees how few they usually are before it starts to shuffle the rows.
+        known = self._known_keys.store(seen.lookup(rows, before=batch_id))
+        new = self._latest_batch.store(rows.join(known, list(seen.keys), "left_anti"))
         seen.upsert(new.select(*seen.keys), batch_id)
         return new.select(rows.columns)
 

@@ -160,3 +160,14 @@ def test_a_cleanup_shuffles_only_reloaded_attempts(spark, crowded, tmp_path, wat
     (changed,) = find_queries()["cleanup_impact"](spark, crowded.write(tmp_path)).collect()
     assert changed.student_id == 1 and "max_score_value" in changed.changed_columns
     assert sum(counts) == 1
+
+
+def test_only_copied_rows_are_shuffled_to_land_each_once(spark, crowded, tmp_path, watch_writes, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    rows = crowded.tables["activities"]
+    deliver(tmp_path / "inbox", "activities", [rows[0], *rows[:100]])
+    deliver(tmp_path / "inbox", "activities", rows[99:])
+    counts, _ = watch_writes("_title")
+    landed = ActivityIngest(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "inbox"), files_per_batch=1)
+    assert_same_rows(landed, defined(crowded.write(tmp_path / "in"), "landed_activities"))
+    assert sum(counts) == 1
