@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.dates import moment
 from studypulse.operators.ranking import last_per_group
+from studypulse.operators.sieve import Sieve, repeated_keys
 from studypulse.sources.schemas import ATTEMPT, SCHEMAS
+from studypulse.storage.folders import materialize
 from studypulse.storage.keyed_table import KeyedTable
 
 
@@ -21,11 +23,15 @@ def merge_load(table: KeyedTable, load: DataFrame) -> None:
 
     Only the files that may hold the load's attempts are opened, and only a stored row at least as recent
     as the load's oldest can win against it. That filter reaches the Parquet statistics, so a load that
-    arrives in order reads almost nothing of the table.
+    arrives in order reads almost nothing of the table. Rows without a rival, in the load or in the table,
+    go straight to the upsert.
     """
-    newest = last_per_group(load, ATTEMPT, F.col("loaded_at"))
     oldest = load.agg(F.min("loaded_at").cast("string")).first()[0]
     recent = table.lookup(load).where(F.col("loaded_at") >= moment(oldest))
-    stored = recent.select(*[F.col(name).alias(f"stored_{name}") for name in (*ATTEMPT, "loaded_at")])
+    rivals = materialize(recent.select(*ATTEMPT, "loaded_at"), "rivals")
+    contested, sole = Sieve.of(repeated_keys(load, ATTEMPT).union(rivals.select(*ATTEMPT))).stored().split(load)
+    newest = last_per_group(contested, ATTEMPT, F.col("loaded_at"))
+    stored = rivals.toDF(*[f"stored_{name}" for name in rivals.columns])
     same_attempt = [F.col(name) == F.col(f"stored_{name}") for name in ATTEMPT]
-    table.upsert(newest.join(stored, [*same_attempt, F.expr("stored_loaded_at >= loaded_at")], "left_anti"))
+    winners = newest.join(stored, [*same_attempt, F.expr("stored_loaded_at >= loaded_at")], "left_anti")
+    table.upsert(sole.unionByName(winners))

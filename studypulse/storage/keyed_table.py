@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from studypulse.operators.bounded import no_rows
+from studypulse.operators.sieve import Sieve, is_worth_sifting
 from studypulse.operators.stacking import union_all
 from studypulse.storage.folders import OwnFolders, child_names, read_text, write_text
 
@@ -165,9 +166,14 @@ class KeyedTable:
         ]
         if len(tables) <= 1:
             return tables[0].drop("_version") if tables else no_rows(self.spark, schema)
-        replaced = union_all(tables[1:]).groupBy(self._key().alias("_key")).agg(F.max("_version").alias("_replaced_in"))
+        newer, settled = union_all(tables[1:]), tables[-1]
+        if is_worth_sifting(tables[0]):
+            # The bulk of the table is not shuffled for the sake of the few keys that later folders replace.
+            tables[0], untouched = Sieve.of(newer.select(*self.keys)).split(tables[0])
+            settled = settled.unionByName(untouched)
+        replaced = newer.groupBy(self._key().alias("_key")).agg(F.max("_version").alias("_replaced_in"))
         outdated = (self._key() == F.col("_key")) & (F.col("_version") < F.col("_replaced_in"))
-        return union_all(tables[:-1]).join(replaced, outdated, "left_anti").unionByName(tables[-1]).drop("_version")
+        return union_all(tables[:-1]).join(replaced, outdated, "left_anti").unionByName(settled).drop("_version")
 
     def _file_test(self, wanted: DataFrame) -> Callable[..., bool]:
         key = self._leading_key(wanted)

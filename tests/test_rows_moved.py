@@ -171,3 +171,14 @@ def test_only_copied_rows_are_shuffled_to_land_each_once(spark, crowded, tmp_pat
     landed = ActivityIngest(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "inbox"), files_per_batch=1)
     assert_same_rows(landed, defined(crowded.write(tmp_path / "in"), "landed_activities"))
     assert sum(counts) == 1
+
+
+def test_merged_rows_are_shuffled_once_and_read_where_they_lie(spark, crowded, tmp_path, watch_writes):
+    rows = crowded.tables["activities"]
+    rows.append(rows[0] | {"status": None, "loaded_at": at("2024-06-01")})
+    folder, table = crowded.write(tmp_path / "in"), attempt_table(spark, str(tmp_path / "attempts"))
+    activities, (counts, _) = spark.read.parquet(f"{folder}/activities.parquet"), watch_writes("_title")
+    for load in ("status IS NOT NULL", "status IS NULL"):
+        merge_load(table, activities.where(load))
+    assert_same_rows(table.read(), defined(folder, "current_attempts"))
+    assert (sum(counts), shuffled(table.read(), "_title")) == (len(rows), 1)
