@@ -132,7 +132,8 @@ def score_rows(enrollments: DataFrame, scores: DataFrame, inputs: Inputs) -> Dat
     minority goes on to the join by enrollment.
     """
     on_current_platform = F.col("source_system") == inputs.rules.current_source
-    paired = inputs.warehouse.join_attempts(completed_activities(inputs.warehouse), scores)
+    candidates = likely_partners(completed_activities(inputs.warehouse), scores.select(*ATTEMPT))
+    paired = inputs.warehouse.join_attempts(candidates, scores)
     scored = paired.where(~F.col("from_current_store") | on_current_platform)
     owners = enrollments.select("enrollment_id", "student_id", "enroll_start_date")
     return inputs.warehouse.join_enrollments(scored, owners)

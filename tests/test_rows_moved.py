@@ -182,3 +182,11 @@ def test_merged_rows_are_shuffled_once_and_read_where_they_lie(spark, crowded, t
         merge_load(table, activities.where(load))
     assert_same_rows(table.read(), defined(folder, "current_attempts"))
     assert (sum(counts), shuffled(table.read(), "_title")) == (len(rows), 1)
+
+
+def test_only_scored_activities_are_shuffled_for_the_score_extract(spark, crowded, tmp_path):
+    folder = crowded.write(tmp_path)
+    extract = find_queries()["score_extract"](spark, folder)
+    assert_same_rows(extract, defined(folder, "score_extract"))
+    # One row, to its score and then to its enrollment.
+    assert shuffled(extract, "_title") == 2
