@@ -190,3 +190,10 @@ def test_only_scored_activities_are_shuffled_for_the_score_extract(spark, crowde
     assert_same_rows(extract, defined(folder, "score_extract"))
     # One row, to its score and then to its enrollment.
     assert shuffled(extract, "_title") == 2
+
+
+def test_the_detail_export_shuffles_only_its_own_rows(spark, crowded, tmp_path, watch_writes):
+    counts, sorts = watch_writes("_title")
+    exported = find_queries()["detail_csv_export"](spark, crowded.write(tmp_path))
+    assert sorted(row.sequence_name for row in exported.collect()) == ["test", "video_a"]
+    assert sum(counts) == 2 and not any(sorts)
