@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from studypulse.functions.measures import ELAPSED, is_completed
 from studypulse.functions.text import is_filled
+from studypulse.operators.bounded import broadcast_if_few
 from studypulse.plans.extracts import COUNTERS
 from studypulse.rules import ABANDONED, COMPLETED, STARTED
 from studypulse.sources.schemas import ATTEMPT
@@ -31,12 +32,13 @@ def with_reasons(warehouse: Warehouse) -> DataFrame:
     """Every activity row with ``reasons``, the list of rules that it breaks.
 
     The wide rows are joined to the unknown enrollment ids rather than to all enrollments. Those are
-    usually few enough for Spark to broadcast, in which case the wide rows are never shuffled.
+    usually few enough to broadcast, in which case the wide rows are never shuffled.
     """
     activities = warehouse["activities"]
     used = activities.select("enrollment_id").distinct()
     unknown = materialize(used.join(warehouse["enrollments"], "enrollment_id", "left_anti"), "unknown-ids")
-    marked = warehouse.join_enrollments(activities, unknown.withColumn("unknown", F.lit(True)), "left")
+    flagged = broadcast_if_few(unknown).withColumn("unknown", F.lit(True))
+    marked = warehouse.join_enrollments(activities, flagged, "left")
     broken = [F.when(is_broken, reason).otherwise("") for reason, is_broken in _rules().items()]
     return marked.select(*activities.columns, F.array_remove(F.array(*broken), "").alias("reasons"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from studypulse import Cohort, session
+from studypulse import Cohort, Warehouse, session
 from studypulse.catalog import find_queries
 from studypulse.incremental.upsert import attempt_table, merge_load
 from studypulse.operators import bounded, sieve
@@ -27,6 +27,8 @@ def large_tables_in_a_plain_session(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(sieve, "_WORTH_SIFTING_BYTES", 0)
+    # Only a table of very few splits is dealt out anew before a write.
+    monkeypatch.setattr(Warehouse, "for_writing", lambda warehouse: warehouse)
     for name in (WRITERS, STATE_STORE):
         configure(name, spark.conf.get(name))
         spark.conf.unset(name)
@@ -197,3 +199,10 @@ def test_the_detail_export_shuffles_only_its_own_rows(spark, crowded, tmp_path,
     exported = find_queries()["detail_csv_export"](spark, crowded.write(tmp_path))
     assert sorted(row.sequence_name for row in exported.collect()) == ["test", "video_a"]
     assert sum(counts) == 2 and not any(sorts)
+
+
+def test_validation_neither_shuffles_nor_sorts_the_rows(spark, awkward_dir, watch_writes):
+    counts, sorts = watch_writes("_title")
+    quarantined = find_queries()["activity_validation"](spark, awkward_dir)
+    assert_same_rows(quarantined, defined(awkward_dir, "quarantined_activities"))
+    assert sum(counts) == 0 and sorts == [False]
