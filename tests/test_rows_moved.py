@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from studypulse import Cohort, Warehouse, session
 from studypulse.catalog import find_queries
 from studypulse.incremental.upsert import attempt_table, merge_load
-from studypulse.operators import bounded, sieve
+from studypulse.operators import bounded, codebook, sieve
+from studypulse.plans.routing import build_routed_detail
 from studypulse.publishing.history import RunHistory, run_archive
 from studypulse.publishing.names import DETAIL_OUTPUT
 from studypulse.streaming.alerts import ScoreMatch
@@ -68,8 +69,8 @@ def watch_writes(monkeypatch):
     return watch
 
 
-def shuffled(rows, column: str) -> int:
-    """How many rows that carry the column cross a shuffle on their way into ``rows``."""
+def shuffled(rows, column: str, metric: str = "shuffleRecordsWritten") -> int:
+    """How many rows that carry the column cross a shuffle on their way into ``rows``, or another metric of them."""
 
     def exchanges(node) -> list:
         children = node.children()
@@ -81,7 +82,7 @@ def shuffled(rows, column: str) -> int:
     rows = rows.select("*")
     if found := exchanges(rows._jdf.queryExecution().executedPlan()):
         rows.collect()
-    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in found)
+    return sum(node.metrics().apply(metric).value() for node in found)
 
 
 @pytest.mark.parametrize(("n_blocks", "most"), [(1, 3001), (1000, 310)], ids=["full", "roomy"])
@@ -201,6 +202,38 @@ def test_the_detail_export_shuffles_only_its_own_rows(spark, crowded, tmp_path,
     assert sum(counts) == 2 and not any(sorts)
 
 
+def test_a_shared_title_does_not_cross_the_shuffle_of_the_detail(spark, school, tmp_path):
+    enrollment, n_rows, title = school.enroll(1), 2000, "A long title. " * 20
+    for _ in range(n_rows):
+        school.complete(enrollment, "video_a")
+    for row in school.tables["activities"][1:]:
+        row["activity_title"] = title
+    folder = school.write(tmp_path)
+    detail = build_routed_detail(Cohort.open(spark, folder))
+    assert_same_rows(detail, defined(folder, "routed_detail"))
+    assert 0 < shuffled(detail, "date_completed", "dataSize") < 100 * n_rows
+
+
+def test_awkward_descriptions_reach_the_detail_unchanged(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(codebook, "_PROBE_FRACTION", 1.0)
+    assert_same_rows(build_routed_detail(Cohort.open(spark, awkward_dir)), defined(awkward_dir, "routed_detail"))
+
+
+@pytest.mark.parametrize(("room", "n_listed"), [(0, 0), (3, 3), (100, 8)])
+def test_a_codebook_restores_listed_and_unlisted_values(spark, monkeypatch, room, n_listed):
+    monkeypatch.setattr(codebook, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(codebook, "_MAX_ENTRIES", room)
+    # Made up for the test: the last text is deliberately not UTF-8.
+    texts = [None, b"", b"a", b"A ", b"long" * 200, b"\xff"]
+    values = [(text, size) for text in texts for size in (None, 0)] * 2 + [(b"once", 1)]
+    given = [(n, *pair) for n, pair in enumerate(values)]
+    rows = bounded.local_table(spark, given, "n int, raw binary, size int").selectExpr("n", "string(raw) text", "size")
+    book = codebook.Codebook.of(rows, ["text", "size"])
+    encoded = book.encode(rows)
+    assert encoded.where("_unlisted IS NULL").count() == 2 * n_listed
+    assert sorted(book.decode(encoded).selectExpr("n", "binary(text)", "size").collect()) == given
+
+
 def test_validation_neither_shuffles_nor_sorts_the_rows(spark, awkward_dir, watch_writes):
     counts, sorts = watch_writes("_title")
     quarantined = find_queries()["activity_validation"](spark, awkward_dir)
